@@ -1,0 +1,387 @@
+"""ARIMA and seasonal ARIMA per series, with the order chosen by AIC.
+
+Two passes over the training rows serve any number of orders:
+
+1. The lagged prices are summarised. All coefficients follow from that summary by the Hannan-Rissanen
+   method, in which the residuals of a long autoregression stand in for the unknown shocks.
+2. Every stable candidate is run over the prices to get its actual shocks, whose variance gives its AIC.
+
+Candidates must forget old shocks at a known rate. A chunk of a long series can therefore start its
+recursion on borrowed rows and be exact, to rounding, by the time it reaches its own.
+"""
+
+from __future__ import annotations
+
+import itertools
+import json
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import functions as F
+
+from panelcast.functions import polynomials
+from panelcast.functions.arrow import Group, Result
+from panelcast.functions.clock import HOURS_PER_DAY
+from panelcast.functions.scatter import RANK_CUTOFF, Scatter
+from panelcast.functions.solvers import RIDGE, least_squares
+from panelcast.models.autoregression import differenced, lag_rows
+from panelcast.models.linear import fit_linear
+from panelcast.operators.blocks import POSITION
+from panelcast.operators.chunks import Chunk, Pass, fold_in_passes, map_chunks
+from panelcast.operators.panel import SERIES, Panel
+from panelcast.operators.splits import steps_ahead, training_part
+
+# Per lag, the share of a shock that a moving-average part may still remember; per season for a seasonal one.
+MA_RADIUS = 0.9
+SEASONAL_MA_RADIUS = 0.95
+# After this many lags, or seasons, such a memory is below rounding error.
+FORGOTTEN_AFTER = 500
+# Lags of the long autoregression of a non-seasonal search.
+LONG_LAGS = 17
+# With fewer rows to estimate from, a series gets its mean as the model.
+MIN_ESTIMATION_ROWS = 2 * LONG_LAGS
+# Variances below this are equally perfect, so that the simplest such order wins.
+VARIANCE_FLOOR = 1e-12
+ALTERNATIONS = 3
+MAX_CELLS_IN_MEMORY = 4_000_000
+
+
+class Order(NamedTuple):
+    """The numbers of autoregressive terms, differences and moving-average terms, plain and seasonal."""
+
+    p: int
+    d: int
+    q: int
+    seasonal_p: int = 0
+    seasonal_d: int = 0
+    seasonal_q: int = 0
+
+
+@dataclass(frozen=True)
+class OrderSearch:
+    """The orders to compare. All are scored on the same rows: those after the first `burn_in`."""
+
+    orders: tuple[Order, ...]
+    period: int = HOURS_PER_DAY
+
+    @classmethod
+    def up_to(cls, largest: Sequence[int], period: int = HOURS_PER_DAY) -> OrderSearch:
+        """All orders that exceed `largest` in no part."""
+        return cls(tuple(Order(*order) for order in itertools.product(*(range(top + 1) for top in largest))), period)
+
+    @classmethod
+    def of(cls, order: Sequence[int] | None, largest: Sequence[int]) -> OrderSearch:
+        """Only `order` if one is given, else all orders up to `largest`."""
+        return cls((Order(*order),)) if order else cls.up_to(largest)
+
+    @cached_property
+    def table(self) -> np.ndarray:
+        """The orders as the rows of a matrix."""
+        return np.array(self.orders)
+
+    @cached_property
+    def top(self) -> Order:
+        """The largest value of each part."""
+        return Order(*self.table.max(axis=0).tolist())
+
+    @property
+    def is_seasonal(self) -> bool:
+        """Whether any order has a seasonal part."""
+        return any(self.top[3:])
+
+    @property
+    def burn_in(self) -> int:
+        """The rows at the start that only get the recursion going."""
+        return 2 * self.period if self.is_seasonal else HOURS_PER_DAY
+
+    @property
+    def long_lags(self) -> list[int]:
+        """The lags of the long autoregression."""
+        if not self.is_seasonal:
+            return list(range(1, LONG_LAGS + 1))
+        near_seasons = {cycle * self.period + lag for cycle in (1, 2, 3) for lag in (0, 1, 2)}
+        return sorted(near_seasons | set(range(1, self.top.p + self.top.q + 2)))
+
+    @property
+    def width(self) -> int:
+        """The number of consecutive prices that estimation looks at together."""
+        top = self.top
+        reach = max(top.p + self.period * top.seasonal_p, top.q + self.period * top.seasonal_q + self.long_lags[-1])
+        return 1 + top.d + self.period * top.seasonal_d + reach
+
+    @property
+    def memory(self) -> int:
+        """The number of rows after which a recursion no longer depends on how it was started."""
+        return self.width + FORGOTTEN_AFTER * (self.period + 1 if self.top.seasonal_q else 1)
+
+
+LARGEST_ORDER = Order(5, 2, 5)
+LARGEST_SEASONAL_ORDER = Order(3, 1, 3, 2, 1, 2)
+
+MODEL_SCHEMA = f"""
+    {", ".join(f"{part} int" for part in Order._fields)}, intercept double,
+    ar array<double>, ma array<double>, seasonal_ar array<double>, seasonal_ma array<double>,
+    sigma2 double, aic double, n_fitted bigint, n_used bigint, n_orders_fitted int, aic_by_order array<double>,
+    recurrence array<double>, history array<double>, carryover array<double>
+"""
+
+
+class _Candidates(NamedTuple):
+    """Estimated models, one per row of each array. `price_filter` joins differencing and both AR parts."""
+
+    number: np.ndarray
+    ar: np.ndarray
+    ma: np.ndarray
+    seasonal_ar: np.ndarray
+    seasonal_ma: np.ndarray
+    price_filter: np.ndarray
+    intercept: np.ndarray
+
+    def take(self, which) -> _Candidates:
+        return _Candidates(*(part[which] for part in self))
+
+
+class _Scores(NamedTuple):
+    """The scored rows' number, each candidate's summed squared shocks, and the last prices before `end`."""
+
+    count: int
+    squares: np.ndarray
+    tail: np.ndarray
+    end: int
+
+
+def _padded_lags(prices: np.ndarray, width: int, period: int) -> np.ndarray:
+    """A lag row for every price. Before the start, the first season is taken to have repeated."""
+    earlier = np.resize(prices[:period][::-1], width - 1)[::-1]
+    return lag_rows(np.concatenate([earlier, prices]), width)
+
+
+def _best_factors(gram: np.ndarray, basis: np.ndarray, degrees: np.ndarray, ar_size: int) -> list[np.ndarray]:
+    """Per candidate, the AR and MA polynomial `x` of the given degrees that minimises `|basis @ x|` under `gram`."""
+    normal = basis.transpose(0, 2, 1) @ gram @ basis
+    power = np.concatenate([np.arange(ar_size), np.arange(basis.shape[2] - ar_size)])
+    is_free = (power > 0) & (power <= np.repeat(degrees, [ar_size, len(power) - ar_size], axis=1))
+    damping = (RANK_CUTOFF * gram.trace() + VARIANCE_FLOOR) * np.eye(len(power))
+    pull = -(normal @ (power == 0)) * is_free
+    found = np.linalg.solve(normal * is_free[:, None] * is_free[:, :, None] + damping, pull[:, :, None])[:, :, 0]
+    return np.split(found + (power == 0), [ar_size], axis=1)
+
+
+def _product_basis(known: Sequence[np.ndarray], sizes: Sequence[int], layout: str) -> np.ndarray:
+    """Maps unknown AR and MA factors to the terms of their products with the `known` ones."""
+    ar, ma = (
+        np.einsum(f"mk,un->m{layout}n", factor, np.eye(size)).reshape(len(factor), -1, size) for factor, size in zip(known, sizes)
+    )
+    return np.concatenate([np.pad(ar, ((0, 0), (0, 0), (0, sizes[1]))), np.pad(ma, ((0, 0), (0, 0), (sizes[0], 0)))], axis=1)
+
+
+def _estimate_factors(lags: np.ndarray, orders: np.ndarray, search: OrderSearch) -> list[np.ndarray]:
+    """The four polynomials of orders that share their differencing, from a root of the differenced lags.
+
+    The plain and the seasonal factors multiply, so they are fitted in turn, each given the other.
+    """
+    top, long_lags = search.top, np.array(search.long_lags)
+    long_weights = least_squares(lags[:, long_lags], lags[:, 0])
+
+    def term_lags(plain: int, seasonal: int) -> list[int]:
+        return [lag + search.period * cycle for lag in range(plain + 1) for cycle in range(seasonal + 1)]
+
+    shocks = [(lag > 0) * (lags[:, lag + long_lags] @ long_weights - lags[:, lag]) for lag in term_lags(top.q, top.seasonal_q)]
+    terms = np.column_stack([lags[:, term_lags(top.p, top.seasonal_p)], *shocks])
+    gram = terms.T @ terms
+    plain_sizes, seasonal_sizes = (top.p + 1, top.q + 1), (top.seasonal_p + 1, top.seasonal_q + 1)
+    seasonal = [np.tile(np.eye(size)[0], (len(orders), 1)) for size in seasonal_sizes]
+    for _ in range(ALTERNATIONS if search.is_seasonal else 1):
+        plain = _best_factors(gram, _product_basis(seasonal, plain_sizes, "uk"), orders[:, [0, 2]], plain_sizes[0])
+        seasonal = _best_factors(gram, _product_basis(plain, seasonal_sizes, "ku"), orders[:, [3, 5]], seasonal_sizes[0])
+    return [*plain, *seasonal]
+
+
+def _estimate(rows: Scatter, search: OrderSearch) -> _Candidates | None:
+    """Estimate every order and keep the stable ones; None if that leaves none."""
+    if rows.count < MIN_ESTIMATION_ROWS:
+        return None
+    top, groups = search.top, []
+    span = 1 + top.p + top.d + search.period * (top.seasonal_p + top.seasonal_d)
+    for d, seasonal_d in np.unique(search.table[:, [1, 4]], axis=0):
+
+        def difference(lags: np.ndarray) -> np.ndarray:
+            return differenced(differenced(lags, d), seasonal_d, search.period)
+
+        number = np.flatnonzero((search.table[:, [1, 4]] == (d, seasonal_d)).all(axis=1))
+        has_intercept = d == seasonal_d == 0
+        root = rows.root if has_intercept else rows.uncentred_root
+        ar, ma, seasonal_ar, seasonal_ma = _estimate_factors(difference(root), search.table[number], search)
+        both_ar = polynomials.multiply(ar, seasonal_ar, search.period)
+        price_filter = both_ar @ difference(np.eye(span))[:, : both_ar.shape[1]].T
+        intercept = has_intercept * (price_filter @ rows.mean[:span])
+        groups.append((number, ar, ma, seasonal_ar, seasonal_ma, price_filter, intercept))
+    found = _Candidates(*map(np.concatenate, zip(*groups)))
+    limits = ((found.ar, 1.0), (found.seasonal_ar, 1.0), (found.ma, MA_RADIUS), (found.seasonal_ma, SEASONAL_MA_RADIUS))
+    is_stable = np.all([polynomials.fades_within(*limit) for limit in limits], axis=0)
+    return found.take(is_stable) if is_stable.any() else None
+
+
+def _shocks(prices: np.ndarray, start: int, candidates: _Candidates, search: OrderSearch) -> np.ndarray:
+    """A column of shocks per candidate, for prices from position `start`. The first p + d shocks are 0."""
+    lags = _padded_lags(prices, candidates.price_filter.shape[1], search.period)
+    has_begun = start + np.arange(len(prices))[:, None] >= search.table[candidates.number, :2].sum(axis=1)
+    surprises = has_begun * (np.ascontiguousarray(lags) @ candidates.price_filter.T - candidates.intercept)
+    return polynomials.divide(polynomials.divide(surprises, candidates.ma), candidates.seasonal_ma, search.period)
+
+
+def _scored_rows(chunk: Chunk, search: OrderSearch) -> slice:
+    return slice(max(chunk.own.start, search.burn_in - chunk.positions[0]), None)
+
+
+def _score(chunk: Chunk, candidates: _Candidates | None, search: OrderSearch) -> _Scores:
+    prices, scored, squares = chunk["price"], _scored_rows(chunk, search), [np.zeros(0)]
+    batch = max(1, MAX_CELLS_IN_MEMORY // len(prices))
+    for first in range(0, len(candidates.number) if candidates else 0, batch):
+        shocks = _shocks(prices, chunk.positions[0], candidates.take(slice(first, first + batch)), search)[scored]
+        squares.append(np.einsum("tm,tm->m", shocks, shocks))
+    return _Scores(len(prices[scored]), np.concatenate(squares), prices[-search.memory :].copy(), chunk.positions[-1] + 1)
+
+
+def _merge_scores(parts: Sequence[_Scores]) -> _Scores:
+    return parts[-1]._replace(count=sum(part.count for part in parts), squares=sum(part.squares for part in parts))
+
+
+def _mean_model(mean: float) -> dict:
+    arrays = ("ar", "ma", "seasonal_ar", "seasonal_ma", "recurrence", "history", "carryover")
+    return {**Order(0, 0, 0)._asdict(), "intercept": mean, "n_orders_fitted": 0, **dict.fromkeys(arrays, ())}
+
+
+def _choose(scores: _Scores, candidates: _Candidates, search: OrderSearch) -> dict:
+    """The candidate with the lowest AIC, with what it takes to continue the series."""
+    orders, variances = search.table[candidates.number], scores.squares / scores.count
+    n_parameters = orders[:, [0, 2, 3, 5]].sum(axis=1) + (orders[:, [1, 4]].sum(axis=1) == 0) + 1
+    aic = np.full(len(search.orders), np.nan)
+    aic[candidates.number] = scores.count * np.log(np.maximum(variances, VARIANCE_FLOOR)) + 2 * n_parameters
+    index = aic[candidates.number].argmin()
+    best, order = candidates.take([index]), search.orders[candidates.number[index]]
+
+    shocks = _shocks(scores.tail, scores.end - len(scores.tail), best, search)[:, 0]
+    both_ma = polynomials.multiply(best.ma, best.seasonal_ma, search.period)[0]
+    reach = order.p + order.d + search.period * (order.seasonal_p + order.seasonal_d)
+    return {
+        **order._asdict(),
+        "intercept": best.intercept[0],
+        "ar": -best.ar[0, 1 : order.p + 1],
+        "ma": best.ma[0, 1 : order.q + 1],
+        "seasonal_ar": -best.seasonal_ar[0, 1 : order.seasonal_p + 1],
+        "seasonal_ma": best.seasonal_ma[0, 1 : order.seasonal_q + 1],
+        "sigma2": variances[index],
+        "aic": np.nanmin(aic),
+        "n_used": scores.count,
+        "n_orders_fitted": len(orders),
+        "aic_by_order": aic,
+        "recurrence": -best.price_filter[0, 1 : reach + 1],
+        "history": _padded_lags(scores.tail, reach + 1, search.period)[-1, :reach].copy(),
+        "carryover": np.convolve(shocks[-len(both_ma) :], both_ma)[min(len(shocks), len(both_ma)) :],
+    }
+
+
+def fit_arima(training: Panel, search: OrderSearch) -> DataFrame:
+    """One row of `MODEL_SCHEMA` per series. If no order can be fitted, the model is the series' mean.
+
+    A forecast is `intercept`, plus `recurrence` times the latest prices (at first `history`, newest
+    first), plus for the first steps the `carryover` of the last training shocks.
+    """
+
+    def summarise(chunk: Chunk, _: None) -> tuple[Scatter, Scatter]:
+        lags = _padded_lags(chunk["price"], search.width, search.period)
+        return Scatter.of(lags[_scored_rows(chunk, search)]), Scatter.of(lags[chunk.own, :1])
+
+    def estimate(summaries: tuple[Scatter, Scatter], _: None) -> tuple[_Candidates | None, float]:
+        return _estimate(summaries[0], search), summaries[1].mean[0]
+
+    def choose(scores: _Scores, known: tuple[_Candidates | None, float]) -> Result:
+        model = _choose(scores, known[0], search) if known[0] else _mean_model(known[1])
+        return [{"n_fitted": scores.end, **model}]
+
+    passes = [
+        Pass(summarise, lambda parts: tuple(map(Scatter.merge, zip(*parts))), estimate),
+        Pass(lambda chunk, known: _score(chunk, known[0], search), _merge_scores, choose),
+    ]
+    return fold_in_passes(training, ["price"], passes, MODEL_SCHEMA, before=search.memory)
+
+
+def order_scores(models: DataFrame, search: OrderSearch) -> DataFrame:
+    """One row per series and order of the search with its AIC, null if the order could not be fitted."""
+    orders = F.from_json(F.lit(json.dumps(search.orders)), "array<array<int>>")
+    scores = models.select(*SERIES, F.posexplode("aic_by_order").alias("_number", "aic"))
+    parts = [orders[F.col("_number")][index].alias(part) for index, part in enumerate(Order._fields)]
+    return scores.select(*SERIES, *parts, "aic")
+
+
+def continue_series(model: Group, first_step: int, count: int) -> np.ndarray:
+    """The model's forecasts for `count` steps from `first_step`. Distant steps are reached by a matrix power."""
+    carryover = model.first("carryover")
+    # The state is the latest prices, newest first, a spare slot in case there are none, and a constant 1.
+    state = np.append(model.first("history"), [0.0, 1.0])
+    advance = np.eye(len(state), k=-1)
+    advance[0], advance[-1] = np.append(model.first("recurrence"), [0.0, model.first("intercept")]), np.eye(len(state))[-1]
+    forecasts, step = np.empty(count), 1
+    while step < first_step + count:
+        if len(carryover) < step < first_step:
+            state, step = np.linalg.matrix_power(advance, first_step - step) @ state, first_step
+        state = advance @ state
+        if step <= len(carryover):
+            state[0] += carryover[step - 1]
+        if step >= first_step:
+            forecasts[step - first_step] = state[0]
+        step += 1
+    return forecasts
+
+
+def forecast_arima(held_out: Panel, models: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Forecast every test row from the end of training. `carried` names double columns to keep."""
+
+    def kernel(chunk: Chunk) -> Result:
+        forecasts = continue_series(chunk.side, int(chunk.first("step")), len(chunk))
+        return {**chunk.passed_on("ts", "step", *carried), "y_true": chunk["price"], "y_pred": forecasts}
+
+    state = models.select(*held_out.keys, "intercept", "recurrence", "history", "carryover")
+    schema = ", ".join(["ts timestamp, step bigint", *(f"{name} double" for name in (*carried, "y_true", "y_pred"))])
+    stepped = held_out.with_columns({"step": steps_ahead()})
+    return map_chunks(stepped, ["ts", "step", "price", *carried], kernel, schema, side=state)
+
+
+def fit_regressor_effects(split: Panel, regressors: Sequence[str], period: int = HOURS_PER_DAY) -> DataFrame:
+    """Per series, the `regressor_weights` of a regression whose errors follow a seasonal ARIMA model.
+
+    They are estimated on seasonal differences, where neither level nor season can pose as an effect.
+    """
+
+    def changes(window: WindowSpec) -> dict:
+        return {name: F.col(name) - F.lag(name, period).over(window) for name in ("price", *regressors)}
+
+    seasonal_changes = training_part(split).with_windows(changes, before=period).section(F.col(POSITION) >= period)
+    models = fit_linear(seasonal_changes, regressors, {"effects": RIDGE}, standardise=False)
+    return models.select(*split.keys, F.col("weights").alias("regressor_weights"))
+
+
+def with_regressor_effect(panel: Panel, regressors: Sequence[str], effects: DataFrame) -> Panel:
+    """Add `effect`, the part of the price that the regressors explain."""
+    effect = F.expr(" + ".join(f"regressor_weights[{index}] * `{name}`" for index, name in enumerate(regressors)))
+    weights = effects.select(*panel.keys, "regressor_weights")
+    return panel.join(weights).with_columns({"effect": effect}).drop("regressor_weights")
+
+
+def fit_sarimax(split: Panel, regressors: Sequence[str], search: OrderSearch) -> DataFrame:
+    """`fit_arima` on what the regressors, which must not be null, leave unexplained; with their weights."""
+    effects = fit_regressor_effects(split, regressors, search.period)
+    explained = with_regressor_effect(training_part(split), regressors, effects)
+    models = fit_arima(explained.with_columns({"price": F.col("price") - F.col("effect")}), search)
+    return models.join(effects, list(split.keys))
+
+
+def forecast_sarimax(held_out: Panel, regressors: Sequence[str], models: DataFrame) -> DataFrame:
+    """Forecast every test row from the end of training and its own regressors."""
+    forecasts = forecast_arima(with_regressor_effect(held_out, regressors, models), models, [*regressors, "effect"])
+    return forecasts.withColumn("y_pred", F.col("y_pred") + F.col("effect")).drop("effect")

@@ -1,0 +1,176 @@
+"""Ordered work on series that are too long for one task.
+
+A long series is cut into *blocks* of consecutive rows. Whatever depends on all earlier rows (a row's
+position, a running total, the latest known value) is computed within each block and completed from
+one summary row per block. Once rows have positions, they can be regrouped into *chunks* of an exact
+size that overlap by as many rows as a window reaches.
+
+The functions that read their input twice stage it first, so that a chain of them does not double the
+work at every link.
+"""
+
+from __future__ import annotations
+
+import operator
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from typing import Any, Literal
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from panelcast.functions.numeric import interpolate, named, or_zero
+from panelcast.sources.workspace import stage
+
+BLOCK = "_block"
+CHUNK = "_chunk"
+POSITION = "position"
+LENGTH = "length"
+
+# Bounds the broadcast table of cuts to some tens of megabytes; beyond it, blocks grow instead.
+MAX_CUTS = 500_000
+# Cuts fall at random, so blocks average this many times fewer rows than they may hold.
+BLOCK_HEADROOM = 8
+
+Rank = Callable[[Any], Any]
+
+
+@dataclass(frozen=True)
+class Running:
+    """An aggregate of `value` from the start of the series to each row, or from its end if `backward`."""
+
+    kind: Literal["sum", "max", "last"]
+    value: Column
+    backward: bool = False
+
+    def over(self, within: Sequence[str], order: str, end: int = Window.currentRow) -> Column:
+        """The aggregate as a window column."""
+        direction = F.desc(order) if self.backward else F.asc(order)
+        frame = Window.partitionBy(*within).orderBy(direction).rowsBetween(Window.unboundedPreceding, end)
+        return (F.last(self.value, ignorenulls=True) if self.kind == "last" else self.total(order)).over(frame)
+
+    def total(self, order: str) -> Column:
+        """The aggregate of a whole block, which needs no sorting."""
+        if self.kind == "last":
+            return (F.min_by if self.backward else F.max_by)(self.value, F.when(self.value.isNotNull(), F.col(order)))
+        return F.sum(self.value) if self.kind == "sum" else F.max(self.value)
+
+    def resume(self, carried: Column, local: Column) -> Column:
+        """Combine the aggregate of all earlier blocks with that within the row's own."""
+        if self.kind == "max":
+            return F.greatest(carried, local)
+        return F.coalesce(carried + local, local, carried) if self.kind == "sum" else F.coalesce(local, carried)
+
+
+def cut_into_blocks(
+    rows: DataFrame, outline: DataFrame, keys: Sequence[str], order: str, n_rows: int, limit: int
+) -> DataFrame:
+    """Add a block number that rises with `order` within each series.
+
+    The cuts are the rows of `outline`, at most `n_rows` in all, whose hash is small. They therefore
+    follow the density of the rows, bursts included, and are the same whenever a lost task is run again.
+    """
+    spacing = max(limit / BLOCK_HEADROOM, n_rows / MAX_CUTS)
+    is_cut = F.abs(F.xxhash64(*keys, order) / 2.0**63) * spacing < 1
+    cuts = outline.where(is_cut).groupBy(*keys).agg(F.sort_array(F.collect_set(order)).alias("_cuts"))
+    rows = rows.join(F.broadcast(cuts), list(keys), "left").withColumn(BLOCK, F.lit(0))
+    # Binary search for the number of cuts up to the row, one bit at a time.
+    for bit in reversed(range(int(2 * n_rows / spacing + 16).bit_length())):
+        probe = F.col(BLOCK) + 2**bit
+        rows = rows.withColumn(BLOCK, F.when(F.get("_cuts", probe - 1) <= F.col(order), probe).otherwise(F.col(BLOCK)))
+    return rows.drop("_cuts")
+
+
+def _block_offsets(rows: DataFrame, keys: Sequence[str], size: Column) -> DataFrame:
+    """Per block: its `_size`, the `_offset` of its first row and the length of its series."""
+    sizes = rows.groupBy(*keys, BLOCK).agg(size.alias("_size"))
+    earlier = Running("sum", F.col("_size")).over(keys, BLOCK, end=-1)
+    return sizes.withColumns({"_offset": or_zero(earlier), LENGTH: F.sum("_size").over(Window.partitionBy(*keys))})
+
+
+def number_rows(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Add each row's position in its series, from 0, and the length of the series."""
+    rows = stage(rows.drop(POSITION, LENGTH))
+    block = [*keys, BLOCK]
+    offsets = _block_offsets(rows, keys, F.count("*"))
+    position = F.col("_offset") + F.row_number().over(Window.partitionBy(*block).orderBy(order)) - 1
+    return rows.join(offsets.hint("shuffle_hash"), block).withColumn(POSITION, position).drop("_size", "_offset")
+
+
+def add_running(rows: DataFrame, keys: Sequence[str], order: str, columns: Mapping[str, Running]) -> DataFrame:
+    """Add running aggregates, carried from block to block."""
+    rows = stage(rows)
+    block = [*keys, BLOCK]
+    totals = rows.groupBy(*block).agg(*[running.total(order).alias(name) for name, running in columns.items()])
+    carried = {
+        f"_carried_{name}": Running(running.kind, F.col(name), running.backward).over(keys, BLOCK, end=-1)
+        for name, running in columns.items()
+    }
+    resumed = {
+        name: running.resume(F.col(f"_carried_{name}"), running.over(block, order)) for name, running in columns.items()
+    }
+    carries = totals.select(*block, *named(carried))
+    return rows.join(carries.hint("shuffle_hash"), block).withColumns(resumed).drop(*carried)
+
+
+def join_by_block(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Join with the block as salt: `other` is repeated for each block, so no task gets a whole series."""
+    copies = rows.select(*on, BLOCK).distinct().join(other, list(on))
+    return rows.join(copies.hint("shuffle_hash"), [*on, BLOCK], how)
+
+
+def add_totals(rows: DataFrame, within: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
+    """Add aggregates over all rows that agree in the `within` columns."""
+    rows = stage(rows)
+    return join_by_block(rows, rows.groupBy(*within).agg(*named(totals)), within, "left")
+
+
+def overlapping_chunks(rows: DataFrame, size: int, before: int, after: int) -> DataFrame:
+    """Give each numbered row its chunk, and a copy for every other chunk whose windows reach it."""
+    first, last = f"greatest({POSITION} - {after}, 0) div {size}", f"({POSITION} + {before}) div {size}"
+    return rows.withColumn(CHUNK, F.expr(f"explode(sequence({first}, {last}))" if before or after else first))
+
+
+def add_windows(
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Callable[[WindowSpec], Mapping[str, Column]],
+    size: int,
+    before: int,
+    after: int,
+) -> DataFrame:
+    """Add window columns of bounded reach to numbered rows."""
+    window = Window.partitionBy(*keys, CHUNK).orderBy(POSITION)
+    is_own = F.expr(f"{POSITION} div {size} = {CHUNK}")
+    return overlapping_chunks(rows, size, before, after).withColumns(dict(columns(window))).where(is_own).drop(CHUNK)
+
+
+def order_statistics(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], ranks: Mapping[str, Rank], n_rows: int, limit: int
+) -> DataFrame:
+    """Exact values at given ranks. Distinct values are cut into blocks; only blocks with a rank are sorted."""
+    group = [*keys, "_column"]
+    block = [*group, BLOCK]
+    values = rows.select(*keys, F.posexplode(F.array(*columns).cast("array<double>")).alias("_column", "_value"))
+    values = stage(values.groupBy(*group, "_value").agg(F.count("_value").alias("_count")))
+    values = cut_into_blocks(values, values, group, "_value", n_rows * len(columns), limit)
+
+    wanted = {name: rank(F.col(LENGTH)) for name, rank in ranks.items()}
+    start, size = F.col("_offset"), F.col("_size")
+    holds_rank = reduce(operator.or_, [rank.between(start - 1, start + size) for rank in wanted.values()])
+    blocks = _block_offsets(values, group, F.sum("_count")).where(holds_rank)
+    counted = values.join(blocks, block).withColumn(
+        "_through", start + Running("sum", F.col("_count")).over(block, "_value")
+    )
+
+    def value_at(rank: Column) -> Column:
+        return F.min(F.when(F.col("_through") > rank, F.col("_value")))
+
+    found = {
+        name: interpolate(value_at(F.floor(rank)), value_at(F.ceil(rank)), F.max(rank - F.floor(rank)))
+        for name, rank in wanted.items()
+    }
+    by_column = F.sort_array(F.collect_list(F.struct("_column", *ranks))).alias("_found")
+    per_series = counted.groupBy(*group).agg(*named(found)).groupBy(*keys).agg(by_column)
+    return per_series.select(*keys, *[F.col("_found")[name].alias(name) for name in ranks])
