@@ -30,7 +30,7 @@ from panelcast.functions.scatter import RANK_CUTOFF, Scatter
 from panelcast.functions.solvers import RIDGE, least_squares
 from panelcast.models.autoregression import differenced, lag_rows
 from panelcast.models.linear import fit_linear
-from panelcast.operators.blocks import POSITION
+from panelcast.operators.long_series import POSITION
 from panelcast.operators.chunks import Chunk, Pass, fold_in_passes, map_chunks
 from panelcast.operators.panel import SERIES, Panel
 from panelcast.operators.splits import steps_ahead, training_part

@@ -18,7 +18,7 @@ from panelcast.functions.arrow import Result
 from panelcast.functions.clock import HOURS_PER_DAY
 from panelcast.functions.numeric import named
 from panelcast.functions.solvers import RIDGE
-from panelcast.operators.blocks import LENGTH
+from panelcast.operators.long_series import LENGTH
 from panelcast.operators.chunks import Chunk, map_chunks
 from panelcast.operators.metrics import error_metrics
 from panelcast.operators.panel import Panel

@@ -18,27 +18,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from panelcast.functions.arrow import Group, Result, apply_to_groups
-from panelcast.operators.blocks import CHUNK, POSITION, overlapping_chunks
+from panelcast.operators.long_series import CHUNK, LENGTH, POSITION, LongSeries
 from panelcast.operators.panel import Panel
 from panelcast.sources.workspace import stage
 
-# States merged by one task; a series with more chunks is merged in several rounds.
+# States merged by one task; a series with more chunks is merged in several steps.
 MERGE_FAN_IN = 64
 STATE_SCHEMA = "_state binary"
 
 
 class Chunk(Group):
-    """Consecutive rows of one series, in order. `own` selects those that are not borrowed neighbours."""
+    """Consecutive rows of one series, in order.
 
-    def __init__(self, group: Group, size: int):
+    The series has `length` rows and is cut every `stride`. `own` selects the rows that are not borrowed
+    from neighbouring chunks.
+    """
+
+    def __init__(self, group: Group, stride: int | None = None):
         positions = group[POSITION]
         in_order = bool((positions[:-1] < positions[1:]).all())
         super().__init__(group.table if in_order else group.table.take(np.argsort(positions)), group.side)
         self.positions = self[POSITION]
-        self.own = slice(0, len(self))
-        if CHUNK in self.table.column_names:
-            start = self.first(CHUNK) * size
-            self.own = slice(*np.searchsorted(self.positions, [start, start + size]).tolist())
+        self.length = int(self.first(LENGTH))
+        self.stride = stride or self.length
+        start = self.first(CHUNK) * stride if stride else 0
+        self.own = slice(*np.searchsorted(self.positions, [start, start + self.stride]).tolist())
 
     def passed_on(self, *names: str) -> dict[str, Any]:
         """Columns of the chunk's own rows, to be returned unchanged."""
@@ -46,29 +50,30 @@ class Chunk(Group):
 
 
 Kernel = Callable[[Chunk], Result]
+Merge = Callable[[list], Any]
+Schema = str | StructType
 
 
-def _run_whole(panel: Panel, rows: DataFrame, kernel: Kernel, schema, side: DataFrame | None = None) -> DataFrame:
-    size = panel.row_limit
-    return apply_to_groups(rows, panel.keys, lambda group: kernel(Chunk(group, size)), schema, side)
+def _run_whole(panel: Panel, kernel: Kernel, schema: Schema, side: DataFrame | None = None) -> Callable:
+    """The step that runs a kernel on each short series."""
+    return lambda rows: apply_to_groups(rows, panel.keys, lambda group: kernel(Chunk(group)), schema, side)
 
 
 def _run_in_chunks(
-    panel: Panel, rows: DataFrame, kernel: Kernel, schema, side: DataFrame | None = None, before: int = 0, after: int = 0
+    series: LongSeries, kernel: Kernel, schema: Schema, side: DataFrame | None = None, before: int = 0, after: int = 0
 ) -> DataFrame:
-    size = panel.row_limit
+    stride = series.chunk_rows
 
     def run(group: Group) -> Result:
-        chunk = Chunk(group, size)
+        chunk = Chunk(group, stride)
         return kernel(chunk) if chunk.own.stop > chunk.own.start else []
 
-    if side is not None:
-        side = overlapping_chunks(rows, size, 0, 0).select(*panel.keys, CHUNK).distinct().join(side, list(panel.keys))
-    return apply_to_groups(overlapping_chunks(rows, size, before, after), [*panel.keys, CHUNK], run, schema, side)
+    side = None if side is None else series.per_chunk(side, series.keys)
+    return apply_to_groups(series.chunks(before, after), [*series.keys, CHUNK], run, schema, side)
 
 
 def _narrowed(panel: Panel, columns: Sequence[str]) -> Panel:
-    names = list(dict.fromkeys([*panel.keys, POSITION, *columns]))
+    names = list(dict.fromkeys([*panel.keys, POSITION, LENGTH, *columns]))
     return panel.numbered().transform(lambda rows: rows.select(*names))
 
 
@@ -84,8 +89,8 @@ def map_chunks(
     """The keys and whatever `kernel` returns. `side` has a few rows per series, which every chunk gets."""
     side = None if side is None else panel.shared(side)
     return _narrowed(panel, columns).gather(
-        lambda rows: _run_whole(panel, rows, kernel, schema, side),
-        lambda rows: _run_in_chunks(panel, rows, kernel, schema, side, before, after).drop(CHUNK),
+        _run_whole(panel, kernel, schema, side),
+        lambda series: _run_in_chunks(series, kernel, schema, side, before, after).drop(CHUNK),
     )
 
 
@@ -98,13 +103,12 @@ def with_arrays(
         added = kernel(chunk)
         return {**chunk.passed_on(*chunk.table.column_names), **{name: added[name][chunk.own] for name in names}}
 
-    def schema(rows: DataFrame) -> StructType:
-        kept = [field for field in rows.schema if field.name not in panel.keys]
-        return StructType(kept + [StructField(name, DoubleType()) for name in names])
-
-    return panel.numbered().transform(
-        lambda rows: _run_whole(panel, rows, extend, schema(rows)),
-        lambda rows: _run_in_chunks(panel, rows, extend, schema(rows), before=before).drop(CHUNK),
+    panel = panel.numbered()
+    kept = [field for field in panel.short.schema if field.name not in panel.keys]
+    schema = StructType(kept + [StructField(name, DoubleType()) for name in names])
+    return panel.change(
+        _run_whole(panel, extend, schema),
+        lambda series: series.shuffled_into(_run_in_chunks(series, extend, schema, before=before).drop(CHUNK)),
     )
 
 
@@ -113,7 +117,7 @@ def _packed(state: Any) -> Result:
 
 
 def _merge_states(
-    panel: Panel, states: DataFrame, merge: Callable[[list], Any], finish: Callable[[Any], Result], schema: str
+    panel: Panel, states: DataFrame, merge: Merge, finish: Callable[[Any], Result], schema: str
 ) -> DataFrame:
     """Merge the states of each series' chunks, in order and at most `MERGE_FAN_IN` at a time."""
 
@@ -121,7 +125,7 @@ def _merge_states(
         return merge([cloudpickle.loads(state) for state in group["_state"][np.argsort(group["_part"])]])
 
     states = states.withColumnRenamed(CHUNK, "_part")
-    last_part = panel.longest // panel.row_limit
+    last_part = panel.longest // panel.long.chunk_rows
     while last_part >= MERGE_FAN_IN:
         states = states.withColumn(CHUNK, F.expr(f"_part div {MERGE_FAN_IN}"))
         states = apply_to_groups(states, [*panel.keys, CHUNK], lambda group: _packed(merged(group)), STATE_SCHEMA)
@@ -134,7 +138,7 @@ def fold_chunks(
     panel: Panel,
     columns: Sequence[str],
     summarise: Callable[[Chunk], Any],
-    merge: Callable[[list], Any],
+    merge: Merge,
     finish: Callable[[Any], Result],
     schema: str,
     before: int = 0,
@@ -147,13 +151,12 @@ def fold_chunks(
     """
     side = None if side is None else panel.shared(side)
 
-    def in_chunks(rows: DataFrame) -> DataFrame:
-        states = _run_in_chunks(panel, rows, lambda chunk: _packed(summarise(chunk)), STATE_SCHEMA, side, before)
+    def in_chunks(series: LongSeries) -> DataFrame:
+        states = _run_in_chunks(series, lambda chunk: _packed(summarise(chunk)), STATE_SCHEMA, side, before)
         return _merge_states(panel, states, merge, finish, schema)
 
-    return _narrowed(panel, columns).gather(
-        lambda rows: _run_whole(panel, rows, lambda chunk: finish(summarise(chunk)), schema, side), in_chunks
-    )
+    whole = _run_whole(panel, lambda chunk: finish(summarise(chunk)), schema, side)
+    return _narrowed(panel, columns).gather(whole, in_chunks)
 
 
 @dataclass(frozen=True)
@@ -161,11 +164,13 @@ class Pass:
     """One trip over a series, as in `fold_chunks`, given the outcome of the pass before (at first None)."""
 
     summarise: Callable[[Chunk, Any], Any]
-    merge: Callable[[list], Any]
+    merge: Merge
     conclude: Callable[[Any, Any], Any]
 
 
-def fold_in_passes(panel: Panel, columns: Sequence[str], passes: Sequence[Pass], schema: str, before: int = 0) -> DataFrame:
+def fold_in_passes(
+    panel: Panel, columns: Sequence[str], passes: Sequence[Pass], schema: str, before: int = 0
+) -> DataFrame:
     """An aggregate that needs several passes; the last one concludes with the output rows.
 
     Short series make all their passes in one task. Long ones take a Spark job per pass.
@@ -177,7 +182,7 @@ def fold_in_passes(panel: Panel, columns: Sequence[str], passes: Sequence[Pass],
             known = step.conclude(step.summarise(chunk, known), known)
         return known
 
-    def one_pass(rows: DataFrame, step: Pass, outcomes: DataFrame | None, is_last: bool) -> DataFrame:
+    def one_pass(series: LongSeries, step: Pass, outcomes: DataFrame | None, is_last: bool) -> DataFrame:
         def summarise(chunk: Chunk) -> Result:
             known = None if chunk.side is None else cloudpickle.loads(chunk.side.first("_state"))
             return _packed((step.summarise(chunk, known), known))
@@ -188,13 +193,13 @@ def fold_in_passes(panel: Panel, columns: Sequence[str], passes: Sequence[Pass],
         def finish(pair: tuple) -> Result:
             return step.conclude(*pair) if is_last else _packed(step.conclude(*pair))
 
-        states = _run_in_chunks(panel, rows, summarise, STATE_SCHEMA, outcomes, before)
+        states = _run_in_chunks(series, summarise, STATE_SCHEMA, outcomes, before)
         return _merge_states(panel, states, merge, finish, schema if is_last else STATE_SCHEMA)
 
-    def in_chunks(rows: DataFrame) -> DataFrame:
-        rows, outcomes = stage(rows), None
+    def in_chunks(series: LongSeries) -> DataFrame:
+        series, outcomes = series.stored(), None
         for step in passes[:-1]:
-            outcomes = stage(one_pass(rows, step, outcomes, is_last=False))
-        return one_pass(rows, passes[-1], outcomes, is_last=True)
+            outcomes = stage(one_pass(series, step, outcomes, is_last=False))
+        return one_pass(series, passes[-1], outcomes, is_last=True)
 
-    return _narrowed(panel, columns).gather(lambda rows: _run_whole(panel, rows, whole, schema), in_chunks)
+    return _narrowed(panel, columns).gather(_run_whole(panel, whole, schema), in_chunks)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.clock import epoch_hour, from_epoch_hour, on_the_hour
 from panelcast.functions.numeric import flag, named
-from panelcast.operators.blocks import LENGTH, POSITION
+from panelcast.operators.long_series import LENGTH, POSITION
 from panelcast.operators.fills import fill, with_fills
 from panelcast.operators.panel import Panel
 from panelcast.operators.quantiles import QUARTILES, quantiles

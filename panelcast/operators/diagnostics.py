@@ -14,7 +14,7 @@ from panelcast.functions.arrow import Result
 from panelcast.functions.clock import HOURS_PER_DAY
 from panelcast.functions.scatter import RANK_CUTOFF, Scatter
 from panelcast.models.autoregression import PERFECT_FIT, LagSummary, differenced, lag_rows
-from panelcast.operators.blocks import LENGTH, POSITION, Running
+from panelcast.operators.long_series import LENGTH, POSITION, Running
 from panelcast.operators.chunks import Chunk, fold_chunks
 from panelcast.operators.panel import Panel
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.clock import HOURS_PER_DAY
 from panelcast.functions.numeric import EPSILON, average_rank, or_zero, percent, root_mean_square, span, tie_rounded
-from panelcast.operators.blocks import POSITION, Running
+from panelcast.operators.long_series import POSITION, Running
 from panelcast.operators.panel import SERIES, Panel
 from panelcast.operators.quantiles import with_quantile
 

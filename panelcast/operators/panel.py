@@ -2,8 +2,8 @@
 
 `Panel.of` counts the rows of every series once. Series within the row limit are *short*: each is
 handled whole, by plain windows that share a single shuffle. The others are *long* and go through
-`blocks`, where a task only ever sees a bounded piece of them. Both ways give the same result, so the
-code that uses a panel never needs to know which one a series took.
+`LongSeries`, where a task only ever sees a bounded piece of them. Both ways give the same result, so
+the code that uses a panel never needs to know which one a series took.
 """
 
 from __future__ import annotations
@@ -15,32 +15,31 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelcast.functions.numeric import named
-from panelcast.operators import blocks
-from panelcast.operators.blocks import BLOCK, LENGTH, POSITION, Running
+from panelcast.operators.long_series import LENGTH, POSITION, LongSeries, Running, Step, WindowColumns
 from panelcast.sources.workspace import stage
 
 SERIES = ("series_id",)
 
 ROW_LIMIT_SETTING = "spark.panelcast.maxRowsPerGroup"
 DEFAULT_ROW_LIMIT = 100_000
+# A series just over the limit already makes this many chunks, which spread evenly over the tasks.
+CHUNKS_PER_LIMIT = 4
 # Long series are set apart by a filter on their ids. With more than this, all series count as long.
 MAX_LISTED_SERIES = 2_000
 
-Step = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class Panel:
-    """Series identified by `keys`, none of them null, whose rows have distinct values of `order`."""
+    """Series identified by `keys`, none of them null, whose rows have distinct values of `order`.
+
+    No series has more rows than `longest`.
+    """
 
     keys: tuple[str, ...]
     order: str
     short: DataFrame
-    long: DataFrame | None
-    row_limit: int
-    # Upper bounds for the rows of any one series and of all long series together.
+    long: LongSeries | None
     longest: int
-    long_rows: int
 
     @classmethod
     def of(
@@ -48,26 +47,21 @@ class Panel:
     ) -> Panel:
         """Size up the series and set the long ones apart.
 
-        `outline` is a cheaper table to size them by. It must have a row with the same keys and order
-        value for each of `rows`, as a raw table has before its repeats are removed.
+        `outline` is a cheaper table to size them by. It must have at least as many rows of each series,
+        as a raw table has before its repeats are removed.
         """
-        absent = [name for name in (*keys, order) if name not in rows.columns]
+        keys, absent = tuple(keys), [name for name in (*keys, order) if name not in rows.columns]
         if absent:
             raise ValueError(f"A panel needs its key and order columns; missing: {', '.join(absent)}.")
-        outline = rows if outline is None else outline
         limit = int(rows.sparkSession.conf.get(ROW_LIMIT_SETTING, str(DEFAULT_ROW_LIMIT)))
-        sizes = outline.groupBy(*keys).count().where(F.col("count") > limit)
-        largest = sizes.orderBy(F.desc("count")).take(MAX_LISTED_SERIES + 1)
+        sizes = (rows if outline is None else outline).groupBy(*keys).count()
+        largest = sizes.where(f"count > {limit}").orderBy(F.desc("count")).take(MAX_LISTED_SERIES + 1)
         if not largest:
-            return cls(tuple(keys), order, rows, None, limit, limit, 0)
-        if len(largest) > MAX_LISTED_SERIES:
-            is_long = F.lit(True)
-        else:
-            is_long = F.col(keys[0]).isin({size[keys[0]] for size in largest})
-        outline = outline.where(is_long)
-        long_rows = outline.count()
-        long = blocks.cut_into_blocks(rows.where(is_long), outline, keys, order, long_rows, limit)
-        return cls(tuple(keys), order, rows.where(~is_long), long, limit, largest[0]["count"], long_rows)
+            return cls(keys, order, rows, None, limit)
+        can_list = len(largest) <= MAX_LISTED_SERIES
+        is_long = F.col(keys[0]).isin({size[keys[0]] for size in largest}) if can_list else F.lit(True)
+        long = LongSeries(rows.where(is_long), keys, order, max(limit // CHUNKS_PER_LIMIT, 1), is_long)
+        return cls(keys, order, rows.where(~is_long), long, largest[0]["count"])
 
     @property
     def columns(self) -> list[str]:
@@ -77,16 +71,20 @@ class Panel:
     @property
     def rows(self) -> DataFrame:
         """All rows as one DataFrame."""
-        return self.gather(lambda rows: rows, lambda rows: rows.drop(BLOCK))
+        return self.gather(lambda rows: rows, lambda series: series.rows)
 
-    def gather(self, short: Step, long: Step) -> DataFrame:
-        """Apply one step to the short series and another to the long ones, and unite the results."""
+    def gather(self, short: Step, long: Callable[[LongSeries], DataFrame]) -> DataFrame:
+        """Compute a table from the short series in one way and from the long ones in another, and unite the two."""
         result = short(self.short)
         return result if self.long is None else result.unionByName(long(self.long))
 
-    def transform(self, step: Step, long: Step | None = None) -> Panel:
-        """Apply a step that keeps the columns it does not know. `long` replaces it for long series."""
-        return replace(self, short=step(self.short), long=None if self.long is None else (long or step)(self.long))
+    def change(self, short: Step, long: Callable[[LongSeries], LongSeries]) -> Panel:
+        """Change the short series in one way and the long ones in another."""
+        return replace(self, short=short(self.short), long=None if self.long is None else long(self.long))
+
+    def transform(self, step: Step) -> Panel:
+        """Apply a step that works row by row."""
+        return self.change(step, lambda series: series.transform(step))
 
     def with_columns(self, columns: Mapping[str, Column]) -> Panel:
         """Add or replace columns that depend on their own row alone."""
@@ -94,8 +92,8 @@ class Panel:
 
     def select(self, *columns: Column | str) -> Panel:
         """Keep the given columns, besides the keys, the order and any numbering."""
-        kept = [*self.keys, self.order, *[name for name in (POSITION, LENGTH) if name in self.columns]]
-        return self.transform(lambda rows: rows.select(*kept, *columns), lambda rows: rows.select(*kept, BLOCK, *columns))
+        numbering = [name for name in (POSITION, LENGTH) if name in self.columns]
+        return self.transform(lambda rows: rows.select(*self.keys, self.order, *numbering, *columns))
 
     def drop(self, *names: str) -> Panel:
         """Remove columns."""
@@ -111,11 +109,12 @@ class Panel:
 
     def subdivided(self, key: str) -> Panel:
         """Treat each value of `key` as a series of its own, after rows were repeated once per value."""
-        return replace(self, keys=(*self.keys, key))
+        keys = (*self.keys, key)
+        return replace(self, keys=keys, long=None if self.long is None else replace(self.long, keys=keys))
 
     def staged(self) -> Panel:
         """Compute the rows once, for a panel that several later steps read."""
-        return self.transform(stage)
+        return self.change(stage, LongSeries.stored)
 
     def numbered(self) -> Panel:
         """Add `position`, counted from 0, and the series' `length`, unless the rows have them."""
@@ -126,40 +125,31 @@ class Panel:
             POSITION: F.row_number().over(ordered).cast("bigint") - 1,
             LENGTH: F.count("*").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
         }
-        return self.transform(
-            lambda rows: rows.withColumns(numbers), lambda rows: blocks.number_rows(rows, self.keys, self.order)
-        )
+        return self.change(lambda rows: rows.withColumns(numbers), LongSeries.numbered)
 
-    def with_windows(
-        self, columns: Callable[[WindowSpec], Mapping[str, Column]], before: int = 0, after: int = 0
-    ) -> Panel:
+    def with_windows(self, columns: WindowColumns, before: int = 0, after: int = 0) -> Panel:
         """Add window columns that reach at most `before` rows back and `after` rows ahead."""
-        return self.numbered().transform(
+        return self.numbered().change(
             lambda rows: rows.withColumns(dict(columns(self._ordered()))),
-            lambda rows: blocks.add_windows(rows, self.keys, columns, self.row_limit, before, after),
+            lambda series: series.with_windows(columns, before, after),
         )
 
     def with_running(self, columns: Mapping[str, Running]) -> Panel:
         """Add aggregates that run from either end of the series to each row."""
         whole = {name: running.over(self.keys, self.order) for name, running in columns.items()}
-        return self.transform(
-            lambda rows: rows.withColumns(whole), lambda rows: blocks.add_running(rows, self.keys, self.order, columns)
-        )
+        return self.numbered().change(lambda rows: rows.withColumns(whole), lambda series: series.with_running(columns))
 
     def with_totals(self, totals: Mapping[str, Column], by: Sequence[str] = ()) -> Panel:
         """Add plain aggregates of the whole series, or of its rows that agree in the `by` columns."""
         within = [*self.keys, *by]
         whole = {name: total.over(Window.partitionBy(*within)) for name, total in totals.items()}
-        return self.transform(
-            lambda rows: rows.withColumns(whole), lambda rows: blocks.add_totals(rows, within, totals)
-        )
+        return self.change(lambda rows: rows.withColumns(whole), lambda series: series.with_totals(totals, within))
 
     def join(self, other: DataFrame, by: Sequence[str] = (), how: str = "inner") -> Panel:
         """Join a table that has a few rows per series, on the keys and the `by` columns."""
         on, other = [*self.keys, *by], self.shared(other)
-        return self.transform(
-            lambda rows: rows.join(other.hint("shuffle_hash"), on, how),
-            lambda rows: blocks.join_by_block(rows, other, on, how),
+        return self.change(
+            lambda rows: rows.join(other.hint("merge"), on, how), lambda series: series.join(other, on, how)
         )
 
     def aggregate(self, totals: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
@@ -168,10 +158,10 @@ class Panel:
         def step(rows: DataFrame) -> DataFrame:
             return rows.groupBy(*self.keys, *by).agg(*named(totals))
 
-        return self.gather(step, step)
+        return self.gather(step, lambda series: step(series.rows))
 
     def shared(self, table: DataFrame) -> DataFrame:
-        """Prepare a table that both the short and the long series will read, so that it is computed once."""
+        """Stage a table if both short and long series will read it, so that it is computed once."""
         return table if self.long is None else stage(table)
 
     def _ordered(self) -> WindowSpec:

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.arrow import Group, Result, apply_to_groups
-from panelcast.operators import blocks
-from panelcast.operators.blocks import Rank
+from panelcast.operators.long_series import LongSeries, Rank
 from panelcast.operators.panel import Panel
 from panelcast.sources.workspace import stage
 
@@ -41,7 +40,7 @@ def order_statistics(panel: Panel, columns: Sequence[str], ranks: Mapping[str, R
     schema = ", ".join(f"{name} array<double>" for name in ranks)
     return panel.gather(
         lambda rows: apply_to_groups(rows.select(*panel.keys, *columns), panel.keys, pick, schema),
-        lambda rows: blocks.order_statistics(rows, panel.keys, columns, ranks, panel.long_rows, panel.row_limit),
+        lambda series: series.order_statistics(columns, ranks),
     )
 
 
@@ -53,10 +52,10 @@ def quantiles(panel: Panel, columns: Sequence[str], levels: Mapping[str, float])
 def with_quantile(panel: Panel, name: str, column: str, level: float) -> Panel:
     """Add the series' interpolated quantile of a column to each of its rows."""
 
-    def by_blocks(rows: DataFrame) -> DataFrame:
-        rows, ranks = stage(rows), _level_ranks({name: level})
-        found = blocks.order_statistics(rows, panel.keys, [column], ranks, panel.long_rows, panel.row_limit)
-        return blocks.join_by_block(rows, found.withColumn(name, F.get(name, 0)), panel.keys, "left")
+    def by_ranges(series: LongSeries) -> LongSeries:
+        series = series.stored()
+        found = series.order_statistics([column], _level_ranks({name: level}))
+        return series.join(stage(found.withColumn(name, F.get(name, 0))), panel.keys, "left")
 
     whole = F.percentile(column, level).over(Window.partitionBy(*panel.keys))
-    return panel.transform(lambda rows: rows.withColumn(name, whole), by_blocks)
+    return panel.change(lambda rows: rows.withColumn(name, whole), by_ranges)

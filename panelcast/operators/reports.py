@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.clock import HOURS_PER_DAY, hour_of_day
 from panelcast.functions.numeric import named, or_zero
-from panelcast.operators.blocks import LENGTH, POSITION
+from panelcast.operators.long_series import LENGTH, POSITION
 from panelcast.operators.metrics import error_metrics
 from panelcast.operators.panel import Panel
 

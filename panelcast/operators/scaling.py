@@ -16,6 +16,9 @@ from panelcast.operators.quantiles import QUARTILES, quantiles
 # A feature with a smaller spread counts as constant and is not scaled.
 SMALLEST_SCALE = 1e-9
 
+# The average of equal values can be off by a rounding error, which would make a constant feature vary.
+_MEAN_OR_ZERO = "coalesce(least(greatest(avg({0}), min({0})), max({0})), 0)"
+
 
 def per_feature(template: str, features: Sequence[str]) -> Column:
     """An array of an SQL expression for each feature, whose name takes the place of `{0}`."""
@@ -24,7 +27,7 @@ def per_feature(template: str, features: Sequence[str]) -> Column:
 
 def mean_fills(panel: Panel, features: Sequence[str]) -> DataFrame:
     """Each series' feature means, in `fill`."""
-    return panel.aggregate({"fill": per_feature("coalesce(avg({0}), 0)", features)})
+    return panel.aggregate({"fill": per_feature(_MEAN_OR_ZERO, features)})
 
 
 def median_fills(panel: Panel, features: Sequence[str]) -> DataFrame:
@@ -49,7 +52,7 @@ def fit_scalers(training: Panel, features: Sequence[str]) -> DataFrame:
     filled = training.join(mean_fills(training, features)).with_columns(_filled(features))
     # Filling with the mean adds rows but no squared distance from it.
     deviation = per_feature("sqrt(coalesce(var_pop({0}), 0) * count({0}) / count(*))", features)
-    moments = training.aggregate({"fill": per_feature("coalesce(avg({0}), 0)", features), "deviation": deviation})
+    moments = training.aggregate({"fill": per_feature(_MEAN_OR_ZERO, features), "deviation": deviation})
     statistics = moments.join(quantiles(filled, features, QUARTILES), list(training.keys))
 
     def scaler(name: str, centre: str, spread: Column) -> Column:

@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.operators.blocks import LENGTH, POSITION
+from panelcast.operators.long_series import LENGTH, POSITION
 from panelcast.operators.panel import SERIES, Panel
 
 TEST_SHARE = 0.2

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.operators.blocks import LENGTH, POSITION
+from panelcast.operators.long_series import LENGTH, POSITION
 from panelcast.operators.readings import weather_panel
 from panelcast.operators.weather import PRICE_DRIVERS, energy_features, sky_features, with_weather_lags
 from panelcast.plans import inputs

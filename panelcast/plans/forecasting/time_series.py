@@ -12,7 +12,7 @@ from panelcast.models import arima, autoregression
 from panelcast.models.additive import forecast_additive
 from panelcast.models.arima import LARGEST_ORDER, LARGEST_SEASONAL_ORDER, Order, OrderSearch
 from panelcast.operators import diagnostics
-from panelcast.operators.blocks import LENGTH
+from panelcast.operators.long_series import LENGTH
 from panelcast.operators.metrics import error_metrics
 from panelcast.operators.outlook import HORIZON
 from panelcast.operators.panel import SERIES, Panel

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import atexit
+import posixpath
 import shutil
 import tempfile
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,11 +31,15 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def _hadoop_path(spark: SparkSession, location: str) -> tuple:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, uniquely named folder in the shared one. It is removed when the application ends."""
     folder = f"{shared_folder(spark)}/panelcast-{uuid.uuid4().hex}"
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system, path = _hadoop_path(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return folder
@@ -45,3 +51,10 @@ def stage(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def stored_bytes(staged: DataFrame) -> int:
+    """The size of the files of a table that `stage` returned."""
+    folders = {unquote(posixpath.dirname(uri)) for uri in staged.inputFiles()}
+    located = (_hadoop_path(staged.sparkSession, folder) for folder in folders)
+    return sum(file_system.getContentSummary(path).getLength() for file_system, path in located)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.arrow import Group, Result, apply_to_groups
 from panelcast.functions.clock import hour_start, utc_date
 from panelcast.functions.numeric import EPSILON, TIE_DECIMALS, named
-from panelcast.operators.blocks import LENGTH, POSITION
+from panelcast.operators.long_series import LENGTH, POSITION
 from panelcast.operators.metrics import error
 from panelcast.operators.panel import SERIES, Panel
 from panelcast.operators.readings import SERIES_MODEL, logged_forecasts
