@@ -142,20 +142,24 @@ def fold_chunks(
     finish: Callable[[Any], Result],
     schema: str,
     before: int = 0,
-    side: DataFrame | None = None,
+    overview: Callable[[LongSeries], DataFrame] | None = None,
 ) -> DataFrame:
     """A custom aggregate per series.
 
     `summarise` turns a chunk into a state whose size does not depend on the number of rows, `merge`
     combines the states of consecutive chunks, and `finish` turns the series' state into output rows.
+    `overview` computes what the chunks of a long series must know about all of it; they get it as `side`.
     """
-    side = None if side is None else panel.shared(side)
 
     def in_chunks(series: LongSeries) -> DataFrame:
+        side = None
+        if overview:
+            series = series.stored()
+            side = stage(overview(series))
         states = _run_in_chunks(series, lambda chunk: _packed(summarise(chunk)), STATE_SCHEMA, side, before)
         return _merge_states(panel, states, merge, finish, schema)
 
-    whole = _run_whole(panel, lambda chunk: finish(summarise(chunk)), schema, side)
+    whole = _run_whole(panel, lambda chunk: finish(summarise(chunk)), schema)
     return _narrowed(panel, columns).gather(whole, in_chunks)
 
 

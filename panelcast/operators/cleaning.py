@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.clock import epoch_hour, from_epoch_hour, on_the_hour
 from panelcast.functions.numeric import flag, named
-from panelcast.operators.long_series import LENGTH, POSITION
 from panelcast.operators.fills import fill, with_fills
+from panelcast.operators.long_series import LENGTH, POSITION
 from panelcast.operators.panel import Panel
 from panelcast.operators.quantiles import QUARTILES, quantiles
 from panelcast.operators.readings import HIGHEST_PRICE, LOWEST_PRICE
@@ -101,11 +101,12 @@ def clean_grid(screened: Panel) -> DataFrame:
     return hourly_grid(screened.where(_passes_screening()).select("price"), ["price"])
 
 
-def screening_report(screened: Panel, rules: CleaningRules = CleaningRules()) -> DataFrame:
-    """Per series, what cleaning removed and whether too much is missing or too little is left."""
+def screening_report(screened: Panel, arrived: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
+    """Per series, what cleaning removed and whether too much is missing or too little is left.
+
+    `arrived` holds the series' `readings.arrival_counts`.
+    """
     counts = {
-        "n_readings": F.sum("n_arrived"),
-        "n_repeats": F.sum("n_arrived") - F.count("*"),
         "n_missing": F.count_if("was_missing"),
         "n_outliers": F.count_if("is_outlier"),
         "n_out_of_range": F.count_if(F.col("out_of_range") & ~F.col("is_outlier")),
@@ -113,7 +114,9 @@ def screening_report(screened: Panel, rules: CleaningRules = CleaningRules()) ->
         "many_missing": F.count_if("was_missing") / F.count("*") > rules.missing_threshold,
         "few_left": F.count_if(_passes_screening()) < MIN_MODEL_ROWS,
     }
-    return screened.aggregate(counts)
+    report = screened.aggregate({"_distinct": F.count("*"), **counts}).join(arrived, list(screened.keys), "left")
+    repeats = (F.col("n_readings") - F.col("_distinct")).alias("n_repeats")
+    return report.select(*screened.keys, "n_readings", repeats, *counts)
 
 
 def missing_values(

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.numeric import EPSILON, is_finite, sorted_quantile
+from panelcast.functions.numeric import EPSILON, finite, is_finite, sorted_quantile
 from panelcast.operators.intervals import ROUNDED_Z
 from panelcast.operators.metrics import badness, error, place
 from panelcast.operators.panel import SERIES, Panel
 from panelcast.operators.quantiles import QUARTILES
-from panelcast.operators.readings import SERIES_MODEL
-from panelcast.operators.splits import TEST_SHARE, is_training, split_in_time
+from panelcast.operators.readings import SCORED, SERIES_MODEL
+from panelcast.operators.splits import N_TRAIN, TEST_SHARE, is_training, split_in_time
 
 BEST_COUNT = 3
 
@@ -28,53 +28,62 @@ def sorted_forecasts() -> Column:
     return F.sort_array(F.collect_list("y_pred"))
 
 
-def mark_past(forecasts: DataFrame, outline: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
-    """Add `is_past` for the earlier share of each series' times, the same for all of its models."""
-    times = Panel.of(forecasts.select(*SERIES, "ts").distinct(), outline=outline)
-    marks = split_in_time(times, test_share, min_train=0).rows.select(*SERIES, "ts", is_training().alias("is_past"))
-    return forecasts.join(marks.hint("shuffle_hash"), [*SERIES, "ts"])
+def _offers(log: DataFrame) -> DataFrame:
+    return log.where(is_finite("y_pred")).select(*SERIES_MODEL, "ts", finite("y_true").alias("y_true"), "y_pred")
 
 
-def model_weights(marked: DataFrame, given: Mapping[str, float] | None = None, best: int = BEST_COUNT) -> DataFrame:
-    """Per series and model: its past `mse`, its weight and whether it is among the `best`.
+def split_by_times(log: DataFrame, test_share: float = TEST_SHARE) -> Panel:
+    """The distinct finite forecasts of a log, split so that all models of a series have the same past."""
+    times = Panel.of(_offers(log)).collapsed({"_offers": F.collect_set(F.struct("model", *SCORED))})
+    return split_in_time(times, test_share, min_train=0).select(N_TRAIN, F.inline("_offers"))
 
-    The weight is the inverse error, unless weights are `given` by model name.
+
+def model_weights(
+    split: Panel, given: Mapping[str, float] | None = None, best: int = BEST_COUNT, seed: int | None = None
+) -> DataFrame:
+    """Per series and model of `split_by_times`: its past `mse`, its weight and whether it is among the `best`.
+
+    The weight is the inverse error, unless weights are `given` by model name. With a `seed`, the chosen
+    few are drawn at random instead, as a yardstick for choosing them by error.
     """
-    has_outcome = F.col("is_past") & is_finite("y_true")
-    errors = marked.groupBy(*SERIES_MODEL).agg(F.avg(F.when(has_outcome, error() * error())).alias("mse"))
+    errors = split.aggregate({"mse": F.avg(F.when(is_training(), error() * error()))}, by=["model"])
     if given:
         by_name = F.create_map(*[F.lit(item) for name, value in given.items() for item in (name, float(value))])
         weight = F.try_element_at(by_name, F.col("model"))
     else:
         weight = 1 / (F.col("mse") + EPSILON)
+    score = badness("mse") if seed is None else F.xxhash64(F.lit(seed), *SERIES_MODEL)
+    has_past = F.col("mse").isNotNull()
     return errors.withColumns(
         {
             "weight": F.try_divide(weight, F.sum(weight).over(Window.partitionBy(*SERIES))),
-            "is_among_best": F.col("mse").isNotNull() & (place(badness("mse")) <= best),
+            "is_among_best": has_past & (place(F.when(has_past, score)) <= best),
         }
     )
 
 
-def combine(weighted: DataFrame) -> DataFrame:
-    """Per series and time: the plain mean, the weighted mean and that of the best models alone."""
+def combine(forecasts: Panel, weights: DataFrame) -> DataFrame:
+    """Per series and time: the plain mean, the mean by `model_weights` and that of the best models alone."""
     weight = F.col("weight")
-    return weighted.groupBy(*SERIES, "ts").agg(
-        F.count("*").alias("n_models"),
-        F.avg("y_pred").alias("voting"),
-        weighted_mean(weight).alias("weighted"),
-        weighted_mean(F.when(F.col("is_among_best"), weight)).alias("best_three"),
-    )
+    blends = {
+        "n_models": F.count("*"),
+        "voting": F.avg("y_pred"),
+        "weighted": weighted_mean(weight),
+        "best_three": weighted_mean(F.when(F.col("is_among_best"), weight)),
+    }
+    return forecasts.join(weights, by=["model"], how="left").aggregate(blends, by=["ts"])
 
 
-def disagreement(forecasts: DataFrame) -> DataFrame:
-    """Per series and time: the distribution of the models' forecasts and a normal band around their mean."""
-    mean, deviation = F.col("mean_pred"), F.col("std_pred")
-    gathered = forecasts.groupBy(*SERIES, "ts").agg(
-        F.count("*").alias("n_models"),
-        F.avg("y_pred").alias("mean_pred"),
-        F.stddev_pop("y_pred").alias("std_pred"),
-        sorted_forecasts().alias("_sorted"),
-    )
+def disagreement(log: DataFrame) -> DataFrame:
+    """Per series and time: the distribution of the models' finite forecasts and a normal band around their mean."""
+    # A set drops the copies of a model's forecast before the shuffle, and keeps equal forecasts of other models.
+    one_per_model = F.sort_array(F.collect_set(F.struct("model", "y_pred"))["y_pred"])
+    gathered = _offers(log).groupBy(*SERIES, "ts").agg(one_per_model.alias("_sorted"))
+    count, mean, deviation = F.size("_sorted").cast("bigint"), F.col("mean_pred"), F.col("std_pred")
+
+    def average(term: Callable[[Column], Column]) -> Column:
+        return F.aggregate("_sorted", F.lit(0.0), lambda total, value: total + term(value)) / count
+
     spread = {
         "min_pred": F.array_min("_sorted"),
         **{f"{name}_pred": sorted_quantile("_sorted", level) for name, level in QUARTILES.items()},
@@ -82,4 +91,9 @@ def disagreement(forecasts: DataFrame) -> DataFrame:
         "lower_bound": mean - ROUNDED_Z * deviation,
         "upper_bound": mean + ROUNDED_Z * deviation,
     }
-    return gathered.withColumns(spread).drop("_sorted")
+    return (
+        gathered.withColumns({"n_models": count, "mean_pred": average(lambda value: value)})
+        .withColumn("std_pred", F.sqrt(average(lambda value: (value - mean) * (value - mean))))
+        .withColumns(spread)
+        .drop("_sorted")
+    )

@@ -9,6 +9,7 @@ per chunk.
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -87,10 +88,16 @@ class LongSeries:
     rows: DataFrame
     keys: tuple[str, ...]
     order: str
+    longest: int
     chunk_rows: int
     member: Column
     is_stored: bool = False
 
+    @property
+    def rows_per_summary(self) -> int:
+        """The size of pieces that are each summed up in one row, so that a series has no more pieces than that."""
+        return max(self.chunk_rows, math.isqrt(self.longest))
+
     def transform(self, step: Step) -> LongSeries:
         """Apply a step that works row by row."""
         return replace(self, rows=step(self.rows))
@@ -134,7 +141,8 @@ class LongSeries:
 
     def with_running(self, columns: Mapping[str, Running]) -> LongSeries:
         """Add running aggregates, carried from chunk to chunk."""
-        rows, each_chunk = self.numbered().stored().chunks(), [*self.keys, CHUNK]
+        rows = replace(self.numbered().stored(), chunk_rows=self.rows_per_summary).chunks()
+        each_chunk = [*self.keys, CHUNK]
         totals, carried, resumed = {}, {}, {}
         for name, running in columns.items():
             totals[name] = running.total(POSITION)
@@ -168,7 +176,7 @@ class LongSeries:
         each_range = [*each_column, "_range"]
         cell = F.posexplode(F.array(*columns).cast("array<double>")).alias("_column", "_value")
         counts = self.rows.select(*self.keys, cell).groupBy(*each_column, "_value").agg(F.count("_value").alias("_n"))
-        values = _in_ranges(counts, [*each_column, "_value"], self.chunk_rows)
+        values = _in_ranges(counts, [*each_column, "_value"], self.rows_per_summary)
 
         wanted = {name: rank(F.col(LENGTH)) for name, rank in ranks.items()}
         start, size = F.col("_range_offset"), F.col("_range_size")

@@ -60,8 +60,9 @@ class Panel:
             return cls(keys, order, rows, None, limit)
         can_list = len(largest) <= MAX_LISTED_SERIES
         is_long = F.col(keys[0]).isin({size[keys[0]] for size in largest}) if can_list else F.lit(True)
-        long = LongSeries(rows.where(is_long), keys, order, max(limit // CHUNKS_PER_LIMIT, 1), is_long)
-        return cls(keys, order, rows.where(~is_long), long, largest[0]["count"])
+        longest, chunk_rows = largest[0]["count"], max(limit // CHUNKS_PER_LIMIT, 1)
+        long = LongSeries(rows.where(is_long), keys, order, longest, chunk_rows, is_long)
+        return cls(keys, order, rows.where(~is_long), long, longest)
 
     @property
     def columns(self) -> list[str]:
@@ -112,6 +113,21 @@ class Panel:
         keys = (*self.keys, key)
         return replace(self, keys=keys, long=None if self.long is None else replace(self.long, keys=keys))
 
+    def reordered(self, order: str) -> Panel:
+        """Go through each series in the order of another column, whose values must be distinct within it."""
+        long = None if self.long is None else replace(self.long, order=order)
+        return replace(self, order=order, long=long).drop(POSITION, LENGTH)
+
+    def collapsed(self, totals: Mapping[str, Column]) -> Panel:
+        """Aggregate the rows that share a value of the order column into one."""
+
+        def step(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*self.keys, self.order).agg(*named(totals))
+
+        return self.change(
+            lambda rows: step(rows.repartition(*self.keys)), lambda series: series.shuffled_into(step(series.rows))
+        )
+
     def staged(self) -> Panel:
         """Compute the rows once, for a panel that several later steps read."""
         return self.change(stage, LongSeries.stored)
@@ -148,9 +164,9 @@ class Panel:
     def join(self, other: DataFrame, by: Sequence[str] = (), how: str = "inner") -> Panel:
         """Join a table that has a few rows per series, on the keys and the `by` columns."""
         on, other = [*self.keys, *by], self.shared(other)
-        return self.change(
-            lambda rows: rows.join(other.hint("merge"), on, how), lambda series: series.join(other, on, how)
-        )
+        # In an inner join, Spark might underestimate the panel's rows and broadcast them instead.
+        hinted = other.hint("merge") if how == "inner" else other
+        return self.change(lambda rows: rows.join(hinted, on, how), lambda series: series.join(other, on, how))
 
     def aggregate(self, totals: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
         """One row of aggregates per series, or per series and value of the `by` columns."""

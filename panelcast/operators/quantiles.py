@@ -20,22 +20,28 @@ def _level_ranks(levels: Mapping[str, float]) -> dict[str, Rank]:
     return {name: lambda count, level=level: level * (count - 1) for name, level in levels.items()}
 
 
-def order_statistics(panel: Panel, columns: Sequence[str], ranks: Mapping[str, Rank]) -> DataFrame:
-    """One row per series and an array per rank, with the value of each column at that rank.
+def values_at_ranks(matrix: np.ndarray, ranks: Mapping[str, Rank]) -> dict[str, np.ndarray]:
+    """For each rank, the value of each column at it; `LongSeries.order_statistics` for rows that are in memory.
 
     A rank is a function of the number of non-null values, written in plain arithmetic so that it works
     on arrays and on Spark columns. It counts from 0; between whole ranks, values are interpolated.
     """
+    values = np.sort(matrix, axis=0)
+    counts, columns = np.count_nonzero(~np.isnan(values), axis=0), np.arange(values.shape[1])
+    found = {}
+    for name, rank in ranks.items():
+        fraction, whole = np.modf(np.maximum(rank(counts), 0))
+        lower, upper = values[whole.astype(int), columns], values[whole.astype(int) + (fraction > 0), columns]
+        found[name] = np.where(lower == upper, lower, (1 - fraction) * lower + fraction * upper)
+    return found
+
+
+def quantiles(panel: Panel, columns: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
+    """One row per series and an array per level, with the interpolated quantile of each column."""
+    ranks = _level_ranks(levels)
 
     def pick(group: Group) -> Result:
-        values = np.sort(group.matrix(columns), axis=0)
-        counts, each = np.count_nonzero(~np.isnan(values), axis=0), np.arange(len(columns))
-        row = {}
-        for name, rank in ranks.items():
-            fraction, whole = np.modf(np.maximum(rank(counts), 0))
-            lower, upper = values[whole.astype(int), each], values[whole.astype(int) + (fraction > 0), each]
-            row[name] = np.where(lower == upper, lower, (1 - fraction) * lower + fraction * upper)
-        return [row]
+        return [values_at_ranks(group.matrix(columns), ranks)]
 
     schema = ", ".join(f"{name} array<double>" for name in ranks)
     return panel.gather(
@@ -44,11 +50,6 @@ def order_statistics(panel: Panel, columns: Sequence[str], ranks: Mapping[str, R
     )
 
 
-def quantiles(panel: Panel, columns: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
-    """One row per series and an array per level, with the interpolated quantile of each column."""
-    return order_statistics(panel, columns, _level_ranks(levels))
-
-
 def with_quantile(panel: Panel, name: str, column: str, level: float) -> Panel:
     """Add the series' interpolated quantile of a column to each of its rows."""
 

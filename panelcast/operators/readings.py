@@ -1,17 +1,15 @@
-"""Turns tables of rows as they arrived into one row per series and time.
-
-Repeats are removed by aggregation, so a flood of copies collapses before it is shuffled.
-"""
+"""Turns tables of rows as they arrived into one row per series and time."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.clock import on_the_hour
 from panelcast.functions.numeric import finite, is_finite
+from panelcast.operators.long_series import LongSeries, Step
 from panelcast.operators.panel import SERIES, Panel
 from panelcast.sources.tables import FEATURES, MEASUREMENTS
 
@@ -24,22 +22,54 @@ LOWEST_PRICE = -100.0
 HIGHEST_PRICE = 1000.0
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], arrival: Column | str, columns: Sequence[str]) -> DataFrame:
-    """Per key, the `columns` of the row that arrived first, and the number of rows in `n_arrived`."""
-    return rows.groupBy(*keys).agg(
-        *[F.min_by(name, arrival).alias(name) for name in columns], F.count("*").alias("n_arrived")
-    )
+def keep_first(rows: DataFrame, keys: Sequence[str], arrival: str | None = None) -> DataFrame:
+    """Per key and time, the row with the lowest `arrival`, or any row where repeats are exact copies.
+
+    This is an aggregation, so a flood of repeats collapses before it is shuffled.
+    """
+    if arrival is None:
+        return rows.dropDuplicates([*keys, "ts"])
+    values = [name for name in rows.columns if name not in (*keys, "ts")]
+    return rows.groupBy(*keys, "ts").agg(*[F.min_by(name, arrival).alias(name) for name in values])
+
+
+def first_arrivals(
+    rows: DataFrame, keys: Sequence[str], arrival: str | None = None, lookup: Step = lambda rows: rows
+) -> Panel:
+    """`keep_first` as a panel, without the `arrival` column.
+
+    Short series lose their repeats in the one shuffle and sort that their windows need anyway. `lookup`
+    joins in columns that depend on key and time alone; it runs before that shuffle, so as not to undo it.
+    """
+    tie_break = [arrival] if arrival else []
+
+    def by_sorting(short: DataFrame) -> DataFrame:
+        previous = F.lag("ts").over(Window.partitionBy(*keys).orderBy("ts", *tie_break))
+        return lookup(short).withColumn("_is_first", ~previous.eqNullSafe(F.col("ts"))).where("_is_first")
+
+    def by_aggregating(series: LongSeries) -> LongSeries:
+        return series.shuffled_into(lookup(keep_first(series.rows, keys, arrival)))
+
+    return Panel.of(rows, keys).change(by_sorting, by_aggregating).drop("_is_first", *tie_break)
+
+
+def arrival_counts(rows: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """Per key, the number of rows that arrived, repeats included, as `n_readings`."""
+    return rows.groupBy(*keys).agg(F.count("*").alias("n_readings"))
+
 
+def _prices(readings: DataFrame) -> DataFrame:
+    return readings.select(*SERIES, "ts", "reading_id", finite("price").alias("price"))
 
-def first_prices(readings: DataFrame, counted: bool = False) -> DataFrame:
+
+def first_prices(readings: DataFrame) -> DataFrame:
     """The first reading of each series and time, with a non-finite price as null."""
-    first = keep_first(readings.withColumn("price", finite("price")), [*SERIES, "ts"], "reading_id", ["price"])
-    return first if counted else first.drop("n_arrived")
+    return keep_first(_prices(readings), SERIES, "reading_id").drop("reading_id")
 
 
-def price_panel(readings: DataFrame, counted: bool = False) -> Panel:
+def price_panel(readings: DataFrame, lookup: Step = lambda rows: rows) -> Panel:
     """`first_prices` as a panel."""
-    return Panel.of(first_prices(readings, counted), outline=readings)
+    return first_arrivals(_prices(readings), SERIES, "reading_id", lookup)
 
 
 def priced(rows: DataFrame) -> DataFrame:
@@ -57,36 +87,46 @@ def plausible_on_the_hour(readings: DataFrame) -> DataFrame:
     return plausible(readings).where(on_the_hour())
 
 
+def _observations(observations: DataFrame, columns: Sequence[str]) -> DataFrame:
+    values = [finite(name).alias(name) if name in MEASUREMENTS else name for name in columns]
+    return observations.select(*STATION, "ts", "observation_id", *values)
+
+
 def first_observations(observations: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The first observation of each station and time, with non-finite measurements as null."""
-    checked = observations.withColumns({name: finite(name) for name in columns if name in MEASUREMENTS})
-    return keep_first(checked, [*STATION, "ts"], "observation_id", columns)
+    return keep_first(_observations(observations, columns), STATION, "observation_id").drop("observation_id")
 
 
 def weather_panel(observations: DataFrame, columns: Sequence[str]) -> Panel:
-    """The first observation of each time, with a series per station."""
-    return Panel.of(first_observations(observations, columns), STATION, outline=observations)
+    """`first_observations` as a panel, with a series per station."""
+    return first_arrivals(_observations(observations, columns), STATION, "observation_id")
+
+
+def _design(inputs: DataFrame, features: Sequence[str]) -> DataFrame:
+    return inputs.select(*SERIES, "ts", *[finite(name).alias(name) for name in ("price", *features)])
 
 
 def distinct_design_rows(inputs: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The distinct rows of a design matrix, with non-finite values as null."""
-    checked = [finite(name).alias(name) for name in ("price", *features)]
-    return inputs.select(*SERIES, "ts", *checked).dropDuplicates([*SERIES, "ts"])
+    return keep_first(_design(inputs, features), SERIES)
 
 
 def design_panel(inputs: DataFrame, features: Sequence[str] = FEATURES) -> Panel:
     """`distinct_design_rows` as a panel."""
-    return Panel.of(distinct_design_rows(inputs, features), outline=inputs)
+    return first_arrivals(_design(inputs, features), SERIES)
 
 
-def logged_forecasts(log: DataFrame, required: Sequence[str] = SCORED) -> DataFrame:
-    """The distinct rows of a forecast log in which the `required` columns are finite."""
+def _forecasts(log: DataFrame, required: Sequence[str]) -> DataFrame:
     for name in required:
         log = log.where(is_finite(name))
-    values = dict.fromkeys([*SCORED, *required])
-    return log.select(*SERIES_MODEL, "ts", *values).dropDuplicates([*SERIES_MODEL, "ts"])
+    return log.select(*SERIES_MODEL, "ts", *dict.fromkeys([*SCORED, *required]))
+
+
+def logged_forecasts(log: DataFrame, required: Sequence[str] = SCORED) -> DataFrame:
+    """The distinct rows of a forecast log in which the `required` columns are finite."""
+    return keep_first(_forecasts(log, required), SERIES_MODEL)
 
 
 def forecast_panel(log: DataFrame, required: Sequence[str] = SCORED) -> Panel:
     """`logged_forecasts` as a panel, with a series per price series and model."""
-    return Panel.of(logged_forecasts(log, required), SERIES_MODEL, outline=log)
+    return first_arrivals(_forecasts(log, required), SERIES_MODEL)

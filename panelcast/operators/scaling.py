@@ -5,29 +5,44 @@ Statistics are tables with a row per series and arrays in the order of the featu
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.functions.numeric import or_zero
 from panelcast.operators.panel import Panel
 from panelcast.operators.quantiles import QUARTILES, quantiles
+from panelcast.sources.workspace import stage
 
 # A feature with a smaller spread counts as constant and is not scaled.
 SMALLEST_SCALE = 1e-9
 
-# The average of equal values can be off by a rounding error, which would make a constant feature vary.
-_MEAN_OR_ZERO = "coalesce(least(greatest(avg({0}), min({0})), max({0})), 0)"
+# The columns of `feature_values`.
+INDEX = "_index"
+VALUE = "_value"
 
 
-def per_feature(template: str, features: Sequence[str]) -> Column:
-    """An array of an SQL expression for each feature, whose name takes the place of `{0}`."""
-    return F.expr(f"array({', '.join(template.format(f'`{name}`') for name in features)})")
+def feature_values(panel: Panel, features: Sequence[str]) -> Panel:
+    """A row per feature value, with the feature's index. A few aggregates on these outrun hundreds on wide rows."""
+    return panel.select(F.posexplode(F.array(*features).cast("array<double>")).alias(INDEX, VALUE))
+
+
+def _aggregate_features(panel: Panel, features: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
+    """Per series, an array for each aggregate of `VALUE`."""
+    each_feature = feature_values(panel, features).aggregate(totals, by=[INDEX])
+    in_order = F.sort_array(F.collect_list(F.struct(INDEX, *totals)))
+    return each_feature.groupBy(*panel.keys).agg(*[in_order[name].alias(name) for name in totals])
+
+
+def _mean_or_zero() -> Column:
+    # The average of equal values can be off by a rounding error, which would make a constant feature vary.
+    return or_zero(F.least(F.greatest(F.avg(VALUE), F.min(VALUE)), F.max(VALUE)))
 
 
 def mean_fills(panel: Panel, features: Sequence[str]) -> DataFrame:
     """Each series' feature means, in `fill`."""
-    return panel.aggregate({"fill": per_feature(_MEAN_OR_ZERO, features)})
+    return _aggregate_features(panel, features, {"fill": _mean_or_zero()})
 
 
 def median_fills(panel: Panel, features: Sequence[str]) -> DataFrame:
@@ -49,10 +64,10 @@ def fit_scalers(training: Panel, features: Sequence[str]) -> DataFrame:
 
     The 'standard' scaler uses mean and population deviation; the 'robust' one median and quartile range.
     """
-    filled = training.join(mean_fills(training, features)).with_columns(_filled(features))
     # Filling with the mean adds rows but no squared distance from it.
-    deviation = per_feature("sqrt(coalesce(var_pop({0}), 0) * count({0}) / count(*))", features)
-    moments = training.aggregate({"fill": per_feature(_MEAN_OR_ZERO, features), "deviation": deviation})
+    deviation = F.sqrt(or_zero(F.var_pop(VALUE)) * F.count(VALUE) / F.count("*"))
+    moments = stage(_aggregate_features(training, features, {"fill": _mean_or_zero(), "deviation": deviation}))
+    filled = fill_features(training, features, moments.drop("deviation"))
     statistics = moments.join(quantiles(filled, features, QUARTILES), list(training.keys))
 
     def scaler(name: str, centre: str, spread: Column) -> Column:

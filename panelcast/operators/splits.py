@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.long_series import LENGTH, POSITION
-from panelcast.operators.panel import SERIES, Panel
+from panelcast.operators.panel import Panel
 
 TEST_SHARE = 0.2
 FOLDS = 5
@@ -78,10 +78,9 @@ def consecutive_fold(count: str, folds: int = FOLDS) -> Column:
     return F.expr(f"int(greatest({POSITION} div ({size} + 1), ({POSITION} - {longer}) div nullif({size}, 0)))")
 
 
-def deal_into_folds(rows: DataFrame, outline: DataFrame, folds: int = FOLDS, seed: int = SEED) -> Panel:
+def deal_into_folds(panel: Panel, folds: int = FOLDS, seed: int = SEED) -> Panel:
     """Shuffle each series by a seeded hash and deal its rows into near-equal folds, from 0, in `fold`."""
-    draw = F.xxhash64(F.lit(seed), *SERIES, "ts")
-    shuffled = Panel.of(rows.withColumn("_draw", draw), order="_draw", outline=outline.withColumn("_draw", draw))
+    shuffled = panel.with_columns({"_draw": F.xxhash64(F.lit(seed), *panel.keys, panel.order)}).reordered("_draw")
     return shuffled.numbered().with_columns({"fold": (F.col(POSITION) % folds).cast("int")})
 
 

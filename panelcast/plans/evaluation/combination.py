@@ -5,33 +5,36 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelcast.operators import ensembles, horizons
 from panelcast.operators.panel import Panel
-from panelcast.operators.readings import SERIES_MODEL, first_prices, logged_forecasts, priced
-from panelcast.plans import inputs
+from panelcast.operators.readings import SERIES_MODEL, first_prices, priced
+from panelcast.operators.splits import held_out_part
 from panelcast.sources.sinks import Output
 from panelcast.sources.tables import read_table
-from panelcast.sources.workspace import stage
 
 
 def weighted_ensembles(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, weights: Mapping[str, float] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    weights: Mapping[str, float] | None = None,
+    selection_seed: int | None = None,
 ) -> DataFrame:
     """Combine each series' later forecasts by plain vote, by inverse past error, and by that of the best three.
 
-    `weights` by model name replace the inverse errors. Errors and normalised weights go to `model_weights`.
+    `weights` by model name replace the inverse errors, and with a `selection_seed` the three are drawn at
+    random. Errors and normalised weights go to `model_weights`.
     """
-    log = read_table(spark, data_dir, "forecast_log")
-    marked = stage(ensembles.mark_past(logged_forecasts(log, ["y_pred"]), log))
-    by_model = Output(spark, output_dir).table("model_weights", ensembles.model_weights(marked, weights))
-    return ensembles.combine(Panel.of(marked.where(~F.col("is_past")), SERIES_MODEL).join(by_model).rows)
+    split = ensembles.split_by_times(read_table(spark, data_dir, "forecast_log"))
+    by_model = ensembles.model_weights(split, weights, seed=selection_seed)
+    return ensembles.combine(held_out_part(split), Output(spark, output_dir).table("model_weights", by_model))
 
 
 def ensemble_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far the models disagree at each time and turn that into an interval."""
-    return ensembles.disagreement(inputs.logged_forecasts(spark, data_dir, ["y_pred"]))
+    return ensembles.disagreement(read_table(spark, data_dir, "forecast_log"))
 
 
 def multi_step_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:

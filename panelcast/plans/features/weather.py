@@ -17,7 +17,7 @@ def weather_feature_table(spark: SparkSession, data_dir: str, output_dir: str |
 
     The stored table `weather_features` also has the measurements.
     """
-    stations = weather_panel(read_table(spark, data_dir, "weather_readings"), MEASUREMENTS).drop("n_arrived")
+    stations = weather_panel(read_table(spark, data_dir, "weather_readings"), MEASUREMENTS)
     derived = stations.with_columns(energy_features() | sky_features())
     rows = with_weather_lags(derived, {"temperature": "temp", "wind_speed": "wind"}).rows.drop(POSITION, LENGTH)
     return Output(spark, output_dir).table("weather_features", rows).drop(*MEASUREMENTS)

@@ -10,11 +10,9 @@ from panelcast.models.linear import forecast_rows
 from panelcast.operators.metrics import badness, direction_metrics, error_metrics, evaluate
 from panelcast.operators.outlook import HORIZON
 from panelcast.operators.panel import SERIES
-from panelcast.operators.readings import first_prices, plausible
 from panelcast.operators.splits import TEST_SHARE, split_in_time
 from panelcast.plans import inputs
 from panelcast.sources.sinks import Output
-from panelcast.sources.tables import read_table
 
 
 def baseline_forecasts(spark: SparkSession, data_dir: str, *, test_share: float = TEST_SHARE) -> DataFrame:
@@ -36,12 +34,11 @@ def baseline_benchmark_run(
 
     output = Output(spark, output_dir)
     scores = output.export("baseline_scores", ranked)
-    series = read_table(spark, data_dir, "price_readings").groupBy(*SERIES).agg(F.count("*").alias("n_readings"))
-    too_short = series.join(scores, list(SERIES), "left_anti")
+    too_short = inputs.reading_counts(spark, data_dir).join(scores, list(SERIES), "left_anti")
     output.report("too_short", too_short, {"series have too few plausible prices to train": F.lit(True)})
     return scores
 
 
 def pattern_forecast(spark: SparkSession, data_dir: str, *, horizon: int = HORIZON) -> DataFrame:
     """Forecast the next hours of each series from recent prices at the same hour and weekday, plus a trend."""
-    return forecast_by_pattern(first_prices(plausible(read_table(spark, data_dir, "price_readings"))), horizon)
+    return forecast_by_pattern(inputs.valid_prices(spark, data_dir), horizon)

@@ -14,9 +14,14 @@ from panelcast.operators.weather import attach_weather
 from panelcast.sources.tables import FEATURES, read_table
 
 
-def all_prices(spark: SparkSession, data_dir: str, counted: bool = False) -> Panel:
-    """The first reading of each series and time, even if it has no price. `counted` adds `n_arrived`."""
-    return readings.price_panel(read_table(spark, data_dir, "price_readings"), counted)
+def all_prices(spark: SparkSession, data_dir: str) -> Panel:
+    """The first reading of each series and time, even if it has no price."""
+    return readings.price_panel(read_table(spark, data_dir, "price_readings"))
+
+
+def reading_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series that has readings, with their number."""
+    return readings.arrival_counts(read_table(spark, data_dir, "price_readings"))
 
 
 def finite_prices(spark: SparkSession, data_dir: str) -> Panel:
@@ -48,7 +53,7 @@ def prices_with_weather(
 ) -> Panel:
     """The first reading of each series and time among those that `keep` lets through, with its weather."""
     kept = keep(read_table(spark, data_dir, "price_readings"))
-    return Panel.of(with_weather(readings.first_prices(kept), data_dir, measurements), outline=kept)
+    return readings.price_panel(kept, lambda rows: with_weather(rows, data_dir, measurements))
 
 
 def design_rows(spark: SparkSession, data_dir: str) -> Panel:

@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelcast.operators import selection
-from panelcast.operators.features import PRICE_FEATURES, engineer_features
+from panelcast.operators.features import PRICE_FEATURES, priced_feature_rows
 from panelcast.operators.panel import Panel
 from panelcast.plans import inputs
 from panelcast.plans.cleaning.series import clean_price_series
 from panelcast.sources.sinks import Output
 from panelcast.sources.tables import FEATURES
-from panelcast.sources.workspace import stage
+from panelcast.sources.workspace import stage, temporary_stages
 
 
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +34,7 @@ def feature_relevance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.rank_features(inputs.design_rows(spark, data_dir), FEATURES)
 
 
+@temporary_stages()
 def priority_feature_selection(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_features: int = selection.MAX_FEATURES
 ) -> DataFrame:
@@ -44,8 +44,7 @@ def priority_feature_selection(
     rows to the latter.
     """
     output = Output(spark, output_dir)
-    table = engineer_features(Panel.of(stage(clean_price_series(spark, data_dir, output.folder))))
-    priced = table.where(F.col("price").isNotNull())
+    priced = priced_feature_rows(Panel.of(stage(clean_price_series(spark, data_dir, output.folder))))
     review = stage(selection.review_features(priced, PRICE_FEATURES, max_features))
     output.table("selection_stages", selection.selection_stages(review))
     return output.table("selected_features", selection.selected(review))

@@ -10,16 +10,35 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every expression is slow on plans with hundreds of columns.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # An end-to-end run generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Settings that change no result and can be made in a running session.
+TUNING = {
+    # The JVM does not compile longer methods, and on wide rows Spark would generate them: 10 times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A panel bounds its window partitions, so they need no buffer that can spill.
+    "spark.sql.windowExec.buffer.in.memory.threshold": "131072",
+    # Shuffled rows are narrow, but take much work each.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Unlike the default type, this one has statistics by which readers skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 
+def tuned(spark: SparkSession) -> SparkSession:
+    """Make those of the `TUNING` settings that the session's owner has left open."""
+    for name, value in TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("panelcast").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    return tuned((builder.master(master) if master else builder).getOrCreate())

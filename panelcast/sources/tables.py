@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.session import tuned
+
 FEATURES = tuple(f"feature_{number}" for number in range(20))
 MEASUREMENTS = ("temperature", "humidity", "pressure", "wind_speed", "wind_direction", "cloud_cover", "visibility")
 
 
-def doubles(names) -> str:
+def doubles(names: Iterable[str]) -> str:
     """Schema text for columns that are all of type double."""
     return ", ".join(f"{name} double" for name in names)
 
@@ -42,12 +46,12 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its stated schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read an input table with its stated schema. Every job starts here, so this also tunes the session."""
+    return tuned(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Read an input table as a stream of its files, with its stated schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = tuned(spark).readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # A file stream accepts a single file only if the path is a pattern.
     return reader.parquet(f"{data_dir}/{name}.{{parquet}}")

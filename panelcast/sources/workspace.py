@@ -7,12 +7,18 @@ import posixpath
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders that `stage` has made within the innermost `temporary_stages`.
+_temporary_folders: ContextVar[list | None] = ContextVar("temporary_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which also becomes the context's checkpoint folder.
@@ -48,9 +54,26 @@ def scratch_folder(spark: SparkSession) -> str:
 def stage(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table, for results that several later steps read."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark)
+    if (temporary := _temporary_folders.get()) is not None:
+        temporary.append(_hadoop_path(spark, folder))
+    # Computed values rarely repeat, so building dictionaries would only cost time.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """On leaving, remove the tables that were staged within. As a decorator, for jobs that store their result."""
+    folders = []
+    token = _temporary_folders.set(folders)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(token)
+        for file_system, path in folders:
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
 
 
 def stored_bytes(staged: DataFrame) -> int:

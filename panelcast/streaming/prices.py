@@ -32,7 +32,7 @@ def stream_price_store(
     """Keep one stored row per series and time: the reading with the lowest id, whenever it arrives."""
 
     def first_readings(rows: DataFrame) -> DataFrame:
-        return keep_first(rows, PRICES.keys, "reading_id", ["reading_id", "price", "received_at"]).drop("n_arrived")
+        return keep_first(rows, SERIES, "reading_id")
 
     def process(batch: Batch) -> None:
         batch.merge(PRICES, batch.rows.withColumn("price", finite("price")), first_readings)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from panelcast.sources.sinks import Output
 from panelcast.sources.tables import stream_table
+from panelcast.sources.workspace import temporary_stages
 
 BATCH = "batch"
 FILES_PER_BATCH = 1000
@@ -102,16 +103,17 @@ class Batch:
         return earlier.where(F.col(table.time).between(first, last))
 
 
-def catch_up(output: Output, data_dir: str, source: str, process: Callable[[Batch], None], files_per_batch: int) -> None:
+def catch_up(
+    output: Output, data_dir: str, source: str, process: Callable[[Batch], None], files_per_batch: int
+) -> None:
     """Process, batch by batch, the files of an input table that the checkpoint in `output` has not seen."""
-    (
-        stream_table(output.spark, data_dir, source, files_per_batch)
-        .writeStream.foreachBatch(lambda rows, number: process(Batch(rows, number, output)))
-        .option("checkpointLocation", output.path("checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+
+    def run(rows: DataFrame, number: int) -> None:
+        with temporary_stages():
+            process(Batch(rows, number, output))
+
+    writer = stream_table(output.spark, data_dir, source, files_per_batch).writeStream.foreachBatch(run)
+    writer.option("checkpointLocation", output.path("checkpoint")).trigger(availableNow=True).start().awaitTermination()
 
 
 def earliest_change(changed: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
