@@ -30,7 +30,8 @@ def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="panelcast", description="Forecast and evaluate panels of power prices.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in sorted(jobs.items()):
-        description, parameters = inspect.getdoc(job), inspect.signature(job).parameters.values()
+        description = inspect.getdoc(job)
+        parameters = inspect.signature(job).parameters.values()
         options = ", ".join(each.name for each in parameters if each.kind == each.KEYWORD_ONLY) or "see above"
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--input", required=True, help="folder with the input tables")

@@ -77,7 +77,8 @@ def apply_to_groups(
     either table lacks are skipped.
     """
     keys = list(keys)
-    fields = [rows.schema[key] for key in keys] + list(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    results = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    fields = [*(rows.schema[key] for key in keys), *results]
     spark_schema = StructType([StructField(field.name, field.dataType) for field in fields]).toNullable()
     arrow_schema = to_arrow_schema(spark_schema)
 

@@ -19,7 +19,7 @@ def epoch_hour(ts: Column | str = "ts") -> Column:
 
 def from_epoch_hour(hour: Column) -> Column:
     """The instant at which an epoch hour begins."""
-    return F.timestamp_seconds(hour * SECONDS_PER_HOUR)
+    return F.timestamp_seconds(hour.cast("bigint") * SECONDS_PER_HOUR)
 
 
 def hour_start(ts: Column | str = "ts") -> Column:

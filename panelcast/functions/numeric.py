@@ -54,6 +54,11 @@ def span(value: Column | str) -> Column:
     return F.max(value) - F.min(value)
 
 
+def correlation(first: Column | str, second: Column | str) -> Column:
+    """Aggregate: the Pearson correlation of complete pairs. Unlike Spark's own, it does not fail on a constant."""
+    return F.try_divide(F.covar_pop(first, second), F.stddev_pop(first) * F.stddev_pop(second))
+
+
 def interpolate(lower: Column, upper: Column, fraction: Column) -> Column:
     """The point `fraction` of the way between two values; exact when they are equal."""
     return F.when(lower == upper, lower).otherwise((1 - fraction) * lower + fraction * upper)
@@ -62,7 +67,8 @@ def interpolate(lower: Column, upper: Column, fraction: Column) -> Column:
 def sorted_quantile(values: Column | str, level: float) -> Column:
     """The linearly interpolated quantile of a sorted array."""
     rank = level * (F.size(values) - 1)
-    lower, upper = F.floor(rank).cast("int"), F.ceil(rank).cast("int")
+    lower = F.floor(rank).cast("int")
+    upper = F.ceil(rank).cast("int")
     return interpolate(F.get(values, lower), F.get(values, upper), rank - lower)
 
 

@@ -33,7 +33,8 @@ class Penalty:
 
     def objective(self, fit: Fit, rows: Scatter) -> float:
         """The minimised quantity."""
-        absolute, squared = np.abs(fit.weights).sum(), fit.weights @ fit.weights
+        absolute = np.abs(fit.weights).sum()
+        squared = fit.weights @ fit.weights
         if not self.l1_ratio:
             return rows.count * fit.mse(rows) + self.alpha * squared
         return fit.mse(rows) / 2 + self.alpha * (self.l1_ratio * absolute + (1 - self.l1_ratio) / 2 * squared)
@@ -98,7 +99,8 @@ def solve(rows: Scatter, penalty: Penalty = RIDGE, start: Fit | None = None) ->
     """Fit the last column on the others. `start`, a similar fit, speeds up a sparse one."""
     converged = True
     if penalty.l1_ratio:
-        curvature, slope = rows.covariance[:-1, :-1], rows.covariance[:-1, -1]
+        curvature = rows.covariance[:-1, :-1]
+        slope = rows.covariance[:-1, -1]
         l2 = penalty.alpha * (1 - penalty.l1_ratio) + LASSO_JITTER * curvature.diagonal()
         first = np.zeros(len(slope)) if start is None else start.weights
         weights, converged = _sparse_weights(curvature + np.diag(l2), slope, penalty.alpha * penalty.l1_ratio, first)

@@ -93,12 +93,14 @@ def counts(values: np.ndarray, length: int) -> np.ndarray:
 
 def quantiles(values: np.ndarray, length: int, levels: Sequence[float]) -> list[np.ndarray]:
     """Exact, linearly interpolated quantiles. Each window is sorted once for all levels."""
-    ordered, rows = np.sort(windows(values, length), axis=1), np.arange(len(values))
+    ordered = np.sort(windows(values, length), axis=1)
+    rows = np.arange(len(values))
     last = np.maximum(counts(values, length) - 1, 0)
 
     def at(level: float) -> np.ndarray:
         fraction, whole = np.modf(level * last)
-        lower, upper = ordered[rows, whole.astype(int)], ordered[rows, whole.astype(int) + (fraction > 0)]
+        lower = ordered[rows, whole.astype(int)]
+        upper = ordered[rows, whole.astype(int) + (fraction > 0)]
         return lower + fraction * (upper - lower)
 
     return [at(level) for level in levels]

@@ -1,92 +1,48 @@
-"""Regressions of a series on its own past: order search and multi-step forecasts.
-
-Differences, shorter lag sets and later targets are all columns or combinations of one wide lag matrix,
-so a single summary per series serves every order and horizon.
-"""
+"""Regressions of a series on its own past: order search and multi-step forecasts, each in one pass."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from panelcast.functions import trailing
 from panelcast.functions.arrow import Result
-from panelcast.functions.numeric import TIE_DECIMALS
+from panelcast.functions.numeric import flag, tie_rounded
+from panelcast.functions.options import check_choices
 from panelcast.functions.scatter import RANK_CUTOFF, Scatter
 from panelcast.functions.solvers import RIDGE, Penalty, least_squares, solve
-from panelcast.operators.chunks import Chunk, fold_chunks
+from panelcast.operators.lags import PERFECT_FIT, LagSummary, differenced, fold_lags, lag_rows
 from panelcast.operators.outlook import HORIZON
 from panelcast.operators.panel import Panel
 
 STRATEGIES = ("direct", "multi_output")
-# A smaller sum of squared residuals counts as a perfect fit, for which statistics are undefined.
-PERFECT_FIT = 1e-6
-
-
-def lag_rows(values: np.ndarray, width: int) -> np.ndarray:
-    """Every run of `width` consecutive values, newest first."""
-    return trailing.windows(values, width)[width - 1 :, ::-1]
-
-
-@dataclass(frozen=True)
-class LagSummary:
-    """The summary of a series' `lag_rows`, with as many of its first and last prices as a row has."""
-
-    rows: Scatter
-    head: np.ndarray
-    tail: np.ndarray
-    last_ts: np.datetime64
-
-    @classmethod
-    def of(cls, chunk: Chunk, width: int) -> LagSummary:
-        """Summarise the runs that end in the chunk's own rows."""
-        prices = chunk["price"]
-        own, reached = prices[chunk.own], prices[max(chunk.own.start - width + 1, 0) :]
-        return cls(Scatter.of(lag_rows(reached, width)), own[:width].copy(), own[-width:].copy(), chunk["ts"][-1])
-
-    @classmethod
-    def merge(cls, parts: Sequence[LagSummary]) -> LagSummary:
-        """Join the summaries of consecutive chunks."""
-        rows = Scatter.merge(part.rows for part in parts)
-        head = np.concatenate([part.head for part in parts])[: len(rows.mean)]
-        tail = np.concatenate([part.tail for part in parts])[-len(rows.mean) :]
-        return cls(rows, head, tail, parts[-1].last_ts)
-
-
-def _fold_lags(prices: Panel, width: int, finish: Callable[[LagSummary], Result], schema: str) -> DataFrame:
-    return fold_chunks(
-        prices, ["ts", "price"], lambda chunk: LagSummary.of(chunk, width), LagSummary.merge, finish, schema, width - 1
-    )
-
-
-def differenced(lags: np.ndarray, times: int = 1, step: int = 1) -> np.ndarray:
-    """Turn columns of lagged values, newest first, into lagged differences of values `step` rows apart."""
-    for _ in range(times):
-        lags = lags[..., :-step] - lags[..., step:]
-    return lags
 
 
 def search_orders(prices: Panel, max_p: int = 5, max_d: int = 2) -> DataFrame:
-    """Score every autoregressive order on the same rows by AIC and mark each series' best."""
+    """Score every autoregressive order on the same rows by AIC and mark each series' best.
 
-    def finish(summary: LagSummary) -> Result:
-        count, scored = summary.rows.count, []
+    Only orders without differencing have a constant. A perfect fit has no AIC and beats all others.
+    """
+
+    def residual_sums(summary: LagSummary) -> Result:
         noise = RANK_CUTOFF * np.linalg.norm(summary.rows.uncentred_root)
+        orders = []
         for d in range(max_d + 1):
             lags = differenced(summary.rows.uncentred_root if d else summary.rows.root, d)
             for p in range(max_p + 1):
                 target, design = lags[:, 0], lags[:, 1 : p + 1]
-                sse = float(np.square(target - design @ least_squares(design, target, noise=noise)).sum())
-                aic = count * np.log(sse / count) + 2 * (p + (d == 0) + 1) if sse >= PERFECT_FIT else None
-                scored.append({"p": p, "d": d, "n_used": count, "sse": sse, "aic": aic})
-        best = min(scored, key=lambda order: -np.inf if order["aic"] is None else round(order["aic"], TIE_DECIMALS))
-        return [{**order, "is_best": order is best} for order in scored]
+                residuals = target - design @ least_squares(design, target, noise=noise)
+                orders.append({"p": p, "d": d, "n_used": summary.rows.count, "sse": residuals @ residuals})
+        return orders
 
-    schema = "p int, d int, n_used bigint, sse double, aic double, is_best boolean"
-    return _fold_lags(prices, max_p + max_d + 1, finish, schema)
+    fits = fold_lags(prices, lambda _: max_p + max_d + 1, residual_sums, "p int, d int, n_used bigint, sse double")
+    sse, n_used = F.col("sse"), F.col("n_used")
+    n_parameters = F.col("p") + flag(F.col("d") == 0) + 1
+    aic = F.when(sse >= PERFECT_FIT, n_used * F.log(sse / n_used) + 2 * n_parameters)
+    best_first = Window.partitionBy(*prices.keys).orderBy(tie_rounded("aic").asc_nulls_first(), "d", "p")
+    return fits.withColumn("aic", aic).withColumn("is_best", F.row_number().over(best_first) == 1)
 
 
 def _examples(summary: LagSummary, inputs: int, horizon: int, complete_only: bool) -> Scatter:
@@ -95,8 +51,8 @@ def _examples(summary: LagSummary, inputs: int, horizon: int, complete_only: boo
     The summary holds the rows that have a target for every horizon. The few later rows that have one
     only for this horizon lie within the last prices.
     """
-    width = len(summary.rows.mean)
-    complete = summary.rows.columns([*range(width - inputs, width), width - inputs - horizon])
+    newest_input = summary.width - inputs
+    complete = summary.rows.columns([*range(newest_input, summary.width), newest_input - horizon])
     if complete_only:
         return complete
     later = lag_rows(summary.tail[1:], inputs + horizon)
@@ -104,30 +60,40 @@ def _examples(summary: LagSummary, inputs: int, horizon: int, complete_only: boo
 
 
 def forecast_directly(
-    prices: Panel, strategies: Sequence[str] = STRATEGIES, horizon: int = HORIZON, inputs: int = 24, penalty: Penalty = RIDGE
+    prices: Panel,
+    strategies: Sequence[str] = STRATEGIES,
+    horizon: int = HORIZON,
+    inputs: int = 24,
+    penalty: Penalty = RIDGE,
 ) -> DataFrame:
     """Forecast from each series' last row with one model per horizon. Series need `inputs + horizon` rows.
 
     'direct' learns from all rows that have the horizon's target; 'multi_output' from those that have all.
     """
-    unknown = set(strategies) - set(STRATEGIES)
-    if unknown:
-        raise ValueError(f"Unknown strategy {sorted(unknown)}; choose from {list(STRATEGIES)}.")
+    check_choices("strategy", strategies, STRATEGIES)
 
     def forecast(summary: LagSummary, strategy: str, step: int) -> dict:
         rows = _examples(summary, inputs, step, complete_only=strategy == "multi_output")
-        y_pred = solve(rows, penalty).predict(summary.tail[::-1][:inputs])
-        return {"strategy": strategy, "horizon": step, "origin_ts": summary.last_ts, "n_train": rows.count, "y_pred": y_pred}
+        return {
+            "strategy": strategy,
+            "horizon": step,
+            "origin_ts": summary.last_ts,
+            "n_train": rows.count,
+            "y_pred": solve(rows, penalty).predict(summary.tail[::-1][:inputs]),
+        }
 
     def finish(summary: LagSummary) -> Result:
-        steps = range(1, horizon + 1) if summary.rows.count else ()
-        return [forecast(summary, strategy, step) for strategy in strategies for step in steps]
+        if not summary.rows.count:
+            return []
+        return [forecast(summary, strategy, step) for strategy in strategies for step in range(1, horizon + 1)]
 
     schema = "strategy string, horizon int, origin_ts timestamp, n_train bigint, y_pred double"
-    return _fold_lags(prices, inputs + horizon, finish, schema)
+    return fold_lags(prices, lambda _: inputs + horizon, finish, schema)
 
 
-def forecast_recursively(prices: Panel, horizon: int = HORIZON, inputs: int = 24, penalty: Penalty = RIDGE) -> DataFrame:
+def forecast_recursively(
+    prices: Panel, horizon: int = HORIZON, inputs: int = 24, penalty: Penalty = RIDGE
+) -> DataFrame:
     """Feed a one-step model its own forecasts, in two ways. Series need `inputs + horizon` rows.
 
     `y_pred_newest_only` overwrites only the newest input; `y_pred_shifted` moves all inputs along.
@@ -142,10 +108,9 @@ def forecast_recursively(prices: Panel, horizon: int = HORIZON, inputs: int = 24
         for step in range(1, horizon + 1):
             overwritten = np.append(model.predict(overwritten), overwritten[1:])
             moved = np.append(model.predict(moved), moved[:-1])
-            steps.append(
-                {"horizon": step, "origin_ts": summary.last_ts, "y_pred_newest_only": overwritten[0], "y_pred_shifted": moved[0]}
-            )
+            forecasts = {"y_pred_newest_only": overwritten[0], "y_pred_shifted": moved[0]}
+            steps.append({"horizon": step, "origin_ts": summary.last_ts, **forecasts})
         return steps
 
     schema = "horizon int, origin_ts timestamp, y_pred_newest_only double, y_pred_shifted double"
-    return _fold_lags(prices, inputs + 1, finish, schema)
+    return fold_lags(prices, lambda _: inputs + 1, finish, schema)

@@ -31,7 +31,9 @@ LINEAR_MODELS = {
 
 # Everything that scoring needs, with arrays in the order of the features.
 PARAMETERS = ("fill", "centre", "scale", "weights", "intercept")
-PARAMETER_SCHEMA = "fill array<double>, centre array<double>, scale array<double>, weights array<double>, intercept double"
+PARAMETER_SCHEMA = (
+    "fill array<double>, centre array<double>, scale array<double>, weights array<double>, intercept double"
+)
 
 
 def flagged_design(chunk: Chunk, features: Sequence[str]) -> np.ndarray:
@@ -56,7 +58,8 @@ class Scaler:
         size = len(flagged.mean) // 2
         present = 1 - flagged.mean[size:-1]
         fill = np.divide(flagged.mean[:size], present, out=np.zeros(size), where=present > 0)
-        deviation = np.linalg.norm(flagged.root[:, :size] + fill * flagged.root[:, size:-1], axis=0) / flagged.count**0.5
+        filled_root = flagged.root[:, :size] + fill * flagged.root[:, size:-1]
+        deviation = np.linalg.norm(filled_root, axis=0) / np.sqrt(flagged.count)
         varies = deviation > RANK_CUTOFF * np.abs(fill)
         if standardise:
             return cls(fill, fill, np.where(varies, deviation, 1.0), varies)
@@ -66,7 +69,8 @@ class Scaler:
         """The summary of the filled, scaled features and the price. Features that do not vary become 0."""
         gain, size = self.varies / self.scale, len(self.fill)
         basis = np.zeros((2 * size + 1, size + 1))
-        basis[:-1, :-1], basis[-1, -1] = np.vstack([np.diag(gain), np.diag(gain * self.fill)]), 1
+        basis[:-1, :-1] = np.vstack([np.diag(gain), np.diag(gain * self.fill)])
+        basis[-1, -1] = 1
         return flagged.combine(basis, np.append(-gain * self.centre, 0))
 
     def transform(self, values: np.ndarray) -> np.ndarray:
@@ -123,7 +127,9 @@ def fit_linear(
 def contribution(features: Sequence[str], of: Sequence[str] | None = None) -> Column:
     """What the features `of`, by default all, add to the forecast of a row that was joined with its model."""
     terms = [
-        f"weights[{index}] * {scaled_value(name, index)}" for index, name in enumerate(features) if of is None or name in of
+        f"weights[{index}] * {scaled_value(name, index)}"
+        for index, name in enumerate(features)
+        if of is None or name in of
     ]
     return F.expr(" + ".join(terms) or "0D")
 
@@ -143,7 +149,8 @@ def forecast_rows(forecasts: Panel) -> DataFrame:
 def coefficients(models: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each model's row once per `term`, the intercept or a feature, with its `coefficient`."""
     values = F.concat(F.array("intercept"), "weights")
-    return models.select("*", F.explode(F.map_from_arrays(F.lit(["intercept", *features]), values)).alias("term", "coefficient"))
+    by_term = F.map_from_arrays(F.lit(["intercept", *features]), values)
+    return models.select("*", F.explode(by_term).alias("term", "coefficient"))
 
 
 def with_feature_names(models: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -66,8 +66,8 @@ def fit_quantiles(
         return replace(estimate, coefficients=estimate.coefficients + step)
 
     def finish(sums: np.ndarray, estimate: _Estimate) -> Result:
-        lines = improve(sums, estimate).coefficients
-        return [{"level": level, **estimate.scaler.parameters(Fit(line[:-1], line[-1]))} for level, line in zip(levels, lines)]
+        fits = [Fit(line[:-1], line[-1]) for line in improve(sums, estimate).coefficients]
+        return [{"level": level, **estimate.scaler.parameters(fit)} for level, fit in zip(levels, fits)]
 
     passes = [
         Pass(lambda chunk, _: Scatter.of(flagged_design(chunk, features)), Scatter.merge, start),
@@ -77,10 +77,10 @@ def fit_quantiles(
     return fold_in_passes(training, [*features, "price"], passes, f"level double, {PARAMETER_SCHEMA}")
 
 
-def predict_quantiles(panel: Panel, features: Sequence[str], models: DataFrame, levels: Sequence[float] = LEVELS) -> DataFrame:
-    """Per row, a column `q<percent>` for each level. Forecasts that cross are put back in order."""
+def predict_quantiles(panel: Panel, features: Sequence[str], models: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per row, the forecasts of the levels in rising order under `names`. Forecasts that cross are put in order."""
     gathered = predict_linear(panel, features, models).aggregate(
         {"y_true": F.max("y_true"), "_sorted": F.sort_array(F.collect_list("y_pred"))}, by=[panel.order]
     )
-    columns = {f"q{round(100 * level)}": F.get("_sorted", index) for index, level in enumerate(sorted(levels))}
+    columns = {name: F.get("_sorted", index) for index, name in enumerate(names)}
     return gathered.withColumns(columns).drop("_sorted")

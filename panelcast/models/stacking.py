@@ -30,7 +30,9 @@ class BaseModel:
     penalty: Penalty = RIDGE
 
 
-def fit_stack(training: Panel, features: Sequence[str], bases: Mapping[str, BaseModel], folds: int = FOLDS) -> DataFrame:
+def fit_stack(
+    training: Panel, features: Sequence[str], bases: Mapping[str, BaseModel], folds: int = FOLDS
+) -> DataFrame:
     """One row per series and base model, refitted on all rows, with its `stack_weight` and the `stack_intercept`."""
     masks = [np.diag([*(float(name in base.features) for name in features), 1.0]) for base in bases.values()]
 

@@ -11,18 +11,20 @@ from dataclasses import dataclass
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.arrow import Result
 from panelcast.functions.clock import HOURS_PER_DAY
 from panelcast.functions.numeric import named
+from panelcast.functions.options import check_choices
 from panelcast.functions.solvers import RIDGE
 from panelcast.operators.chunks import Chunk, map_chunks
 from panelcast.operators.long_series import LENGTH
 from panelcast.operators.metrics import error_metrics
 from panelcast.operators.panel import Panel
 from panelcast.operators.readings import SERIES_MODEL
+from panelcast.sources.tables import doubles
 
 MAX_CELLS_IN_MEMORY = 500_000
 
@@ -71,7 +73,8 @@ def lag_ridge(lags: Sequence[int] = (1, 24, 168), alpha: float = RIDGE.alpha) ->
     reach = max(lags)
 
     def forecast(past: np.ndarray, ahead: np.ndarray) -> np.ndarray:
-        prices, target = np.hstack([past, ahead]), past[:, reach:]
+        prices = np.hstack([past, ahead])
+        target = past[:, reach:]
         inputs = np.stack([prices[:, reach - lag : -lag] for lag in lags], axis=1)
         inputs -= inputs[:, :, : target.shape[1]].mean(axis=2, keepdims=True)
         known, unseen = np.split(inputs, [target.shape[1]], axis=2)
@@ -94,54 +97,65 @@ FORECASTERS = {
 
 def forecasters_named(names: Sequence[str]) -> dict[str, Forecaster]:
     """Look up built-in forecasters."""
-    unknown = set(names) - set(FORECASTERS)
-    if unknown:
-        raise ValueError(f"Unknown forecaster {sorted(unknown)}; choose from {list(FORECASTERS)}.")
+    check_choices("forecaster", names, FORECASTERS)
     return {name: FORECASTERS[name] for name in names}
 
 
+def _fold_starts(chunk: Chunk, walk: Walk, history: int) -> np.ndarray:
+    """The indices into the chunk of its own rows at which a fold's test rows begin."""
+    own = chunk.positions[chunk.own]
+    is_due = (own >= history) & ((own - history) % walk.step == 0)
+    has_room = own + (1 if walk.to_the_end else walk.test) <= chunk.length
+    return own[is_due & has_room] - chunk.positions[0]
+
+
+def _forecast_folds(forecaster: Forecaster, prices: np.ndarray, starts: np.ndarray, walk: Walk) -> np.ndarray:
+    """A row of forecasts for each fold. The folds go to the forecaster in batches of bounded size."""
+    history = forecaster.warm_up + walk.train
+    windows = sliding_window_view(np.append(prices, np.zeros(walk.test)), history + walk.test)
+    n_batches = min(len(starts), 1 + len(starts) * history // MAX_CELLS_IN_MEMORY)
+    batches = (windows[batch - history] for batch in np.array_split(starts, n_batches))
+    return np.concatenate([forecaster.forecast(folds[:, :history], folds[:, history:]) for folds in batches])
+
+
 def walk_forward(prices: Panel, forecasters: Mapping[str, Forecaster], walk: Walk = Walk()) -> DataFrame:
     """Every forecast of every fold with its actual price. `window_start` counts rows after the warm-up."""
     warm_up = max(forecaster.warm_up for forecaster in forecasters.values())
     history = warm_up + walk.train
 
     def kernel(chunk: Chunk) -> Result:
-        own = chunk.positions[chunk.own]
-        has_room = own + (1 if walk.to_the_end else walk.test) <= chunk.first(LENGTH)
-        starts = own[(own >= history) & ((own - history) % walk.step == 0) & has_room] - chunk.positions[0]
+        starts = _fold_starts(chunk, walk, history)
         if not len(starts):
             return []
-        windows = sliding_window_view(np.append(chunk["price"], np.zeros(walk.test)), history + walk.test)
-        batches = np.array_split(starts - history, min(len(starts), 1 + len(starts) * history // MAX_CELLS_IN_MEMORY))
         tested = starts[:, None] + np.arange(walk.test)
         exists = tested < len(chunk)
-
-        def run(model: Forecaster) -> np.ndarray:
-            first = warm_up - model.warm_up
-            folds = (model.forecast(windows[batch, first:history], windows[batch, history:]) for batch in batches)
-            return np.concatenate(list(folds))[exists]
-
         return {
             "window_start": np.repeat(chunk.positions[starts] - warm_up, exists.sum(axis=1)),
             "ts": chunk["ts"][tested[exists]],
             "y_true": chunk["price"][tested[exists]],
-            **{name: run(model) for name, model in forecasters.items()},
+            **{name: _forecast_folds(each, chunk["price"], starts, walk)[exists] for name, each in forecasters.items()},
         }
 
-    schema = ", ".join(["window_start bigint, ts timestamp, y_true double", *(f"`{name}` double" for name in forecasters)])
+    schema = "window_start bigint, ts timestamp, " + doubles(f"`{name}`" for name in ("y_true", *forecasters))
     long_enough = prices.numbered().section(F.col(LENGTH) > history)
-    wide = map_chunks(long_enough, ["ts", "price", LENGTH], kernel, schema, before=history, after=walk.test - 1)
+    wide = map_chunks(long_enough, ["ts", "price"], kernel, schema, before=history, after=walk.test - 1)
     return wide.unpivot([*prices.keys, "window_start", "ts", "y_true"], list(forecasters), "model", "y_pred")
 
 
 def fold_errors(forecasts: DataFrame) -> DataFrame:
     """The errors of each fold of `walk_forward`."""
-    measures = {"test_start": F.min("ts"), "n_test": F.count("*"), **error_metrics().only("mse", "mae", "rmse").measures}
+    errors = error_metrics().only("mse", "mae", "rmse").measures
+    measures = {"test_start": F.min("ts"), "n_test": F.count("*"), **errors}
     return forecasts.groupBy(*SERIES_MODEL, "window_start").agg(*named(measures))
 
 
 def with_extreme_metrics(report: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """Name the metrics with the highest and the lowest raw value. Theil's U counts with its sign turned."""
-    signed = [(name, -F.col(name) if name == "theil_u" else F.col(name)) for name in metrics]
-    known = F.array(*[F.when(value.isNotNull(), F.struct(value.alias("value"), F.lit(name).alias("name"))) for name, value in signed])
-    return report.withColumns({"highest_metric": F.array_max(known)["name"], "lowest_metric": F.array_min(known)["name"]})
+
+    def entry(name: str) -> Column:
+        value = -F.col(name) if name == "theil_u" else F.col(name)
+        return F.when(value.isNotNull(), F.struct(value.alias("value"), F.lit(name).alias("name")))
+
+    entries = F.array(*map(entry, metrics))
+    extremes = {"highest_metric": F.array_max(entries)["name"], "lowest_metric": F.array_min(entries)["name"]}
+    return report.withColumns(extremes)

@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.clock import epoch_hour, from_epoch_hour, on_the_hour
-from panelcast.functions.numeric import flag, named
+from panelcast.functions.numeric import flag
 from panelcast.operators.fills import fill, with_fills
 from panelcast.operators.long_series import LENGTH, POSITION
 from panelcast.operators.panel import Panel
-from panelcast.operators.quantiles import QUARTILES, quantiles
+from panelcast.operators.quantiles import QUARTILES, aggregate_with_quantiles
 from panelcast.operators.readings import HIGHEST_PRICE, LOWEST_PRICE
+from panelcast.sources.workspace import stage
 
 # A column with a larger share of missing values deserves a warning.
 MISSING_THRESHOLD = 0.1
@@ -101,6 +102,11 @@ def clean_grid(screened: Panel) -> DataFrame:
     return hourly_grid(screened.where(_passes_screening()).select("price"), ["price"])
 
 
+def cleaned(prices: Panel, rules: CleaningRules = CleaningRules()) -> Panel:
+    """The `clean_grid` of the prices as a panel. It is staged and sized anew, because gaps have become rows."""
+    return Panel.of(stage(clean_grid(screen_prices(prices, rules))))
+
+
 def screening_report(screened: Panel, arrived: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """Per series, what cleaning removed and whether too much is missing or too little is left.
 
@@ -157,9 +163,9 @@ def describe_prices(prices: Panel) -> DataFrame:
         "n_low": F.count_if(price < LOW_PRICE),
         "n_extreme": F.count_if(price > EXTREME_PRICE),
     }
-    quartiles = {f"{name}_price": F.get(name, 0) for name in QUARTILES}
-    described = prices.aggregate(overview | extremes).join(quantiles(prices, ["price"], QUARTILES), list(prices.keys))
-    return described.select(*prices.keys, *overview, *named(quartiles), *extremes)
+    quartiles = {f"{name}_price": level for name, level in QUARTILES.items()}
+    described = aggregate_with_quantiles(prices, overview | extremes, "price", quartiles)
+    return described.select(*prices.keys, *overview, *quartiles, *extremes)
 
 
 def screen_for_buyer(prices: Panel) -> Panel:
@@ -181,7 +187,8 @@ def screen_for_buyer(prices: Panel) -> Panel:
 
 def buyer_screening_report(screened: Panel) -> DataFrame:
     """Per series, the rows that `screen_for_buyer` removes, changes and keeps."""
-    is_kept, is_negative = F.col("is_kept"), F.col("raw_price") < 0
+    is_kept = F.col("is_kept")
+    is_negative = F.col("raw_price") < 0
     counts = {
         "n_rows": F.count("*"),
         "n_negative_removed": F.count_if(is_negative),

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelcast.functions import trailing
 from panelcast.functions.arrow import Result
 from panelcast.functions.clock import HOURS_PER_DAY
+from panelcast.functions.options import check_choices
 from panelcast.functions.scatter import RANK_CUTOFF, Scatter
-from panelcast.models.autoregression import PERFECT_FIT, LagSummary, differenced, lag_rows
 from panelcast.operators.chunks import Chunk, fold_chunks
+from panelcast.operators.lags import PERFECT_FIT, LagSummary, differenced, fold_lags, lag_rows
 from panelcast.operators.long_series import LENGTH, POSITION, Running
 from panelcast.operators.panel import Panel
 
@@ -25,20 +26,29 @@ KPSS_CRITICAL = 0.463
 BARTLETT_CONSTANT = 1.1447
 MIN_TEST_ROWS = 30
 
+DIFFERENCES = ("diff", "seasonal_diff", "log_diff")
 
-def differences(prices: Panel, period: int = HOURS_PER_DAY) -> DataFrame:
-    """Plain, logarithmic and seasonal differences, as a row per `method` wherever its `value` is defined."""
 
-    def methods(window: WindowSpec) -> dict[str, Column]:
-        price, previous = F.col("price"), F.lag("price").over(window)
-        return {
-            "diff": price - previous,
-            "log_diff": F.log(price) - F.log(previous),
-            "seasonal_diff": price - F.lag("price", period).over(window),
-        }
+def transformed(prices: Panel, methods: Sequence[str] = DIFFERENCES, period: int = HOURS_PER_DAY) -> Panel:
+    """A series per series and `method`, with the transformed `price` wherever that is defined.
+
+    The methods are the `DIFFERENCES` and 'level', which changes nothing.
+    """
+    price = F.col("price")
+    values = {
+        "level": price,
+        "diff": price - F.col("_previous"),
+        "seasonal_diff": price - F.col("_season_ago"),
+        "log_diff": F.log(price) - F.log("_previous"),
+    }
+    check_choices("transform", methods, values)
+
+    def earlier(window: WindowSpec) -> dict[str, Column]:
+        return {"_previous": F.lag(price).over(window), "_season_ago": F.lag(price, period).over(window)}
 
-    wide = prices.with_windows(methods, before=period).rows
-    return wide.unpivot([*prices.keys, "ts"], ["diff", "log_diff", "seasonal_diff"], "method", "value").dropna(subset="value")
+    each_method = F.array(*[F.struct(F.lit(name).alias("method"), values[name].alias("price")) for name in methods])
+    stacked = prices.with_windows(earlier, before=period).select(F.inline(each_method))
+    return stacked.where(price.isNotNull()).subdivided("method")
 
 
 def _adf_max_lag(rows: int) -> int:
@@ -52,36 +62,40 @@ def _adf_columns(root: np.ndarray) -> np.ndarray:
     return np.column_stack([root[:, 1], changes[:, 1:], changes[:, 0]])
 
 
-def _adf_result(summary: LagSummary) -> Result:
-    common = summary.rows
-    width = len(common.mean)
-    result = {"n_rows": common.count + width - 1}
-    triangle = np.linalg.qr(np.vstack([_adf_columns(common.root), np.zeros((width, width))]), mode="r")
+def _adf_lag(summary: LagSummary) -> int | None:
+    """The number of earlier changes with the lowest AIC; None if the widest regression is degenerate."""
+    count, width = summary.rows.count, summary.width
+    triangle = np.linalg.qr(np.vstack([_adf_columns(summary.rows.root), np.zeros((width, width))]), mode="r")
     # The regressors are nested, so one decomposition holds the residual sum of squares for every lag.
     residuals = np.cumsum(triangle[::-1, -1] ** 2)[::-1][1:]
     strengths = np.linalg.svd(triangle[:, :-1], compute_uv=False)
     if strengths[-1] <= RANK_CUTOFF * strengths[0] or residuals[-1] < PERFECT_FIT:
-        return [result]
-    lag = int(np.argmin(common.count * np.log(residuals / common.count) + 2 * np.arange(width - 1)))
+        return None
+    return int(np.argmin(count * np.log(residuals / count) + 2 * np.arange(width - 1)))
 
-    rows = Scatter.merge([Scatter.of(lag_rows(summary.head[:-1], lag + 2)), common.columns(range(lag + 2))])
+
+def _adf_statistic(summary: LagSummary, lag: int) -> float:
+    """The t-value of the previous price, refitted with the early rows that the shorter lag frees."""
+    early = Scatter.of(lag_rows(summary.head[:-1], lag + 2))
+    rows = Scatter.merge([early, summary.rows.columns(range(lag + 2))])
+    # With the previous price as the last regressor, its t-value can be read off the triangle's corner.
     triangle = np.linalg.qr(_adf_columns(rows.root)[:, [*range(1, lag + 1), 0, lag + 1]], mode="r")
     deviation = abs(triangle[-1, -1]) / math.sqrt(rows.count - lag - 2)
-    statistic = float(np.sign(triangle[-2, -2]) * triangle[-2, -1] / deviation)
-    return [{**result, "used_lag": lag, "statistic": statistic, "is_stationary": statistic < ADF_CRITICAL}]
+    return float(np.sign(triangle[-2, -2]) * triangle[-2, -1] / deviation)
 
 
 def adf(prices: Panel) -> DataFrame:
     """The augmented Dickey-Fuller test with the lag chosen by AIC; null where the regression is degenerate."""
-    return fold_chunks(
-        prices.numbered().section(F.col(LENGTH) >= MIN_TEST_ROWS),
-        ["ts", "price", LENGTH],
-        lambda chunk: LagSummary.of(chunk, _adf_max_lag(int(chunk.first(LENGTH))) + 2),
-        LagSummary.merge,
-        _adf_result,
-        "n_rows bigint, used_lag int, statistic double, is_stationary boolean",
-        before=_adf_max_lag(max(prices.longest, MIN_TEST_ROWS)) + 1,
-    )
+
+    def finish(summary: LagSummary) -> Result:
+        lag = _adf_lag(summary)
+        statistic = None if lag is None else _adf_statistic(summary, lag)
+        return [{"n_rows": summary.rows.count + summary.width - 1, "used_lag": lag, "statistic": statistic}]
+
+    long_enough = prices.numbered().section(F.col(LENGTH) >= MIN_TEST_ROWS)
+    schema = "n_rows bigint, used_lag int, statistic double"
+    tests = fold_lags(long_enough, lambda length: _adf_max_lag(length) + 2, finish, schema)
+    return tests.withColumn("is_stationary", F.col("statistic") < ADF_CRITICAL)
 
 
 def _centred(panel: Panel, column: str, min_rows: int, min_span: float) -> Panel:
@@ -98,21 +112,26 @@ def _fold_autocovariances(
     """Hand `finish` each series' length and its summed products of values 0 to `max_lag(length)` rows apart."""
 
     def summarise(chunk: Chunk) -> tuple[int, np.ndarray]:
-        values, length = chunk["_centred"], int(chunk.first(LENGTH))
-        earlier = (trailing.shifted(values, lag, fill=0.0)[chunk.own] for lag in range(max_lag(length) + 1))
-        return length, np.array([values[chunk.own] @ other for other in earlier])
+        values = chunk["_centred"]
+        earlier = (trailing.shifted(values, lag, fill=0.0)[chunk.own] for lag in range(max_lag(chunk.length) + 1))
+        return chunk.length, np.array([values[chunk.own] @ other for other in earlier])
 
     def merge(states: list) -> tuple[int, np.ndarray]:
-        return states[0][0], sum(products for _, products in states)
+        lengths, products = zip(*states)
+        return lengths[0], sum(products)
 
-    columns = ["_centred", LENGTH]
-    return fold_chunks(centred, columns, summarise, merge, lambda state: finish(*state), schema, max_lag(centred.longest))
+    before = max_lag(centred.longest)
+    return fold_chunks(centred, ["_centred"], summarise, merge, lambda state: finish(*state), schema, before)
 
 
-def _kpss_bandwidth(length: int, products: np.ndarray) -> Result:
-    level, slope = 2 * products.sum() - products[0], 2 * np.arange(len(products)) @ products
-    wanted = BARTLETT_CONSTANT * (length * (slope / level) ** 2) ** (1 / 3) if level else length
-    return [{"used_lags": int(min(wanted, length - 1))}]
+def _kpss_bandwidths(centred: Panel) -> DataFrame:
+    def finish(length: int, products: np.ndarray) -> Result:
+        level = 2 * products.sum() - products[0]
+        slope = 2 * np.arange(len(products)) @ products
+        wanted = BARTLETT_CONSTANT * (length * (slope / level) ** 2) ** (1 / 3) if level else length
+        return [{"used_lags": int(min(wanted, length - 1))}]
+
+    return _fold_autocovariances(centred, lambda length: int(length ** (2 / 9)), finish, "used_lags bigint")
 
 
 def kpss(prices: Panel) -> DataFrame:
@@ -123,17 +142,17 @@ def kpss(prices: Panel) -> DataFrame:
     such total is the difference of two running totals.
     """
     centred = _centred(prices, "price", MIN_TEST_ROWS, min_span=0)
-    bandwidths = _fold_autocovariances(centred, lambda length: int(length ** (2 / 9)), _kpss_bandwidth, "used_lags bigint")
-    total, run = F.col("_total"), F.col("used_lags") + 1
-    ends = F.array(
-        F.struct(F.col(POSITION).alias("_end"), total.alias("_term")),
-        F.struct((F.col(POSITION) + run).alias("_end"), (-total).alias("_term")),
+    totalled = centred.with_running({"_total": Running("sum", F.col("_centred"))}).join(_kpss_bandwidths(centred))
+    run_length = F.col("used_lags") + 1
+    # A running total is added to the run that ends at its row and taken from the run that begins after it.
+    terms = F.array(
+        F.struct(F.col(POSITION).alias("_end"), F.col("_total").alias("_term")),
+        F.struct((F.col(POSITION) + run_length).alias("_end"), (-F.col("_total")).alias("_term")),
     )
-    totalled = centred.with_running({"_total": Running("sum", F.col("_centred"))}).join(bandwidths)
-    runs = totalled.select("used_lags", F.inline(ends)).aggregate(
+    runs = totalled.select("used_lags", F.inline(terms)).aggregate(
         {"_run": F.sum("_term"), "_squares": F.sum(F.col("_term") ** 2) / 2}, by=[LENGTH, "used_lags", "_end"]
     )
-    statistic = F.try_divide(F.sum("_squares") * run, F.sum(F.col("_run") ** 2) * F.col("n_rows"))
+    statistic = F.try_divide(F.sum("_squares") * run_length, F.sum(F.col("_run") ** 2) * F.col("n_rows"))
     return (
         runs.withColumnRenamed(LENGTH, "n_rows")
         .groupBy(*prices.keys, "n_rows", "used_lags")
@@ -142,9 +161,33 @@ def kpss(prices: Panel) -> DataFrame:
     )
 
 
+def compare_transforms(prices: Panel, methods: Sequence[str] = ("level", *DIFFERENCES)) -> DataFrame:
+    """Both tests for each series and method. The first method that passes both `is_recommended`.
+
+    Where the Dickey-Fuller regression is degenerate, as for a constant, neither statistic is given.
+    """
+    series = transformed(prices, methods).numbered()
+    keys = list(series.keys)
+    unit_root = adf(series).select(*keys, "n_rows", F.col("statistic").alias("adf_statistic"))
+    level = kpss(series).select(*keys, F.col("statistic").alias("kpss_statistic"))
+    passes = F.coalesce(
+        (F.col("adf_statistic") < ADF_CRITICAL) & (F.col("kpss_statistic") < KPSS_CRITICAL), F.lit(False)
+    )
+    preference = F.array_position(F.lit(list(methods)), F.col("method"))
+    first_to_pass = F.min(F.when(passes, preference)).over(Window.partitionBy(*prices.keys))
+    return unit_root.join(level, keys, "left").withColumns(
+        {
+            "kpss_statistic": F.when(F.col("adf_statistic").isNotNull(), F.col("kpss_statistic")),
+            "is_stationary": passes,
+            "is_recommended": preference.eqNullSafe(first_to_pass),
+        }
+    )
+
+
 def _partial_autocorrelations(acf: np.ndarray) -> list[float]:
     """The Durbin-Levinson recursion on autocorrelations from lag 1."""
-    weights, partial = np.zeros(0), []
+    weights = np.zeros(0)
+    partial = []
     for order, value in enumerate(acf):
         partial.append((value - weights @ acf[:order][::-1]) / (1 - weights @ acf[:order]))
         weights = np.append(weights - partial[-1] * weights[::-1], partial[-1])

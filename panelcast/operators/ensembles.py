@@ -79,7 +79,9 @@ def disagreement(log: DataFrame) -> DataFrame:
     # A set drops the copies of a model's forecast before the shuffle, and keeps equal forecasts of other models.
     one_per_model = F.sort_array(F.collect_set(F.struct("model", "y_pred"))["y_pred"])
     gathered = _offers(log).groupBy(*SERIES, "ts").agg(one_per_model.alias("_sorted"))
-    count, mean, deviation = F.size("_sorted").cast("bigint"), F.col("mean_pred"), F.col("std_pred")
+    count = F.size("_sorted").cast("bigint")
+    mean = F.col("mean_pred")
+    deviation = F.col("std_pred")
 
     def average(term: Callable[[Column], Column]) -> Column:
         return F.aggregate("_sorted", F.lit(0.0), lambda total, value: total + term(value)) / count

@@ -62,7 +62,9 @@ def check_alignment(log: DataFrame, prices: Panel) -> DataFrame:
         )
         .join(actuals.aggregate({"n_actuals": F.count("*")}), list(SERIES), "left")
     )
-    n_actuals, n_forecasts, matched = or_zero("n_actuals"), F.col("n_forecasts"), F.col("_matched")
+    n_actuals = or_zero("n_actuals")
+    n_forecasts = F.col("n_forecasts")
+    matched = F.col("_matched")
     status = (
         F.when((n_actuals == 0) | (n_forecasts == 0), "empty")
         .when((n_actuals == matched) & (n_forecasts == matched), "aligned")

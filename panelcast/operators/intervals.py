@@ -39,7 +39,8 @@ def from_own_variance(forecasts: Panel, confidence: float = CONFIDENCE) -> DataF
         for name, half_width in half_widths.items()
         for side, sign in (("lower", -1), ("upper", 1))
     ]
-    return forecasts.with_totals({"_deviation": F.stddev_pop(forecast)}).rows.select(*forecasts.keys, "ts", forecast, *bounds)
+    with_deviation = forecasts.with_totals({"_deviation": F.stddev_pop(forecast)})
+    return with_deviation.rows.select(*forecasts.keys, "ts", forecast, *bounds)
 
 
 def interval_metrics(confidence: float = CONFIDENCE) -> Metrics:

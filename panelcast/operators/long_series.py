@@ -115,7 +115,8 @@ class LongSeries:
         if POSITION in self.rows.columns:
             return self
         # Serial numbers start anew at a multiple of 2^33 in each partition, so these ranges are the partitions.
-        rows, each_range = _in_ranges(self.rows, [*self.keys, self.order], 2**33), [*self.keys, "_range"]
+        rows = _in_ranges(self.rows, [*self.keys, self.order], 2**33)
+        each_range = [*self.keys, "_range"]
         sizes = rows.groupBy(*each_range).agg(F.count("*").alias("_range_size"), F.min("_serial").alias("_first"))
         shift = (F.col("_range_offset") - F.col("_first")).alias("_shift")
         shifts = stage(_with_range_offsets(sizes, self.keys).select(*each_range, shift, LENGTH))

@@ -7,14 +7,23 @@ Families combine with `|`, and `evaluate` runs each step once and all aggregates
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelcast.functions.clock import HOURS_PER_DAY
-from panelcast.functions.numeric import EPSILON, average_rank, or_zero, percent, root_mean_square, span, tie_rounded
+from panelcast.functions.numeric import (
+    EPSILON,
+    average_rank,
+    correlation,
+    or_zero,
+    percent,
+    root_mean_square,
+    span,
+    tie_rounded,
+)
 from panelcast.operators.long_series import POSITION, Running
 from panelcast.operators.panel import SERIES, Panel
 from panelcast.operators.quantiles import with_quantile
@@ -28,20 +37,31 @@ MARGINS = (5, 10, 20)
 MAPE_CAP = 1000.0
 SMAPE_CAP = 200.0
 # The metrics for which more is better; for all others, less is.
-HIGHER_IS_BETTER = ("r2", "directional_accuracy", "skill_score", "volatility_correlation")
+HIGHER_IS_BETTER = (
+    "r2",
+    "directional_accuracy",
+    "skill_score",
+    "volatility_correlation",
+    *(f"accuracy_{margin}pct" for margin in MARGINS),
+)
 
 Preparation = Callable[[Panel], Panel]
 
 
 @dataclass(frozen=True)
 class Metrics:
-    """Named aggregates, and the steps that prepare a panel for them."""
+    """Named aggregates, and for each the steps that prepare a panel for it, if it needs any."""
 
     measures: Mapping[str, Column]
-    needs: tuple[Preparation, ...] = ()
+    needs: Mapping[str, Sequence[Preparation]] = field(default_factory=dict)
+
+    @classmethod
+    def after(cls, steps: Sequence[Preparation], measures: Mapping[str, Column]) -> Metrics:
+        """Measures that all need the same steps."""
+        return cls(measures, dict.fromkeys(measures, steps))
 
     def __or__(self, other: Metrics) -> Metrics:
-        return Metrics({**self.measures, **other.measures}, tuple(dict.fromkeys(self.needs + other.needs)))
+        return Metrics({**self.measures, **other.measures}, {**self.needs, **other.needs})
 
     def only(self, *names: str) -> Metrics:
         """Some of the measures, in the given order."""
@@ -50,7 +70,8 @@ class Metrics:
 
 def evaluate(forecasts: Panel, metrics: Metrics) -> DataFrame:
     """One row per series of the panel with the given metrics."""
-    for prepare in metrics.needs:
+    steps = [step for name in metrics.measures for step in metrics.needs.get(name, ())]
+    for prepare in dict.fromkeys(steps):
         forecasts = prepare(forecasts)
     return forecasts.aggregate(metrics.measures)
 
@@ -103,7 +124,8 @@ def with_drawdown(panel: Panel, name: str, value: Column) -> Panel:
 
 def _with_volatilities(forecasts: Panel) -> Panel:
     def deviations(window: WindowSpec) -> dict[str, Column]:
-        day, is_full = window.rowsBetween(1 - HOURS_PER_DAY, 0), F.col(POSITION) >= HOURS_PER_DAY - 1
+        day = window.rowsBetween(1 - HOURS_PER_DAY, 0)
+        is_full = F.col(POSITION) >= HOURS_PER_DAY - 1
         return {f"_{name}_volatility": F.when(is_full, F.stddev_samp(name).over(day)) for name in ("y_true", "y_pred")}
 
     return forecasts.with_windows(deviations, before=HOURS_PER_DAY - 1)
@@ -115,7 +137,8 @@ def _with_deviations(forecasts: Panel) -> Panel:
 
 def error_metrics() -> Metrics:
     """The plain error measures. They need no order, so they also serve in any `groupBy`."""
-    mse, magnitude = F.avg(error() * error()), F.abs("y_true") + F.abs("y_pred")
+    mse = F.avg(error() * error())
+    magnitude = F.abs("y_true") + F.abs("y_pred")
     explained = F.when(span("y_true") > 0, 1 - F.try_divide(mse, F.var_pop("y_true")))
     return Metrics(
         {
@@ -138,7 +161,7 @@ def skill_metrics() -> Metrics:
         "theil_u": F.try_divide(root_mean_square(error()), root_mean_square(F.col("_true_change"))),
         "skill_score": or_zero(1 - F.try_divide(mae, F.avg(F.abs("_daily_change")))),
     }
-    return Metrics(measures, (with_changes,))
+    return Metrics.after([with_changes], measures)
 
 
 def direction_metrics() -> Metrics:
@@ -148,21 +171,21 @@ def direction_metrics() -> Metrics:
         "directional_accuracy": or_zero(percent(is_hit)),
         "directional_rmse": root_mean_square(F.when(is_hit, error())),
     }
-    return Metrics(measures, (with_changes,))
+    return Metrics.after([with_changes], measures)
 
 
 def volatility_metrics(smallest_span: float = 1e-6) -> Metrics:
     """The correlation between the 24-row deviations of price and forecast, if both vary at all."""
     true, predicted = F.col("_y_true_volatility"), F.col("_y_pred_volatility")
-    correlation = F.try_divide(F.covar_pop(true, predicted), F.stddev_pop(true) * F.stddev_pop(predicted))
     both_vary = (span(true) >= smallest_span) & (span(predicted) >= smallest_span)
-    measure = F.when(F.count(true) == 0, 0.0).when(both_vary, correlation)
-    return Metrics({"volatility_correlation": measure}, (_with_volatilities,))
+    measure = F.when(F.count(true) == 0, 0.0).when(both_vary, correlation(true, predicted))
+    return Metrics.after([_with_volatilities], {"volatility_correlation": measure})
 
 
 def cost_metrics() -> Metrics:
     """Hits within a margin, the cost of the errors at 1 MWh per row, and the errors at peak prices."""
-    size, is_peak = F.abs(error()), F.col("y_true") >= F.col("_peak_price")
+    size = F.abs(error())
+    is_peak = F.col("y_true") >= F.col("_peak_price")
     measures = {
         **{f"accuracy_{margin}pct": percent(within(margin / 100)) for margin in MARGINS},
         "total_cost_error": F.sum(size),
@@ -170,7 +193,7 @@ def cost_metrics() -> Metrics:
         "peak_mae": F.avg(F.when(is_peak, size)),
         "peak_mape": 100 * F.avg(F.when(is_peak, relative_error())),
     }
-    return Metrics(measures, (with_peak_price,))
+    return Metrics.after([with_peak_price], measures)
 
 
 def agreement(test: Callable[[Column], Column]) -> Column:
@@ -199,18 +222,20 @@ def guarded_metrics() -> Metrics:
         "safe_mape": F.least(100 * F.avg(size / safe_price), F.lit(MAPE_CAP)),
         "safe_smape": F.least(100 * F.avg(2 * size / safe_magnitude), F.lit(SMAPE_CAP)),
     }
-    return Metrics(measures, (_with_deviations,))
+    return Metrics.after([_with_deviations], measures)
 
 
 def risk_metrics(confidence: float = CONFIDENCE) -> Metrics:
     """Bias, tail risk and drawdown of the errors, and how well a normal band covers them."""
-    label, tail_level = f"{100 * confidence:.0f}", round(1 - confidence, 12)
+    label = f"{100 * confidence:.0f}"
+    tail_level = round(1 - confidence, 12)
 
     def with_tail(forecasts: Panel) -> Panel:
         bounded = with_quantile(forecasts.with_columns({"_error": error()}), "_tail", "_error", tail_level)
         return with_drawdown(bounded, "_error_drawdown", error())
 
-    in_tail, band = error() <= F.col("_tail") + 1e-9, normal_quantile(confidence) * F.col("_error_std")
+    in_tail = error() <= F.col("_tail") + 1e-9
+    band = normal_quantile(confidence) * F.col("_error_std")
     measures = {
         "mean_error": F.avg(error()),
         "error_std": F.max("_error_std"),
@@ -221,12 +246,13 @@ def risk_metrics(confidence: float = CONFIDENCE) -> Metrics:
         "ci_width": F.max(band),
         "coverage": percent(F.abs(error()) <= band),
     }
-    return Metrics(measures, (_with_deviations, with_tail))
+    return Metrics.after([_with_deviations, with_tail], measures)
 
 
 def standard_metrics() -> Metrics:
     """Everything that a model comparison reports."""
-    return error_metrics() | skill_metrics() | direction_metrics() | volatility_metrics() | cost_metrics() | guarded_metrics()
+    statistical = error_metrics() | skill_metrics() | direction_metrics() | volatility_metrics()
+    return statistical | cost_metrics() | guarded_metrics()
 
 
 def rolling_errors(forecasts: Panel, length: int = 24) -> DataFrame:
@@ -260,6 +286,13 @@ def place(score: Column, among: Sequence[str] = SERIES) -> Column:
     return F.row_number().over(Window.partitionBy(*among).orderBy(score.asc_nulls_last(), "model"))
 
 
+def rank_by_each(scores: DataFrame, metrics: Sequence[str], among: Sequence[str] = SERIES) -> DataFrame:
+    """A row per model and `metric` that has a `value`, with the model's `place` by it, 1 being best."""
+    values = scores.unpivot([*among, "model"], list(metrics), "metric", "value").dropna(subset="value")
+    sign = F.when(F.col("metric").isin(*HIGHER_IS_BETTER), -1).otherwise(1)
+    return values.withColumn("place", place(sign * tie_rounded("value"), [*among, "metric"]))
+
+
 def best_models(scores: DataFrame, score: Column, among: Sequence[str] = SERIES) -> DataFrame:
     """The row of each series' model with the lowest score, whose name becomes `best_model`."""
     placed = scores.withColumn("_place", place(score, among))

@@ -60,7 +60,8 @@ class Panel:
             return cls(keys, order, rows, None, limit)
         can_list = len(largest) <= MAX_LISTED_SERIES
         is_long = F.col(keys[0]).isin({size[keys[0]] for size in largest}) if can_list else F.lit(True)
-        longest, chunk_rows = largest[0]["count"], max(limit // CHUNKS_PER_LIMIT, 1)
+        longest = largest[0]["count"]
+        chunk_rows = max(limit // CHUNKS_PER_LIMIT, 1)
         long = LongSeries(rows.where(is_long), keys, order, longest, chunk_rows, is_long)
         return cls(keys, order, rows.where(~is_long), long, longest)
 
@@ -87,6 +88,10 @@ class Panel:
         """Apply a step that works row by row."""
         return self.change(step, lambda series: series.transform(step))
 
+    def looked_up(self, lookup: Step) -> Panel:
+        """Apply a join that adds columns and neither adds nor removes rows."""
+        return self.change(lookup, lambda series: series.shuffled_into(lookup(series.rows)))
+
     def with_columns(self, columns: Mapping[str, Column]) -> Panel:
         """Add or replace columns that depend on their own row alone."""
         return self.transform(lambda rows: rows.withColumns(dict(columns)))

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.arrow import Group, Result, apply_to_groups
+from panelcast.functions.numeric import named
 from panelcast.operators.long_series import LongSeries, Rank
 from panelcast.operators.panel import Panel
 from panelcast.sources.workspace import stage
@@ -27,11 +28,13 @@ def values_at_ranks(matrix: np.ndarray, ranks: Mapping[str, Rank]) -> dict[str,
     on arrays and on Spark columns. It counts from 0; between whole ranks, values are interpolated.
     """
     values = np.sort(matrix, axis=0)
-    counts, columns = np.count_nonzero(~np.isnan(values), axis=0), np.arange(values.shape[1])
+    counts = np.count_nonzero(~np.isnan(values), axis=0)
+    columns = np.arange(values.shape[1])
     found = {}
     for name, rank in ranks.items():
         fraction, whole = np.modf(np.maximum(rank(counts), 0))
-        lower, upper = values[whole.astype(int), columns], values[whole.astype(int) + (fraction > 0), columns]
+        lower = values[whole.astype(int), columns]
+        upper = values[whole.astype(int) + (fraction > 0), columns]
         found[name] = np.where(lower == upper, lower, (1 - fraction) * lower + fraction * upper)
     return found
 
@@ -60,3 +63,22 @@ def with_quantile(panel: Panel, name: str, column: str, level: float) -> Panel:
 
     whole = F.percentile(column, level).over(Window.partitionBy(*panel.keys))
     return panel.change(lambda rows: rows.withColumn(name, whole), by_ranges)
+
+
+def aggregate_with_quantiles(
+    panel: Panel, totals: Mapping[str, Column], column: str, levels: Mapping[str, float]
+) -> DataFrame:
+    """One row per series with the aggregates and, under the names of the `levels`, quantiles of one column."""
+
+    def at_once(rows: DataFrame) -> DataFrame:
+        found = F.percentile(column, list(levels.values()))
+        by_level = {name: found[index] for index, name in enumerate(levels)}
+        return rows.groupBy(*panel.keys).agg(*named(totals), *named(by_level))
+
+    def by_ranges(series: LongSeries) -> DataFrame:
+        series = series.stored()
+        found = series.order_statistics([column], _level_ranks(levels))
+        by_level = found.withColumns({name: F.get(name, 0) for name in levels})
+        return series.rows.groupBy(*panel.keys).agg(*named(totals)).join(by_level, list(panel.keys), "left")
+
+    return panel.gather(at_once, by_ranges)

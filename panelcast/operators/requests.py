@@ -30,7 +30,8 @@ def request_windows(series: DataFrame, run_date: date | str) -> DataFrame:
     return (
         series.where(F.col("start_date") <= last_day)
         .withColumn("window_no", F.explode(numbers))
-        .withColumns({"window_start": first_day, "window_end": F.least(F.date_add(first_day, WINDOW_DAYS - 1), last_day)})
+        .withColumn("window_start", first_day)
+        .withColumn("window_end", F.least(F.date_add(first_day, WINDOW_DAYS - 1), last_day))
     )
 
 

@@ -23,9 +23,9 @@ INDEX = "_index"
 VALUE = "_value"
 
 
-def feature_values(panel: Panel, features: Sequence[str]) -> Panel:
+def feature_values(panel: Panel, features: Sequence[str], *kept: str) -> Panel:
     """A row per feature value, with the feature's index. A few aggregates on these outrun hundreds on wide rows."""
-    return panel.select(F.posexplode(F.array(*features).cast("array<double>")).alias(INDEX, VALUE))
+    return panel.select(*kept, F.posexplode(F.array(*features).cast("array<double>")).alias(INDEX, VALUE))
 
 
 def _aggregate_features(panel: Panel, features: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:

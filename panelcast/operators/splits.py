@@ -74,7 +74,8 @@ def expanding_fold(count: str, folds: int = FOLDS) -> Column:
 
 def consecutive_fold(count: str, folds: int = FOLDS) -> Column:
     """The block, from 0, when the first `count` rows are cut into near-equal blocks, longer ones first."""
-    size, longer = f"({count} div {folds})", f"({count} % {folds})"
+    size = f"({count} div {folds})"
+    longer = f"({count} % {folds})"
     return F.expr(f"int(greatest({POSITION} div ({size} + 1), ({POSITION} - {longer}) div nullif({size}, 0)))")
 
 
@@ -86,7 +87,8 @@ def deal_into_folds(panel: Panel, folds: int = FOLDS, seed: int = SEED) -> Panel
 
 def describe_expanding_folds(panel: Panel, folds: int = FOLDS) -> DataFrame:
     """One row per series and fold with the size and time span of its training and test rows."""
-    length, size = F.col(LENGTH), F.expr(f"{LENGTH} div {folds + 1}")
+    length = F.col(LENGTH)
+    size = F.expr(f"{LENGTH} div {folds + 1}")
 
     def time_at(position: Column | int) -> Column:
         return F.max(F.when(F.col(POSITION) == position, F.col(panel.order)))

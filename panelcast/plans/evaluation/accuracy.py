@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.numeric import named
+from panelcast.functions.options import check_choices
 from panelcast.operators import horizons, metrics
 from panelcast.operators.diagnostics import autocorrelations
 from panelcast.operators.metrics import CONFIDENCE, evaluate
@@ -16,6 +19,7 @@ from panelcast.sources.sinks import Output
 from panelcast.sources.tables import read_table
 
 LEADERBOARD_METRICS = ("rmse", "mae", "mape", "directional_accuracy", "r2")
+RANKED_METRICS = (*LEADERBOARD_METRICS, "mase", "theil_u", "skill_score")
 SUMMARY_DECIMALS = 4
 
 
@@ -77,6 +81,13 @@ def model_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None
     return board
 
 
+def metric_rankings(spark: SparkSession, data_dir: str, *, by: Sequence[str] = RANKED_METRICS) -> DataFrame:
+    """Put the models of each series in order by each of the chosen metrics, with a row per model and metric."""
+    available = metrics.standard_metrics()
+    check_choices("metric", by, available.measures)
+    return metrics.rank_by_each(evaluate(inputs.forecast_series(spark, data_dir), available.only(*by)), by)
+
+
 def forecast_alignment_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check, before scoring, that each model's forecasts and the observed prices cover the same times."""
     return horizons.check_alignment(read_table(spark, data_dir, "forecast_log"), inputs.finite_prices(spark, data_dir))

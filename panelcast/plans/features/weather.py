@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators.long_series import LENGTH, POSITION
 from panelcast.operators.readings import weather_panel
-from panelcast.operators.weather import PRICE_DRIVERS, energy_features, sky_features, with_weather_lags
+from panelcast.operators.weather import ENERGY_MEASUREMENTS, energy_features, sky_features, with_weather_lags
 from panelcast.plans import inputs
 from panelcast.sources.sinks import Output
 from panelcast.sources.tables import MEASUREMENTS, read_table
@@ -25,5 +25,5 @@ def weather_feature_table(spark: SparkSession, data_dir: str, output_dir: str |
 
 def price_weather_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach each series' weather to its prices and derive heating, cooling, wind, solar and lag features."""
-    prices = inputs.prices_with_weather(spark, data_dir, PRICE_DRIVERS).with_columns(energy_features())
+    prices = inputs.prices_with_weather(spark, data_dir, ENERGY_MEASUREMENTS).with_columns(energy_features())
     return with_weather_lags(prices, {"temperature": "temp"}).rows.drop(POSITION, LENGTH)

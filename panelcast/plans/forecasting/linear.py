@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.models import linear, quantile
+from panelcast.functions.options import check_choices
+from panelcast.models import linear
 from panelcast.models.linear import LINEAR_MODELS
 from panelcast.operators.panel import Panel
 from panelcast.operators.readings import SERIES_MODEL
@@ -20,6 +21,7 @@ MODELS_TABLE = "models"
 
 
 def _fit_and_save(output: Output, split: Panel, names: Sequence[str]) -> DataFrame:
+    check_choices("model", names, LINEAR_MODELS)
     fitted = linear.fit_linear(training_part(split), FEATURES, {name: LINEAR_MODELS[name] for name in names})
     return output.table(MODELS_TABLE, linear.with_feature_names(fitted, FEATURES))
 
@@ -82,12 +84,3 @@ def saved_model_scoring(spark: SparkSession, data_dir: str, output_dir: str | No
     folder = Output(spark, output_dir).folder
     train_and_save_models(spark, data_dir, folder)
     return score_with_saved_models(spark, data_dir, model_dir=folder, test_rows_only=True).drop("model")
-
-
-def quantile_regression_forecast(
-    spark: SparkSession, data_dir: str, *, levels: Sequence[float] = quantile.LEVELS
-) -> DataFrame:
-    """Forecast price quantiles for every test row, with a quantile regression per series and level."""
-    split = inputs.split_design(spark, data_dir)
-    models = quantile.fit_quantiles(training_part(split), FEATURES, levels)
-    return quantile.predict_quantiles(held_out_part(split), FEATURES, models, levels)

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.numeric import named
-from panelcast.models import arima, autoregression
+from panelcast.models import autoregression
 from panelcast.models.additive import forecast_additive
-from panelcast.models.arima import LARGEST_ORDER, LARGEST_SEASONAL_ORDER, Order, OrderSearch
+from panelcast.models.arima.fitting import fit_arima, order_scores
+from panelcast.models.arima.forecasting import forecast_arima
+from panelcast.models.arima.orders import LARGEST_ORDER, LARGEST_SEASONAL_ORDER, Order, OrderSearch
+from panelcast.models.arima.regressors import fit_sarimax, forecast_sarimax
 from panelcast.operators import diagnostics
 from panelcast.operators.long_series import LENGTH
 from panelcast.operators.metrics import error_metrics
@@ -31,7 +34,8 @@ USUAL_SEASONAL_ORDERS = Order(2, 1, 1, 1, 1, 1)
 
 def stationary_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Difference every series in three ways to remove level, scale and daily season."""
-    return diagnostics.differences(inputs.finite_prices(spark, data_dir))
+    differences = diagnostics.transformed(inputs.finite_prices(spark, data_dir)).rows
+    return differences.select(*SERIES, "ts", "method", F.col("price").alias("value"))
 
 
 def adf_stationarity_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +48,11 @@ def kpss_stationarity_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.kpss(inputs.valid_prices(spark, data_dir))
 
 
+def stationarity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run both tests on every hourly series and on its differences, and recommend the mildest transform that works."""
+    return diagnostics.compare_transforms(inputs.hourly_prices(spark, data_dir))
+
+
 def autoregressive_order_search(spark: SparkSession, data_dir: str, *, max_p: int = 5, max_d: int = 2) -> DataFrame:
     """Compare autoregressive orders for every series by AIC and mark the best."""
     prices = inputs.valid_prices(spark, data_dir).numbered().section(F.col(LENGTH) >= diagnostics.MIN_TEST_ROWS)
@@ -75,10 +84,11 @@ def arima_forecast(
     Writes `models`, `test_forecasts` with a row per hour, and `test_metrics`. The result holds each series'
     forecasts as one array, whose length is bounded by the hours of its test period.
     """
-    search, output = OrderSearch.of(order, largest_order), Output(spark, output_dir)
+    search = OrderSearch.of(order, largest_order)
+    output = Output(spark, output_dir)
     split = split_in_time(inputs.hourly_prices(spark, data_dir), min_train=MIN_ARIMA_ROWS)
-    models = output.table("models", arima.fit_arima(training_part(split), search))
-    forecasts = output.table("test_forecasts", arima.forecast_arima(held_out_part(split), models))
+    models = output.table("models", fit_arima(training_part(split), search))
+    forecasts = output.table("test_forecasts", forecast_arima(held_out_part(split), models))
     output.table("test_metrics", forecasts.groupBy(*SERIES).agg(*named(error_metrics().measures)))
     path = F.sort_array(F.collect_list(F.struct("step", "y_pred")))["y_pred"]
     paths = forecasts.groupBy(*SERIES).agg(F.count("*").alias("n_test"), path.alias("forecast"))
@@ -103,10 +113,11 @@ def sarimax_order_search(
 
     Writes the winners to `models` and every order's AIC, null where it could not be fitted, to `order_scores`.
     """
-    search, output = OrderSearch.up_to(largest_order), Output(spark, output_dir)
+    search = OrderSearch.up_to(largest_order)
+    output = Output(spark, output_dir)
     split = _hourly_split_with_weather(spark, data_dir)
-    models = output.table("models", arima.fit_sarimax(split, WEATHER_REGRESSORS, search))
-    output.table("order_scores", arima.order_scores(models, search))
+    models = output.table("models", fit_sarimax(training_part(split), WEATHER_REGRESSORS, search))
+    output.table("order_scores", order_scores(models, search))
     compared = F.lit(len(search.orders)).alias("n_orders")
     return models.select(*SERIES, *Order._fields, "n_used", compared, "n_orders_fitted", "sigma2", "aic")
 
@@ -125,9 +136,9 @@ def sarimax_weather_forecast(
     orders and coefficients are written to `models`.
     """
     split = _hourly_split_with_weather(spark, data_dir)
-    fitted = arima.fit_sarimax(split, WEATHER_REGRESSORS, OrderSearch.of(order, largest_order))
+    fitted = fit_sarimax(training_part(split), WEATHER_REGRESSORS, OrderSearch.of(order, largest_order))
     models = Output(spark, output_dir).table("models", fitted)
-    return arima.forecast_sarimax(held_out_part(split), WEATHER_REGRESSORS, models)
+    return forecast_sarimax(held_out_part(split), WEATHER_REGRESSORS, models)
 
 
 def additive_seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

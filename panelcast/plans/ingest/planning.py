@@ -21,7 +21,8 @@ def download_request_plan(
     Series of unknown countries or with reversed dates go to `rejected_series`.
     """
     series, countries = (read_table(spark, data_dir, name) for name in ("market_series", "countries"))
-    checked, is_valid = check_series(series, countries, run_date), F.col("reason").isNull()
+    checked = check_series(series, countries, run_date)
+    is_valid = F.col("reason").isNull()
     rejected = checked.where(~is_valid).select("series_id", "country_code", "start_date", "end_date", "reason")
     Output(spark, output_dir).table("rejected_series", rejected)
     return request_windows(checked.where(is_valid), run_date).select(

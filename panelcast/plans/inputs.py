@@ -11,8 +11,11 @@ from panelcast.operators.panel import Panel
 from panelcast.operators.scaling import fill_features, mean_fills
 from panelcast.operators.splits import TEST_SHARE, split_in_time, training_part
 from panelcast.operators.weather import attach_weather
+from panelcast.sources.sinks import Output
 from panelcast.sources.tables import FEATURES, read_table
 
+FILLS_TABLE = "fills"
+
 
 def all_prices(spark: SparkSession, data_dir: str) -> Panel:
     """The first reading of each series and time, even if it has no price."""
@@ -71,10 +74,14 @@ def split_design(spark: SparkSession, data_dir: str, min_train: int = 1, test_sh
     return split_in_time(design_rows(spark, data_dir), test_share, min_train)
 
 
-def filled_design(spark: SparkSession, data_dir: str, min_train: int = 1) -> Panel:
-    """`split_design` with training means for missing features, staged for models that read it many times."""
+def filled_design(spark: SparkSession, data_dir: str, min_train: int = 1, output: Output | None = None) -> Panel:
+    """`split_design` with training means for missing features, staged for models that read it many times.
+
+    Given an `output`, the means are kept there for later scoring.
+    """
     split = split_design(spark, data_dir, min_train)
-    return fill_features(split, FEATURES, mean_fills(training_part(split), FEATURES)).staged()
+    fills = mean_fills(training_part(split), FEATURES)
+    return fill_features(split, FEATURES, output.table(FILLS_TABLE, fills) if output else fills).staged()
 
 
 def logged_forecasts(spark: SparkSession, data_dir: str, required: Sequence[str] = readings.SCORED) -> DataFrame:

@@ -34,7 +34,8 @@ def approximate_price_quartiles(spark: SparkSession, data_dir: str, *, rank_erro
     known = series.join(countries, "country_code", "left_semi")
     prices = priced(read_table(spark, data_dir, "price_readings")).join(known, list(SERIES), "left")
     quartiles = F.percentile_approx("price", list(QUARTILES.values()), round(1 / rank_error))
-    country, month = F.coalesce("country_code", F.lit("unknown")), F.trunc(utc_date(), "month")
+    country = F.coalesce("country_code", F.lit("unknown"))
+    month = F.trunc(utc_date(), "month")
     return prices.groupBy(country.alias("country_code"), month.alias("month_start")).agg(
         F.count("*").alias("n_prices"),
         F.min("price").alias("min_price"),

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators import selection
+from panelcast.operators.cleaning import MIN_MODEL_ROWS, cleaned
 from panelcast.operators.features import PRICE_FEATURES, priced_feature_rows
-from panelcast.operators.panel import Panel
+from panelcast.operators.splits import TEST_SHARE, split_in_time, training_part
 from panelcast.plans import inputs
-from panelcast.plans.cleaning.series import clean_price_series
 from panelcast.sources.sinks import Output
 from panelcast.sources.tables import FEATURES
 from panelcast.sources.workspace import stage, temporary_stages
@@ -44,7 +44,19 @@ def priority_feature_selection(
     rows to the latter.
     """
     output = Output(spark, output_dir)
-    priced = priced_feature_rows(Panel.of(stage(clean_price_series(spark, data_dir, output.folder))))
-    review = stage(selection.review_features(priced, PRICE_FEATURES, max_features))
-    output.table("selection_stages", selection.selection_stages(review))
-    return output.table("selected_features", selection.selected(review))
+    priced = priced_feature_rows(cleaned(inputs.all_prices(spark, data_dir)))
+    assessed = stage(selection.assess_features(priced, PRICE_FEATURES, max_features))
+    output.table("selection_stages", selection.selection_stages(assessed))
+    return output.table("selected_features", selection.selected(assessed))
+
+
+def correlation_feature_selection(
+    spark: SparkSession, data_dir: str, *, max_features: int = selection.MAX_FEATURES, test_share: float = TEST_SHARE
+) -> DataFrame:
+    """Cut the 95 features of each cleaned series to those most correlated with its training prices.
+
+    This is the quick way to select: unlike `priority_feature_selection`, it keeps near-copies of a feature.
+    """
+    priced = priced_feature_rows(cleaned(inputs.all_prices(spark, data_dir)))
+    training = training_part(split_in_time(priced, test_share, min_rows=MIN_MODEL_ROWS))
+    return selection.select_by_correlation(training, PRICE_FEATURES, max_features)

@@ -15,12 +15,17 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # An end-to-end run generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # There is only one session, and a class loader of its own would slow down code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A task has many sorters, and each clears a whole page before its first row.
+    "spark.buffer.pageSize": "4m",
 }
 
 # Settings that change no result and can be made in a running session.
 TUNING = {
     # The JVM does not compile longer methods, and on wide rows Spark would generate them: 10 times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.maxFields": "60",
     # A panel bounds its window partitions, so they need no buffer that can spill.
     "spark.sql.windowExec.buffer.in.memory.threshold": "131072",
     # Shuffled rows are narrow, but take much work each.

@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.functions.numeric import named
 from panelcast.functions.text import DECIMAL, full_iso_time, matches, to_decimal
-from panelcast.sources.parsed import REASON, RECORDS, judge
+from panelcast.sources.parsed import REASON, RECORDS, flag_faults
 
 TIME_COLUMN = "datetime"
 BYTE_ORDER_MARK = "\ufeff"
@@ -55,7 +56,8 @@ def parse_csv_files(files: DataFrame, values: Sequence[str], required: Sequence[
     def record(fields: Column) -> Column:
         time = full_iso_time(cell(fields, TIME_COLUMN))
         numbers = [to_decimal(cell(fields, name)).alias(name) for name in values]
-        return F.struct(time.try_cast("timestamp").alias("ts"), time.try_cast("timestamp_ntz").alias("wall_time"), *numbers)
+        times = {"ts": time.try_cast("timestamp"), "wall_time": time.try_cast("timestamp_ntz")}
+        return F.struct(*named(times), *numbers)
 
     def has_bad_number(fields: Column) -> Column:
         cells = F.array(*[cell(fields, name) for name in values])
@@ -64,7 +66,8 @@ def parse_csv_files(files: DataFrame, values: Sequence[str], required: Sequence[
     places = F.array(*[(F.array_position(header, name) - 1).cast("int") for name in names])
     parsed = (
         files.withColumn("_lines", F.transform(lines, _fields))
-        .withColumns({"_header": F.get("_lines", 0), "_data": F.slice("_lines", 2, F.greatest(F.size("_lines"), F.lit(0)))})
+        .withColumn("_header", F.get("_lines", 0))
+        .withColumn("_data", F.slice("_lines", 2, F.greatest(F.size("_lines"), F.lit(0))))
         .withColumn("_places", places)
         .withColumn(RECORDS, F.transform(data, record))
     )
@@ -75,7 +78,7 @@ def parse_csv_files(files: DataFrame, values: Sequence[str], required: Sequence[
         "unreadable_time": F.exists(RECORDS, lambda row: row["ts"].isNull()),
         "unreadable_number": F.exists(data, has_bad_number),
     }
-    return judge(parsed, "content", faults).drop("_lines", "_header", "_data", "_places")
+    return flag_faults(parsed, "content", faults).drop("_lines", "_header", "_data", "_places")
 
 
 def csv_records(parsed: DataFrame) -> DataFrame:
@@ -88,7 +91,8 @@ def csv_records(parsed: DataFrame) -> DataFrame:
 def describe_csv_files(parsed: DataFrame, values: Sequence[str] = ()) -> DataFrame:
     """Per accepted file, its record count, its time range and the mean and extremes of `values`."""
     records = F.col(RECORDS)
-    facts = {"n_records": F.size(records), "first_ts": F.array_min(records["ts"]), "last_ts": F.array_max(records["ts"])}
+    times = records["ts"]
+    facts = {"n_records": F.size(records), "first_ts": F.array_min(times), "last_ts": F.array_max(times)}
     for name in values:
         known = F.array_compact(records[name])
         total = F.aggregate(known, F.lit(0.0), lambda so_far, value: so_far + value)

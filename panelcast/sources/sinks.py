@@ -37,9 +37,12 @@ class Output:
         """The location of one table."""
         return f"{self.folder}/{name}"
 
-    def table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write Parquet and return the stored rows, so that later steps do not compute them again."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+    def table(self, name: str, rows: DataFrame, dictionaries: bool = True) -> DataFrame:
+        """Write Parquet and return the stored rows, so that later steps do not compute them again.
+
+        Tables whose values rarely repeat are written much faster without `dictionaries`.
+        """
+        rows.write.mode("overwrite").option("parquet.enable.dictionary", dictionaries).parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def csv(self, name: str, rows: DataFrame) -> None:

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.sources.parsed import REASON, RECORDS, judge
+from panelcast.sources.parsed import REASON, RECORDS, flag_faults
 
 # Members are read as variants, which keep the difference between 12.5 and "12.5".
 RESPONSE_SCHEMA = """
-    list array<struct<dt: variant, main: variant, wind: variant, clouds: variant, weather: variant, visibility: variant>>
+    list array<struct<
+        dt: variant, main: variant, wind: variant, clouds: variant, weather: variant, visibility: variant
+    >>
 """
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -65,7 +67,7 @@ def parse_weather_responses(responses: DataFrame) -> DataFrame:
         "no_entries": F.col(RECORDS).isNull() | (F.size(RECORDS) == 0),
         "incomplete_entry": F.exists(RECORDS, _is_incomplete),
     }
-    return judge(responses.withColumn(RECORDS, F.transform(entries, _observation)), "body", faults)
+    return flag_faults(responses.withColumn(RECORDS, F.transform(entries, _observation)), "body", faults)
 
 
 def weather_observations(parsed: DataFrame) -> DataFrame:

@@ -2,6 +2,6 @@
 
 Each job follows an input table as a stream of files and keeps its results in tables under its output
 folder, beside the stream's checkpoint. A call catches up with the files that have arrived and returns
-the current results; calling it again with the same folder resumes. Results depend neither on the order
-of arrival nor on how it was cut into batches.
+the current results; calling it again with the same folder resumes. Except for
+`stream_settled_hours`, results depend neither on the order of arrival nor on how it was cut into batches.
 """

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.arrow import Group, Result, apply_to_groups
-from panelcast.functions.clock import utc_date
+from panelcast.functions.clock import HOURS_PER_DAY, from_epoch_hour, utc_date
 from panelcast.functions.scatter import Scatter, merge_by_label, scatter_by_label
 from panelcast.functions.solvers import solve
 from panelcast.models.linear import coefficients
@@ -151,7 +151,9 @@ def _forecast_and_adapt(group: Group, drift_threshold: float, worsening: float |
     days = _loaded(group)
     first, *later = _check_drift(days, drift_threshold)
     learned = days[first["batch_day"]]
-    model, errors, adaptations = solve(learned), np.zeros(len(later)), 0
+    model = solve(learned)
+    errors = np.zeros(len(later))
+    adaptations = 0
     for seen, check in enumerate(later, start=1):
         rows = days[check["batch_day"]]
         errors[seen - 1] = model.mse(rows)
@@ -208,7 +210,9 @@ def realtime_forecast_stream(
         series = changes.select(*SERIES)
         days = apply_to_groups(summaries, SERIES, go_through_days, DAY_SCHEMA)
         days = batch.replace(DAY_HISTORY, since_change(days, changes, "batch_day"))
-        batch.replace(FORECAST_HISTORY, _row_forecasts(batch.read(SEEN_ROWS, series), days))
+        first_day = changes.agg(F.min(F.unix_date("_since"))).first()[0] or 0
+        affected = batch.read(SEEN_ROWS, series).where(F.col("ts") >= from_epoch_hour(F.lit(first_day * HOURS_PER_DAY)))
+        batch.replace(FORECAST_HISTORY, _row_forecasts(affected, days))
         batch.replace(ADAPTATION_SUMMARY, _adaptation_summary(batch.read(DAY_HISTORY, series)))
 
     output = Output(spark, output_dir)

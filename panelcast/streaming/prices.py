@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.clock import hour_start, plus_hours
-from panelcast.functions.numeric import finite
+from panelcast.functions.numeric import finite, named
 from panelcast.operators.panel import SERIES
 from panelcast.operators.readings import keep_first, priced
 from panelcast.sources.sinks import Output
-from panelcast.streaming.tables import FILES_PER_BATCH, Batch, StreamTable, catch_up
+from panelcast.sources.tables import stream_table
+from panelcast.streaming.tables import FILES_PER_BATCH, Batch, StreamTable, catch_up, run_until_caught_up
 
 ALLOWED_DELAY_HOURS = 72
+PRICE_TOTALS = {"mean_price": F.avg, "min_price": F.min, "max_price": F.max}
 
 READING_SCHEMA = "series_id bigint, ts timestamp, reading_id bigint, price double, received_at timestamp"
 PRICES = StreamTable("prices", READING_SCHEMA, (*SERIES, "ts"), time="ts")
@@ -68,13 +70,41 @@ def stream_hourly_prices(
 
     def process(batch: Batch) -> None:
         fresh = batch.add_unseen(SEEN_READINGS, priced(batch.rows).dropDuplicates(["reading_id"]))
-        is_late, one = F.col("received_at") > plus_hours("ts", F.lit(allowed_delay_hours)), F.lit(1).cast("bigint")
-        prices = [F.col("price").alias(f"{name}_price") for name in ("mean", "min", "max")]
-        hours = fresh.where(~is_late).select(*SERIES, hour_start().alias("hour_start"), one.alias("n_readings"), *prices)
-        batch.merge(HOURLY_PRICES, hours, _combine_hours)
+        is_late = F.col("received_at") > plus_hours("ts", F.lit(allowed_delay_hours))
+        one = F.lit(1).cast("bigint")
+        single = {"hour_start": hour_start(), "n_readings": one, **dict.fromkeys(PRICE_TOTALS, F.col("price"))}
+        batch.merge(HOURLY_PRICES, fresh.where(~is_late).select(*SERIES, *named(single)), _combine_hours)
         late = fresh.where(is_late).select(*SERIES, one.alias("n_late"))
         batch.merge(LATE_READINGS, late, lambda rows: rows.groupBy(*SERIES).agg(F.sum("n_late").alias("n_late")))
 
     output = Output(spark, output_dir)
     catch_up(output, data_dir, "price_readings", process, files_per_batch)
     return HOURLY_PRICES.read(output)
+
+
+def stream_settled_hours(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    allowed_delay_hours: int = ALLOWED_DELAY_HOURS,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Publish each hourly price once, when the feed has moved past it by the allowed delay, and never revise it.
+
+    This is `stream_hourly_prices` for consumers that cannot take corrections. It keeps only the open hours,
+    in streaming state under a watermark, so it depends on the order of arrival: a reading for an hour that
+    is already in `settled_hours` is left out.
+    """
+    output = Output(spark, output_dir)
+    hours = (
+        priced(stream_table(spark, data_dir, "price_readings", files_per_batch))
+        .withWatermark("ts", f"{allowed_delay_hours} hours")
+        .dropDuplicates(["reading_id", "ts"])
+        .groupBy(*SERIES, F.window("ts", "1 hour"))
+        .agg(F.count("*").alias("n_readings"), *[total("price").alias(name) for name, total in PRICE_TOTALS.items()])
+        .select(*SERIES, F.col("window.start").alias("hour_start"), "n_readings", *PRICE_TOTALS)
+    )
+    writer = hours.writeStream.format("parquet").option("path", output.path("settled_hours"))
+    run_until_caught_up(writer, output)
+    return spark.read.schema(HOURLY_PRICES.schema).parquet(output.path("settled_hours"))

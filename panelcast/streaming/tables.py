@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from panelcast.sources.sinks import Output
 from panelcast.sources.tables import stream_table
@@ -103,17 +104,22 @@ class Batch:
         return earlier.where(F.col(table.time).between(first, last))
 
 
+def run_until_caught_up(writer: DataStreamWriter, output: Output) -> None:
+    """Run a stream over the files that its checkpoint in `output` has not seen."""
+    writer.option("checkpointLocation", output.path("checkpoint")).trigger(availableNow=True).start().awaitTermination()
+
+
 def catch_up(
     output: Output, data_dir: str, source: str, process: Callable[[Batch], None], files_per_batch: int
 ) -> None:
-    """Process, batch by batch, the files of an input table that the checkpoint in `output` has not seen."""
+    """Hand `process`, batch by batch, the rows of an input table that have arrived since the last call."""
 
     def run(rows: DataFrame, number: int) -> None:
         with temporary_stages():
             process(Batch(rows, number, output))
 
-    writer = stream_table(output.spark, data_dir, source, files_per_batch).writeStream.foreachBatch(run)
-    writer.option("checkpointLocation", output.path("checkpoint")).trigger(availableNow=True).start().awaitTermination()
+    arriving = stream_table(output.spark, data_dir, source, files_per_batch)
+    run_until_caught_up(arriving.writeStream.foreachBatch(run), output)
 
 
 def earliest_change(changed: DataFrame, keys: Sequence[str], time: str) -> DataFrame:

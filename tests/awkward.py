@@ -63,7 +63,9 @@ def _with_repeats(rows: pd.DataFrame) -> pd.DataFrame:
 def _price_series(random: np.random.Generator) -> dict[int, tuple]:
     burst = START + 600 * HOUR + pd.to_timedelta(np.arange(1, 501) * 1_234_567, unit="us")
     hot = daily_prices(1700, random)
-    hot[[0, 1, -1]], hot[700:1010], hot[[50, 60, 70, 80]] = np.nan, np.nan, [9999, -999, np.inf, -np.inf]
+    hot[[0, 1, -1]] = np.nan
+    hot[700:1010] = np.nan
+    hot[[50, 60, 70, 80]] = [9999, -999, np.inf, -np.inf]
     troubled = daily_prices(260, random, level=15)
     troubled[[5, 6, 30, 31, 40, 41, -2, -1]] = [0, 0, 0, 700, 0.05, 0.6, 0, 0]
     stuck = daily_prices(420, random)
@@ -209,6 +211,7 @@ def countries() -> list[dict]:
 
 def write_all(folder: Path) -> None:
     """Write every table that holds parsed rows."""
-    builders = (price_readings, weather_readings, model_inputs, forecast_log, horizon_forecasts, market_series, countries)
+    builders = [price_readings, weather_readings, model_inputs, forecast_log, horizon_forecasts]
+    builders += [market_series, countries]
     for build in builders:
         write_table(folder, build.__name__, build())

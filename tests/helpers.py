@@ -33,7 +33,10 @@ def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
 @contextmanager
 def row_limit(spark: SparkSession, rows: int = SMALL_ROW_LIMIT) -> Iterator[None]:
     """Treat series with more rows as long for a while, and keep even tiny shuffles in several partitions."""
-    with setting(spark, ROW_LIMIT_SETTING, rows), setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+    with (
+        setting(spark, ROW_LIMIT_SETTING, rows),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False),
+    ):
         yield
 
 
@@ -72,7 +75,8 @@ def run_sql(data_dir: Path | str, statement: str) -> pd.DataFrame:
 
 def assert_same_rows(actual, expected, keys: Sequence[str] | None = None, tolerance: float = 1e-9) -> None:
     """Compare two tables in any row order. By default, the columns without floats identify a row."""
-    actual, expected = to_pandas(actual), to_pandas(expected)
+    actual = to_pandas(actual)
+    expected = to_pandas(expected)
     assert len(expected), "the expected table is empty"
     assert list(actual.columns) == list(expected.columns)
     assert len(actual) == len(expected)
@@ -125,15 +129,20 @@ class Design:
         return pd.DataFrame({"series_id": self.series_id, "ts": self.ts_test, **columns})
 
 
+def standardised(rows: pd.DataFrame, n_train: int) -> np.ndarray:
+    """One series' features, filled and standardised by its first rows."""
+    x = rows[list(FEATURES)]
+    varies = x[:n_train].nunique() > 1
+    x = x.fillna(x[:n_train].mean().fillna(0))
+    return ((x - x[:n_train].mean()) / x[:n_train].std(ddof=0).where(varies, np.inf)).to_numpy()
+
+
 def designs(data_dir: str, min_train: int = 1, train_fifths: int = 4) -> Iterator[Design]:
     """The design of every series with enough training rows."""
     for key, rows in design_rows(data_dir).groupby("series_id"):
         m = len(rows) * train_fifths // 5
         if m >= min_train:
-            x = rows[list(FEATURES)]
-            x = x.fillna(x[:m].mean().fillna(0))
-            varies = rows[list(FEATURES)][:m].nunique() > 1
-            z = ((x - x[:m].mean()) / x[:m].std(ddof=0).where(varies, np.inf)).to_numpy()
+            z = standardised(rows, m)
             y = rows.price.to_numpy()
             yield Design(key, z[:m], y[:m], z[m:], y[m:], rows.ts[m:])
 

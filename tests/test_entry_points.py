@@ -5,13 +5,16 @@ from __future__ import annotations
 import re
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pandas as pd
 import pytest
 
 from panelcast import cli
 from panelcast.catalog import all_jobs
-from panelcast.sources.workspace import CHECKPOINT_SETTING, shared_folder, stage
+from panelcast.operators.parallel import concurrently
+from panelcast.session import TUNING, tuned
+from panelcast.sources.workspace import CHECKPOINT_SETTING, shared_folder, stage, temporary_stages
 from tests.helpers import row_limit
 
 
@@ -37,7 +40,8 @@ def test_the_command_line_rejects_an_unknown_option(run, awkward_dir, capsys):
 def test_the_help_and_the_readme_list_every_job(run, capsys):
     with pytest.raises(SystemExit):
         run("--help")
-    shown, readme = capsys.readouterr().out, (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    shown = capsys.readouterr().out
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     assert [name for name in all_jobs() if name not in shown or f"`{name}`" not in readme] == []
 
 
@@ -46,6 +50,25 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
     assert staged.count() == 3 and all(spark.conf.get(CHECKPOINT_SETTING) in path for path in staged.inputFiles())
 
 
+def test_only_the_tables_staged_within_are_temporary(spark):
+    def exists(staged):
+        return Path(urlparse(staged.inputFiles()[0]).path).exists()
+
+    lasting = stage(spark.range(3))
+    with temporary_stages():
+        temporary = [stage(lasting), *concurrently(spark, [lambda: stage(lasting)])]
+        assert all(map(exists, temporary))
+    assert exists(lasting) and not any(map(exists, temporary))
+
+
+def test_tuning_leaves_the_callers_own_settings(spark):
+    session = spark.newSession()
+    own, *open_settings = TUNING
+    session.conf.set(own, "12345")
+    assert tuned(session).conf.get(own) == "12345"
+    assert all(session.conf.get(name) == TUNING[name] for name in open_settings)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
@@ -58,8 +81,8 @@ def plan_of(rows, capsys):
 
 
 @pytest.mark.parametrize("name", ["lag_change_features", "rolling_moment_features", "error_risk_metrics"])
-def test_short_series_are_shuffled_once_after_their_repeats_are_removed(spark, awkward_dir, capsys, name):
-    assert plan_of(all_jobs()[name](spark, awkward_dir), capsys).count("Exchange") == 2
+def test_short_series_are_shuffled_once_for_repeats_and_windows_together(spark, awkward_dir, capsys, name):
+    assert plan_of(all_jobs()[name](spark, awkward_dir), capsys).count("Exchange") == 1
 
 
 def test_filters_and_columns_reach_the_scan(spark, awkward_dir, capsys):

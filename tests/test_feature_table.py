@@ -13,7 +13,7 @@ from panelcast.operators.selection import apply_selection, priority_of
 from panelcast.plans.cleaning.series import clean_price_series
 from panelcast.plans.features import prices
 from panelcast.plans.features.preparation import sequence_windows
-from panelcast.plans.selection.features import priority_feature_selection
+from panelcast.plans.selection.features import correlation_feature_selection, priority_feature_selection
 from tests import awkward
 from tests.helpers import assert_same_rows, run_sql, to_pandas
 
@@ -61,7 +61,8 @@ def surviving_features(rows):
     x = x.fillna(x.dropna(axis=1, how="all").median()).fillna(0)
     x = x.loc[:, x.var(ddof=0).round(9) > 0.01]
     alike = x.assign(price=rows.price).corr().abs().round(9).fillna(0)
-    usefulness, beaten = alike.price * (rows.price.nunique() > 1), set()
+    usefulness = alike.price * (rows.price.nunique() > 1)
+    beaten = set()
     for index, name in enumerate(x):
         copies = [earlier for earlier in x.columns[:index] if alike.at[earlier, name] > 0.95]
         beaten |= set(copies) - {usefulness[[*copies, name]].idxmax()}
@@ -78,12 +79,26 @@ def test_selection_takes_priority_features_and_then_the_most_informative(spark,
         survivors = surviving_features(series[key])
         assert stages.n_after_correlation[key] == len(survivors)
         assert chosen.slot.tolist() == list(range(1, min(len(survivors), 25) + 1))
-        reserved = survivors if len(survivors) <= 25 else [each for each in survivors if priority_of(each) == "high"][:10]
+        high = [each for each in survivors if priority_of(each) == "high"]
+        reserved = survivors if len(survivors) <= 25 else high[:10]
         assert chosen.feature[: len(reserved)].tolist() == reserved
         assert chosen.feature.is_unique and set(chosen.feature) <= set(survivors)
         assert chosen.mi_score[len(reserved) :].is_monotonic_decreasing and (chosen.mi_score >= 0).all()
 
 
+def test_the_quick_selection_takes_the_features_most_correlated_with_the_training_prices(spark, awkward_dir):
+    table = to_pandas(prices.processed_feature_table(spark, awkward_dir, weather=False)).dropna(subset="price")
+    expected = []
+    for key, rows in table.groupby("series_id"):
+        training = rows[rows.split == "train"] if len(rows) >= 10 else rows[:0]
+        pairs = {name: training[[name, "price"]].dropna() for name in PRICE_FEATURES}
+        strengths = {name: abs(pair.corr().iat[0, 1]) for name, pair in pairs.items() if (pair.nunique() > 1).all()}
+        strongest = sorted(strengths.items(), key=lambda entry: -round(entry[1], 9))[:25]
+        expected += [(key, slot, *entry) for slot, entry in enumerate(strongest, start=1)]
+    result = correlation_feature_selection(spark, awkward_dir)
+    assert_same_rows(result, pd.DataFrame(expected, columns=result.columns))
+
+
 @pytest.mark.parametrize(
     ("feature", "priority"),
     [("price_lag_12", "high"), ("is_business_hours", "high"), ("fourier_daily_sin_2", "medium"), ("year", "low")],

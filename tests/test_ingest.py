@@ -41,7 +41,7 @@ DOCUMENTS = [
     (None, document(period(7, 8, 9, start=" 2024-03-02T04:30:00+01:00 ", resolution=" PT15M "))),
     (None, document(period(1, 2, start="2024-03-05T00:00Z", resolution="P1D"), "<TimeSeries/>", period(start=None))),
     (None, document(period("<![CDATA[3.5]]>", start="2024-03-06T00:00Z")) + "\n<!-- cached --> \n"),
-    (None, "﻿" + document(period(4, start="2024-03-07T00:00Z")).replace("<price.amount", '<price.amount unit="x"')),
+    (None, "\ufeff" + document(period(4, start="2024-03-07T00:00Z")).replace("<price.amount", '<price.amount unit="x"')),
     ("invalid_point", document(period(1, "n/e 2"))),
     ("invalid_point", document(period(1, ""))),
     ("invalid_point", document(period("1d"))),
@@ -65,7 +65,8 @@ DOCUMENTS = [
 
 
 def entry(**changes):
-    sound = {"dt": 1709334000, "main": {"temp": 280, "humidity": 50.5, "pressure": 1e3}, "weather": [{"description": "fog"}]}
+    main = {"temp": 280, "humidity": 50.5, "pressure": 1e3}
+    sound = {"dt": 1709334000, "main": main, "weather": [{"description": "fog"}]}
     return {name: value for name, value in {**sound, **changes}.items() if value is not ...}
 
 
@@ -96,8 +97,12 @@ RESPONSES = [
 ]
 
 UPLOADS = [
-    (None, "﻿datetime,price\r\n2024-03-01 10:00:00+01:00,1.5\r\n\r\n2024-03-01T10:00Z,NaN\r\n2024-03-01 10:00,\r\n"),
-    (None, 'note,price,datetime\n"a, ""b""\nc",-2,2024-03-01 10:00:00\n,"3",2024-03-01 10:00:00\n5" disk,.5,"2024-03-01 11:00"'),
+    (None, "\ufeffdatetime,price\r\n2024-03-01 10:00:00+01:00,1.5\r\n\r\n2024-03-01T10:00Z,NaN\r\n2024-03-01 10:00,\r\n"),
+    (
+        None,
+        'note,price,datetime\n"a, ""b""\nc",-2,2024-03-01 10:00:00\n'
+        ',"3",2024-03-01 10:00:00\n5" disk,.5,"2024-03-01 11:00"',
+    ),
     (None, "\n\ndatetime,price\n2024-03-31 02:30:00-05:30\n  \n"),
     (None, "datetime,price\n"),
     ("surplus_fields", "datetime,price\n2024-03-01 10:00,1\n2024-03-01 11:00,1,5\n"),
@@ -117,11 +122,13 @@ UPLOADS = [
 def broken_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("documents")
     documents = [{"series_id": 1, "http_status": 200, "body": body} for _, body in DOCUMENTS]
-    documents += [{**documents[0], **change} for change in ({"http_status": 500}, {"http_status": None}, {"series_id": 3})]
+    faults = ({"http_status": 500}, {"http_status": None}, {"series_id": 3})
+    documents += [{**documents[0], **fault} for fault in faults]
     uploads = [{"kind": kind, "content": content} for kind in ("price", "weather") for _, content in UPLOADS]
     uploads.append({"kind": "weather", "content": "humidity,datetime,temperature\n50,2024-03-01 10:00,-1.5\n"})
     write_table(folder, "market_documents", [{"document_id": number, **row} for number, row in enumerate(documents)])
-    write_table(folder, "weather_responses", [{"response_id": n, "station_id": 1, "body": b} for n, (_, b) in enumerate(RESPONSES)])
+    responses = [{"response_id": number, "station_id": 1, "body": body} for number, (_, body) in enumerate(RESPONSES)]
+    write_table(folder, "weather_responses", responses)
     write_table(folder, "csv_uploads", [{"upload_id": n, "series_id": 1, **row} for n, row in enumerate(uploads)])
     write_table(folder, "market_series", awkward.market_series())
     write_table(folder, "countries", awkward.countries())
@@ -160,7 +167,11 @@ def test_market_documents_give_the_first_price_of_each_time(spark, documents_dir
     prices = points.drop_duplicates(["series_id", "ts"]).sort_values("ts")
     when = prices.ts.dt
     expected = prices.assign(
-        price=prices.groupby("series_id").price.ffill(), hour=when.hour, day_of_week=when.dayofweek, month=when.month, year=when.year
+        price=prices.groupby("series_id").price.ffill(),
+        hour=when.hour,
+        day_of_week=when.dayofweek,
+        month=when.month,
+        year=when.year,
     )
     assert_same_rows(price_download_ingest(spark, documents_dir), expected)
 
@@ -182,7 +193,8 @@ def optional_number(item, *path):
 
 def parse_observations(row):
     for index, item in enumerate(typed(json.loads(row.body)["list"], list)):
-        temp, humidity, pressure = (float(typed(item["main"][name], int, float)) for name in ("temp", "humidity", "pressure"))
+        main = item["main"]
+        temp, humidity, pressure = (float(typed(main[name], int, float)) for name in ("temp", "humidity", "pressure"))
         yield {
             "response_id": row.response_id,
             "entry_index": index,
@@ -208,7 +220,7 @@ def test_weather_responses_give_a_row_per_entry(spark, documents_dir):
 
 
 def parse_lines(row, values, required):
-    reader = csv.reader(io.StringIO(row.content.lstrip("﻿"), newline=""))
+    reader = csv.reader(io.StringIO(row.content.lstrip("\ufeff"), newline=""))
     header, *lines = [line for line in reader if len(line) > 1 or "".join(line).strip()]
     for number, line in enumerate(lines, start=1):
         if len(line) > len(header) or not set(required) <= set(header):
@@ -281,6 +293,7 @@ def test_csv_files_on_disk_are_read_by_their_own_headers(spark, tmp_path):
 
 def test_the_request_plan_follows_the_run_date_and_lists_rejected_series(spark, broken_dir, tmp_path):
     plan = to_pandas(download_request_plan(spark, broken_dir, tmp_path, run_date="2024-04-12"))
-    assert plan.groupby("series_id").window_end.max().to_dict() == {1: date(2024, 4, 12), 2: date(2023, 12, 31), 6: date(2024, 4, 12)}
+    last_days = plan.groupby("series_id").window_end.max().to_dict()
+    assert last_days == {1: date(2024, 4, 12), 2: date(2023, 12, 31), 6: date(2024, 4, 12)}
     rejected = pd.read_parquet(tmp_path / "rejected_series").set_index("series_id").reason.to_dict()
     assert rejected == {3: "unknown_country", 4: "unknown_country", 5: "starts_after_end"}

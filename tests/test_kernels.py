@@ -65,7 +65,8 @@ def test_the_stability_test_agrees_with_the_roots():
 
 
 def test_dividing_by_two_polynomials_undoes_their_product():
-    plain, seasonal = np.array([[1, 0.5, -0.2]]), np.array([[1, -0.7]])
+    plain = np.array([[1, 0.5, -0.2]])
+    seasonal = np.array([[1, -0.7]])
     shocks = np.random.default_rng(0).normal(size=50)
     mixed = np.convolve(shocks, polynomials.multiply(plain, seasonal, step=7)[0])[:50, None]
     assert polynomials.divide(polynomials.divide(mixed, plain), seasonal, step=7)[:, 0] == pytest.approx(shocks)

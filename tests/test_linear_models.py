@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -11,10 +13,10 @@ from panelcast.models.linear import load_models
 from panelcast.models.stacking import BaseModel, predict_stack
 from panelcast.operators.splits import held_out_part
 from panelcast.plans import inputs
-from panelcast.plans.forecasting import ensembles, linear, tuning
+from panelcast.plans.forecasting import ensembles, intervals, linear, tuning
 from panelcast.sources.tables import FEATURES
 from tests.awkward import write_table
-from tests.helpers import assert_same_rows, design_rows, designs, ridge, ridge_forecast, to_pandas
+from tests.helpers import assert_same_rows, design_rows, designs, ridge, ridge_forecast, standardised, to_pandas
 
 
 def test_least_squares_and_ridge_coefficients(spark, data_dir, tmp_path):
@@ -36,13 +38,15 @@ def test_sparse_fits_meet_the_conditions_for_a_minimum(spark, data_dir, tmp_path
     for design in designs(data_dir):
         for model, l1, l2 in (("lasso", 0.1, 0.0), ("elastic_net", 0.05, 0.05)):
             fit = fits.loc[design.series_id, model]
-            weights, residual = fit.weights, design.y - fit.intercept - design.x @ fit.weights
+            weights = fit.weights
+            residual = design.y - fit.intercept - design.x @ fit.weights
             pull = design.x.T @ residual / len(residual) - l2 * weights
             assert np.abs(pull).max() <= l1 + 1e-7
             assert pull[weights != 0] == pytest.approx(l1 * np.sign(weights[weights != 0]), abs=1e-7)
             assert not weights[~design.x.any(axis=0)].any()
             objective = np.mean(residual**2) / 2 + l1 * np.abs(weights).sum() + l2 / 2 * weights @ weights
-            assert (fit.n_train, fit.intercept, fit.objective) == pytest.approx((len(residual), design.y.mean(), objective))
+            expected = (len(residual), design.y.mean(), objective)
+            assert (fit.n_train, fit.intercept, fit.objective) == pytest.approx(expected)
     assert pd.read_parquet(tmp_path / "not_converged").empty
 
 
@@ -72,17 +76,19 @@ def test_a_folder_without_models_is_a_clear_error(spark, awkward_dir, tmp_path,
 def cross_validated(design, forecast):
     size = len(design.y) // 6
     starts = [len(design.y) - blocks * size for blocks in range(1, 6)]
-    errors = [design.y[at : at + size] - forecast(design.x[:at], design.y[:at], design.x[at : at + size]) for at in starts]
+    x, y = design.x, design.y
+    errors = [y[at : at + size] - forecast(x[:at], y[:at], x[at : at + size]) for at in starts]
     return np.mean(np.square(errors))
 
 
 def test_ridge_grid_search(spark, data_dir, tmp_path):
     alphas, expected = [0.01, 0.1, 1.0, 10.0, 100.0], []
     for design in designs(data_dir, min_train=6):
-        errors = np.array([cross_validated(design, lambda *rows, a=alpha: ridge_forecast(*rows, a)) for alpha in alphas])
+        errors = np.array([cross_validated(design, partial(ridge_forecast, alpha=alpha)) for alpha in alphas])
         best = errors.round(6).argmin()
         rmse = np.sqrt(np.mean((design.y_test - ridge_forecast(design.x, design.y, design.x_test, alphas[best])) ** 2))
-        trials = pd.DataFrame({"series_id": design.series_id, "alpha_no": range(1, 6), "alpha": alphas, "cv_mse": errors})
+        columns = {"series_id": design.series_id, "alpha_no": range(1, 6), "alpha": alphas, "cv_mse": errors}
+        trials = pd.DataFrame(columns)
         expected.append(trials.assign(is_best=trials.index == best, test_rmse=pd.Series({best: rmse})))
     assert_same_rows(tuning.ridge_grid_search(spark, data_dir, tmp_path), pd.concat(expected), tolerance=1e-7)
     assert load_models(spark, f"{tmp_path}/models")[0].count() == len(expected)
@@ -90,7 +96,9 @@ def test_ridge_grid_search(spark, data_dir, tmp_path):
 
 def coordinate_descent(x, y, unseen, alpha, l1_ratio):
     centred = x - x.mean(axis=0)
-    gram, cross, weights = centred.T @ centred / len(y), centred.T @ y / len(y), np.zeros(x.shape[1])
+    gram = centred.T @ centred / len(y)
+    cross = centred.T @ y / len(y)
+    weights = np.zeros(x.shape[1])
     for _ in range(20_000):
         before = weights.copy()
         for j in np.flatnonzero(gram.diagonal() > 1e-12):
@@ -112,24 +120,28 @@ def test_random_search_agrees_with_coordinate_descent(spark, data_dir):
         checked = trials[trials.alpha > 0.003].groupby("model_type").head(2)
         assert set(checked.model_type) == {"ridge", "lasso", "elastic_net"}
         for trial in checked.itertuples():
-            fit, settings = (coordinate_descent, (trial.alpha, trial.l1_ratio)) if trial.l1_ratio else (ridge_forecast, (trial.alpha,))
-            expected = cross_validated(design, lambda *rows, fit=fit, settings=settings: fit(*rows, *settings))
+            fit = partial(coordinate_descent, l1_ratio=trial.l1_ratio) if trial.l1_ratio else ridge_forecast
+            expected = cross_validated(design, partial(fit, alpha=trial.alpha))
             assert trial.cv_mse == pytest.approx(expected, rel=1e-4, abs=1e-9)
 
 
 def test_the_seed_decides_the_random_trials(spark, awkward_dir):
-    alphas = [set(to_pandas(tuning.linear_random_search(spark, awkward_dir, trials=6, seed=seed)).alpha) for seed in (1, 1, 2)]
+    searches = (tuning.linear_random_search(spark, awkward_dir, trials=6, seed=seed) for seed in (1, 1, 2))
+    alphas = [set(to_pandas(search).alpha) for search in searches]
     assert len(alphas[0]) == 6 and alphas[0] == alphas[1] != alphas[2]
 
 
 def test_stacking(spark, data_dir):
     expected = []
     for design in (design for design in designs(data_dir, min_train=30) if np.ptp(design.y)):
-        x, y, halves = design.x, design.y, (slice(0, 10), slice(10, 20))
+        x = design.x
+        y = design.y
+        halves = (slice(0, 10), slice(10, 20))
         unseen = np.zeros((len(y), 2))
         for block in np.array_split(np.arange(len(y)), 5):
             for column, half in enumerate(halves):
-                unseen[block, column] = ridge_forecast(np.delete(x, block, 0)[:, half], np.delete(y, block), x[block, half])
+                others = np.delete(x, block, 0)[:, half]
+                unseen[block, column] = ridge_forecast(others, np.delete(y, block), x[block, half])
         (weight_a, weight_b), intercept = ridge(unseen, y, alpha=0)
         a, b = (ridge_forecast(x[:, half], y, design.x_test[:, half]) for half in halves)
         stacked = intercept + weight_a * a + weight_b * b
@@ -138,20 +150,28 @@ def test_stacking(spark, data_dir):
 
 
 def test_a_saved_stack_of_other_base_models_forecasts_the_same(spark, awkward_dir, tmp_path):
-    bases = {"few": BaseModel(FEATURES[:2]), "sparse": BaseModel(FEATURES, Penalty(0.5, 1.0)), "all": BaseModel(FEATURES)}
+    bases = {
+        "few": BaseModel(FEATURES[:2]),
+        "sparse": BaseModel(FEATURES, Penalty(0.5, 1.0)),
+        "all": BaseModel(FEATURES),
+    }
     fresh = ensembles.stacking_ensemble(spark, awkward_dir, tmp_path, base_models=bases, folds=3)
     stack, features = load_models(spark, f"{tmp_path}/stack")
-    assert_same_rows(predict_stack(held_out_part(inputs.split_design(spark, awkward_dir)), features, stack, list(bases)), fresh)
+    unseen = held_out_part(inputs.split_design(spark, awkward_dir))
+    assert_same_rows(predict_stack(unseen, features, stack, list(bases)), fresh)
 
 
 def test_jackknife(spark, data_dir):
     expected = []
     for design in designs(data_dir, min_train=10):
         blocks = np.arange(len(design.y) // 10 * 10).reshape(10, -1)
-        refits = [ridge_forecast(np.delete(design.x, block, 0), np.delete(design.y, block), design.x_test) for block in blocks]
-        mean, margin = np.mean(refits, axis=0), 1.96 * np.std(refits, axis=0)
-        expected.append(design.on_test_rows(y_true=design.y_test, y_pred=mean, y_lower=mean - margin, y_upper=mean + margin))
-    assert_same_rows(ensembles.jackknife_intervals(spark, data_dir), pd.concat(expected), tolerance=1e-7)
+        kept = [np.delete(np.arange(len(design.y)), block) for block in blocks]
+        refits = [ridge_forecast(design.x[rows], design.y[rows], design.x_test) for rows in kept]
+        mean = np.mean(refits, axis=0)
+        margin = 1.96 * np.std(refits, axis=0)
+        band = {"y_pred": mean, "y_lower": mean - margin, "y_upper": mean + margin}
+        expected.append(design.on_test_rows(y_true=design.y_test, **band))
+    assert_same_rows(intervals.jackknife_intervals(spark, data_dir), pd.concat(expected), tolerance=1e-7)
 
 
 def long_varied_designs(data_dir):
@@ -163,8 +183,9 @@ def test_bootstrap_intervals_resemble_those_of_many_resamples(spark, data_dir):
     for design in long_varied_designs(data_dir):
         samples = random.integers(len(design.y), size=(400, len(design.y)))
         refits = np.array([ridge_forecast(design.x[rows], design.y[rows], design.x_test) for rows in samples])
-        expected.append(design.on_test_rows(centre=refits.mean(axis=0), width=np.ptp(np.quantile(refits, [0.025, 0.975], axis=0), axis=0)))
-    result = to_pandas(ensembles.bootstrap_intervals(spark, data_dir))
+        lower, upper = np.quantile(refits, [0.025, 0.975], axis=0)
+        expected.append(design.on_test_rows(centre=refits.mean(axis=0), width=upper - lower))
+    result = to_pandas(intervals.bootstrap_intervals(spark, data_dir))
     assert len(result) == sum(len(design.y_test) for design in designs(data_dir)) and result.notna().all(axis=None)
     both = result.merge(pd.concat(expected))
     assert 0.85 < ((both.y_upper - both.y_lower) / both.width).median() < 1.1
@@ -189,7 +210,8 @@ def test_cross_validation_errors_lie_just_above_the_fit(spark, data_dir):
     expected = []
     for design in (design for design in designs(data_dir, min_train=30, train_fifths=5) if np.ptp(design.y)):
         vote = np.mean([ridge_forecast(design.x, design.y, design.x, alpha) for alpha in (1, 100)], axis=0)
-        expected.append({"series_id": design.series_id, "n_rows": len(vote), "fit_mse": np.mean((design.y - vote) ** 2)})
+        fit_mse = np.mean((design.y - vote) ** 2)
+        expected.append({"series_id": design.series_id, "n_rows": len(vote), "fit_mse": fit_mse})
     result = to_pandas(ensembles.ensemble_cross_validation(spark, data_dir))
     assert_same_rows(result[["series_id", "n_rows", "fit_mse"]], expected)
     assert 1 < result.query("n_rows >= 500").eval("mse_mean / fit_mse").median() < 1.25
@@ -197,9 +219,13 @@ def test_cross_validation_errors_lie_just_above_the_fit(spark, data_dir):
 
 
 def test_quantile_forecasts_are_ordered_calibrated_and_sharper_than_plain_quantiles(spark, data_dir):
-    levels, names = np.array([0.05, 0.25, 0.5, 0.75, 0.95]), ["q5", "q25", "q50", "q75", "q95"]
-    result = to_pandas(linear.quantile_regression_forecast(spark, data_dir))
-    plain = pd.concat(d.on_test_rows(y_true=d.y_test, **dict(zip(names, np.quantile(d.y, levels)))) for d in designs(data_dir))
+    levels = np.array([0.05, 0.25, 0.5, 0.75, 0.95])
+    names = ["q5", "q25", "q50", "q75", "q95"]
+    result = to_pandas(intervals.quantile_regression_forecast(spark, data_dir))
+    plain = pd.concat(
+        design.on_test_rows(y_true=design.y_test, **dict(zip(names, np.quantile(design.y, levels))))
+        for design in designs(data_dir)
+    )
 
     def pinball(rows):
         errors = rows[["y_true"]].to_numpy() - rows[names].to_numpy()
@@ -209,3 +235,21 @@ def test_quantile_forecasts_are_ordered_calibrated_and_sharper_than_plain_quanti
     assert (np.diff(result[names]) >= 0).all()
     assert result[names].ge(result.y_true, axis=0).mean().to_numpy() == pytest.approx(levels, abs=0.12)
     assert pinball(result) < 0.6 * pinball(plain)
+
+
+def test_interval_methods_are_scored_on_the_same_rows(spark, data_dir):
+    expected = []
+    for design in designs(data_dir, min_train=10):
+        rows = design_rows(data_dir).query(f"series_id == {design.series_id}")
+        fitted = len(design.y) * 4 // 5
+        x = standardised(rows, fitted)
+        errors = np.abs(rows.price - ridge_forecast(x[:fitted], design.y[:fitted], x)).to_numpy()
+        half_width = np.quantile(errors[fitted : len(design.y)], 0.95)
+        expected.append((design.series_id, len(design.y_test), 2 * half_width))
+    columns = ["series_id", "n_rows", "average_interval_width"]
+    result = to_pandas(intervals.interval_method_comparison(spark, data_dir))
+    calibrated = result.loc[result.method == "conformal", columns]
+    assert_same_rows(calibrated, pd.DataFrame(expected, columns=columns), tolerance=1e-7)
+    assert (result.groupby(["series_id", "n_rows"]).method.nunique() == 4).all()
+    coverage = result.query("n_rows >= 50").groupby("method").coverage_probability.mean()
+    assert coverage.jackknife < coverage.bootstrap < 0.8 < min(coverage["quantile"], coverage.conformal)

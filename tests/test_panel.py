@@ -89,7 +89,8 @@ def test_windows_may_reach_over_several_chunks(hot_panel, rows):
 
 
 def test_quantiles_are_exact_with_ties_and_empty_columns(hot_panel, rows):
-    levels, columns = {"lowest": 0.0, "third": 1 / 3, "median": 0.5, "highest": 1.0}, ["value", "sparse", "ts"]
+    levels = {"lowest": 0.0, "third": 1 / 3, "median": 0.5, "highest": 1.0}
+    columns = ["value", "sparse", "ts"]
     expected = [
         {"series_id": key, **{name: series[columns].quantile(level).to_numpy() for name, level in levels.items()}}
         for key, series in rows.groupby("series_id")

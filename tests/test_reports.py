@@ -8,7 +8,7 @@ import pytest
 from panelcast.operators.metrics import badness, best_models, evaluate, standard_metrics
 from panelcast.operators.panel import Panel
 from panelcast.operators.readings import SERIES_MODEL
-from panelcast.plans.evaluation.accuracy import business_accuracy_metrics, model_leaderboard
+from panelcast.plans.evaluation.accuracy import business_accuracy_metrics, metric_rankings, model_leaderboard
 from panelcast.plans.evaluation.combination import weighted_ensembles
 from panelcast.plans.forecasting.baselines import baseline_benchmark_run
 from panelcast.plans.reports.prices import approximate_price_quartiles
@@ -42,7 +42,9 @@ def test_metrics_of_hand_checked_cases(scores):
         assert {name: found[model][name] for name in expected} == pytest.approx(expected), model
 
 
-@pytest.mark.parametrize(("metric", "winner"), [("rmse", "perfect"), ("r2", "perfect"), ("directional_accuracy", "close")])
+@pytest.mark.parametrize(
+    ("metric", "winner"), [("rmse", "perfect"), ("r2", "perfect"), ("directional_accuracy", "close")]
+)
 def test_the_best_model_follows_the_direction_of_the_metric(scores, metric, winner):
     assert best_models(scores, badness(metric)).first().best_model == winner
 
@@ -89,3 +91,21 @@ def test_given_weights_replace_the_inverse_errors(spark, awkward_dir, tmp_path):
     assert to_pandas(result).weighted.to_numpy() == pytest.approx(0.75 * 70.7 + 0.25 * 33.3)
     weights = pd.read_parquet(tmp_path / "model_weights").query("series_id == 5").set_index("model").weight
     assert weights.dropna().to_dict() == {"flat": 0.75, "perfect": 0.25}
+
+
+def test_a_seed_draws_the_three_models_at_random(spark, awkward_dir, tmp_path):
+    chosen = []
+    for seed in (None, 1, 1):
+        weighted_ensembles(spark, awkward_dir, tmp_path, selection_seed=seed)
+        weights = pd.read_parquet(tmp_path / "model_weights").query("is_among_best")
+        assert (weights.groupby("series_id").mse.count() == 3).all()
+        chosen.append(set(zip(weights.series_id, weights.model)))
+    assert chosen[0] != chosen[1] == chosen[2]
+
+
+def test_models_can_be_ranked_by_any_standard_metric(spark, awkward_dir):
+    ranked = to_pandas(metric_rankings(spark, awkward_dir, by=["accuracy_5pct", "peak_mae"])).sort_values("place")
+    by_metric = ranked.query("series_id == 1").groupby("metric").value
+    assert by_metric.is_monotonic_decreasing.to_dict() == {"accuracy_5pct": True, "peak_mae": False}
+    with pytest.raises(ValueError, match="Unknown metric"):
+        metric_rankings(spark, awkward_dir, by=["luck"])

@@ -60,18 +60,41 @@ def test_adf(spark, data_dir):
     assert_same_rows(time_series.adf_stationarity_test(spark, data_dir), expected, ["series_id"], tolerance=1e-7)
 
 
+def kpss(y):
+    r, n = y - y.mean(), len(y)
+    g = np.correlate(r, r, "full")[n - 1 :] / n
+    first = np.arange(1, int(n ** (2 / 9)) + 1)
+    ratio = 2 * first @ g[first] / (g[0] + 2 * g[first].sum())
+    lags = min(int(1.1447 * (n * ratio**2) ** (1 / 3)), n - 1)
+    long_run_variance = g[0] + 2 * sum((1 - i / (lags + 1)) * g[i] for i in range(1, lags + 1))
+    statistic = np.sum(r.cumsum() ** 2) / n**2 / long_run_variance
+    return {"n_rows": n, "used_lags": lags, "statistic": statistic, "is_stationary": statistic < 0.463}
+
+
 def test_kpss(spark, data_dir):
-    expected = []
-    for key, series in ((key, series) for key, series in series_with(data_dir, 30) if np.ptp(series)):
-        r, n = (series - series.mean()).to_numpy(), len(series)
-        g, first = np.correlate(r, r, "full")[n - 1 :] / n, np.arange(1, int(n ** (2 / 9)) + 1)
-        ratio = 2 * first @ g[first] / (g[0] + 2 * g[first].sum())
-        lags = min(int(1.1447 * (n * ratio**2) ** (1 / 3)), n - 1)
-        statistic = np.sum(r.cumsum() ** 2) / n**2 / (g[0] + 2 * sum((1 - i / (lags + 1)) * g[i] for i in range(1, lags + 1)))
-        expected.append({"series_id": key, "n_rows": n, "used_lags": lags, "statistic": statistic, "is_stationary": statistic < 0.463})
+    varying = [(key, series) for key, series in series_with(data_dir, 30) if np.ptp(series)]
+    expected = [{"series_id": key, **kpss(series.to_numpy())} for key, series in varying]
     assert_same_rows(time_series.kpss_stationarity_test(spark, data_dir), expected)
 
 
+def test_the_mildest_transform_that_passes_both_tests_is_recommended(spark, data_dir):
+    expected = []
+    for key, y in series_with(data_dir, 30, hourly=True):
+        methods = {"level": y, "diff": y.diff(), "seasonal_diff": y.diff(24), "log_diff": np.log(y.where(y > 0)).diff()}
+        any_passed = False
+        for method, values in methods.items():
+            values = values.dropna().to_numpy()
+            if len(values) >= 30:
+                unit_root = dickey_fuller(values)
+                level = kpss(values) if unit_root["statistic"] is not None else unit_root
+                passes = bool(unit_root["is_stationary"] and level["is_stationary"])
+                statistics = (unit_root["statistic"], level["statistic"])
+                expected.append((key, method, len(values), *statistics, passes, passes and not any_passed))
+                any_passed |= passes
+    result = time_series.stationarity_report(spark, data_dir)
+    assert_same_rows(result, pd.DataFrame(expected, columns=result.columns), tolerance=1e-7)
+
+
 def test_autoregressive_orders(spark, data_dir):
     expected = []
     for key, series in series_with(data_dir, 30):
@@ -124,7 +147,8 @@ def test_recursive_forecasts(spark, data_dir):
 def test_walk_forward(spark, data_dir, train, test, step):
     expected = []
     for key, series in series_with(data_dir, 168):
-        x, y = np.column_stack([series.shift(lag) for lag in (1, 24, 168)])[168:], series.to_numpy()[168:]
+        x = np.column_stack([series.shift(lag) for lag in (1, 24, 168)])[168:]
+        y = series.to_numpy()[168:]
         for at in range(train, len(y) - test + 1, step):
             errors = y[at : at + test] - ridge_forecast(x[at - train : at], y[at - train : at], x[at : at + test])
             mse = np.mean(errors**2)
@@ -182,7 +206,8 @@ def test_additive_components(spark, data_dir):
 def replay_arima(y, model):
     """The shocks of the training prices under a model, and their continuation with future shocks of 0."""
     values = list(np.diff(y, model.d))
-    known, shocks = len(values), np.zeros(len(values) + model.n_test)
+    known = len(values)
+    shocks = np.zeros(len(values) + model.n_test)
     for t in range(model.p, len(shocks)):
         level = model.intercept + sum(weight * values[t - lag] for lag, weight in enumerate(model.ar, start=1))
         level += sum(weight * shocks[t - lag] for lag, weight in enumerate(model.ma, start=1) if lag <= t)
@@ -202,7 +227,8 @@ def test_arima_forecasts_follow_the_reported_equation(spark, data_dir, tmp_path)
     assert set(models.index) == set(series) == set(pd.read_parquet(tmp_path / "test_metrics").series_id)
     for key, model in models.iterrows():
         y = series[key].to_numpy()[: len(series[key]) * 4 // 5]
-        assert (model.n_train, model.n_test, len(model.ar), len(model.ma)) == (len(y), len(series[key]) - len(y), model.p, model.q)
+        assert (model.n_train, model.n_test) == (len(y), len(series[key]) - len(y))
+        assert (len(model.ar), len(model.ma)) == (model.p, model.q)
         shocks, forecast = replay_arima(y, model)
         assert model.sigma2 == pytest.approx(np.mean(shocks**2), rel=1e-8, abs=1e-12)
         assert model.forecast == pytest.approx(forecast, rel=1e-6, abs=1e-6)
@@ -212,16 +238,19 @@ def test_arima_forecasts_follow_the_reported_equation(spark, data_dir, tmp_path)
 
 def simulate(ar, ma, count, seed):
     """A series around 100 that obeys `ar(B) y = ma(B) e`."""
-    pushes, y = np.convolve(np.random.default_rng(seed).normal(size=count), ma)[:count], np.zeros(count)
+    pushes = np.convolve(np.random.default_rng(seed).normal(size=count), ma)[:count]
+    y = np.zeros(count)
     for t in range(len(ar), count):
         y[t] = pushes[t] - np.dot(ar[:0:-1], y[t - len(ar) + 1 : t])
     return 100 + y
 
 
 def write_series(folder, prices, **weather):
-    times, numbers = awkward.hours(len(prices)), np.arange(len(prices))
+    times = awkward.hours(len(prices))
+    numbers = np.arange(len(prices))
     awkward.write_table(folder, "price_readings", {"reading_id": numbers, "series_id": 1, "ts": times, "price": prices})
-    awkward.write_table(folder, "weather_readings", {"observation_id": numbers, "station_id": 1, "ts": times, **weather})
+    observations = {"observation_id": numbers, "station_id": 1, "ts": times, **weather}
+    awkward.write_table(folder, "weather_readings", observations)
     awkward.write_table(folder, "market_series", awkward.market_series())
 
 
@@ -240,21 +269,23 @@ def test_the_seasonal_search_recovers_a_known_process_whole_or_in_chunks(spark,
     temperature, wind = np.random.default_rng(2).normal(10, 3, (2, 24_000))
     noise = simulate(np.convolve([1, -0.6], seasonal(-0.7)), seasonal(0.4), 24_000, seed=3)
     write_series(tmp_path, noise + 2 * temperature - wind, temperature=temperature, wind_speed=wind)
-    whole = to_pandas(time_series.sarimax_weather_forecast(spark, tmp_path, tmp_path / "fixed", order=(1, 0, 0, 1, 0, 1)))
+    order = (1, 0, 0, 1, 0, 1)
+    whole = to_pandas(time_series.sarimax_weather_forecast(spark, tmp_path, tmp_path / "fixed", order=order))
     model = pd.read_parquet(tmp_path / "fixed" / "models").iloc[0]
     found = [*model.ar, *model.seasonal_ar, *model.seasonal_ma, *model.regressor_weights, model.sigma2]
     assert found == pytest.approx([0.6, 0.7, 0.4, 2, -1, 1], abs=0.05)
     with row_limit(spark, 2000):
-        chunked = time_series.sarimax_weather_forecast(spark, tmp_path, order=(1, 0, 0, 1, 0, 1))
+        chunked = time_series.sarimax_weather_forecast(spark, tmp_path, order=order)
         assert_same_rows(chunked, whole, tolerance=1e-7)
     best = time_series.sarimax_order_search(spark, tmp_path, largest_order=(1, 1, 0, 1, 1, 1)).first()
-    assert best[1:7] == (1, 0, 0, 1, 0, 1)
+    assert best[1:7] == order
 
 
 def test_the_seasonal_search_keeps_the_lowest_of_all_orders(spark, data_dir, tmp_path):
     best = to_pandas(time_series.sarimax_order_search(spark, data_dir, tmp_path))
     scores = pd.read_parquet(tmp_path / "order_scores")
-    assert scores.groupby("series_id").size().to_dict() == {key: 576 for key, _ in series_with(data_dir, 210, hourly=True)}
+    searched = dict(series_with(data_dir, 210, hourly=True))
+    assert scores.groupby("series_id").size().to_dict() == dict.fromkeys(searched, 576)
     assert_same_rows(best[["series_id", "aic"]], scores.groupby("series_id", as_index=False).aic.min())
     assert len(best.merge(scores)) == len(best)
 
@@ -263,7 +294,8 @@ def test_seasonal_forecasts_beat_the_training_mean(spark, data_dir):
     expected = []
     for key, series in series_with(data_dir, 210, hourly=True):
         m = len(series) * 4 // 5
-        rows = weather_at(data_dir, key, series.index, m).assign(y_true=series, y_pred=series[:m].mean())[m:].reset_index()
+        weather = weather_at(data_dir, key, series.index, m)
+        rows = weather.assign(y_true=series, y_pred=series[:m].mean())[m:].reset_index()
         expected.append(rows.assign(series_id=key, step=rows.index + 1))
     result = to_pandas(time_series.sarimax_weather_forecast(spark, data_dir))
     by_mean = pd.concat(expected)[result.columns]
