@@ -74,7 +74,9 @@ class Batch:
     def replace(self, table: StreamTable, rows: DataFrame) -> DataFrame:
         """Make `rows` the current rows of their keys, and return them as stored."""
         path = f"{self.output.path(table.name)}/{BATCH}={self.number}"
-        rows.write.mode("overwrite").parquet(path)
+        # In time order, the row groups of even a large batch cover short spans, so lookups can skip them.
+        ordered = rows.sortWithinPartitions(table.time) if table.time else rows
+        ordered.write.mode("overwrite").parquet(path)
         return rows.sparkSession.read.schema(table.schema).parquet(path)
 
     def add_unseen(self, table: StreamTable, rows: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from tests import awkward
 from tests.awkward import write_table
 from tests.helpers import assert_same_rows, read, read_csv, to_pandas
 
+BOM = "\ufeff"
 UNREADABLE = (ElementTree.ParseError, ValueError, TypeError, KeyError, IndexError, AttributeError)
 
 
@@ -41,7 +42,7 @@ DOCUMENTS = [
     (None, document(period(7, 8, 9, start=" 2024-03-02T04:30:00+01:00 ", resolution=" PT15M "))),
     (None, document(period(1, 2, start="2024-03-05T00:00Z", resolution="P1D"), "<TimeSeries/>", period(start=None))),
     (None, document(period("<![CDATA[3.5]]>", start="2024-03-06T00:00Z")) + "\n<!-- cached --> \n"),
-    (None, "\ufeff" + document(period(4, start="2024-03-07T00:00Z")).replace("<price.amount", '<price.amount unit="x"')),
+    (None, BOM + document(period(4, start="2024-03-07T00:00Z")).replace("<price.amount", '<price.amount unit="x"')),
     ("invalid_point", document(period(1, "n/e 2"))),
     ("invalid_point", document(period(1, ""))),
     ("invalid_point", document(period("1d"))),
@@ -97,7 +98,10 @@ RESPONSES = [
 ]
 
 UPLOADS = [
-    (None, "\ufeffdatetime,price\r\n2024-03-01 10:00:00+01:00,1.5\r\n\r\n2024-03-01T10:00Z,NaN\r\n2024-03-01 10:00,\r\n"),
+    (
+        None,
+        BOM + "datetime,price\r\n2024-03-01 10:00:00+01:00,1.5\r\n\r\n2024-03-01T10:00Z,NaN\r\n2024-03-01 10:00,\r\n",
+    ),
     (
         None,
         'note,price,datetime\n"a, ""b""\nc",-2,2024-03-01 10:00:00\n'
@@ -220,7 +224,7 @@ def test_weather_responses_give_a_row_per_entry(spark, documents_dir):
 
 
 def parse_lines(row, values, required):
-    reader = csv.reader(io.StringIO(row.content.lstrip("\ufeff"), newline=""))
+    reader = csv.reader(io.StringIO(row.content.lstrip(BOM), newline=""))
     header, *lines = [line for line in reader if len(line) > 1 or "".join(line).strip()]
     for number, line in enumerate(lines, start=1):
         if len(line) > len(header) or not set(required) <= set(header):
