@@ -1,4 +1,7 @@
-"""Seasonal ARIMA with regressors: a regression of the price whose errors follow the ARIMA model."""
+"""Seasonal ARIMA with regressors: a regression of the price whose errors follow the ARIMA model.
+
+Rows may lack a price, as those from `operators.gaps.with_missing_hours` do, but not a regressor.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +15,7 @@ from panelcast.models.arima.fitting import fit_arima
 from panelcast.models.arima.forecasting import forecast_arima
 from panelcast.models.arima.orders import OrderSearch
 from panelcast.models.linear import fit_linear
-from panelcast.operators.long_series import POSITION
+from panelcast.operators.gaps import fill_by_daily_profile
 from panelcast.operators.panel import Panel
 from panelcast.sources.workspace import stage
 
@@ -21,9 +24,11 @@ def _fit_effects(training: Panel, regressors: Sequence[str], period: int) -> Dat
     """Each series' `regressor_weights`, from seasonal differences, where neither level nor season poses as one."""
 
     def changes(window: WindowSpec) -> dict[str, Column]:
-        return {name: F.col(name) - F.lag(name, period).over(window) for name in ("price", *regressors)}
+        differences = {name: F.col(name) - F.lag(name, period).over(window) for name in ("price", *regressors)}
+        has_both_prices = differences["price"].isNotNull()
+        return {name: F.when(has_both_prices, value).otherwise(0.0) for name, value in differences.items()}
 
-    seasonal_changes = training.with_windows(changes, before=period).section(F.col(POSITION) >= period)
+    seasonal_changes = training.with_windows(changes, before=period)
     models = fit_linear(seasonal_changes, regressors, {"effects": RIDGE}, standardise=False)
     return models.select(*training.keys, F.col("weights").alias("regressor_weights"))
 
@@ -36,14 +41,17 @@ def _with_effect(panel: Panel, regressors: Sequence[str], effects: DataFrame) ->
 
 
 def fit_sarimax(training: Panel, regressors: Sequence[str], search: OrderSearch) -> DataFrame:
-    """`fit_arima` on what the regressors, which must not be null, leave unexplained; with their weights."""
+    """`fit_arima` on what the regressors leave unexplained; with their weights."""
     effects = stage(_fit_effects(training, regressors, search.period))
     explained = _with_effect(training, regressors, effects)
-    models = fit_arima(explained.with_columns({"price": F.col("price") - F.col("effect")}), search)
+    unexplained = explained.with_columns({"price": F.col("price") - F.col("effect")})
+    models = fit_arima(fill_by_daily_profile(unexplained), search)
     return models.join(effects, list(training.keys), "left")
 
 
-def forecast_sarimax(held_out: Panel, regressors: Sequence[str], models: DataFrame) -> DataFrame:
-    """Forecast every test row from the end of training and its own regressors."""
-    forecasts = forecast_arima(_with_effect(held_out, regressors, models), models, [*regressors, "effect"])
+def forecast_sarimax(
+    held_out: Panel, regressors: Sequence[str], models: DataFrame, carried: Sequence[str] = ()
+) -> DataFrame:
+    """Forecast every test row from the end of training and its own regressors. `carried` names columns to keep."""
+    forecasts = forecast_arima(_with_effect(held_out, regressors, models), models, [*carried, *regressors, "effect"])
     return forecasts.withColumn("y_pred", F.col("y_pred") + F.col("effect")).drop("effect")

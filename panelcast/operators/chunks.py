@@ -81,7 +81,7 @@ def map_chunks(
     panel: Panel,
     columns: Sequence[str],
     kernel: Kernel,
-    schema: str,
+    schema: Schema,
     before: int = 0,
     after: int = 0,
     side: DataFrame | None = None,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.numeric import or_zero
 from panelcast.operators.panel import Panel
 from panelcast.operators.quantiles import QUARTILES, quantiles
+from panelcast.operators.splits import is_training
 from panelcast.sources.workspace import stage
 
 # A feature with a smaller spread counts as constant and is not scaled.
@@ -59,6 +60,13 @@ def fill_features(panel: Panel, features: Sequence[str], fills: DataFrame) -> Pa
     return panel.join(fills, how="left").with_columns(_filled(features)).drop("fill")
 
 
+def fill_with_training_means(split: Panel, features: Sequence[str]) -> Panel:
+    """`fill_features` by `mean_fills` in a single pass, for a few features whose means need not be kept."""
+    means = {f"_mean_{name}": F.avg(F.when(is_training(), F.col(name))) for name in features}
+    filled = {name: or_zero(F.coalesce(name, f"_mean_{name}")) for name in features}
+    return split.with_totals(means).with_columns(filled).drop(*means)
+
+
 def fit_scalers(training: Panel, features: Sequence[str]) -> DataFrame:
     """Two rows per series with `fill`, `centre` and `scale`, taken after filling nulls with the mean.
 

@@ -15,13 +15,14 @@ from panelcast.models.arima.forecasting import forecast_arima
 from panelcast.models.arima.orders import LARGEST_ORDER, LARGEST_SEASONAL_ORDER, Order, OrderSearch
 from panelcast.models.arima.regressors import fit_sarimax, forecast_sarimax
 from panelcast.operators import diagnostics
+from panelcast.operators.gaps import with_missing_hours
 from panelcast.operators.long_series import LENGTH
 from panelcast.operators.metrics import error_metrics
 from panelcast.operators.outlook import HORIZON
 from panelcast.operators.panel import SERIES, Panel
 from panelcast.operators.readings import plausible, plausible_on_the_hour
-from panelcast.operators.scaling import fill_features, mean_fills
-from panelcast.operators.splits import held_out_part, split_in_time, training_part
+from panelcast.operators.scaling import fill_with_training_means
+from panelcast.operators.splits import held_out_part, split_in_time, steps_ahead, training_part
 from panelcast.plans import inputs
 from panelcast.sources.sinks import Output
 
@@ -90,7 +91,7 @@ def arima_forecast(
     models = output.table("models", fit_arima(training_part(split), search))
     forecasts = output.table("test_forecasts", forecast_arima(held_out_part(split), models))
     output.table("test_metrics", forecasts.groupBy(*SERIES).agg(*named(error_metrics().measures)))
-    path = F.sort_array(F.collect_list(F.struct("step", "y_pred")))["y_pred"]
+    path = F.sort_array(F.collect_list(F.struct("ts", "y_pred")))["y_pred"]
     paths = forecasts.groupBy(*SERIES).agg(F.count("*").alias("n_test"), path.alias("forecast"))
     described = models.withColumnRenamed("n_fitted", "n_train").join(paths, list(SERIES))
     return described.select(*SERIES, "n_train", "n_test", "p", "d", "q", "intercept", "ar", "ma", "sigma2", "forecast")
@@ -99,7 +100,8 @@ def arima_forecast(
 def _hourly_split_with_weather(spark: SparkSession, data_dir: str) -> Panel:
     prices = inputs.prices_with_weather(spark, data_dir, WEATHER_REGRESSORS, plausible_on_the_hour)
     split = split_in_time(prices, min_train=MIN_SEASONAL_ROWS)
-    return fill_features(split, WEATHER_REGRESSORS, mean_fills(training_part(split), WEATHER_REGRESSORS)).staged()
+    filled = fill_with_training_means(split, WEATHER_REGRESSORS)
+    return with_missing_hours(filled.with_columns({"step": steps_ahead()}))
 
 
 def sarimax_order_search(
@@ -133,12 +135,12 @@ def sarimax_weather_forecast(
     """Forecast the test period of every hourly series with a seasonal model that uses temperature and wind.
 
     `order` is (p, d, q, P, D, Q); without it, the best up to `largest_order` is chosen by AIC. The fitted
-    orders and coefficients are written to `models`.
+    orders and coefficients are written to `models`. Missing hours do not put the season out of step.
     """
     split = _hourly_split_with_weather(spark, data_dir)
     fitted = fit_sarimax(training_part(split), WEATHER_REGRESSORS, OrderSearch.of(order, largest_order))
     models = Output(spark, output_dir).table("models", fitted)
-    return forecast_sarimax(held_out_part(split), WEATHER_REGRESSORS, models)
+    return forecast_sarimax(held_out_part(split), WEATHER_REGRESSORS, models, ["step"]).dropna(subset="y_true")
 
 
 def additive_seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -281,6 +281,16 @@ def test_the_seasonal_search_recovers_a_known_process_whole_or_in_chunks(spark,
     assert best[1:7] == order
 
 
+def test_missing_hours_do_not_put_the_season_out_of_step(spark, tmp_path):
+    random = np.random.default_rng(4)
+    prices = 80 + 20 * np.sin(np.arange(1500) * np.pi / 12) + random.normal(0, 0.5, 1500)
+    prices[random.random(1500) < 0.15] = np.nan
+    prices[400:707] = np.nan
+    write_series(tmp_path, prices)
+    result = to_pandas(time_series.sarimax_weather_forecast(spark, tmp_path))
+    assert (result.y_true - result.y_pred).abs().mean() < 1.5
+
+
 def test_the_seasonal_search_keeps_the_lowest_of_all_orders(spark, data_dir, tmp_path):
     best = to_pandas(time_series.sarimax_order_search(spark, data_dir, tmp_path))
     scores = pd.read_parquet(tmp_path / "order_scores")
