@@ -74,9 +74,13 @@ class Scatter:
         """Population covariances."""
         return self.root.T @ self.root / self.count
 
-    def variance(self, ddof: int = 0) -> np.ndarray:
-        """Each column's population variance, or its sample variance with `ddof=1`."""
-        return np.square(self.root).sum(axis=0) / (self.count - ddof)
+    def variance(self) -> np.ndarray:
+        """Each column's population variance."""
+        return np.square(self.root).sum(axis=0) / self.count
+
+    def sample_variance(self) -> np.ndarray:
+        """Each column's sample variance; NaN for a single row."""
+        return np.square(self.root).sum(axis=0) / (self.count - 1 or np.nan)
 
     def correlation(self) -> np.ndarray:
         """Pearson correlations; NaN for a constant column."""

@@ -33,7 +33,7 @@ HOURS_PER_EXPANSION = 10_000
 
 @dataclass(frozen=True)
 class CleaningRules:
-    """What counts as a bad price, and how missing ones are filled."""
+    """What counts as a bad price, how missing ones are filled, and whether the grid includes its last hour."""
 
     outlier_deviations: float = 3.0
     short_series_deviations: float = 5.0
@@ -42,6 +42,7 @@ class CleaningRules:
     highest_price: float = HIGHEST_PRICE
     fill_method: str = "linear"
     missing_threshold: float = MISSING_THRESHOLD
+    keep_last_hour: bool = False
 
 
 def flag_prices(prices: Panel, rules: CleaningRules = CleaningRules()) -> Panel:
@@ -97,14 +98,14 @@ def hourly_grid(panel: Panel, columns: Sequence[str], keep_last: bool = False) -
     return pieces.withColumn("_hour", F.explode(hours)).select(*panel.keys, grid_time.alias("ts"), *values)
 
 
-def clean_grid(screened: Panel) -> DataFrame:
+def clean_grid(screened: Panel, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """The prices that passed `screen_prices`, on an hourly grid whose gaps stay null."""
-    return hourly_grid(screened.where(_passes_screening()).select("price"), ["price"])
+    return hourly_grid(screened.where(_passes_screening()).select("price"), ["price"], rules.keep_last_hour)
 
 
 def cleaned(prices: Panel, rules: CleaningRules = CleaningRules()) -> Panel:
     """The `clean_grid` of the prices as a panel. It is staged and sized anew, because gaps have become rows."""
-    return Panel.of(stage(clean_grid(screen_prices(prices, rules))))
+    return Panel.of(stage(clean_grid(screen_prices(prices, rules), rules)))
 
 
 def screening_report(screened: Panel, arrived: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:

@@ -39,6 +39,9 @@ def baseline_benchmark_run(
     return scores
 
 
-def pattern_forecast(spark: SparkSession, data_dir: str, *, horizon: int = HORIZON) -> DataFrame:
-    """Forecast the next hours of each series from recent prices at the same hour and weekday, plus a trend."""
-    return forecast_by_pattern(inputs.valid_prices(spark, data_dir), horizon)
+def pattern_forecast(spark: SparkSession, data_dir: str, *, horizon: int = HORIZON, **pattern: float) -> DataFrame:
+    """Forecast the next hours of each series from recent prices at the same hour and weekday, plus a trend.
+
+    `pattern` may set how many prices of the `same_slot` and of the `same_hour` count, and the `trend_weight`.
+    """
+    return forecast_by_pattern(inputs.valid_prices(spark, data_dir), horizon, **pattern)

@@ -1,21 +1,18 @@
-"""Learns from design-matrix rows as they arrive, and notices when their distribution drifts.
+"""Learns from design-matrix rows as they arrive.
 
 Each row is read once and folded into a stored `Scatter` of its series, or of its series and day. Models
-and drift scores follow from those summaries. A late row changes its day's summary, and the days are
-then gone through again; a series has at most one summary per calendar day, however many rows it has.
+follow from those summaries, so no row is ever trained on twice.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from functools import partial
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.arrow import Group, Result, apply_to_groups
-from panelcast.functions.clock import HOURS_PER_DAY, from_epoch_hour, utc_date
+from panelcast.functions.clock import utc_date
 from panelcast.functions.scatter import Scatter, merge_by_label, scatter_by_label
 from panelcast.functions.solvers import solve
 from panelcast.models.linear import coefficients
@@ -24,75 +21,61 @@ from panelcast.operators.panel import SERIES, Panel
 from panelcast.operators.readings import distinct_design_rows, priced
 from panelcast.sources.sinks import Output
 from panelcast.sources.tables import FEATURES, SCHEMAS
-from panelcast.streaming.monitoring import COMPARED_UPDATES, WORSENING
-from panelcast.streaming.tables import FILES_PER_BATCH, Batch, StreamTable, catch_up, earliest_change, since_change
+from panelcast.streaming.tables import FILES_PER_BATCH, Batch, StreamTable, catch_up
 
-DRIFT_THRESHOLD = 0.1
 COLUMNS = (*FEATURES, "price")
 SERIES_DAY = (*SERIES, "batch_day")
 
 SUMMARY_SCHEMA = "period int, n_rows bigint, mean array<double>, root array<double>"
 MODEL_SCHEMA = "n_rows bigint, intercept double, weights array<double>"
-DRIFT_SCHEMA = "batch_day date, reference_day date, drift_score double, drift boolean"
-DAY_SCHEMA = f"batch_day date, {MODEL_SCHEMA}, mse double, drift boolean, degraded boolean, adaptations bigint"
 
-SEEN_ROWS = StreamTable("seen_rows", SCHEMAS["model_inputs"], (*SERIES, "ts"), time="ts")
-SUMMARIES = StreamTable("summaries", f"series_id bigint, {SUMMARY_SCHEMA}", (*SERIES, "period"))
-MODELS = StreamTable("models", f"series_id bigint, {MODEL_SCHEMA}", SERIES)
-DRIFT_HISTORY = StreamTable("drift_history", f"series_id bigint, {DRIFT_SCHEMA}", SERIES_DAY)
-DAY_HISTORY = StreamTable("day_history", f"series_id bigint, {DAY_SCHEMA}", SERIES_DAY)
-FORECAST_HISTORY = StreamTable(
-    "forecast_history", "series_id bigint, ts timestamp, y_true double, y_pred double", (*SERIES, "ts")
-)
-ADAPTATION_SUMMARY = StreamTable(
-    "adaptation_summary",
-    "series_id bigint, total_adaptations bigint, adaptation_frequency double, last_adaptation date",
-    SERIES,
+SEEN_ROWS = StreamTable(
+    "seen_rows", f"{SCHEMAS['model_inputs']}, batch_day date", (*SERIES, "ts"), time="batch_day", append_only=True
 )
+SUMMARIES = StreamTable("summaries", f"series_id bigint, {SUMMARY_SCHEMA}", (*SERIES, "period"), time="period")
+MODELS = StreamTable("models", f"series_id bigint, {MODEL_SCHEMA}", SERIES)
+
 
+def unseen_rows(batch: Batch) -> DataFrame:
+    """Store and return the batch's new rows that have a price, with missing features as 0 and their `batch_day`."""
+    rows = distinct_design_rows(priced(batch.rows)).fillna(0.0, list(FEATURES))
+    return batch.add_unseen(SEEN_ROWS, rows.withColumn("batch_day", utc_date()))
 
-def _stored(summaries: dict[int, Scatter]) -> Result:
+
+def _as_rows(summaries: dict[int, Scatter]) -> Result:
     return [
         {"period": period, "n_rows": rows.count, "mean": rows.mean, "root": rows.root.ravel()}
         for period, rows in summaries.items()
     ]
 
 
-def _loaded(group: Group) -> dict[int, Scatter]:
-    """One series' summaries in order of their periods, merged where a period has several."""
+def summaries_of(series: Group) -> dict[int, Scatter]:
+    """One series' stored summaries in order of their periods, merged where a period has several."""
     parts = defaultdict(list)
-    for period, count, mean, root in zip(group["period"], group["n_rows"], group["mean"], group["root"]):
+    for period, count, mean, root in zip(series["period"], series["n_rows"], series["mean"], series["root"]):
         parts[int(period)].append(Scatter(int(count), mean, root.reshape(-1, len(mean))))
     return {period: Scatter.merge(parts[period]) for period in sorted(parts)}
 
 
 def _merge_summaries(summaries: DataFrame) -> DataFrame:
-    return apply_to_groups(summaries, SERIES, lambda group: _stored(_loaded(group)), SUMMARY_SCHEMA)
+    return apply_to_groups(summaries, SERIES, lambda series: _as_rows(summaries_of(series)), SUMMARY_SCHEMA)
 
 
-def _learn(batch: Batch, period: Column) -> DataFrame:
-    """Fold the batch's unseen rows, with missing features as 0, into the summaries; return the changed ones."""
-    fresh = batch.add_unseen(SEEN_ROWS, distinct_design_rows(priced(batch.rows)).fillna(0.0, list(FEATURES)))
+def learn(batch: Batch, period: Column) -> DataFrame:
+    """Fold the batch's unseen rows into the summaries of their series and `period`; return the changed ones."""
     summaries = fold_chunks(
-        Panel.of(fresh.withColumn("period", period)),
+        Panel.of(unseen_rows(batch).withColumn("period", period)),
         [*COLUMNS, "period"],
         lambda chunk: scatter_by_label(chunk.matrix(COLUMNS), chunk["period"]),
         merge_by_label,
-        _stored,
+        _as_rows,
         SUMMARY_SCHEMA,
     )
     return batch.merge(SUMMARIES, summaries, _merge_summaries)
 
 
-def _learn_days(batch: Batch) -> tuple[DataFrame, DataFrame]:
-    """All daily summaries of the series that the batch changed, and each one's earliest changed day."""
-    changed = _learn(batch, F.unix_date(utc_date())).withColumn("batch_day", F.date_from_unix_date("period"))
-    changes = earliest_change(changed, SERIES, "batch_day")
-    return batch.read(SUMMARIES, changes.select(*SERIES)), changes
-
-
-def _fit_series(group: Group) -> Result:
-    (rows,) = _loaded(group).values()
+def _fit_series(series: Group) -> Result:
+    (rows,) = summaries_of(series).values()
     fit = solve(rows)
     return [{"n_rows": rows.count, "intercept": fit.intercept, "weights": fit.weights}]
 
@@ -106,115 +89,9 @@ def stream_online_regression(
     """
 
     def process(batch: Batch) -> None:
-        batch.replace(MODELS, apply_to_groups(_learn(batch, F.lit(0)), SERIES, _fit_series, MODEL_SCHEMA))
+        changed = learn(batch, period=F.lit(0))
+        batch.replace(MODELS, apply_to_groups(changed, SERIES, _fit_series, MODEL_SCHEMA))
 
     output = Output(spark, output_dir)
     catch_up(output, data_dir, "model_inputs", process, files_per_batch)
     return coefficients(MODELS.read(output), FEATURES).select(*SERIES, "term", "coefficient", "n_rows")
-
-
-def _check_drift(days: dict[int, Scatter], threshold: float) -> list[dict]:
-    """Compare each day with the last one that showed no drift, by the columns' means and variances."""
-    reference, checks = None, []
-    for day, rows in days.items():
-        score = None
-        if reference is not None and min(rows.count, days[reference].count) > 1:
-            shifts = (rows.mean - days[reference].mean, rows.variance(ddof=1) - days[reference].variance(ddof=1))
-            score = float(sum(np.abs(shift).mean() for shift in shifts))
-        has_drifted = score is not None and score > threshold
-        checks.append({"batch_day": day, "reference_day": reference, "drift_score": score, "drift": has_drifted})
-        reference = reference if has_drifted else day
-    return checks
-
-
-def stream_drift_detection(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    threshold: float = DRIFT_THRESHOLD,
-    files_per_batch: int = FILES_PER_BATCH,
-) -> DataFrame:
-    """Keep a history of how far each day's features and prices lie from the last day without drift."""
-
-    def process(batch: Batch) -> None:
-        days, changes = _learn_days(batch)
-        checks = apply_to_groups(days, SERIES, lambda group: _check_drift(_loaded(group), threshold), DRIFT_SCHEMA)
-        batch.replace(DRIFT_HISTORY, since_change(checks, changes, "batch_day"))
-
-    output = Output(spark, output_dir)
-    catch_up(output, data_dir, "model_inputs", process, files_per_batch)
-    return DRIFT_HISTORY.read(output)
-
-
-def _forecast_and_adapt(group: Group, drift_threshold: float, worsening: float | None, compared: int) -> Result:
-    days = _loaded(group)
-    first, *later = _check_drift(days, drift_threshold)
-    learned = days[first["batch_day"]]
-    model = solve(learned)
-    errors = np.zeros(len(later))
-    adaptations = 0
-    for seen, check in enumerate(later, start=1):
-        rows = days[check["batch_day"]]
-        errors[seen - 1] = model.mse(rows)
-        degraded = False
-        if worsening is not None and seen >= 2 * compared:
-            previous, recent = errors[seen - 2 * compared : seen].reshape(2, -1).mean(axis=1)
-            degraded = bool(recent > (1 + worsening) * previous)
-        adaptations += check["drift"] + degraded
-        check |= {"n_rows": rows.count, "intercept": model.intercept, "weights": model.weights}
-        check |= {"mse": errors[seen - 1], "degraded": degraded, "adaptations": adaptations}
-        if check["drift"] or degraded:
-            learned = Scatter.merge([learned, rows])
-            model = solve(learned)
-    return later
-
-
-def _row_forecasts(rows: DataFrame, days: DataFrame) -> DataFrame:
-    forecast = F.expr(" + ".join(["intercept", *(f"weights[{index}] * {name}" for index, name in enumerate(FEATURES))]))
-    scored = Panel.of(rows.withColumn("batch_day", utc_date())).join(days, by=["batch_day"]).rows
-    return scored.select(*SERIES, "ts", F.col("price").alias("y_true"), forecast.alias("y_pred"))
-
-
-def _adaptation_summary(days: DataFrame) -> DataFrame:
-    return days.groupBy(*SERIES).agg(
-        F.max("adaptations").alias("total_adaptations"),
-        (F.max("adaptations") / F.count("*")).alias("adaptation_frequency"),
-        F.max(F.when(F.col("drift") | F.col("degraded"), F.col("batch_day"))).alias("last_adaptation"),
-    )
-
-
-def realtime_forecast_stream(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    drift_detection: bool = True,
-    adaptation: bool = True,
-    compared: int = COMPARED_UPDATES,
-    files_per_batch: int = FILES_PER_BATCH,
-) -> DataFrame:
-    """Forecast each new day, and let the model learn it only if it drifted or the errors have worsened.
-
-    Also keeps every row's forecast in `forecast_history` and a line per series in `adaptation_summary`.
-    """
-    go_through_days = partial(
-        _forecast_and_adapt,
-        drift_threshold=DRIFT_THRESHOLD if drift_detection else np.inf,
-        worsening=WORSENING if adaptation else None,
-        compared=compared,
-    )
-
-    def process(batch: Batch) -> None:
-        summaries, changes = _learn_days(batch)
-        series = changes.select(*SERIES)
-        days = apply_to_groups(summaries, SERIES, go_through_days, DAY_SCHEMA)
-        days = batch.replace(DAY_HISTORY, since_change(days, changes, "batch_day"))
-        first_day = changes.agg(F.min(F.unix_date("_since"))).first()[0] or 0
-        affected = batch.read(SEEN_ROWS, series).where(F.col("ts") >= from_epoch_hour(F.lit(first_day * HOURS_PER_DAY)))
-        batch.replace(FORECAST_HISTORY, _row_forecasts(affected, days))
-        batch.replace(ADAPTATION_SUMMARY, _adaptation_summary(batch.read(DAY_HISTORY, series)))
-
-    output = Output(spark, output_dir)
-    catch_up(output, data_dir, "model_inputs", process, files_per_batch)
-    return DAY_HISTORY.read(output).drop("intercept", "weights")

@@ -29,6 +29,7 @@ SEEN_FORECASTS = StreamTable(
     "series_id bigint, model string, ts timestamp, y_true double, y_pred double",
     (*SERIES_MODEL, "ts"),
     time="ts",
+    append_only=True,
 )
 HOURLY_ERRORS = StreamTable(
     "hourly_errors",
@@ -45,6 +46,7 @@ DAILY_ERRORS = StreamTable(
     "daily_errors",
     "series_id bigint, model string, batch_day date, n_rows bigint, mse double",
     (*SERIES_MODEL, "batch_day"),
+    time="batch_day",
 )
 WEIGHT_SCHEMA = "batch_day date, model string, avg_mse double, removed boolean, weight double"
 WEIGHT_HISTORY = StreamTable("weight_history", f"series_id bigint, {WEIGHT_SCHEMA}", (*SERIES, "batch_day"))

@@ -18,7 +18,7 @@ PRICE_TOTALS = {"mean_price": F.avg, "min_price": F.min, "max_price": F.max}
 
 READING_SCHEMA = "series_id bigint, ts timestamp, reading_id bigint, price double, received_at timestamp"
 PRICES = StreamTable("prices", READING_SCHEMA, (*SERIES, "ts"), time="ts")
-SEEN_READINGS = StreamTable("seen_readings", READING_SCHEMA, ("reading_id",), time="ts")
+SEEN_READINGS = StreamTable("seen_readings", READING_SCHEMA, ("reading_id",), time="ts", append_only=True)
 LATE_READINGS = StreamTable("late_readings", "series_id bigint, n_late bigint", SERIES)
 HOURLY_PRICES = StreamTable(
     "hourly_prices",

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from panelcast.sources.sinks import Output
 from panelcast.sources.tables import stream_table
-from panelcast.sources.workspace import temporary_stages
+from panelcast.sources.workspace import stage, temporary_stages
 
 BATCH = "batch"
 FILES_PER_BATCH = 1000
@@ -30,37 +30,48 @@ FILES_PER_BATCH = 1000
 class StreamTable:
     """A table under a job's output folder. A batch replaces all rows of the `keys` that it writes.
 
-    `time`, if given, is a column that the keys determine; lookups read only its range in the batch.
+    `time`, if given, is a column that the keys determine; lookups read only the range of it that they ask
+    for. In a table that is `append_only`, no key is ever written twice.
     """
 
     name: str
     schema: str
     keys: Sequence[str]
     time: str | None = None
+    append_only: bool = False
 
     def read(self, output: Output) -> DataFrame:
         """The current rows."""
-        return _current(self, _versions(self, output.spark, output))
-
-
-def _versions(table: StreamTable, spark: SparkSession, output: Output) -> DataFrame:
-    schema = f"{table.schema}, {BATCH} bigint"
-    try:
-        return spark.read.schema(schema).parquet(output.path(table.name))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
-def _current(table: StreamTable, versions: DataFrame, among: DataFrame | None = None) -> DataFrame:
-    has_several_batches = len({posixpath.dirname(path) for path in versions.inputFiles()}) > 1
-    if among is not None:
-        versions = versions.join(among, among.columns, "left_semi")
-    if has_several_batches:
-        age = F.rank().over(Window.partitionBy(*table.keys).orderBy(F.desc(BATCH)))
-        versions = versions.withColumn("_age", age).where(F.col("_age") == 1)
-    return versions.drop(BATCH, "_age")
+        return self.current(self.versions(output.spark, output))
+
+    def versions(self, spark: SparkSession, output: Output) -> DataFrame:
+        """Every row that was ever written, with the number of its batch."""
+        schema = f"{self.schema}, {BATCH} bigint"
+        try:
+            return spark.read.schema(schema).parquet(output.path(self.name))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return spark.createDataFrame([], schema)
+
+    def around(self, versions: DataFrame, wanted: DataFrame) -> DataFrame:
+        """Narrow the versions to the time range of the `wanted` rows, by a filter that reaches the files."""
+        if self.time not in wanted.columns:
+            return versions
+        micros = F.unix_micros(F.col(self.time).cast("timestamp"))
+        ends = wanted.agg(F.min(micros), F.max(micros)).first()
+        first, last = (F.timestamp_micros(F.lit(end or 0)).cast(versions.schema[self.time].dataType) for end in ends)
+        return versions.where(F.col(self.time).between(first, last))
+
+    def current(self, versions: DataFrame, among: DataFrame | None = None) -> DataFrame:
+        """The latest version of each key; with `among`, only of those that agree with one of its rows."""
+        has_several_batches = len({posixpath.dirname(path) for path in versions.inputFiles()}) > 1
+        if among is not None:
+            versions = versions.join(among, among.columns, "left_semi")
+        if has_several_batches and not self.append_only:
+            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH)))
+            versions = versions.withColumn("_age", age).where(F.col("_age") == 1)
+        return versions.drop(BATCH, "_age")
 
 
 @dataclass(frozen=True)
@@ -81,29 +92,24 @@ class Batch:
 
     def add_unseen(self, table: StreamTable, rows: DataFrame) -> DataFrame:
         """Store the rows, distinct by key, whose keys the table does not have yet, and return them."""
-        earlier = self._earlier(table, rows)
-        return self.replace(table, rows if earlier is None else rows.join(earlier, list(table.keys), "left_anti"))
+        if self.number > 0:
+            rows = rows.join(self._earlier(table, rows), list(table.keys), "left_anti")
+        return self.replace(table, rows)
 
     def merge(self, table: StreamTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Upsert: `combine` reduces the new rows and the stored ones with their keys to a row per key."""
-        earlier = self._earlier(table, rows)
-        if earlier is not None:
-            rows = rows.unionByName(_current(table, earlier, rows.select(*table.keys).distinct()))
+        if self.number > 0:
+            rows = stage(combine(rows))
+            rows = rows.unionByName(table.current(self._earlier(table, rows), rows.select(*table.keys)))
         return self.replace(table, combine(rows))
 
     def read(self, table: StreamTable, among: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of `among`, whose columns are some of the keys."""
-        return _current(table, _versions(table, among.sparkSession, self.output), among)
-
-    def _earlier(self, table: StreamTable, rows: DataFrame) -> DataFrame | None:
-        if self.number == 0:
-            return None
-        earlier = _versions(table, rows.sparkSession, self.output).where(F.col(BATCH) < self.number)
-        if table.time is None:
-            return earlier
-        micros = F.unix_micros(table.time)
-        first, last = (F.timestamp_micros(F.lit(end or 0)) for end in rows.agg(F.min(micros), F.max(micros)).first())
-        return earlier.where(F.col(table.time).between(first, last))
+        """The current rows that agree with a row of `among`, whose columns the keys must determine."""
+        return table.current(table.around(table.versions(among.sparkSession, self.output), among), among)
+
+    def _earlier(self, table: StreamTable, rows: DataFrame) -> DataFrame:
+        versions = table.versions(rows.sparkSession, self.output)
+        return table.around(versions.where(F.col(BATCH) < self.number), rows)
 
 
 def run_until_caught_up(writer: DataStreamWriter, output: Output) -> None:
