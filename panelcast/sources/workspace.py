@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import atexit
+import functools
 import posixpath
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from urllib.parse import unquote
@@ -15,6 +16,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+BROADCAST_SETTING = "spark.panelcast.maxBroadcastBytes"
+MAX_BROADCAST_BYTES = 16 << 20
 
 # The folders that `stage` has made within the innermost `temporary_stages`.
 _temporary_folders: ContextVar[list | None] = ContextVar("temporary_folders", default=None)
@@ -42,6 +45,18 @@ def _hadoop_path(spark: SparkSession, location: str) -> tuple:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """`location` as a whole URI, which means the same to readers that do not know Spark's default file system."""
+    file_system, path = _hadoop_path(spark, location)
+    return file_system.makeQualified(path).toUri().toString()
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at `location`."""
+    file_system, path = _hadoop_path(spark, location)
+    return file_system.exists(path)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, uniquely named folder in the shared one. It is removed when the application ends."""
     folder = f"{shared_folder(spark)}/panelcast-{uuid.uuid4().hex}"
@@ -76,8 +91,29 @@ def temporary_stages() -> Iterator[None]:
             file_system.cancelDeleteOnExit(path)
 
 
+def staged_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorator that stages what a function returns, and removes the tables that it staged on the way."""
+
+    @functools.wraps(build)
+    def run(*args, **kwargs) -> DataFrame:
+        with temporary_stages():
+            result = stage(build(*args, **kwargs))
+            kept = _temporary_folders.get().pop()
+        if (temporary := _temporary_folders.get()) is not None:
+            temporary.append(kept)
+        return result
+
+    return run
+
+
 def stored_bytes(staged: DataFrame) -> int:
     """The size of the files of a table that `stage` returned."""
     folders = {unquote(posixpath.dirname(uri)) for uri in staged.inputFiles()}
     located = (_hadoop_path(staged.sparkSession, folder) for folder in folders)
     return sum(file_system.getContentSummary(path).getLength() for file_system, path in located)
+
+
+def broadcast_if_small(staged: DataFrame) -> DataFrame:
+    """Mark a staged table for broadcast if its files are within the limit. A larger one is left to a shuffle join."""
+    limit = int(staged.sparkSession.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
+    return staged.hint("broadcast") if stored_bytes(staged) <= limit else staged
