@@ -6,7 +6,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
-from importlib import resources
+from pathlib import Path
 from types import ModuleType
 
 from pyspark.sql import DataFrame
@@ -35,5 +35,5 @@ def all_jobs() -> dict[str, Job]:
 
 def sql_statement(job: Job) -> str | None:
     """The DuckDB SQL that lies beside a job and states its result under default options, if there is any."""
-    statement = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    statement = Path(inspect.getfile(inspect.unwrap(job))).with_name(f"{job.__name__}.sql")
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
