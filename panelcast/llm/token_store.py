@@ -24,11 +24,10 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyarrow import fs
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.llm.batches import Columns, list_bounds, map_partitions, run_bounds, sorted_groups, text_batches
+from panelcast.llm.batches import Columns, list_bounds, map_partitions, sorted_groups, text_batches
 from panelcast.llm.perfect_hash import PerfectHash
 from panelcast.llm.tables import one_per_key, partitions_for, pick
 from panelcast.llm.tokenizing import CachingEncoder, load_tokenizer, once_per_worker
@@ -208,15 +207,16 @@ def _write_shards(docs: DataFrame, store: TokenStore, tokenizer_path: str) -> Da
 
 def _write_index(locations: DataFrame, store: TokenStore) -> None:
     def write(batches: Iterator[pa.RecordBatch]) -> tuple:
-        parts = [np.empty(0, RECORD)]
-        for batch in batches:
-            columns = [mix(batch["doc_id"].to_numpy()), *(batch[name].to_numpy() for name in RECORD.names[1:])]
-            parts.append(np.rec.fromarrays(columns, dtype=RECORD))
-        records = np.concatenate(parts)
-        function = PerfectHash.build(records["fingerprint"])
-        with _create(store.index_file(TaskContext.get().partitionId())) as file:
-            file.write(function.to_bytes() + records[np.argsort(function.slots(records["fingerprint"]))].tobytes())
+        for part in sorted_groups(batches, ["part"]):
+            entries = part.drop_null()
+            fingerprints = mix(entries["doc_id"].to_numpy())
+            places = (entries[name].to_numpy() for name in RECORD.names[1:])
+            records, function = np.rec.fromarrays([fingerprints, *places], RECORD), PerfectHash.build(fingerprints)
+            with _create(store.index_file(part["part"][0].as_py())) as file:
+                file.write(function.to_bytes() + records[np.argsort(function.slots(fingerprints))].tobytes())
         return ()
 
-    by_part = locations.repartitionById(store.layout.index_parts, store.index_part())
-    map_partitions(by_part, write, "part int").write.format("noop").mode("overwrite").save()
+    # A row of nulls for every part makes sure that those without documents are written too.
+    parts = locations.sparkSession.range(store.layout.index_parts).select(F.col("id").cast("int").alias("part"))
+    rows = locations.withColumn("part", store.index_part()).unionByName(parts, allowMissingColumns=True)
+    map_partitions(rows.repartitionById(store.layout.index_parts, "part"), write, "part int").collect()
