@@ -52,6 +52,10 @@ class LinearScorer:
         """The probability of the positive class for each row."""
         return sigmoid(features.times(self.weights) + self.intercept)
 
+    def scores(self, features: HashedFeatures) -> np.ndarray:
+        """`probabilities`, but 0 for a row without any feature, since nothing speaks for it."""
+        return self.probabilities(features) * (np.bincount(features.rows, minlength=features.n_rows) > 0)
+
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     """Probabilities from log odds of any size."""

@@ -169,9 +169,7 @@ def score_quality(docs: DataFrame, classifier: QualityClassifier, threshold: flo
     """
 
     def score(batch: pa.RecordBatch) -> Columns:
-        features = text_features(batch["text"])
-        has_words = np.bincount(features.rows, minlength=features.n_rows) > 0
-        scores = classifier.scorer.probabilities(features) * has_words
+        scores = classifier.scorer.scores(text_features(batch["text"]))
         return {"doc_id": batch["doc_id"], "quality_score": scores, "kept": scores >= threshold}
 
     return map_texts(pick(docs, "doc_id", "text"), score, "doc_id bigint, quality_score double, kept boolean")

@@ -87,14 +87,15 @@ def filter_urls(
 ) -> DataFrame:
     """For every row: page_id, host, path, rule, verdict and the model's block_score. Nothing is shuffled.
 
-    The host follows the first `://` and has A-Z in small letters; the path ends before `?` or `#`. Both are empty
-    for a null URL or one without `://`. The longest rule that fits decides, and of equally long ones a blocking one.
-    Without a rule, a score above `threshold` blocks. Repeated rows and rows without page_id each get a result.
+    The host follows the first `://` and has A-Z in small letters; the path ends before `?` or `#`. Both are empty,
+    and the score is 0, for a null URL or one without `://`. The longest rule that fits decides, and of equally long
+    ones a blocking one. Without a rule, a score above `threshold` blocks. Repeated rows and rows without page_id
+    each get a result.
     """
 
     def score(batch: pa.RecordBatch) -> Columns:
         columns = {name: batch[name] for name in ("page_id", "host", "path")}
-        return columns | {"block_score": model.probabilities(url_features(batch))}
+        return columns | {"block_score": model.scores(url_features(batch))}
 
     schema = "page_id bigint, host string, path string, block_score double"
     scored = map_texts(_with_host_and_path(pick(pages, "page_id", "url")), score, schema, column="url")
