@@ -13,13 +13,21 @@ from dataclasses import dataclass, field
 
 # Elements whose content is not text of the page.
 RAW_TEXT = "script style title textarea noscript template"
-# Elements that have no content, that stand within a line, and that the next one of their kind closes.
+# Elements that have no content, and that stand within a line.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark nobr q rp rt "
     "ruby s samp select small span strike strong sub sup svg time tt u var wbr".split()
 )
-SELF_ENDING = frozenset("p li dt dd tr td th option".split())
+# The elements that a start tag closes if their end tags were left out. Any that begins a line closes a paragraph.
+IMPLIED_ENDS = {
+    **dict.fromkeys(("dt", "dd"), ("dt", "dd")),
+    **dict.fromkeys(("td", "th"), ("td", "th")),
+    "tr": ("td", "th", "tr"),
+    "li": ("li",),
+    "option": ("option",),
+    "body": ("head",),
+}
 # Elements that structure a text, as opposed to laying out a page.
 KINDS = {
     **dict.fromkeys("h2 h3 h4 h5 h6".split(), "heading"),
@@ -46,6 +54,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S+))?""")
 # A class such as "has-sidebar" describes a neighbour, not the element itself.
 _HINT = re.compile(r"\b(?:has|no|with|without)[-_]\S+|[a-z]+")
+# Python refuses to read very long numbers, and eight digits are already beyond every character.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none")
 
 Context = tuple[str, ...]
@@ -58,12 +68,14 @@ class Element:
     name: str
     zone: str = "plain"
     parent: Element | None = None
-    hints: frozenset[str] = frozenset()
+    style_class: str = ""
     in_link: bool = False
     in_core: bool = False
     # The nearest element, this one included, that begins a line, and the nearest that lays out the page.
     line: Element | None = None
     box: Element | None = None
+    # The element with which the clutter around this one begins.
+    clutter_root: Element | None = None
 
 
 @dataclass(slots=True)
@@ -86,36 +98,43 @@ class Token:
     size: int = 1
 
 
-def _child(parent: Element, name: str, attributes: str) -> Element:
-    values = dict(_ATTRIBUTE.findall(attributes.lower())) if attributes else {}
+def _zone(parent_zone: str, name: str, values: dict[str, str], is_wrapper: bool) -> str:
     hints = frozenset(_HINT.findall(" ".join(values[key] for key in ("class", "id", "role") if key in values)))
-    signs = hints & CLUTTER_HINTS | CLUTTER_TAGS & {name}
+    signs = set() if is_wrapper else hints & CLUTTER_HINTS | CLUTTER_TAGS & {name}
     if name in ("html", "body"):
-        zone = "plain"
-    elif "hidden" in values or _NOT_DISPLAYED.search(values.get("style", "")):
-        zone = "clutter"
-    elif name == "main":
-        zone = "content"
-    elif parent.zone == "clutter":
-        zone = "clutter"
-    elif signs == {"header"} and (parent.zone == "article" or hints & CONTENT_HINTS - {"main"}):
-        zone = parent.zone
-    elif signs:
-        zone = "clutter"
-    elif name == "article" or parent.zone == "article":
-        zone = "article"
-    else:
-        zone = "content" if hints & CONTENT_HINTS else parent.zone
-    element = Element(name, zone, parent, hints, "href" in values or parent.in_link and name in INLINE)
+        return "plain"
+    if "hidden" in values or _NOT_DISPLAYED.search(values.get("style", "")):
+        return "clutter"
+    if name == "main":
+        return "content"
+    if signs == {"header"} and (parent_zone == "article" or hints & CONTENT_HINTS - {"main"}):
+        return parent_zone
+    if signs or parent_zone == "clutter":
+        return "clutter"
+    if "article" in (name, parent_zone):
+        return "article"
+    return "content" if hints & CONTENT_HINTS else parent_zone
+
+
+def _child(parent: Element, name: str, attributes: str, is_wrapper: bool) -> Element:
+    values = dict(_ATTRIBUTE.findall(attributes.lower())) if attributes else {}
+    in_link = "href" in values or parent.in_link and name in INLINE
+    element = Element(name, _zone(parent.zone, name, values, is_wrapper), parent, values.get("class", ""), in_link)
     element.line = parent.line if name in INLINE else element
     element.box = parent.box if name in INLINE or name in KINDS else element
+    if element.zone == "clutter":
+        element.clutter_root = parent.clutter_root or element
     return element
 
 
 class _Page:
-    """The elements of a page, and its `sequence` of blocks and of the elements whose tags break the line."""
+    """The elements of a page, and its `sequence` of blocks and of the elements whose tags break the line.
 
-    def __init__(self, markup: str):
+    `wrapper` is the place of an element that does not count as clutter, whatever it announces.
+    """
+
+    def __init__(self, markup: str, wrapper: int | None = None):
+        self.wrapper = wrapper
         root = Element("")
         root.line = root.box = root
         self.elements, self.open, self.open_names = [root], [root], Counter()
@@ -130,6 +149,20 @@ class _Page:
             elif name:
                 self._open(name.lower(), attributes)
         self._add_text(markup[position:])
+        self.blocks = [item for item in self.sequence if isinstance(item, Block)]
+        for block in self.blocks:
+            block.text = " ".join("".join(block.parts).split())
+
+    def mistaken_wrapper(self) -> int | None:
+        """The place of a form, or a box with a class like "sidebar-left", that holds the headline and most text."""
+        masses = Counter()
+        for block in self.blocks:
+            masses[block.element.clutter_root] += len(block.text)
+        roots = [block.element.clutter_root for block in self.blocks if block.element.name == "h1"]
+        for root in roots if all(roots) else ():
+            if root.name not in CLUTTER_TAGS - {"form"} and 2 * masses[root] > masses.total():
+                return self.elements.index(root)
+        return None
 
     def _add_text(self, text: str) -> None:
         element = self.open[-1]
@@ -137,14 +170,14 @@ class _Page:
             return
         if not isinstance(self.sequence[-1], Block):
             self.sequence.append(Block(element.line, element.line.zone))
-        self.sequence[-1].parts.append(html.unescape(text))
+        self.sequence[-1].parts.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)))
         self.sequence[-1].link_chars += len(text.strip()) * element.in_link
 
     def _open(self, name: str, attributes: str) -> None:
-        line = self.open[-1].line.name
-        if line == "head" and name == "body" or line == "p" and name not in INLINE and name != "br" or line == name in SELF_ENDING:
+        ended = () if name in INLINE or name == "br" else ("p", *IMPLIED_ENDS.get(name, ()))
+        while (line := self.open[-1].line.name) in ended:
             self._close(line)
-        element = _child(self.open[-1], name, attributes)
+        element = _child(self.open[-1], name, attributes, is_wrapper=len(self.elements) == self.wrapper)
         self.elements.append(element)
         if name not in INLINE:
             self.sequence.append(element)
@@ -192,10 +225,9 @@ def _mark_core(elements: list[Element], blocks: list[Block]) -> None:
 def page_tokens(markup: str) -> list[Token]:
     """The line-breaking tags and the blocks of a page in order. Blocks have references decoded and single spaces."""
     page = _Page(markup)
-    blocks = [item for item in page.sequence if isinstance(item, Block)]
-    for block in blocks:
-        block.text = " ".join("".join(block.parts).split())
-    _mark_core(page.elements, blocks)
+    if (wrapper := page.mistaken_wrapper()) is not None:
+        page = _Page(markup, wrapper)
+    _mark_core(page.elements, page.blocks)
 
     tokens = []
     for item in page.sequence:
