@@ -13,13 +13,14 @@ from __future__ import annotations
 import json
 import math
 import re
+from functools import partial
 
 import ahocorasick
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from panelcast.llm.batches import Columns, bounds_of, list_array, list_bounds, map_texts
+from panelcast.llm.batches import Columns, bounds_of, list_array, list_bounds, map_partitions, map_texts
 from panelcast.llm.tables import pick
 from panelcast.llm.tokenizing import CachingEncoder, load_tokenizer, once_per_worker
 from panelcast.operators.parallel import widen
@@ -32,14 +33,14 @@ UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
 
 class PrefixEncoder:
-    """Encodes single pieces for the BPE `model` of a tokenizer file. Tokens are numbered by age: symbols, then merges."""
+    """Encodes pieces by the BPE `model` of a tokenizer file. Tokens are numbered by age: symbols, then merges."""
 
     def __init__(self, model: dict):
         suffix = model.get("end_of_word_suffix") or ""
         self.piece_end = PIECE_END if suffix else 0
         names = [name for name in model["vocab"] if len(name.removesuffix(suffix)) == 1]
         if len(names) != (512 if suffix else 256) or any(map(model.get, UNSUPPORTED_MODEL_OPTIONS)):
-            raise ValueError(f"Only byte-level BPE models without {', '.join(UNSUPPORTED_MODEL_OPTIONS)} are supported.")
+            raise ValueError(f"The model must be byte-level BPE without {', '.join(UNSUPPORTED_MODEL_OPTIONS)}.")
         spellings = [name if len(name) == 1 else chr(ord(name[0]) + PIECE_END) for name in names]
         numbers = {name: number for number, name in enumerate(names)}
         self.n_symbols = len(names)
@@ -140,8 +141,8 @@ class BpeCodec:
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids. A tokenizer without a decoder joins the tokens with spaces."""
         flat = ids.flatten()
-        tokens = self.names.take(pc.if_else(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(self.names))), flat, None))
-        bounds = list_bounds(ids)
+        in_range = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(self.names)))
+        tokens, bounds = self.names.take(pc.if_else(in_range, flat, None)), list_bounds(ids)
         if tokens.null_count:
             bounds, tokens = bounds_of(tokens.is_valid().to_numpy(zero_copy_only=False))[bounds], tokens.drop_null()
         lists = list_array(bounds, tokens)
@@ -167,10 +168,10 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, with_decoded: bool =
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
-    """doc_id and text of every row's token_ids. Special tokens are kept; null lists, null ids and unknown ids give nothing."""
+    """doc_id and text of every row's token_ids, special tokens included. Nulls and unknown ids give nothing."""
     codec = once_per_worker(encoded.sparkSession, tokenizer_path, BpeCodec)
 
-    def decode(batches):
-        return (pa.record_batch({"doc_id": batch["doc_id"], "text": codec().decode(batch["token_ids"])}) for batch in batches)
+    def decode(batch: pa.RecordBatch) -> Columns:
+        return {"doc_id": batch["doc_id"], "text": codec().decode(batch["token_ids"])}
 
-    return pick(encoded, "doc_id", "token_ids").mapInArrow(decode, "doc_id bigint, text string")
+    return map_partitions(pick(encoded, "doc_id", "token_ids"), partial(map, decode), "doc_id bigint, text string")

@@ -107,10 +107,11 @@ def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
         low, high = (np.diff(bounds_of(mix(shingles, seed).view(np.int64))[bounds_of(sizes)]) for seed in (1, 2))
         return {"doc_id": batch["doc_id"], "n_shingles": sizes, "digest_low": low, "digest_high": high}
 
-    digests = stage(map_texts(docs, describe, "doc_id bigint, n_shingles bigint, digest_low bigint, digest_high bigint"))
     digest = ["digest_low", "digest_high"]
-    firsts = digests.where("n_shingles > 0").groupBy(digest).agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    copied = stage(firsts.where("n > 1"))
+    schema = "doc_id bigint, n_shingles bigint, digest_low bigint, digest_high bigint"
+    digests = stage(map_texts(docs, describe, schema))
+    sets = digests.where("n_shingles > 0").groupBy(digest).agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    copied = stage(sets.where("n > 1"))
     return digests.join(copied, digest, "left").select(
         "doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("representative")
     )

@@ -27,9 +27,10 @@ def token_store_audit(
 ) -> DataFrame:
     """Write all documents to a token store, fetch each again through the index, and give its place and checksum."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    written = write_token_store(docs, output_dir or scratch_folder(spark), tokenizer_file(TOKENIZER, tokenizer_dir), END_ID)
+    folder = output_dir or scratch_folder(spark)
+    written = write_token_store(docs, folder, tokenizer_file(TOKENIZER, tokenizer_dir), END_ID)
     stored = TokenStore(written.folder).read(docs)
-    return stored.select("doc_id", "start", F.expr("length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+    return stored.selectExpr("doc_id", "start", "length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:

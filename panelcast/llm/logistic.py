@@ -26,7 +26,7 @@ class HashedFeatures:
 
     @classmethod
     def count(cls, n_rows: int, bits: int, rows: np.ndarray, hashes: np.ndarray) -> HashedFeatures:
-        """From the occurrences of features. A value is the root of the feature's share in its row, so rows have length 1."""
+        """From occurrences. A value is the root of the feature's share in its row, so rows have length 1."""
         cells = np.sort(rows << bits | (hashes >> np.uint64(64 - bits)).view(np.int64))
         bounds = run_bounds(cells)
         row, column = np.divmod(cells[bounds[:-1]], 1 << bits)
@@ -65,7 +65,7 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 def fit_logistic(features: HashedFeatures, targets: np.ndarray, penalty: float) -> LinearScorer:
     """Minimise the mean cross-entropy with `targets`, which may be probabilities, plus penalty / 2 * |weights| ** 2.
 
-    Rows have length 1, so the curvature is at most 1/2 + penalty, and accelerated gradient descent needs no line search.
+    Rows have length 1, so the curvature is at most 1/2 + penalty, which fixes the step of the accelerated descent.
     """
     step = 1 / (0.5 + penalty)
     point = ahead = np.zeros((1 << features.bits) + 1)

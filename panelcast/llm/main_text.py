@@ -30,7 +30,7 @@ SMOOTHING = 2
 
 @dataclass(frozen=True)
 class TokenWeights:
-    """For each context that the labelled pages have, and each more general one, the share of tokens that are content."""
+    """For each context of the labelled pages, and each more general one, the share of tokens that are content."""
 
     content_shares: dict[Context, float]
 
@@ -75,7 +75,7 @@ def _labelled_contexts(markup: str, main_text: str) -> Iterable[tuple[Context, b
 
 
 def fit_token_weights(labelled: DataFrame) -> TokenWeights:
-    """Learn from all rows of html and its main `text`, a line for each block. Rows with a null in either are left out."""
+    """Learn from all rows of html and its main `text`, a line for each block. Rows with a null are left out."""
 
     def tally(batch: pa.RecordBatch) -> Columns:
         seen, content = Counter(), Counter()

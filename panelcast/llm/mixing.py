@@ -60,7 +60,7 @@ def mix_sources(
     blocks_per_shard: int = 4096,
     seed: int = 0,
 ) -> Mix:
-    """Take `budget` times the words of the corpus, shared by `weights` (source, weight), no word over `max_epochs` times.
+    """Take `budget` times all words, shared by `weights` (source, weight), and none more than `max_epochs` times.
 
     A null source is a source, one without a positive weight gets nothing, and null or wordless texts have size 0.
     Equal quotients go to the source that is first by code point. Rows without doc_id are left out, and of rows that
@@ -92,7 +92,7 @@ def mix_sources(
 
 def source_targets(sizes: DataFrame, weights: DataFrame, budget: float, max_epochs: int) -> DataFrame:
     """source, source_number, n_documents, source_size and target. Only this table, a row per source, is in one task."""
-    given = pick(weights, "source", "weight").groupBy(F.col("source").alias("name")).agg(F.max("weight").alias("weight"))
+    given = pick(weights, "source", "weight").groupBy("source").max("weight").toDF("name", "weight")
     totals = sizes.groupBy("source").agg(F.count("*").alias("n_documents"), F.sum("size").alias("source_size"))
     sources = totals.join(given, F.col("source").eqNullSafe(F.col("name")), "left").withColumns(
         {
@@ -123,7 +123,7 @@ def mixed_texts(docs: DataFrame, mix: Mix, carry: Sequence[str] = ()) -> DataFra
     parts = stage(parts.join(mix.documents, "doc_id").select("doc_id", "epoch", partial))
 
     def taken(words: Column) -> Column:
-        chosen = F.transform("runs", lambda run: F.slice(words, run.first_word.cast("int") + 1, run.n_words.cast("int")))
+        chosen = F.transform("runs", lambda run: F.slice(words, run.first_word + 1, run.n_words))
         return F.array_join(F.flatten(chosen), "")
 
     spaced_words = F.regexp_extract_all("text", F.lit(f"{WORD}{SPACE}*"), 0)
@@ -194,6 +194,5 @@ def _pieces(sized: DataFrame, block_words: int, max_epochs: int, n_documents: in
     blocks = F.expr(f"sequence(start div {block_words}, (start + size - 1) div {block_words})")
     block_start = F.col("block") * block_words - F.col("start")
     first_word, end_word = F.greatest(block_start, F.lit(0)), F.least(block_start + block_words, "size")
-    return placed.withColumn("block", F.explode(blocks)).select(
-        "source_number", "block", "doc_id", "epoch", first_word.alias("first_word"), (end_word - first_word).alias("n_words")
-    )
+    extent = first_word.cast("int").alias("first_word"), (end_word - first_word).cast("int").alias("n_words")
+    return placed.withColumn("block", F.explode(blocks)).select("source_number", "block", "doc_id", "epoch", *extent)

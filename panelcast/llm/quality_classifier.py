@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -142,7 +143,7 @@ def fit_quality_classifier(
     docs = pick(docs, "doc_id", "text")
 
     def voted(rows: DataFrame) -> DataFrame:
-        return with_text_statistics(widen(rows, "doc_id")).select("doc_id", "text", F.array(*heuristics.values()).alias("votes"))
+        return with_text_statistics(widen(rows, "doc_id")).select("text", F.array(*heuristics.values()).alias("votes"))
 
     def featurize(batch: pa.RecordBatch) -> Columns:
         features = text_features(batch["text"])
@@ -155,9 +156,9 @@ def fit_quality_classifier(
 
     schema = "votes array<int>, columns array<int>, values array<float>"
     sample = map_texts(voted(stage(seeded_sample(docs, sample_size, seed))), featurize, schema).toArrow()
-    columns, values = sample["columns"].combine_chunks(), sample["values"].combine_chunks()
-    rows = owners(np.diff(list_bounds(columns)))
-    features = HashedFeatures(len(sample), FEATURE_BITS, rows, columns.flatten().to_numpy().astype(np.intp), values.flatten().to_numpy())
+    rows = owners(np.diff(list_bounds(sample["columns"])))
+    columns, values = (pc.list_flatten(sample[name]).to_numpy() for name in ("columns", "values"))
+    features = HashedFeatures(len(sample), FEATURE_BITS, rows, columns.astype(np.intp), values)
     scorer = fit_logistic(features, labels.posterior(_vote_matrix(sample["votes"], len(heuristics))), PENALTY)
     return QualityClassifier(scorer, dict(zip(heuristics, labels.accuracies().tolist())))
 

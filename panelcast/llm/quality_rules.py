@@ -21,6 +21,7 @@ from panelcast.sources.workspace import broadcast_if_small, stage
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
+QUARTILES = (0.25, 0.5, 0.75)
 SKETCH_ACCURACY = 10_000
 BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -53,7 +54,7 @@ def group_quartiles(measured: DataFrame, rules: Sequence[Rule], min_group_size:
     A group with fewer than `min_group_size` texts takes those of its language, or else those of all documents.
     """
     values = {"n_words": F.nullif("n_words", F.lit(0))} | {rule.ratio: text_ratios()[rule.ratio] for rule in rules}
-    sketches = (F.percentile_approx(value, [0.25, 0.5, 0.75], SKETCH_ACCURACY).alias(name) for name, value in values.items())
+    sketches = (F.percentile_approx(value, QUARTILES, SKETCH_ACCURACY).alias(name) for name, value in values.items())
     levels = stage(
         measured.rollup("lang", "source").agg(
             F.grouping_id().alias("level"),

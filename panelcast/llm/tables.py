@@ -33,7 +33,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def pick(rows: DataFrame, *names: str) -> DataFrame:
-    """The first column with exactly each name, in its usual type. Columns with the same or a similar name do no harm."""
+    """The first column with exactly each name, in its usual type. Others with that or a similar name do no harm."""
     by_position = rows.toDF(*(f"column_{position}" for position in range(len(rows.columns))))
     return by_position.select(
         *(F.col(f"column_{rows.columns.index(name)}").cast(COLUMN_TYPES[name]).alias(name) for name in names)

@@ -30,7 +30,8 @@ def with_text_statistics(rows: DataFrame) -> DataFrame:
         "n_capitals": count_characters(text, r"\p{Lu}"),
         "n_non_letters": count_characters(text, r"[^\p{L}\s\p{M}]"),
     }
-    return rows.withColumns(parts).select(*rows.columns, *(count.cast("bigint").alias(name) for name, count in counts.items()))
+    columns = (count.cast("bigint").alias(name) for name, count in counts.items())
+    return rows.withColumns(parts).select(*rows.columns, *columns)
 
 
 def text_ratios() -> dict[str, Column]:

@@ -115,16 +115,18 @@ class TokenStore:
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for near in sorted_groups(batches, ("shard", "stretch")):
-                offsets, sizes = near["offset"].to_numpy(), near["n_tokens"].to_numpy()
-                ids = self._ids(near["shard"][0].as_py(), offsets[0], offsets[-1] + sizes[-1] - offsets[0]).astype("<u4")
-                payloads = [ids[start : start + size].tobytes() for start, size in zip(offsets - offsets[0], sizes)]
+                first, sizes = near["offset"][0].as_py(), near["n_tokens"].to_numpy()
+                starts = near["offset"].to_numpy() - first
+                ids = self._ids(near["shard"][0].as_py(), first, starts[-1] + sizes[-1]).astype("<u4")
+                payloads = [ids[start : start + size].tobytes() for start, size in zip(starts, sizes)]
                 yield {"doc_id": near["doc_id"].to_numpy(), "start": near["start"].to_numpy(), "ids": payloads}
 
         asked = pick(keys, "doc_id").dropna().distinct().withColumn("part", self.index_part())
         by_part = asked.repartitionById(self.layout.index_parts, "part")
         located = map_partitions(by_part, locate, f"{LOCATION_SCHEMA}, start bigint")
         stretches = located.withColumn("stretch", F.expr(f"offset div {TOKENS_PER_READ}"))
-        ordered = stretches.repartition(self.layout.index_parts, "shard", "stretch").sortWithinPartitions("shard", "offset")
+        spread = stretches.repartition(self.layout.index_parts, "shard", "stretch")
+        ordered = spread.sortWithinPartitions("shard", "offset")
         return map_partitions(ordered, fetch, "doc_id bigint, start bigint, ids binary")
 
     def _find(self, part: int, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -170,7 +172,8 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     with open(tokenizer_path, encoding="utf-8") as file:
         highest_id = max(end_id, *load_tokenizer(file.read()).get_vocab().values())
     docs = one_per_key(pick(docs, "doc_id", "text"), "doc_id")
-    layout = Layout("<u2" if highest_id < 2**16 else "<u4", end_id, partitions_for(docs, docs.count(), KEYS_PER_INDEX_PART))
+    index_parts = partitions_for(docs, docs.count(), KEYS_PER_INDEX_PART)
+    layout = Layout("<u2" if highest_id < 2**16 else "<u4", end_id, index_parts)
     store = TokenStore(qualified(spark, folder), layout)
 
     locations = stage(_write_shards(docs, store, tokenizer_path))
@@ -198,8 +201,8 @@ def _write_shards(docs: DataFrame, store: TokenStore, tokenizer_path: str) -> Da
                 bounds = list_bounds(ids)
                 file.write(np.insert(ids.flatten().to_numpy().astype(store.id_type), bounds[1:], store.layout.end_id))
                 offsets = written + bounds + np.arange(len(bounds))
-                written = offsets[-1]
-                yield {"doc_id": batch["doc_id"], "shard": batch["shard"], "offset": offsets[:-1], "n_tokens": np.diff(offsets)}
+                written, sizes = offsets[-1], np.diff(offsets)
+                yield {"doc_id": batch["doc_id"], "shard": batch["shard"], "offset": offsets[:-1], "n_tokens": sizes}
 
     ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     return map_partitions(ordered.withColumn("shard", F.spark_partition_id()), write, LOCATION_SCHEMA)

@@ -43,7 +43,7 @@ def once_per_worker(spark: SparkSession, tokenizer_path: str, build: Callable[[s
 
 
 def load_tokenizer(definition: str) -> Tokenizer:
-    """A tokenizer that encodes whole texts, and uses only the core of its task unless the environment says otherwise."""
+    """A tokenizer that encodes whole texts, on the core of its task alone unless the environment says otherwise."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
@@ -62,7 +62,8 @@ class CachingEncoder:
         self.encode = encode
         added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
         splitter = tokenizer.pre_tokenizer
-        self.by_word = bool(splitter) and not splitter.pre_tokenize_str(" \t\n\v\f\r") and not any(map(str.isspace, added))
+        drops_space = splitter is not None and not splitter.pre_tokenize_str(" \t\n\v\f\r")
+        self.by_word = drops_space and not any(map(str.isspace, added))
         self.words = pa.array([], pa.string())
         self.ids = pa.array([], pa.list_(pa.int32()))
 

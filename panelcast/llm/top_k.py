@@ -3,7 +3,7 @@
 Queries and vectors are cut into blocks, and every pair of blocks meets in one task. There each dimension is a sorted
 list, read from both ends towards the middle. What has not been read lies between the two cursors, which gives every
 vector a lower and an upper bound on its score. A query stops as soon as no outsider's upper bound reaches the k-th
-best lower bound. One more sequential pass then resolves the winners' scores, and Spark merges the winners of all blocks.
+best lower bound. One more sequential pass then resolves the winners' scores, and Spark merges those of all blocks.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
 def top_k_inner_products(
     queries: DataFrame, vectors: DataFrame, k: int, skip_own_id: bool = True, block_rows: int = 4096
 ) -> DataFrame:
-    """query_id, rank (from 1), vec_id and score of each query's `k` highest inner products, or of all if there are fewer.
+    """query_id, rank (from 1), vec_id and score of each query's `k` highest inner products, or all if fewer.
 
     Both tables have vec_id and an integer vector, as `quantize` gives them. Ties go to the smaller vec_id, and shorter
     vectors are filled up with zeros. Rows with a null id, vector or component take no part, and of rows that share an
@@ -101,7 +101,7 @@ class SortedLists:
         self.size, self.dimensions = vectors.shape
 
     def search(self, queries: np.ndarray, k: int, skipped: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Query, row and score of each query's `k` best rows. `skipped` names a row for each query to pass over, or -1."""
+        """Query, row and score of each query's `k` best rows. Each passes over its `skipped` row, if not -1."""
         query, row, _ = self.winners(queries, k, skipped)
         wanted, place = np.unique(row, return_inverse=True)
         places = np.full(self.size, -1)
