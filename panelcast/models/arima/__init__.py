@@ -6,6 +6,6 @@ Two passes over the training rows serve any number of orders:
 2. Every stable candidate is run over the prices to get its actual shocks, whose variance gives its AIC
    (`fitting`).
 
-Candidates must forget old shocks at a known rate. A chunk of a long series can therefore start its
-recursion on borrowed rows and be exact, to rounding, by the time it reaches its own.
+Every invertible fit is a candidate. A chunk of a long series starts its recursion on borrowed rows, as many
+as the fitted roots need to forget that start, and is exact, to rounding, by the time it reaches its own.
 """

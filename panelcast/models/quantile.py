@@ -23,7 +23,8 @@ from panelcast.operators.chunks import Chunk, Pass, fold_in_passes
 from panelcast.operators.panel import Panel
 
 LEVELS = (0.05, 0.25, 0.5, 0.75, 0.95)
-REWEIGHTINGS = 10
+# Reweighting stops when a pass lowers no level's loss by more than this share.
+TOLERANCE = 1e-4
 # The loss is rounded off within this share of the ridge model's RMSE around zero.
 SMOOTHING = 0.02
 
@@ -35,10 +36,11 @@ class _Estimate:
     scaler: Scaler
     spread: float
     coefficients: np.ndarray
+    converged: bool = False
 
 
 def fit_quantiles(
-    training: Panel, features: Sequence[str], levels: Sequence[float] = LEVELS, reweightings: int = REWEIGHTINGS
+    training: Panel, features: Sequence[str], levels: Sequence[float] = LEVELS, tolerance: float = TOLERANCE
 ) -> DataFrame:
     """One linear model per series and `level`. The fit involves no randomness."""
 
@@ -49,30 +51,37 @@ def fit_quantiles(
         lines = [np.append(ridge.weights, ridge.intercept + spread * NormalDist().inv_cdf(level)) for level in levels]
         return _Estimate(scaler, spread, np.array(lines))
 
-    def weighted_sums(chunk: Chunk, estimate: _Estimate) -> np.ndarray:
+    def weighted_sums(chunk: Chunk, estimate: _Estimate) -> tuple[np.ndarray, np.ndarray]:
         design = np.column_stack([estimate.scaler.transform(chunk.matrix(features)), np.ones(len(chunk))])
-        sums = []
+        sums, losses = [], []
         for level, line in zip(levels, estimate.coefficients):
             residual = chunk["price"] - design @ line
             weight = 1 / (SMOOTHING + np.abs(residual) / estimate.spread)
             pull = weight * residual + estimate.spread * (2 * level - 1)
             sums.append(design.T @ np.column_stack([weight[:, None] * design, pull]))
-        return np.array(sums)
+            losses.append(residual @ (level - (residual < 0)) + SMOOTHING * estimate.spread * len(chunk))
+        return np.array(sums), np.array(losses)
 
-    def improve(sums: np.ndarray, estimate: _Estimate) -> _Estimate:
+    def improve(totals: tuple[np.ndarray, np.ndarray], estimate: _Estimate) -> _Estimate:
+        if estimate.converged:
+            return estimate
+        sums, losses = totals
         shrinkage = np.append(np.full(len(features), RIDGE.alpha), 0)
         gradient = sums[:, :, -1] - shrinkage * estimate.coefficients
         step = np.linalg.solve(sums[:, :, :-1] + np.diag(shrinkage), gradient[:, :, None])[:, :, 0]
-        return replace(estimate, coefficients=estimate.coefficients + step)
+        # What the step takes off the quadratic that lies above the loss, and so at least off the loss itself.
+        gains = (gradient * step).sum(axis=1) / (4 * estimate.spread)
+        converged = not any(gains > tolerance * losses)
+        return replace(estimate, coefficients=estimate.coefficients + step, converged=converged)
 
-    def finish(sums: np.ndarray, estimate: _Estimate) -> Result:
-        fits = [Fit(line[:-1], line[-1]) for line in improve(sums, estimate).coefficients]
+    def finish(_: int, estimate: _Estimate) -> Result:
+        fits = [Fit(line[:-1], line[-1]) for line in estimate.coefficients]
         return [{"level": level, **estimate.scaler.parameters(fit)} for level, fit in zip(levels, fits)]
 
     passes = [
         Pass(lambda chunk, _: Scatter.of(flagged_design(chunk, features)), Scatter.merge, start),
-        *[Pass(weighted_sums, sum, improve)] * (reweightings - 1),
-        Pass(weighted_sums, sum, finish),
+        Pass(weighted_sums, lambda parts: tuple(map(sum, zip(*parts))), improve, lambda known: not known.converged),
+        Pass(lambda chunk, _: 0, sum, finish),
     ]
     return fold_in_passes(training, [*features, "price"], passes, f"level double, {PARAMETER_SCHEMA}")
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from panelcast.functions.arrow import Group, Result, apply_to_groups
+from panelcast.functions.numeric import or_zero
 from panelcast.operators.long_series import CHUNK, LENGTH, POSITION, LongSeries
 from panelcast.operators.panel import Panel
 from panelcast.sources.workspace import stage
@@ -165,17 +166,23 @@ def fold_chunks(
 
 @dataclass(frozen=True)
 class Pass:
-    """One trip over a series, as in `fold_chunks`, given the outcome of the pass before (at first None)."""
+    """One trip over a series, as in `fold_chunks`, given the outcome of the pass before (at first None).
+
+    From its own outcome, `again` tells whether the pass must be made once more, and `next_reach` how many earlier
+    rows the next pass needs. Long series make a pass together, so an outcome that is final must stay as it is.
+    """
 
     summarise: Callable[[Chunk, Any], Any]
     merge: Merge
     conclude: Callable[[Any, Any], Any]
+    again: Callable[[Any], bool] = lambda outcome: False
+    next_reach: Callable[[Any], int] = lambda outcome: 0
 
 
 def fold_in_passes(
     panel: Panel, columns: Sequence[str], passes: Sequence[Pass], schema: str, before: int = 0
 ) -> DataFrame:
-    """An aggregate that needs several passes; the last one concludes with the output rows.
+    """An aggregate that needs several passes; the last one is made once and concludes with the output rows.
 
     Short series make all their passes in one task. Long ones take a Spark job per pass.
     """
@@ -183,10 +190,13 @@ def fold_in_passes(
     def whole(chunk: Chunk) -> Result:
         known = None
         for step in passes:
-            known = step.conclude(step.summarise(chunk, known), known)
+            again = True
+            while again:
+                known = step.conclude(step.summarise(chunk, known), known)
+                again = step.again(known)
         return known
 
-    def one_pass(series: LongSeries, step: Pass, outcomes: DataFrame | None, is_last: bool) -> DataFrame:
+    def one_pass(series: LongSeries, step: Pass, outcomes: DataFrame | None, reach: int, is_last: bool) -> DataFrame:
         def summarise(chunk: Chunk) -> Result:
             known = None if chunk.side is None else cloudpickle.loads(chunk.side.first("_state"))
             return _packed((step.summarise(chunk, known), known))
@@ -195,15 +205,22 @@ def fold_in_passes(
             return step.merge([state for state, _ in pairs]), pairs[0][1]
 
         def finish(pair: tuple) -> Result:
-            return step.conclude(*pair) if is_last else _packed(step.conclude(*pair))
+            outcome = step.conclude(*pair)
+            if is_last:
+                return outcome
+            return [{**_packed(outcome)[0], "_again": step.again(outcome), "_reach": step.next_reach(outcome)}]
 
-        states = _run_in_chunks(series, summarise, STATE_SCHEMA, outcomes, before)
-        return _merge_states(panel, states, merge, finish, schema if is_last else STATE_SCHEMA)
+        states = _run_in_chunks(series, summarise, STATE_SCHEMA, outcomes, min(max(before, reach), panel.longest))
+        outcome_schema = schema if is_last else f"{STATE_SCHEMA}, _again boolean, _reach bigint"
+        return _merge_states(panel, states, merge, finish, outcome_schema)
 
     def in_chunks(series: LongSeries) -> DataFrame:
-        series, outcomes = series.stored(), None
+        series, outcomes, reach = series.stored(), None, 0
         for step in passes[:-1]:
-            outcomes = stage(one_pass(series, step, outcomes, is_last=False))
-        return one_pass(series, passes[-1], outcomes, is_last=True)
+            again = True
+            while again:
+                outcomes = stage(one_pass(series, step, outcomes, reach, is_last=False))
+                again, reach = outcomes.agg(F.bool_or("_again"), or_zero(F.max("_reach"))).first()
+        return one_pass(series, passes[-1], outcomes, reach, is_last=True)
 
     return _narrowed(panel, columns).gather(_run_whole(panel, whole, schema), in_chunks)

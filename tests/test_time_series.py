@@ -262,6 +262,23 @@ def test_a_given_order_recovers_the_coefficients_whole_or_in_chunks(spark, tmp_p
         assert_same_rows(time_series.arima_forecast(spark, tmp_path, order=(2, 0, 1)), whole, tolerance=1e-7)
 
 
+def test_a_long_memory_of_shocks_is_recovered_whole_or_in_chunks(spark, tmp_path):
+    write_series(tmp_path, simulate([1, -1], [1, -0.95], 8000, seed=1))
+    whole = to_pandas(time_series.arima_forecast(spark, tmp_path, order=(0, 1, 1)))
+    assert [whole.d[0], *whole.ma[0], whole.sigma2[0]] == pytest.approx([1, -0.95, 1], abs=0.04)
+    with row_limit(spark, 900):
+        assert_same_rows(time_series.arima_forecast(spark, tmp_path, order=(0, 1, 1)), whole, tolerance=1e-7)
+
+
+def test_an_order_that_cannot_be_fitted_falls_back_on_the_mean_and_says_so(spark, tmp_path, caplog):
+    explosive = 1.02 ** np.arange(300)
+    write_series(tmp_path, explosive)
+    model = time_series.arima_forecast(spark, tmp_path, order=(1, 0, 0)).first()
+    assert (model.p, model.intercept) == (0, pytest.approx(explosive[:240].mean()))
+    assert model.sigma2 == pytest.approx(np.mean((explosive[24:240] - model.intercept) ** 2))
+    assert "1 series fit none of the orders" in caplog.text
+
+
 def test_the_seasonal_search_recovers_a_known_process_whole_or_in_chunks(spark, tmp_path):
     def seasonal(weight):
         return [1, *[0] * 23, weight]
