@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 EPSILON = 1e-8
 # Scores count as tied when they agree to this many decimals.
 TIE_DECIMALS = 6
+# Beyond this many deviations a normal tail is below 1e-13. Up to there, so many terms of its series suffice.
+NORMAL_RANGE = 7.5
+NORMAL_TERMS = 100
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
@@ -64,6 +67,14 @@ def interpolate(lower: Column, upper: Column, fraction: Column) -> Column:
     return F.when(lower == upper, lower).otherwise((1 - fraction) * lower + fraction * upper)
 
 
+def normal_cdf(value: Column) -> Column:
+    """The standard normal probability below the value, by its Taylor series, which is exact to rounding."""
+    x = F.when(F.abs(value) > NORMAL_RANGE, NORMAL_RANGE * F.signum(value)).otherwise(value)
+    odd_numbers = F.sequence(F.lit(2 * NORMAL_TERMS + 1), F.lit(3), F.lit(-2))
+    series = F.aggregate(odd_numbers, F.lit(1.0), lambda rest, odd: 1 + rest * x * x / odd)
+    return 0.5 + x * series * F.exp(-x * x / 2) / math.sqrt(2 * math.pi)
+
+
 def sorted_quantile(values: Column | str, level: float) -> Column:
     """The linearly interpolated quantile of a sorted array."""
     rank = level * (F.size(values) - 1)

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from panelcast.functions.numeric import named
 from panelcast.models import autoregression
 from panelcast.models.additive import forecast_additive
-from panelcast.models.arima.fitting import fit_arima, order_scores
+from panelcast.models.arima.fitting import fallback_warning, fit_arima, order_scores
 from panelcast.models.arima.forecasting import forecast_arima
 from panelcast.models.arima.orders import LARGEST_ORDER, LARGEST_SEASONAL_ORDER, Order, OrderSearch
 from panelcast.models.arima.regressors import fit_sarimax, forecast_sarimax
-from panelcast.operators import diagnostics
+from panelcast.operators import diagnostics, significance
 from panelcast.operators.gaps import with_missing_hours
 from panelcast.operators.long_series import LENGTH
 from panelcast.operators.metrics import error_metrics
@@ -30,7 +30,6 @@ from panelcast.sources.sinks import Output
 MIN_ARIMA_ROWS = 100
 MIN_SEASONAL_ROWS = 168
 WEATHER_REGRESSORS = ("temperature", "wind_speed")
-USUAL_SEASONAL_ORDERS = Order(2, 1, 1, 1, 1, 1)
 
 
 def stationary_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +48,12 @@ def kpss_stationarity_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.kpss(inputs.valid_prices(spark, data_dir))
 
 
+def stationarity_p_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say how significant each series' two stationarity tests are, with p-values and critical values."""
+    unit_root = significance.of_adf(adf_stationarity_test(spark, data_dir))
+    return unit_root.unionByName(significance.of_kpss(kpss_stationarity_test(spark, data_dir)))
+
+
 def stationarity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both tests on every hourly series and on its differences, and recommend the mildest transform that works."""
     return diagnostics.compare_transforms(inputs.hourly_prices(spark, data_dir))
@@ -88,7 +93,7 @@ def arima_forecast(
     search = OrderSearch.of(order, largest_order)
     output = Output(spark, output_dir)
     split = split_in_time(inputs.hourly_prices(spark, data_dir), min_train=MIN_ARIMA_ROWS)
-    models = output.table("models", fit_arima(training_part(split), search))
+    models = output.report("models", fit_arima(training_part(split), search), fallback_warning())
     forecasts = output.table("test_forecasts", forecast_arima(held_out_part(split), models))
     output.table("test_metrics", forecasts.groupBy(*SERIES).agg(*named(error_metrics().measures)))
     path = F.sort_array(F.collect_list(F.struct("ts", "y_pred")))["y_pred"]
@@ -118,7 +123,7 @@ def sarimax_order_search(
     search = OrderSearch.up_to(largest_order)
     output = Output(spark, output_dir)
     split = _hourly_split_with_weather(spark, data_dir)
-    models = output.table("models", fit_sarimax(training_part(split), WEATHER_REGRESSORS, search))
+    models = output.report("models", fit_sarimax(training_part(split), WEATHER_REGRESSORS, search), fallback_warning())
     output.table("order_scores", order_scores(models, search))
     compared = F.lit(len(search.orders)).alias("n_orders")
     return models.select(*SERIES, *Order._fields, "n_used", compared, "n_orders_fitted", "sigma2", "aic")
@@ -130,7 +135,7 @@ def sarimax_weather_forecast(
     output_dir: str | None = None,
     *,
     order: Sequence[int] | None = None,
-    largest_order: Sequence[int] = USUAL_SEASONAL_ORDERS,
+    largest_order: Sequence[int] = LARGEST_SEASONAL_ORDER,
 ) -> DataFrame:
     """Forecast the test period of every hourly series with a seasonal model that uses temperature and wind.
 
@@ -139,7 +144,7 @@ def sarimax_weather_forecast(
     """
     split = _hourly_split_with_weather(spark, data_dir)
     fitted = fit_sarimax(training_part(split), WEATHER_REGRESSORS, OrderSearch.of(order, largest_order))
-    models = Output(spark, output_dir).table("models", fitted)
+    models = Output(spark, output_dir).report("models", fitted, fallback_warning())
     return forecast_sarimax(held_out_part(split), WEATHER_REGRESSORS, models, ["step"]).dropna(subset="y_true")
 
 
