@@ -40,38 +40,42 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def _hadoop_path(spark: SparkSession, location: str) -> tuple:
+def hadoop_path(spark: SparkSession, location: str) -> tuple:
+    """The Hadoop file system of a location, and its path there."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """`location` as a whole URI, which means the same to readers that do not know Spark's default file system."""
-    file_system, path = _hadoop_path(spark, location)
+    file_system, path = hadoop_path(spark, location)
     return file_system.makeQualified(path).toUri().toString()
 
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at `location`."""
-    file_system, path = _hadoop_path(spark, location)
+    file_system, path = hadoop_path(spark, location)
     return file_system.exists(path)
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, uniquely named folder in the shared one. It is removed when the application ends."""
     folder = f"{shared_folder(spark)}/panelcast-{uuid.uuid4().hex}"
-    file_system, path = _hadoop_path(spark, folder)
+    file_system, path = hadoop_path(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return folder
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table, for results that several later steps read."""
+    """Compute `rows` once into a scratch table, for results that several later steps read.
+
+    The table lasts until the enclosing `temporary_stages` is left or, without one, until the application ends.
+    """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
     if (temporary := _temporary_folders.get()) is not None:
-        temporary.append(_hadoop_path(spark, folder))
+        temporary.append(hadoop_path(spark, folder))
     # Computed values rarely repeat, so building dictionaries would only cost time.
     rows.write.option("parquet.enable.dictionary", "false").parquet(f"{folder}/rows")
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
@@ -109,7 +113,7 @@ def staged_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 def stored_bytes(staged: DataFrame) -> int:
     """The size of the files of a table that `stage` returned."""
     folders = {unquote(posixpath.dirname(uri)) for uri in staged.inputFiles()}
-    located = (_hadoop_path(staged.sparkSession, folder) for folder in folders)
+    located = (hadoop_path(staged.sparkSession, folder) for folder in folders)
     return sum(file_system.getContentSummary(path).getLength() for file_system, path in located)
 
 

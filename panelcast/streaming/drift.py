@@ -1,23 +1,22 @@
 """Notices when the distribution of a series' features and prices moves away from what it used to be.
 
 Which day a day is compared with depends on all days before it. A late row therefore changes its day's
-moments, and the series' days are gone through again: one small row per day, however many rows a day has.
+moments, and the days from there on are gone through again: one small row per day, however many rows a day has.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.functions.arrow import Group, Result, apply_to_groups
-from panelcast.operators.panel import SERIES
+from panelcast.functions.arrow import Group
 from panelcast.sources.sinks import Output
 from panelcast.streaming.learning import COLUMNS, SEEN_ROWS, SERIES_DAY, unseen_rows
-from panelcast.streaming.tables import FILES_PER_BATCH, Batch, StreamTable, catch_up, earliest_change, since_change
+from panelcast.streaming.resuming import resume_days
+from panelcast.streaming.tables import FILES_PER_BATCH, Batch, StreamTable, catch_up
 
 DRIFT_THRESHOLD = 0.1
 DRIFT_SCHEMA = "batch_day date, reference_day date, drift_score double, drift boolean"
@@ -26,8 +25,9 @@ DAILY_MOMENTS = StreamTable(
     "daily_moments",
     "series_id bigint, batch_day date, n_rows bigint, mean array<double>, variance array<double>",
     SERIES_DAY,
+    time="batch_day",
 )
-DRIFT_HISTORY = StreamTable("drift_history", f"series_id bigint, {DRIFT_SCHEMA}", SERIES_DAY)
+DRIFT_HISTORY = StreamTable("drift_history", f"series_id bigint, {DRIFT_SCHEMA}", SERIES_DAY, time="batch_day")
 
 
 class DayMoments(NamedTuple):
@@ -45,24 +45,21 @@ class DayMoments(NamedTuple):
         return float(np.abs(self.mean - other.mean).mean() + np.abs(self.variance - other.variance).mean())
 
 
-def check_drift(days: Iterable[DayMoments], threshold: float) -> list[dict]:
-    """Compare each day, in order, with the last one that showed no drift. Gives rows of `DRIFT_SCHEMA`."""
-    last_calm = None
-    checks = []
-    for today in sorted(days, key=lambda moments: moments.day):
-        score = today.distance(last_calm) if last_calm else None
-        has_drifted = score is not None and score > threshold
-        compared = {"reference_day": last_calm.day if last_calm else None, "drift_score": score}
-        checks.append({"batch_day": today.day, **compared, "drift": has_drifted})
-        if not has_drifted:
-            last_calm = today
-    return checks
+def check_drift(state: dict, today: DayMoments, threshold: float) -> dict:
+    """Compare a day with the last one that showed no drift, which `state` remembers. Gives a row of `DRIFT_SCHEMA`."""
+    last_calm = DayMoments(*state["last_calm"]) if "last_calm" in state else None
+    score = today.distance(last_calm) if last_calm else None
+    has_drifted = score is not None and score > threshold
+    if not has_drifted:
+        state["last_calm"] = today
+    compared = {"reference_day": last_calm.day if last_calm else None, "drift_score": score}
+    return {"batch_day": today.day, **compared, "drift": has_drifted}
 
 
 def _update_moments(batch: Batch) -> DataFrame:
     """Compute anew the moments of the days that the batch adds rows to, and return them."""
     touched = unseen_rows(batch).select(*SERIES_DAY).distinct()
-    rows = SEEN_ROWS.around(SEEN_ROWS.read(batch.output), touched)
+    rows = batch.on_days(SEEN_ROWS, SEEN_ROWS.days_of(touched))
     moments = rows.groupBy(*SERIES_DAY).agg(
         F.count("*").alias("n_rows"),
         F.array(*map(F.avg, COLUMNS)).alias("mean"),
@@ -82,15 +79,11 @@ def stream_drift_detection(
 ) -> DataFrame:
     """Keep a history of how far each day's features and prices lie from the last day without drift."""
 
-    def check_series(series: Group) -> Result:
-        columns = (series["batch_day"].astype(int).tolist(), series["n_rows"], series["mean"], series["variance"])
-        return check_drift(map(DayMoments, *columns), threshold)
+    def check_day(state: dict, day: int, moments: Group) -> list[dict]:
+        return [check_drift(state, DayMoments(day, *map(moments.first, ("n_rows", "mean", "variance"))), threshold)]
 
     def process(batch: Batch) -> None:
-        changes = earliest_change(_update_moments(batch), SERIES, "batch_day")
-        days = batch.read(DAILY_MOMENTS, changes.select(*SERIES))
-        checks = apply_to_groups(days, SERIES, check_series, DRIFT_SCHEMA)
-        batch.replace(DRIFT_HISTORY, since_change(checks, changes, "batch_day"))
+        batch.replace(DRIFT_HISTORY, resume_days(batch, DAILY_MOMENTS, _update_moments(batch), check_day, DRIFT_SCHEMA))
 
     output = Output(spark, output_dir)
     catch_up(output, data_dir, "model_inputs", process, files_per_batch)

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import itertools
-from collections import deque
 from functools import partial
 from statistics import fmean
 
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from panelcast.functions.arrow import Group, Result, apply_to_groups
+from panelcast.functions.arrow import Group
 from panelcast.functions.clock import hour_start, utc_date
 from panelcast.functions.numeric import EPSILON, TIE_DECIMALS, named
 from panelcast.operators.long_series import LENGTH, POSITION
@@ -18,11 +16,14 @@ from panelcast.operators.metrics import error
 from panelcast.operators.panel import SERIES, Panel
 from panelcast.operators.readings import SERIES_MODEL, logged_forecasts
 from panelcast.sources.sinks import Output
-from panelcast.streaming.tables import FILES_PER_BATCH, Batch, StreamTable, catch_up, earliest_change, since_change
+from panelcast.sources.workspace import stage
+from panelcast.streaming.resuming import resume_days
+from panelcast.streaming.tables import FILES_PER_BATCH, Batch, StreamTable, catch_up
 
 # A model has worsened if its latest errors, this many of them, exceed the ones before by this share.
 COMPARED_UPDATES = 100
 WORSENING = 0.1
+REMEMBERED_REACHES = 4
 
 SEEN_FORECASTS = StreamTable(
     "seen_forecasts",
@@ -41,6 +42,11 @@ PERFORMANCE_HISTORY = StreamTable(
     "performance_history",
     f"{HOURLY_ERRORS.schema}, recent_mse double, previous_mse double, needs_adaptation boolean",
     HOURLY_ERRORS.keys,
+    time="hour_start",
+)
+# When each model's history begins, and the hours of its latest updates in order.
+LATEST_UPDATES = StreamTable(
+    "latest_updates", "series_id bigint, model string, first_hour timestamp, hours array<timestamp>", SERIES_MODEL
 )
 DAILY_ERRORS = StreamTable(
     "daily_errors",
@@ -49,7 +55,9 @@ DAILY_ERRORS = StreamTable(
     time="batch_day",
 )
 WEIGHT_SCHEMA = "batch_day date, model string, avg_mse double, removed boolean, weight double"
-WEIGHT_HISTORY = StreamTable("weight_history", f"series_id bigint, {WEIGHT_SCHEMA}", (*SERIES, "batch_day"))
+WEIGHT_HISTORY = StreamTable(
+    "weight_history", f"series_id bigint, {WEIGHT_SCHEMA}", (*SERIES, "batch_day"), time="batch_day"
+)
 ACTIVE_MODELS = StreamTable("active_models", "series_id bigint, batch_day date, model string, weight double", SERIES)
 
 
@@ -74,6 +82,28 @@ def flag_worsening(updates: Panel, compared: int = COMPARED_UPDATES, worsening:
     return averaged.withColumn("needs_adaptation", is_worse).drop(POSITION, LENGTH)
 
 
+def _updates_to_redo(batch: Batch, changed: DataFrame, reach: int) -> DataFrame:
+    """The updates of each model from `reach` before its earliest change on, with that change's hour as `_since`.
+
+    The hours of the last few times `reach` updates are remembered. Only a change before those reads the whole history.
+    """
+    keys, hour = list(SERIES_MODEL), F.col("hour_start")
+    touched = changed.groupBy(keys).agg(F.min(hour).alias("_since"), F.collect_list(hour).alias("_changed"))
+    known = touched.join(batch.read(LATEST_UPDATES, touched.select(keys)), keys, "left")
+    resumed_at = F.try_element_at(F.filter("hours", lambda hour: hour < F.col("_since")), F.lit(-reach))
+    hours = F.sort_array(F.coalesce(F.array_union("hours", "_changed"), "_changed"))
+    first_hour = F.least("first_hour", "_since")
+    columns = {
+        "_first_day": F.unix_date(utc_date(F.coalesce(resumed_at, first_hour))),
+        "_last_day": F.unix_date(utc_date(F.array_max(hours))),
+        "first_hour": first_hour,
+        "hours": F.reverse(F.slice(F.reverse(hours), 1, REMEMBERED_REACHES * reach)),
+    }
+    spans = stage(known.select(*keys, "_since", *named(columns)))
+    batch.replace(LATEST_UPDATES, spans.select(*keys, "first_hour", "hours"))
+    return batch.read_spans(HOURLY_ERRORS, spans, keys).join(spans.select(*keys, "_since"), keys)
+
+
 def stream_performance_monitor(
     spark: SparkSession,
     data_dir: str,
@@ -86,32 +116,31 @@ def stream_performance_monitor(
     """Keep each model's hourly error history and flag the hours by which it has worsened."""
 
     def process(batch: Batch) -> None:
-        changes = earliest_change(_add_errors(batch, HOURLY_ERRORS, hour_start()), SERIES_MODEL, "hour_start")
-        updates = Panel.of(batch.read(HOURLY_ERRORS, changes.select(*SERIES_MODEL)), SERIES_MODEL, "hour_start")
-        history = flag_worsening(updates, compared, worsening)
-        batch.replace(PERFORMANCE_HISTORY, since_change(history, changes, "hour_start"))
+        updates = _updates_to_redo(batch, _add_errors(batch, HOURLY_ERRORS, hour_start()), reach=2 * compared - 1)
+        history = flag_worsening(Panel.of(updates, SERIES_MODEL, "hour_start"), compared, worsening)
+        batch.replace(PERFORMANCE_HISTORY, history.where("hour_start >= _since").drop("_since"))
 
     output = Output(spark, output_dir)
     catch_up(output, data_dir, "forecast_log", process, files_per_batch)
     return PERFORMANCE_HISTORY.read(output)
 
 
-def _reweight_daily(errors: Group, memory_days: int, worst_ratio: float) -> Result:
-    """Go through one series' days, which number at most the days of its calendar span."""
-    recent, retired, rows = {}, set(), []
-    in_order = sorted(zip(errors["batch_day"].tolist(), errors["model"], errors["mse"].tolist()))
-    for day, entries in itertools.groupby(in_order, key=lambda entry: entry[0]):
-        for _, model, mse in entries:
-            recent.setdefault(model, deque(maxlen=memory_days)).append(mse)
-        active = {model: fmean(history) for model, history in recent.items() if model not in retired}
-        if 0 < worst_ratio * min(active.values()) < max(active.values()):
-            retired.add(max((round(mse, TIE_DECIMALS), model) for model, mse in active.items())[1])
-        merits = {model: 0.0 if model in retired else 1 / (mse + EPSILON) for model, mse in active.items()}
-        total = sum(merits.values())
-        for model, mse in active.items():
-            weight = merits[model] / total
-            rows.append({"batch_day": day, "model": model, "avg_mse": mse, "removed": not weight, "weight": weight})
-    return rows
+def _reweight(state: dict, day: int, errors: Group, memory_days: int, worst_ratio: float) -> list[dict]:
+    """The weights of a series' active models on a day. `state` has their recent errors and the retired models."""
+    recent, retired = state.setdefault("recent", {}), state.setdefault("retired", [])
+    for model, mse in sorted(zip(errors["model"], errors["mse"].tolist())):
+        if model not in retired:
+            recent[model] = [*recent.get(model, ()), mse][-memory_days:]
+    active = {model: fmean(history) for model, history in recent.items()}
+    if 0 < worst_ratio * min(active.values()) < max(active.values()):
+        retired.append(max((round(mse, TIE_DECIMALS), model) for model, mse in active.items())[1])
+        del recent[retired[-1]]
+    merits = {model: 0.0 if model in retired else 1 / (mse + EPSILON) for model, mse in active.items()}
+    total = sum(merits.values())
+    return [
+        {"batch_day": day, "model": model, "avg_mse": active[model], "removed": not merit, "weight": merit / total}
+        for model, merit in merits.items()
+    ]
 
 
 def stream_adaptive_ensemble(
@@ -129,12 +158,11 @@ def stream_adaptive_ensemble(
     """
     if worst_ratio < 1:
         raise ValueError("The worst ratio must be at least 1, or even the best model would be retired.")
-    reweight = partial(_reweight_daily, memory_days=memory_days, worst_ratio=worst_ratio)
+    reweight = partial(_reweight, memory_days=memory_days, worst_ratio=worst_ratio)
 
     def process(batch: Batch) -> None:
-        changes = earliest_change(_add_errors(batch, DAILY_ERRORS, utc_date()), SERIES, "batch_day")
-        weights = apply_to_groups(batch.read(DAILY_ERRORS, changes.select(*SERIES)), SERIES, reweight, WEIGHT_SCHEMA)
-        weights = batch.replace(WEIGHT_HISTORY, since_change(weights, changes, "batch_day"))
+        changed = _add_errors(batch, DAILY_ERRORS, utc_date())
+        weights = batch.replace(WEIGHT_HISTORY, resume_days(batch, DAILY_ERRORS, changed, reweight, WEIGHT_SCHEMA))
         last_days = weights.groupBy(*SERIES).agg(F.max("batch_day").alias("batch_day"))
         current = weights.join(last_days, [*SERIES, "batch_day"]).where(~F.col("removed"))
         batch.replace(ACTIVE_MODELS, current.drop("avg_mse", "removed"))

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.functions.clock import hour_start, plus_hours
+from panelcast.functions.clock import hour_start, plus_hours, utc_date
 from panelcast.functions.numeric import finite, named
-from panelcast.operators.panel import SERIES
+from panelcast.operators.panel import SERIES, Panel
 from panelcast.operators.readings import keep_first, priced
 from panelcast.sources.sinks import Output
-from panelcast.sources.tables import stream_table
-from panelcast.streaming.tables import FILES_PER_BATCH, Batch, StreamTable, catch_up, run_until_caught_up
+from panelcast.sources.workspace import stage, temporary_stages
+from panelcast.streaming.tables import FILES_PER_BATCH, Batch, StreamTable, catch_up
 
 ALLOWED_DELAY_HOURS = 72
 PRICE_TOTALS = {"mean_price": F.avg, "min_price": F.min, "max_price": F.max}
@@ -26,6 +26,14 @@ HOURLY_PRICES = StreamTable(
     (*SERIES, "hour_start"),
     time="hour_start",
 )
+SETTLED_HOURS = StreamTable("settled_hours", HOURLY_PRICES.schema, HOURLY_PRICES.keys, "hour_start", append_only=True)
+LEFT_OUT_READINGS = StreamTable("left_out_readings", READING_SCHEMA, ("reading_id",), time="ts", append_only=True)
+# The time of each series' oldest and newest reading, the start of its first open hour, and what it has left out.
+PROGRESS = StreamTable(
+    "progress",
+    "series_id bigint, oldest timestamp, newest timestamp, settled_until timestamp, n_left_out bigint",
+    SERIES,
+)
 
 
 def stream_price_store(
@@ -54,6 +62,15 @@ def _combine_hours(rows: DataFrame) -> DataFrame:
     )
 
 
+def _add_to_hours(batch: Batch, readings: DataFrame) -> None:
+    single = {"hour_start": hour_start(), "n_readings": F.lit(1), **dict.fromkeys(PRICE_TOTALS, F.col("price"))}
+    batch.merge(HOURLY_PRICES, readings.select(*SERIES, *named(single)), _combine_hours)
+
+
+def _unseen_readings(batch: Batch) -> DataFrame:
+    return batch.add_unseen(SEEN_READINGS, priced(batch.rows).dropDuplicates(["reading_id"]))
+
+
 def stream_hourly_prices(
     spark: SparkSession,
     data_dir: str,
@@ -69,12 +86,10 @@ def stream_hourly_prices(
     """
 
     def process(batch: Batch) -> None:
-        fresh = batch.add_unseen(SEEN_READINGS, priced(batch.rows).dropDuplicates(["reading_id"]))
+        fresh = _unseen_readings(batch)
         is_late = F.col("received_at") > plus_hours("ts", F.lit(allowed_delay_hours))
-        one = F.lit(1).cast("bigint")
-        single = {"hour_start": hour_start(), "n_readings": one, **dict.fromkeys(PRICE_TOTALS, F.col("price"))}
-        batch.merge(HOURLY_PRICES, fresh.where(~is_late).select(*SERIES, *named(single)), _combine_hours)
-        late = fresh.where(is_late).select(*SERIES, one.alias("n_late"))
+        _add_to_hours(batch, fresh.where(~is_late))
+        late = fresh.where(is_late).select(*SERIES, F.lit(1).alias("n_late"))
         batch.merge(LATE_READINGS, late, lambda rows: rows.groupBy(*SERIES).agg(F.sum("n_late").alias("n_late")))
 
     output = Output(spark, output_dir)
@@ -82,6 +97,39 @@ def stream_hourly_prices(
     return HOURLY_PRICES.read(output)
 
 
+def _combine_progress(rows: DataFrame) -> DataFrame:
+    totals = {"oldest": F.min, "newest": F.max, "settled_until": F.max, "n_left_out": F.sum}
+    return rows.groupBy(*SERIES).agg(*(total(name).alias(name) for name, total in totals.items()))
+
+
+def _add_to_open_hours(batch: Batch) -> None:
+    fresh = _unseen_readings(batch)
+    frontiers = batch.read(PROGRESS, fresh.select(*SERIES).distinct()).select(*SERIES, "settled_until")
+    placed = stage(Panel.of(fresh).join(frontiers, how="left").rows)
+    is_left_out = F.coalesce(F.col("ts") < F.col("settled_until"), F.lit(False))
+    _add_to_hours(batch, placed.where(~is_left_out))
+    batch.replace(LEFT_OUT_READINGS, placed.where(is_left_out).drop("settled_until"))
+    steps = {"oldest": F.col("ts"), "newest": F.col("ts"), "n_left_out": is_left_out.cast("bigint")}
+    batch.merge(PROGRESS, placed.select(*SERIES, "settled_until", *named(steps)), _combine_progress)
+
+
+def _settle(progress: Batch, allowed_delay_hours: int) -> None:
+    """Publish the hours that the series, whose `PROGRESS` rows make up this batch, have moved past."""
+    moved = progress.rows.withColumns(
+        {
+            "_from": F.coalesce("settled_until", hour_start("oldest")),
+            "settled_until": hour_start(plus_hours("newest", F.lit(-allowed_delay_hours))),
+        }
+    )
+    days = {"_first_day": F.unix_date(utc_date("_from")), "_last_day": F.unix_date(utc_date("settled_until"))}
+    due = stage(moved.where(F.col("_from") < F.col("settled_until")).withColumns(days))
+    hours = progress.read_spans(HOURLY_PRICES, due, SERIES)
+    settled = hours.join(due, list(SERIES)).where("hour_start >= _from and hour_start < settled_until")
+    progress.replace(SETTLED_HOURS, settled.select(*hours.columns))
+    progress.replace(PROGRESS, due.select(*progress.rows.columns))
+
+
+@temporary_stages()
 def stream_settled_hours(
     spark: SparkSession,
     data_dir: str,
@@ -90,21 +138,14 @@ def stream_settled_hours(
     allowed_delay_hours: int = ALLOWED_DELAY_HOURS,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Publish each hourly price once, when the feed has moved past it by the allowed delay, and never revise it.
+    """Publish each hourly price once, when its series has moved past it by the allowed delay, and never revise it.
 
-    This is `stream_hourly_prices` for consumers that cannot take corrections. It keeps only the open hours,
-    in streaming state under a watermark, so it depends on the order of arrival: a reading for an hour that
-    is already in `settled_hours` is left out.
+    This is `stream_hourly_prices` for consumers that cannot take corrections. Hours are settled only after all files
+    that have arrived are read, and each series by its own newest reading. A reading for an hour that an earlier run
+    has settled is kept in `left_out_readings` and counted per series in `progress`.
     """
     output = Output(spark, output_dir)
-    hours = (
-        priced(stream_table(spark, data_dir, "price_readings", files_per_batch))
-        .withWatermark("ts", f"{allowed_delay_hours} hours")
-        .dropDuplicates(["reading_id", "ts"])
-        .groupBy(*SERIES, F.window("ts", "1 hour"))
-        .agg(F.count("*").alias("n_readings"), *[total("price").alias(name) for name, total in PRICE_TOTALS.items()])
-        .select(*SERIES, F.col("window.start").alias("hour_start"), "n_readings", *PRICE_TOTALS)
-    )
-    writer = hours.writeStream.format("parquet").option("path", output.path("settled_hours"))
-    run_until_caught_up(writer, output)
-    return spark.read.schema(HOURLY_PRICES.schema).parquet(output.path("settled_hours"))
+    store = catch_up(output, data_dir, "price_readings", _add_to_open_hours, files_per_batch)
+    _settle(Batch(PROGRESS.read(output), store), allowed_delay_hours)
+    store.commit()
+    return SETTLED_HOURS.read(output)

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
+from functools import partial
 from statistics import fmean
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.functions.arrow import Group, Result, apply_to_groups
+from panelcast.functions.arrow import Group
 from panelcast.functions.scatter import Scatter
 from panelcast.functions.solvers import solve
 from panelcast.operators.panel import SERIES, Panel
@@ -18,13 +20,15 @@ from panelcast.sources.tables import FEATURES
 from panelcast.streaming.drift import DRIFT_THRESHOLD, DayMoments, check_drift
 from panelcast.streaming.learning import MODEL_SCHEMA, SEEN_ROWS, SERIES_DAY, SUMMARIES, learn, summaries_of
 from panelcast.streaming.monitoring import COMPARED_UPDATES, WORSENING
-from panelcast.streaming.tables import FILES_PER_BATCH, Batch, StreamTable, catch_up, earliest_change, since_change
+from panelcast.streaming.resuming import resume_days
+from panelcast.streaming.tables import FILES_PER_BATCH, Batch, StreamTable, catch_up
 
-DAY_SCHEMA = f"batch_day date, {MODEL_SCHEMA}, mse double, drift boolean, degraded boolean, adaptations bigint"
+DAY_SCHEMA = f"""batch_day date, {MODEL_SCHEMA}, mse double, drift boolean, degraded boolean, adaptations bigint,
+    n_days bigint, last_adaptation date"""
 
-DAY_HISTORY = StreamTable("day_history", f"series_id bigint, {DAY_SCHEMA}", SERIES_DAY)
+DAY_HISTORY = StreamTable("day_history", f"series_id bigint, {DAY_SCHEMA}", SERIES_DAY, time="batch_day")
 FORECAST_HISTORY = StreamTable(
-    "forecast_history", "series_id bigint, ts timestamp, y_true double, y_pred double", (*SERIES, "ts")
+    "forecast_history", "series_id bigint, ts timestamp, y_true double, y_pred double", (*SERIES, "ts"), time="ts"
 )
 ADAPTATION_SUMMARY = StreamTable(
     "adaptation_summary",
@@ -41,12 +45,10 @@ class Triggers:
     adaptation: bool
     compared: int
 
-    def drifted_days(self, days: dict[int, Scatter]) -> set[int]:
-        """The days that show drift."""
-        if not self.drift_detection:
-            return set()
-        moments = [DayMoments(day, rows.count, rows.mean, rows.sample_variance()) for day, rows in days.items()]
-        return {check["batch_day"] for check in check_drift(moments, DRIFT_THRESHOLD) if check["drift"]}
+    def has_drifted(self, state: dict, day: int, rows: Scatter) -> bool:
+        """Whether the day shows drift."""
+        moments = DayMoments(day, rows.count, rows.mean, rows.sample_variance())
+        return self.drift_detection and check_drift(state, moments, DRIFT_THRESHOLD)["drift"]
 
     def has_degraded(self, errors: Sequence[float]) -> bool:
         """Whether the daily errors so far end worse than they were."""
@@ -55,29 +57,30 @@ class Triggers:
         return fmean(errors[-self.compared :]) > (1 + WORSENING) * fmean(errors[-2 * self.compared : -self.compared])
 
 
-def _forecast_and_adapt(series: Group, triggers: Triggers) -> Result:
-    """A row of `DAY_SCHEMA` for each day but the first, with the model as it stood before that day."""
-    days = summaries_of(series)
-    drifted = triggers.drifted_days(days)
-    (_, learned), *later = days.items()
+def _forecast_and_adapt(state: dict, day: int, summary: Group, triggers: Triggers) -> list[dict]:
+    """A row of `DAY_SCHEMA` for any day but a series' first, with the model as it stood before that day."""
+    rows = summaries_of(summary)[day]
+    drift = triggers.has_drifted(state, day, rows)
+    if "learned" not in state:
+        state.update(learned=astuple(rows), errors=[], counts={"adaptations": 0, "n_days": 0, "last_adaptation": None})
+        return []
+    count, mean, root = state["learned"]
+    learned, counts = Scatter(count, np.array(mean), np.reshape(root, (-1, len(mean)))), state["counts"]
     model = solve(learned)
-    errors, results, adaptations = [], [], 0
-    for day, rows in later:
-        errors.append(model.mse(rows))
-        flags = {"drift": day in drifted, "degraded": triggers.has_degraded(errors)}
-        adaptations += sum(flags.values())
-        used = {"n_rows": rows.count, "intercept": model.intercept, "weights": model.weights}
-        results.append({"batch_day": day, **used, "mse": errors[-1], **flags, "adaptations": adaptations})
-        if any(flags.values()):
-            learned = Scatter.merge([learned, rows])
-            model = solve(learned)
-    return results
+    state["errors"] = [*state["errors"], model.mse(rows)][-2 * triggers.compared :]
+    flags = {"drift": drift, "degraded": triggers.has_degraded(state["errors"])}
+    counts["n_days"] += 1
+    if any(flags.values()):
+        counts.update(adaptations=counts["adaptations"] + sum(flags.values()), last_adaptation=day)
+        state["learned"] = astuple(Scatter.merge([learned, rows]))
+    used = {"n_rows": rows.count, "intercept": model.intercept, "weights": model.weights}
+    return [{"batch_day": day, **used, "mse": state["errors"][-1], **flags, **counts}]
 
 
 def _row_forecasts(batch: Batch, days: DataFrame) -> DataFrame:
     """The forecast for each row of the given days, by that day's model."""
     terms = ["intercept", *(f"weights[{index}] * {name}" for index, name in enumerate(FEATURES))]
-    rows = SEEN_ROWS.around(SEEN_ROWS.read(batch.output), days)
+    rows = batch.on_days(SEEN_ROWS, SEEN_ROWS.days_of(days))
     scored = Panel.of(rows).join(days, by=["batch_day"]).rows
     return scored.select(*SERIES, "ts", F.col("price").alias("y_true"), F.expr(" + ".join(terms)).alias("y_pred"))
 
@@ -85,8 +88,8 @@ def _row_forecasts(batch: Batch, days: DataFrame) -> DataFrame:
 def _adaptation_summary(days: DataFrame) -> DataFrame:
     return days.groupBy(*SERIES).agg(
         F.max("adaptations").alias("total_adaptations"),
-        (F.max("adaptations") / F.count("*")).alias("adaptation_frequency"),
-        F.max(F.when(F.col("drift") | F.col("degraded"), F.col("batch_day"))).alias("last_adaptation"),
+        (F.max("adaptations") / F.max("n_days")).alias("adaptation_frequency"),
+        F.max("last_adaptation").alias("last_adaptation"),
     )
 
 
@@ -104,17 +107,14 @@ def realtime_forecast_stream(
 
     Also keeps every row's forecast in `forecast_history` and a line per series in `adaptation_summary`.
     """
-    triggers = Triggers(drift_detection, adaptation, compared)
+    step = partial(_forecast_and_adapt, triggers=Triggers(drift_detection, adaptation, compared))
 
     def process(batch: Batch) -> None:
-        changed = learn(batch, F.unix_date("batch_day")).withColumn("batch_day", F.date_from_unix_date("period"))
-        changes = earliest_change(changed, SERIES, "batch_day")
-        summaries = batch.read(SUMMARIES, changes.select(*SERIES))
-        days = apply_to_groups(summaries, SERIES, lambda series: _forecast_and_adapt(series, triggers), DAY_SCHEMA)
-        days = batch.replace(DAY_HISTORY, since_change(days, changes, "batch_day"))
+        changed = learn(batch, F.unix_date("batch_day"))
+        days = batch.replace(DAY_HISTORY, resume_days(batch, SUMMARIES, changed, step, DAY_SCHEMA))
         batch.replace(FORECAST_HISTORY, _row_forecasts(batch, days))
-        batch.replace(ADAPTATION_SUMMARY, _adaptation_summary(batch.read(DAY_HISTORY, changes.select(*SERIES))))
+        batch.replace(ADAPTATION_SUMMARY, _adaptation_summary(days))
 
     output = Output(spark, output_dir)
     catch_up(output, data_dir, "model_inputs", process, files_per_batch)
-    return DAY_HISTORY.read(output).drop("intercept", "weights")
+    return DAY_HISTORY.read(output).drop("intercept", "weights", "n_days", "last_adaptation")

@@ -1,37 +1,41 @@
-"""Parquet tables that a stream can update exactly once.
+"""Parquet tables that a stream can update exactly once, at a cost that does not grow with their history.
 
-A micro-batch writes only the rows that it changes, to a partition named after the batch, and computes
-them from earlier partitions alone. A batch that is run again after a failure therefore writes the same
-rows to the same place. Because any row may arrive at any time, what was seen before is kept in these
-tables, where old files are skipped by their time range, rather than in streaming state that could
-never be evicted.
+Any row may arrive at any time, so what was seen before is kept in these tables rather than in streaming state that
+could never be evicted. A micro-batch reads only the layers and row groups of the days that it touches, and writes
+only the rows that it changes. When a day has too many layers, its current rows move into the new one.
 """
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from panelcast.sources.sinks import Output
 from panelcast.sources.tables import stream_table
-from panelcast.sources.workspace import stage, temporary_stages
+from panelcast.sources.workspace import hadoop_path, stage, temporary_stages
+from panelcast.streaming.layers import Layers, Manifest, day_ranges, days_to_compact
 
-BATCH = "batch"
+VERSION = "version"
 FILES_PER_BATCH = 1000
+# The layers that one day may have. Those of an append-only table hold no dead rows, so it can have more.
+MAX_LAYERS = 4
+MAX_APPENDED_LAYERS = 32
+
+# By the type of a time column, SQL for its day since 1970 and for the time at which such a day begins.
+_DAY_OF = {"timestamp": "int(floor(unix_seconds({}) / 86400))", "date": "unix_date({})", "int": "{}"}
+_START_OF = {"timestamp": "timestamp_seconds({}L * 86400)", "date": "date_from_unix_date({})", "int": "{}"}
 
 
 @dataclass(frozen=True)
 class StreamTable:
     """A table under a job's output folder. A batch replaces all rows of the `keys` that it writes.
 
-    `time`, if given, is a column that the keys determine; lookups read only the range of it that they ask
-    for. In a table that is `append_only`, no key is ever written twice.
+    `time` is a column that the keys determine. A table without one holds a bounded state per key, all on day 0.
+    In a table that is `append_only`, no key is ever written twice.
     """
 
     name: str
@@ -42,99 +46,163 @@ class StreamTable:
 
     def read(self, output: Output) -> DataFrame:
         """The current rows."""
-        return self.current(self.versions(output.spark, output))
-
-    def versions(self, spark: SparkSession, output: Output) -> DataFrame:
-        """Every row that was ever written, with the number of its batch."""
-        schema = f"{self.schema}, {BATCH} bigint"
-        try:
-            return spark.read.schema(schema).parquet(output.path(self.name))
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return spark.createDataFrame([], schema)
-
-    def around(self, versions: DataFrame, wanted: DataFrame) -> DataFrame:
-        """Narrow the versions to the time range of the `wanted` rows, by a filter that reaches the files."""
-        if self.time not in wanted.columns:
-            return versions
-        micros = F.unix_micros(F.col(self.time).cast("timestamp"))
-        ends = wanted.agg(F.min(micros), F.max(micros)).first()
-        first, last = (F.timestamp_micros(F.lit(end or 0)).cast(versions.schema[self.time].dataType) for end in ends)
-        return versions.where(F.col(self.time).between(first, last))
-
-    def current(self, versions: DataFrame, among: DataFrame | None = None) -> DataFrame:
-        """The latest version of each key; with `among`, only of those that agree with one of its rows."""
-        has_several_batches = len({posixpath.dirname(path) for path in versions.inputFiles()}) > 1
+        return self.current(output.spark, output, Manifest.latest(output).tables.get(self.name, {}))
+
+    def day(self) -> Column:
+        """A row's day since 1970."""
+        return F.expr(_DAY_OF[self._time_type()].format(self.time))
+
+    def days_of(self, rows: DataFrame) -> set[int]:
+        """The days on which the rows lie. There are no more of them than the calendar has."""
+        return set(rows.agg(F.collect_set(self.day())).first()[0]) if self.time else {0}
+
+    def current(
+        self,
+        spark: SparkSession,
+        output: Output,
+        layers: Layers,
+        days: set[int] | None = None,
+        among: DataFrame | None = None,
+    ) -> DataFrame:
+        """The latest rows of each key: only on the given `days`, and only those that agree with a row of `among`.
+
+        Rows on days that a layer has lost need no filter, since a later layer has their keys.
+        """
+        versions = [version for version, live in layers.items() if days is None or live & days]
+        if not versions:
+            return spark.createDataFrame([], self.schema).limit(0)
+        folder = output.path(self.name)
+        reader = spark.read.schema(f"{self.schema}, {VERSION} bigint").option("basePath", folder)
+        rows = reader.parquet(*(f"{folder}/{VERSION}={version}" for version in versions))
+        if self.time and days is not None:
+            rows = rows.where(self._lies_on(days))
         if among is not None:
-            versions = versions.join(among, among.columns, "left_semi")
-        if has_several_batches and not self.append_only:
-            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH)))
-            versions = versions.withColumn("_age", age).where(F.col("_age") == 1)
-        return versions.drop(BATCH, "_age")
+            rows = rows.join(among, among.columns, "left_semi")
+        if len(versions) > 1:
+            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(VERSION)))
+            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
+        return rows.select(*StructType.fromDDL(self.schema).names)
+
+    def _time_type(self) -> str:
+        return StructType.fromDDL(self.schema)[self.time].dataType.simpleString()
+
+    def _lies_on(self, days: set[int]) -> Column:
+        """A filter on the time column itself, which reaches the files."""
+        start = _START_OF[self._time_type()].format
+        runs = (f"{self.time} >= {start(first)} AND {self.time} < {start(end)}" for first, end in day_ranges(days))
+        return F.expr(" OR ".join(runs))
+
+
+class Store:
+    """The tables of an output folder during one run of a job."""
+
+    def __init__(self, output: Output):
+        self.output = output
+        self.manifest = Manifest.latest(output)
+        self._written: set[tuple[str, int]] = set()
+
+    def layers(self, table: StreamTable) -> Layers:
+        """A table's layers, those of the coming commit included."""
+        return self.manifest.tables.get(table.name, {})
+
+    def write_layer(self, table: StreamTable, rows: DataFrame, compacted: set[int]) -> DataFrame:
+        """Add a layer to the coming commit, and return its rows. It takes the `compacted` days from all others."""
+        version = self.manifest.version + 1
+        path = self._folder(table.name, version)
+        # In time order, the row groups of even a large layer cover short spans, so lookups can skip them.
+        (rows.sortWithinPartitions(table.time) if table.time else rows).write.mode("overwrite").parquet(path)
+        self._written.add((table.name, version))
+        stored = rows.sparkSession.read.schema(table.schema).parquet(path)
+        layers = {older: days - compacted for older, days in self.layers(table).items()}
+        layers[version] = table.days_of(stored)
+        self.manifest.tables[table.name] = {number: days for number, days in layers.items() if days}
+        return stored
+
+    def commit(self, last_batch: int | None = None) -> None:
+        """Make the layers that were written count, all at once, and remove those of this run that no longer do."""
+        self.manifest.version += 1
+        if last_batch is not None:
+            self.manifest.last_batch = last_batch
+        self.manifest.write(self.output)
+        for name, version in [layer for layer in self._written if layer[1] not in self.manifest.tables[layer[0]]]:
+            file_system, path = hadoop_path(self.output.spark, self._folder(name, version))
+            file_system.delete(path, True)
+            self._written.remove((name, version))
+
+    def obsolete_folders(self) -> list[str]:
+        """The layers of earlier runs that nothing reads any more. Jobs never remove them, but their owner may."""
+        folders = []
+        for name, layers in self.manifest.tables.items():
+            file_system, pattern = hadoop_path(self.output.spark, self._folder(name, "*"))
+            found = (int(status.getPath().getName().partition("=")[2]) for status in file_system.globStatus(pattern))
+            dead = (version for version in found if version <= self.manifest.version and version not in layers)
+            folders += [self._folder(name, version) for version in sorted(dead)]
+        return folders
+
+    def _folder(self, name: str, version: int | str) -> str:
+        return f"{self.output.path(name)}/{VERSION}={version}"
 
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch: its rows, and the ways in which it can change tables."""
+    """One micro-batch: its rows, and the ways in which it can change tables. It may change each table once."""
 
     rows: DataFrame
-    number: int
-    output: Output
+    store: Store
 
     def replace(self, table: StreamTable, rows: DataFrame) -> DataFrame:
         """Make `rows` the current rows of their keys, and return them as stored."""
-        path = f"{self.output.path(table.name)}/{BATCH}={self.number}"
-        # In time order, the row groups of even a large batch cover short spans, so lookups can skip them.
-        ordered = rows.sortWithinPartitions(table.time) if table.time else rows
-        ordered.write.mode("overwrite").parquet(path)
-        return rows.sparkSession.read.schema(table.schema).parquet(path)
+        layers, max_layers = self.store.layers(table), MAX_APPENDED_LAYERS if table.append_only else MAX_LAYERS
+        if len(layers) < max_layers:
+            return self.store.write_layer(table, rows, set())
+        rows = stage(rows)
+        compacted = days_to_compact(layers, table.days_of(rows), max_layers)
+        unchanged = self.on_days(table, compacted).join(rows, list(table.keys), "left_anti")
+        self.store.write_layer(table, rows.unionByName(unchanged), compacted)
+        return rows
 
     def add_unseen(self, table: StreamTable, rows: DataFrame) -> DataFrame:
         """Store the rows, distinct by key, whose keys the table does not have yet, and return them."""
-        if self.number > 0:
-            rows = rows.join(self._earlier(table, rows), list(table.keys), "left_anti")
+        if self.store.layers(table):
+            rows = rows.join(self.on_days(table, table.days_of(rows)), list(table.keys), "left_anti")
         return self.replace(table, rows)
 
     def merge(self, table: StreamTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Upsert: `combine` reduces the new rows and the stored ones with their keys to a row per key."""
-        if self.number > 0:
+        if self.store.layers(table):
             rows = stage(combine(rows))
-            rows = rows.unionByName(table.current(self._earlier(table, rows), rows.select(*table.keys)))
+            rows = rows.unionByName(self.read(table, rows.select(*table.keys)))
         return self.replace(table, combine(rows))
 
     def read(self, table: StreamTable, among: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of `among`, whose columns the keys must determine."""
-        return table.current(table.around(table.versions(among.sparkSession, self.output), among), among)
-
-    def _earlier(self, table: StreamTable, rows: DataFrame) -> DataFrame:
-        versions = table.versions(rows.sparkSession, self.output)
-        return table.around(versions.where(F.col(BATCH) < self.number), rows)
+        """The current rows that agree with a row of `among`, which has the time and other columns of the keys."""
+        return self.on_days(table, table.days_of(among), among)
 
+    def read_spans(self, table: StreamTable, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The current rows of each key of `spans`, from its `_first_day` to its `_last_day` since 1970."""
+        reaches = spans.groupBy("_first_day").agg(F.max("_last_day")).collect()
+        rows = self.on_days(table, {day for first, last in reaches for day in range(first, last + 1)})
+        joined = rows.join(spans.select(*keys, "_first_day", "_last_day").distinct(), list(keys))
+        return joined.where(table.day().between(F.col("_first_day"), F.col("_last_day"))).select(*rows.columns)
 
-def run_until_caught_up(writer: DataStreamWriter, output: Output) -> None:
-    """Run a stream over the files that its checkpoint in `output` has not seen."""
-    writer.option("checkpointLocation", output.path("checkpoint")).trigger(availableNow=True).start().awaitTermination()
+    def on_days(self, table: StreamTable, days: set[int], among: DataFrame | None = None) -> DataFrame:
+        """The current rows on some days."""
+        return table.current(self.rows.sparkSession, self.store.output, self.store.layers(table), days, among)
 
 
 def catch_up(
     output: Output, data_dir: str, source: str, process: Callable[[Batch], None], files_per_batch: int
-) -> None:
+) -> Store:
     """Hand `process`, batch by batch, the rows of an input table that have arrived since the last call."""
+    store = Store(output)
 
     def run(rows: DataFrame, number: int) -> None:
-        with temporary_stages():
-            process(Batch(rows, number, output))
-
-    arriving = stream_table(output.spark, data_dir, source, files_per_batch)
-    run_until_caught_up(arriving.writeStream.foreachBatch(run), output)
+        # After a failure between the commit and Spark's own, Spark hands over the same batch again.
+        if number > store.manifest.last_batch:
+            with temporary_stages():
+                process(Batch(rows, store))
+            store.commit(number)
 
-
-def earliest_change(changed: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """Per key, the first time that a batch changed, as `_since`. Results before it cannot have changed."""
-    return changed.groupBy(*keys).agg(F.min(time).alias("_since"))
-
-
-def since_change(rows: DataFrame, changes: DataFrame, time: str) -> DataFrame:
-    """The rows at or after their key's `earliest_change`."""
-    return rows.join(changes, changes.columns[:-1]).where(F.col(time) >= F.col("_since")).drop("_since")
+    writer = stream_table(output.spark, data_dir, source, files_per_batch).writeStream.foreachBatch(run)
+    writer.option("checkpointLocation", output.path("checkpoint")).trigger(availableNow=True).start().awaitTermination()
+    return store
