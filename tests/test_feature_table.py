@@ -56,6 +56,21 @@ def test_delayed_features_know_nothing_of_their_own_or_later_prices(spark):
     assert tables[1].price_max_24h.iloc[251] == 999
 
 
+def test_the_delayed_table_does_not_leak_through_a_filled_price_and_keeps_its_lags(spark, tmp_path):
+    price = awkward.daily_prices(300, np.random.default_rng(0))
+    price[199], tables = np.nan, []
+    for own_price in np.nanmean(price) + np.array([-3, 3]):
+        price[200] = own_price
+        rows = {"reading_id": range(300), "series_id": 1, "ts": awkward.hours(300), "price": price}
+        awkward.write_table(tmp_path / str(own_price), "price_readings", rows)
+        table = prices.processed_feature_table(spark, tmp_path / str(own_price), weather=False, delay=1)
+        tables.append(to_pandas(table).sort_values("ts", ignore_index=True))
+    assert tables[0].price[200] != tables[1].price[200]
+    assert_same_rows(*(table[["ts", *PRICE_FEATURES]][:201] for table in tables), ["ts"])
+    assert all(tables[0][f"price_lag_{lag}"].equals(tables[0].price.shift(lag)) for lag in (1, 24, 168))
+    assert tables[0].price_hour_interaction_lag_24.equals(tables[0].price.shift(24) * tables[0].hour)
+
+
 def surviving_features(rows):
     x = rows[list(PRICE_FEATURES)].astype(float)
     x = x.fillna(x.dropna(axis=1, how="all").median()).fillna(0)
