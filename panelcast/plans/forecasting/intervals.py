@@ -19,6 +19,7 @@ from panelcast.operators.panel import SERIES, Panel
 from panelcast.operators.splits import N_TRAIN, SEED, held_out_part, training_part, training_size
 from panelcast.plans import inputs
 from panelcast.sources.tables import FEATURES
+from panelcast.sources.workspace import staged_result
 
 BOOTSTRAP_REFITS = 100
 JACKKNIFE_BLOCKS = 10
@@ -71,6 +72,7 @@ def quantile_regression_forecast(
     return _by_quantiles(inputs.split_design(spark, data_dir), levels, names)
 
 
+@staged_result
 def interval_method_comparison(
     spark: SparkSession, data_dir: str, *, confidence: float = CONFIDENCE, seed: int = SEED
 ) -> DataFrame:
@@ -79,7 +81,7 @@ def interval_method_comparison(
     The first two show only how much the model would change with other training rows, not the noise in the
     price, so they can be expected to cover far less than `confidence`.
     """
-    split = inputs.split_design(spark, data_dir, min_train=JACKKNIFE_BLOCKS)
+    split = inputs.split_design(spark, data_dir, min_train=JACKKNIFE_BLOCKS).staged()
     band = ("y_lower", "y_pred", "y_upper")
     methods = {
         "bootstrap": _by_bootstrap(split, confidence, BOOTSTRAP_REFITS, seed),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.clock import hour_of_day, utc_date
-from panelcast.operators.panel import SERIES
+from panelcast.operators.panel import SERIES, Panel
 from panelcast.operators.quantiles import QUARTILES
 from panelcast.operators.readings import first_prices, priced
 from panelcast.operators.reports import histogram
@@ -31,8 +31,9 @@ def price_histogram(spark: SparkSession, data_dir: str, *, bins: int = 50) -> Da
 def approximate_price_quartiles(spark: SparkSession, data_dir: str, *, rank_error: float = 0.001) -> DataFrame:
     """Give a quick overview of price levels per country and month, with quartiles from a mergeable sketch."""
     series, countries = (read_table(spark, data_dir, name) for name in ("market_series", "countries"))
-    known = series.join(countries, "country_code", "left_semi")
-    prices = priced(read_table(spark, data_dir, "price_readings")).join(known, list(SERIES), "left")
+    known = series.join(countries, "country_code", "left_semi").select(*SERIES, "country_code")
+    readings = priced(read_table(spark, data_dir, "price_readings")).select(*SERIES, "ts", "price")
+    prices = Panel.of(readings).join(known, how="left").rows
     quartiles = F.percentile_approx("price", list(QUARTILES.values()), round(1 / rank_error))
     country = F.coalesce("country_code", F.lit("unknown"))
     month = F.trunc(utc_date(), "month")

@@ -36,7 +36,7 @@ TUNING = {
 
 
 def tuned(spark: SparkSession) -> SparkSession:
-    """Make those of the `TUNING` settings that the session's owner has left open."""
+    """Make those of the `TUNING` settings that are still open. Jobs never do this to a session that they are given."""
     for name, value in TUNING.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -12,10 +12,13 @@ import pytest
 
 from panelcast import cli
 from panelcast.catalog import all_jobs
+from panelcast.operators.long_series import LongSeries
 from panelcast.operators.parallel import concurrently
 from panelcast.session import TUNING, tuned
-from panelcast.sources.workspace import CHECKPOINT_SETTING, shared_folder, stage, temporary_stages
-from tests.helpers import row_limit
+from panelcast.sources.market_documents import parse_market_documents
+from panelcast.sources.tables import read_table
+from panelcast.sources.workspace import CHECKPOINT_SETTING, shared_folder, stage, staged_result, temporary_stages
+from tests.helpers import row_limit, setting
 
 
 @pytest.fixture
@@ -69,6 +72,25 @@ def test_tuning_leaves_the_callers_own_settings(spark):
     assert all(session.conf.get(name) == TUNING[name] for name in open_settings)
 
 
+def test_a_job_leaves_the_settings_of_its_session_alone(spark, awkward_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    all_jobs()["hourly_price_profile"](session, awkward_dir).count()
+    assert session.conf.getAll == before
+
+
+def test_a_staged_result_outlasts_the_tables_that_it_was_made_from(spark):
+    steps = []
+
+    @staged_result
+    def doubled():
+        steps.append(stage(spark.range(3)))
+        return steps[0].selectExpr("2 * id AS twice")
+
+    assert sorted(doubled().collect()) == [(0,), (2,), (4,)]
+    assert not Path(urlparse(steps[0].inputFiles()[0]).path).exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
@@ -85,6 +107,30 @@ def test_short_series_are_shuffled_once_for_repeats_and_windows_together(spark,
     assert plan_of(all_jobs()[name](spark, awkward_dir), capsys).count("Exchange") == 1
 
 
+def test_baselines_read_and_shuffle_the_readings_once(spark, awkward_dir, capsys):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        plan = plan_of(all_jobs()["baseline_forecasts"](spark, awkward_dir), capsys)
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
+
+
+def test_documents_are_parsed_before_any_shuffle(spark, sample_dir, capsys):
+    assert "Exchange" not in plan_of(parse_market_documents(read_table(spark, sample_dir, "market_documents")), capsys)
+
+
+@pytest.mark.parametrize("name", ["approximate_price_quartiles", "price_weather_features"])
+def test_long_series_learn_their_attributes_through_the_panel(spark, awkward_dir, monkeypatch, name):
+    join, joined = LongSeries.join, []
+
+    def recording(series, other, *how):
+        joined.extend(other.columns)
+        return join(series, other, *how)
+
+    monkeypatch.setattr(LongSeries, "join", recording)
+    with row_limit(spark):
+        all_jobs()[name](spark, awkward_dir)
+    assert {"country_code", "station_id"} & set(joined)
+
+
 def test_filters_and_columns_reach_the_scan(spark, awkward_dir, capsys):
     plan = plan_of(all_jobs()["recursive_multi_step_forecast"](spark, awkward_dir), capsys)
     assert "GreaterThanOrEqual(price,-100.0)" in plan and "received_at" not in plan
