@@ -8,6 +8,7 @@ Scoring is a join with the model table and a plain column expression.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.arrow import Result
+from panelcast.functions.options import check_choices
 from panelcast.functions.scatter import RANK_CUTOFF, Scatter, merge_by_label, scatter_by_label
 from panelcast.functions.solvers import RIDGE, Fit, Penalty, solve
 from panelcast.operators.chunks import Chunk, fold_chunks
@@ -36,6 +38,14 @@ PARAMETER_SCHEMA = (
 )
 
 
+def linear_models(chosen: Sequence[str] | Mapping[str, Penalty]) -> dict[str, Penalty]:
+    """The penalties that are given, or those of the named `LINEAR_MODELS`."""
+    if isinstance(chosen, Mapping):
+        return dict(chosen)
+    check_choices("linear model", chosen, LINEAR_MODELS)
+    return {name: LINEAR_MODELS[name] for name in chosen}
+
+
 def flagged_design(chunk: Chunk, features: Sequence[str]) -> np.ndarray:
     """The features with 0 for missing values, an indicator of missing values for each, and the price."""
     values = chunk.matrix(features)
@@ -102,12 +112,18 @@ def fit_from_parts(
 def fit_linear(
     training: Panel, features: Sequence[str], models: Mapping[str, Penalty], standardise: bool = True
 ) -> DataFrame:
-    """One row per series and model with its `PARAMETERS`, its training error and whether it converged."""
+    """One row per series and model with its `PARAMETERS`, its training error and whether it converged.
+
+    A model that cannot be solved for a series is left out for that series alone.
+    """
 
     def finish(parts: dict[int, Scatter]) -> Result:
         scaler = Scaler.fit(parts[0], standardise)
         rows = scaler.apply(parts[0])
-        fits = {name: solve(rows, penalty) for name, penalty in models.items()}
+        fits = {}
+        for name, penalty in models.items():
+            with suppress(np.linalg.LinAlgError):
+                fits[name] = solve(rows, penalty)
         return [
             {
                 "model": name,

@@ -31,6 +31,7 @@ class Output:
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
+        self.is_scratch = not folder
         self.folder = str(folder).rstrip("/") if folder else scratch_folder(spark)
 
     def path(self, name: str) -> str:
@@ -56,8 +57,9 @@ class Output:
         return stored
 
     def model(self, name: str, model: MLWritable) -> None:
-        """Save a Spark ML model, which the `load` of its class reads back."""
-        model.write().overwrite().save(self.path(name))
+        """Save a Spark ML model for the `load` of its class, except to scratch space, where no one could find it."""
+        if not self.is_scratch:
+            model.write().overwrite().save(self.path(name))
 
     def report(self, name: str, rows: DataFrame, warnings: Mapping[str, Column]) -> DataFrame:
         """Write a table and log how many of its rows meet each of the described conditions."""
