@@ -120,7 +120,27 @@ def _forecast_folds(forecaster: Forecaster, prices: np.ndarray, starts: np.ndarr
 
 def walk_forward(prices: Panel, forecasters: Mapping[str, Forecaster], walk: Walk = Walk()) -> DataFrame:
     """Every forecast of every fold with its actual price. `window_start` counts rows after the warm-up."""
+
+    def forecast(chunk: Chunk, starts: np.ndarray) -> list[np.ndarray]:
+        return [_forecast_folds(forecaster, chunk["price"], starts, walk) for forecaster in forecasters.values()]
+
     warm_up = max(forecaster.warm_up for forecaster in forecasters.values())
+    return walk_folds(prices, [], list(forecasters), forecast, walk, warm_up)
+
+
+def walk_folds(
+    prices: Panel,
+    columns: Sequence[str],
+    models: Sequence[str],
+    forecast: Callable[[Chunk, np.ndarray], Sequence[np.ndarray]],
+    walk: Walk,
+    warm_up: int = 0,
+) -> DataFrame:
+    """`walk_forward` for models that may use any `columns`.
+
+    `forecast` gets a chunk and the indices at which its folds' test rows begin. For each model, it returns a row of
+    `walk.test` forecasts per fold.
+    """
     history = warm_up + walk.train
 
     def kernel(chunk: Chunk) -> Result:
@@ -133,13 +153,13 @@ def walk_forward(prices: Panel, forecasters: Mapping[str, Forecaster], walk: Wal
             "window_start": np.repeat(chunk.positions[starts] - warm_up, exists.sum(axis=1)),
             "ts": chunk["ts"][tested[exists]],
             "y_true": chunk["price"][tested[exists]],
-            **{name: _forecast_folds(each, chunk["price"], starts, walk)[exists] for name, each in forecasters.items()},
+            **{name: folds[exists] for name, folds in zip(models, forecast(chunk, starts))},
         }
 
-    schema = "window_start bigint, ts timestamp, " + doubles(f"`{name}`" for name in ("y_true", *forecasters))
+    schema = "window_start bigint, ts timestamp, " + doubles(f"`{name}`" for name in ("y_true", *models))
     long_enough = prices.numbered().section(F.col(LENGTH) > history)
-    wide = map_chunks(long_enough, ["ts", "price"], kernel, schema, before=history, after=walk.test - 1)
-    return wide.unpivot([*prices.keys, "window_start", "ts", "y_true"], list(forecasters), "model", "y_pred")
+    wide = map_chunks(long_enough, ["ts", "price", *columns], kernel, schema, before=history, after=walk.test - 1)
+    return wide.unpivot([*prices.keys, "window_start", "ts", "y_true"], list(models), "model", "y_pred")
 
 
 def fold_errors(forecasts: DataFrame) -> DataFrame:

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.functions.solvers import Penalty
+from panelcast.models.linear import linear_models
+from panelcast.models.walking import walk_regressors
 from panelcast.operators import backtest
 from panelcast.operators.backtest import Forecaster, Walk, forecasters_named
 from panelcast.operators.metrics import direction_metrics, error_metrics, evaluate, skill_metrics
 from panelcast.operators.panel import SERIES, Panel
+from panelcast.operators.readings import SERIES_MODEL, priced
 from panelcast.operators.trading import strategy_metrics
 from panelcast.plans import inputs
 from panelcast.sources.sinks import Output
+from panelcast.sources.tables import FEATURES, read_table
+from panelcast.sources.workspace import temporary_stages
 
 REPORT_METRICS = ("mse", "rmse", "mae", "mape", "r2", "directional_accuracy", "theil_u")
 
@@ -23,6 +29,12 @@ def _walk(output: Output, data_dir: str, forecasters: dict[str, Forecaster], wal
     return output.table("forecasts", backtest.walk_forward(prices, forecasters, walk))
 
 
+def _report(output: Output, forecasts: Panel) -> DataFrame:
+    accuracy = (error_metrics() | direction_metrics() | skill_metrics()).only("n_rows", *REPORT_METRICS)
+    scores = evaluate(forecasts.select("y_true", "y_pred"), accuracy | strategy_metrics())
+    return output.table("report", backtest.with_extreme_metrics(scores, REPORT_METRICS))
+
+
 def walk_forward_backtest(
     spark: SparkSession,
     data_dir: str,
@@ -69,8 +81,38 @@ def backtest_report_run(
     forecasts = _walk(output, data_dir, chosen, Walk(train, test, step=test))
     output.table("fold_errors", backtest.fold_errors(forecasts))
 
-    accuracy = (error_metrics() | direction_metrics() | skill_metrics()).only("n_rows", *REPORT_METRICS)
-    scores = evaluate(Panel.of(forecasts.select(*SERIES, "ts", "y_true", "y_pred")), accuracy | strategy_metrics())
-    report = output.table("report", backtest.with_extreme_metrics(scores, REPORT_METRICS))
+    report = _report(output, Panel.of(forecasts))
     headline = ("rmse", "mae", "theil_u", "directional_accuracy", "total_return", "win_rate")
     return report.select(*SERIES, F.col("n_rows").alias("n_predictions"), *headline)
+
+
+@temporary_stages()
+def feature_backtest_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    regressors: Sequence[str] | Mapping[str, Penalty] = ("ridge", "lasso"),
+    features: Sequence[str] = FEATURES,
+    train: int = 1000,
+    test: int = 24,
+    step: int = 24,
+    rolling: bool = False,
+) -> DataFrame:
+    """Walk linear models of the price drivers through every series, refitting them as it goes, and score them.
+
+    `rolling` also tests the last, shorter block. Where test blocks overlap, a row is scored by its latest forecast.
+    Writes all `forecasts`, the `fold_errors`, a `report` with more metrics and the trading results, and `summary`.
+    """
+    output, models = Output(spark, output_dir), linear_models(regressors)
+    walked = walk_regressors(inputs.design_rows(spark, data_dir), features, models, Walk(train, test, step, rolling))
+    forecasts = output.table("forecasts", walked)
+    folds = output.table("fold_errors", backtest.fold_errors(forecasts))
+    latest = {name: F.max_by(name, "window_start") for name in ("y_true", "y_pred")}
+    report = _report(output, Panel.of(forecasts, SERIES_MODEL).collapsed(latest))
+
+    series = priced(read_table(spark, data_dir, "model_inputs")).select(*SERIES).distinct()
+    scores = folds.groupBy(*SERIES_MODEL).agg(F.count("*").alias("n_folds")).join(report, list(SERIES_MODEL))
+    summary = series.withColumn("model", F.explode(F.lit(list(models)))).join(scores, list(SERIES_MODEL), "left")
+    headline = summary.select(*SERIES_MODEL, "n_folds", "rmse", "mae", "theil_u")
+    return output.table("summary", headline.fillna(0, "n_folds"))
