@@ -6,19 +6,29 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.sources.workspace import hadoop_path
+
 T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 10
+# Spark itself makes no split smaller than this.
+SMALL_BYTES_PER_CORE = 4 << 20
 
 
 def widen(rows: DataFrame, key: str) -> DataFrame:
-    """Spread a scan with fewer splits than cores before costly parsing. A large scan is left as it is."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+    """Spread a scan of a few small files over all cores before costly parsing. Any other is left as it is."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if not 0 < len(files) < cores:
+        return rows
+    located = (hadoop_path(spark, unquote(uri)) for uri in files)
+    size = sum(file_system.getFileStatus(path).getLen() for file_system, path in located)
+    return rows.repartition(cores, key) if size < cores * SMALL_BYTES_PER_CORE else rows
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
