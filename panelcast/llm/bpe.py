@@ -152,7 +152,7 @@ class BpeCodec:
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, with_decoded: bool = False) -> DataFrame:
-    """doc_id and token_ids of every row's whole text, with no special tokens added. Nothing is shuffled.
+    """doc_id and token_ids of every row's whole text, with no special tokens added.
 
     `with_decoded` adds `decoded`, the text that the ids give back, in the same pass. A null text is empty. Repeated
     rows and rows without doc_id each get a result.

@@ -99,7 +99,7 @@ def fit_token_weights(labelled: DataFrame) -> TokenWeights:
 
 
 def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
-    """For every row: page_id, url, the main text of its whole html, and n_chars. Nothing is shuffled.
+    """For every row: page_id, url, the main text of its whole html, and n_chars.
 
     A null or empty page, or one with nothing but clutter, gives an empty text. Repeated rows and rows without page_id
     or url each get a result.

@@ -17,9 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.llm.expressions import let
+from panelcast.llm.expressions import SPACE, WORD, let
 from panelcast.llm.tables import one_per_key, pick
-from panelcast.llm.words import SPACE, WORD
 from panelcast.sources.workspace import broadcast_if_small, stage
 
 MAX_BLOCK_WORDS = 1024

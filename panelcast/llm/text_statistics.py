@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.expressions import count_characters, repeated_window_words, words_of
-from panelcast.llm.words import WORD
+from panelcast.llm.expressions import WORD, count_characters, repeated_window_words, words_of
 
 REPEAT_WINDOW = 8
 SYMBOLS = "[#*$%&|<>]"

@@ -13,9 +13,6 @@ import pyarrow.compute as pc
 
 from panelcast.llm.batches import bounds_of, ranges
 
-WORD = r"[^\x20\x09-\x0D]+"
-SPACE = r"[\x20\x09-\x0D]"
-
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN_GAMMA = 0x9E3779B97F4A7C15
 MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
