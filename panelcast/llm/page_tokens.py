@@ -10,6 +10,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from operator import attrgetter
 
 # Elements whose content is not text of the page.
 RAW_TEXT = "script style title textarea noscript template"
@@ -39,11 +40,15 @@ KINDS = {
 CLUTTER_TAGS = frozenset("nav header footer aside form menu dialog button select svg iframe".split())
 CLUTTER_HINTS = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright foot footer gdpr header login masthead menu modal nav "
-    "navbar navigation newsletter notice pagination popup promo related replies reply search share sharing side "
-    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "complementary consent contentinfo cookie cookies copyright discussion foot footer gdpr header login masthead "
+    "menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply responses search "
+    "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 CONTENT_HINTS = frozenset("article content entry main post story".split())
+# What text counts for when the core of a page is sought. Shorter blocks may stand between headline and text.
+ZONE_FACTORS = {"plain": 1, "content": 3, "article": 6}
+HEADLINE_FACTOR = 6
+BYLINE_CHARS = 80
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?"
@@ -121,7 +126,8 @@ def _child(parent: Element, name: str, attributes: str, is_wrapper: bool) -> Ele
     in_link = "href" in values or parent.in_link and name in INLINE
     element = Element(name, _zone(parent.zone, name, values, is_wrapper), parent, values.get("class", ""), in_link)
     element.line = parent.line if name in INLINE else element
-    element.box = parent.box if name in INLINE or name in KINDS else element
+    within_text = name in INLINE or name in KINDS or parent.zone == "article"
+    element.box = parent.box if within_text else element
     if element.zone == "clutter":
         element.clutter_root = parent.clutter_root or element
     return element
@@ -201,25 +207,30 @@ def _is_links(block: Block) -> bool:
 
 
 def _mark_core(elements: list[Element], blocks: list[Block]) -> None:
-    """Mark what lies in the box with the most running text, or in a sibling with the same class.
+    """Mark what lies in the box with the most running text, in its like siblings, and in the headline before it.
 
-    Text counts for more where the markup announces an article, and in the box in which it follows the headline.
+    Text counts for more where the markup announces an article, and in the box in which it follows a headline.
     """
-    masses, leading, after_headline = Counter(), None, False
-    for block in blocks:
-        if block.zone != "clutter" and not _is_links(block):
-            masses[block.element.box] += len(block.text) * {"plain": 1, "content": 4, "article": 16}[block.zone]
-            if block.element.name == "h1":
-                after_headline = True
-            elif after_headline and len(block.text) > 80:
-                leading, after_headline = block.element.box, False
+    running = [block for block in blocks if block.text and block.zone != "clutter" and not _is_links(block)]
+    masses, headlines, headline = Counter(), {}, None
+    for block in running:
+        masses[block.element.box] += len(block.text) * ZONE_FACTORS[block.zone]
+        if block.element.name == "h1":
+            headline = block.element
+        elif headline:
+            headlines[block.element.box] = headline
+            headline = headline if len(block.text) < BYLINE_CHARS else None
     if not masses:
         return
-    core = max(masses, key=lambda box: masses[box] * (4 if box is leading else 1))
-    repeatable = core.hints or core.name == "section"
+    core = max(masses, key=lambda box: masses[box] * (HEADLINE_FACTOR if box in headlines else 1))
+    headline = headlines.get(core)
+    # Boxes without a class are alike only by sharing a headline; otherwise all parts of a page would be.
+    shares_headline = headline and headline.box is core.parent and core.parent.name not in ("", "body")
+    repeatable = core.style_class or core.name == "section" or shares_headline
+    likeness = attrgetter("parent", "name", "style_class")
     for element in elements:
-        is_twin = repeatable and (element.parent, element.name, element.hints) == (core.parent, core.name, core.hints)
-        element.in_core = bool(element is core or is_twin or element.parent and element.parent.in_core)
+        is_root = element in (core, headline) or repeatable and likeness(element) == likeness(core)
+        element.in_core = bool(is_root or element.parent and element.parent.in_core)
 
 
 def page_tokens(markup: str) -> list[Token]:
