@@ -8,6 +8,8 @@ are values like any other, texts of any length are processed whole, and an empty
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,9 +77,16 @@ STAGES = [
 ]
 
 
+@staged_result
+def _result_of(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
+    *earlier, (_, last) = stages
+    docs = _result_of(earlier, spark, sf_dir) if earlier else read_corpus_table(spark, sf_dir, "documents")
+    return last(spark, docs, sf_dir)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared folder as Parquet and read again."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, apply_stage in STAGES:
-        docs = staged_result(apply_stage)(spark, docs, sf_dir)
-    return docs
+    """Apply the stages to `documents`.
+
+    Each result is written to the shared folder as Parquet, read by the next stage, and removed when that is done.
+    """
+    return _result_of(STAGES, spark, sf_dir)
