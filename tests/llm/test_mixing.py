@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 
 import pytest
@@ -78,7 +77,7 @@ def test_shards_get_their_seats_by_highest_quotient_and_fill_them_with_whole_blo
     assert list(filled.values()) == [block_words] * won.total()
     assert {(row.doc_id, row.epoch): split(row.text) for row in mixed_texts(docs, mix).collect()} == words
     assert all(len(words[doc_id, 0]) == 40 for doc_id in range(0, 50, 5))
-    assert max(epoch for _, epoch in words) == math.ceil(600 / 400) - 1
+    assert max(epoch for _, epoch in words) == 1
 
     reseeded = mix_sources(docs, given, 0.65, 2, block_words, blocks_per_shard, seed=1)
     assert sorted(reseeded.pieces.collect()) != sorted(pieces)
