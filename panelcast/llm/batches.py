@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Kernels make arrays of some twenty times the size of their text.
-TEXT_BYTES_PER_BATCH = 2 << 20
+TEXT_BYTES_PER_BATCH = 1 << 20
 
 Columns = Mapping[str, Any]
 
@@ -28,7 +28,10 @@ def map_partitions(
     arrow_schema = to_arrow_schema(spark_schema)
 
     def run(batches):
-        return (pa.record_batch(dict(columns), schema=arrow_schema) for columns in kernel(batches))
+        for columns in kernel(batches):
+            yield pa.record_batch(dict(columns), schema=arrow_schema)
+        # The worker lives on, and would otherwise keep the peak of this task beside that of the next kind.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, spark_schema)
 

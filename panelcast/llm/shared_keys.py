@@ -23,8 +23,8 @@ from panelcast.llm.tables import partitions_for
 from panelcast.llm.words import mix
 from panelcast.sources.workspace import stage
 
-ENTRIES_PER_BUCKET = 1_000_000
-ENTRIES_PER_FLUSH = 500_000
+ENTRIES_PER_BUCKET = 750_000
+ENTRIES_PER_FLUSH = 300_000
 # More entries of one key than this in one flush are a crowd.
 CROWD = 4
 
