@@ -88,7 +88,6 @@ class Block:
     """The text between two tags that break the line."""
 
     element: Element
-    zone: str
     parts: list[str] = field(default_factory=list)
     link_chars: int = 0
     text: str = ""
@@ -175,7 +174,7 @@ class _Page:
         if not text or element.zone == "clutter" and element.line.zone != "clutter":
             return
         if not isinstance(self.sequence[-1], Block):
-            self.sequence.append(Block(element.line, element.line.zone))
+            self.sequence.append(Block(element.line))
         self.sequence[-1].parts.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)))
         self.sequence[-1].link_chars += len(text.strip()) * element.in_link
 
@@ -192,6 +191,7 @@ class _Page:
             self.open_names[name] += 1
 
     def _close(self, name: str) -> None:
+        """Close the innermost element of this name and all within it. A tag like `</b>` closes no block."""
         element = self.open[-1].line
         while self.open_names[name] and (name not in INLINE or self.open[-1].name in INLINE or name in CLUTTER_TAGS):
             element = self.open.pop()
@@ -211,10 +211,10 @@ def _mark_core(elements: list[Element], blocks: list[Block]) -> None:
 
     Text counts for more where the markup announces an article, and in the box in which it follows a headline.
     """
-    running = [block for block in blocks if block.text and block.zone != "clutter" and not _is_links(block)]
+    running = [block for block in blocks if block.text and block.element.zone != "clutter" and not _is_links(block)]
     masses, headlines, headline = Counter(), {}, None
     for block in running:
-        masses[block.element.box] += len(block.text) * ZONE_FACTORS[block.zone]
+        masses[block.element.box] += len(block.text) * ZONE_FACTORS[block.element.zone]
         if block.element.name == "h1":
             headline = block.element
         elif headline:
@@ -245,9 +245,9 @@ def page_tokens(markup: str) -> list[Token]:
         element = item.element if isinstance(item, Block) else item
         place, kind = "core" if element.in_core else "outside", KINDS.get(element.name, "box")
         if item is element:
-            tokens.append(Token(("tag", item.zone, place, kind)))
+            tokens.append(Token(("tag", element.zone, place, kind)))
         elif item.text:
             size = item.text.count(" ") + 1
             style, length = "links" if _is_links(item) else "text", "short" if size < 10 else "long"
-            tokens.append(Token(("word", item.zone, place, style, kind, length), item.text, size))
+            tokens.append(Token(("word", element.zone, place, style, kind, length), item.text, size))
     return tokens
