@@ -64,10 +64,7 @@ class StreamTable:
         days: set[int] | None = None,
         among: DataFrame | None = None,
     ) -> DataFrame:
-        """The latest rows of each key: only on the given `days`, and only those that agree with a row of `among`.
-
-        Rows on days that a layer has lost need no filter, since a later layer has their keys.
-        """
+        """The latest rows of each key: only on the given `days`, and only those that agree with a row of `among`."""
         versions = [version for version, live in layers.items() if days is None or live & days]
         if not versions:
             return spark.createDataFrame([], self.schema).limit(0)
@@ -78,7 +75,11 @@ class StreamTable:
             rows = rows.where(self._lies_on(days))
         if among is not None:
             rows = rows.join(among, among.columns, "left_semi")
-        if len(versions) > 1:
+        if self.append_only and days is not None:
+            # Such a key is in two layers only if its day has moved from one to the other.
+            live = (f"{VERSION} = {version} AND ({self._lies_on(layers[version] & days)})" for version in versions)
+            rows = rows.where(" OR ".join(live))
+        elif len(versions) > 1:
             age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(VERSION)))
             rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
         return rows.select(*StructType.fromDDL(self.schema).names)
@@ -86,11 +87,11 @@ class StreamTable:
     def _time_type(self) -> str:
         return StructType.fromDDL(self.schema)[self.time].dataType.simpleString()
 
-    def _lies_on(self, days: set[int]) -> Column:
-        """A filter on the time column itself, which reaches the files."""
+    def _lies_on(self, days: set[int]) -> str:
+        """SQL for a filter on the time column itself, which reaches the files."""
         start = _START_OF[self._time_type()].format
         runs = (f"{self.time} >= {start(first)} AND {self.time} < {start(end)}" for first, end in day_ranges(days))
-        return F.expr(" OR ".join(runs))
+        return " OR ".join(runs)
 
 
 class Store:
@@ -110,7 +111,7 @@ class Store:
         version = self.manifest.version + 1
         path = self._folder(table.name, version)
         # In time order, the row groups of even a large layer cover short spans, so lookups can skip them.
-        (rows.sortWithinPartitions(table.time) if table.time else rows).write.mode("overwrite").parquet(path)
+        (rows.sortWithinPartitions(table.time) if table.time else rows).write.parquet(path)
         self._written.add((table.name, version))
         stored = rows.sparkSession.read.schema(table.schema).parquet(path)
         layers = {older: days - compacted for older, days in self.layers(table).items()}
@@ -195,6 +196,8 @@ def catch_up(
 ) -> Store:
     """Hand `process`, batch by batch, the rows of an input table that have arrived since the last call."""
     store = Store(output)
+    # This uses up the version at which a failed run may have left layers, so nothing is ever overwritten.
+    store.commit()
 
     def run(rows: DataFrame, number: int) -> None:
         # After a failure between the commit and Spark's own, Spark hands over the same batch again.
