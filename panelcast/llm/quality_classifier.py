@@ -50,8 +50,9 @@ def default_heuristics() -> dict[str, Column]:
     """Votes by name, as expressions on `text` and the counts of `with_text_statistics`."""
     ratio, n_words = text_ratios(), F.col("n_words")
     length, symbols, non_letters = ratio["word_length"], ratio["symbols_per_word"], ratio["non_letter_share"]
-    capitals, repeats, duplicates = ratio["capital_share"], ratio["repeated_word_share"], ratio["duplicate_line_share"]
-    fresh_words = n_words - F.col("n_repeat_words") - F.col("n_symbols")
+    capitals, duplicates = ratio["capital_share"], ratio["duplicate_line_share"]
+    repeats = F.greatest(ratio["repeated_word_share"], ratio["stutter_share"])
+    fresh_words = n_words - F.greatest("n_repeat_words", "n_stutters") - F.col("n_symbols")
     return {
         "too_short": _vote(n_words < 20),
         "symbols": _vote(symbols > 0.1),

@@ -45,6 +45,7 @@ RULES = (
     Rule("capital_share", margin=0.15),
     Rule("non_letter_share", margin=0.15),
     Rule("duplicate_line_share", margin=0.35),
+    Rule("stutter_share", margin=0.2),
 )
 
 

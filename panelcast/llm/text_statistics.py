@@ -15,7 +15,8 @@ def with_text_statistics(rows: DataFrame) -> DataFrame:
     """Add counts of the `text` column, of which a null one is empty.
 
     n_words and word_chars (code points in words); n_symbols, n_capitals and n_non_letters (within words); n_lines
-    (with a word) and n_dup_lines (those equal to an earlier one); n_repeat_words (in a repeated 8-word window).
+    (with a word) and n_dup_lines (those equal to an earlier one); n_repeat_words (in a repeated 8-word window) and
+    n_stutters (words equal to the one before).
     """
     text, words, lines = F.coalesce("text", F.lit("")), F.col("words"), F.col("lines")
     parts = {"words": words_of(text), "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))}
@@ -25,6 +26,7 @@ def with_text_statistics(rows: DataFrame) -> DataFrame:
         "n_symbols": count_characters(text, SYMBOLS),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": repeated_window_words(words, REPEAT_WINDOW),
+        "n_stutters": F.size(F.filter(words, lambda word, index: word == F.get(words, index - 1))),
         "n_lines": F.size(lines),
         "n_capitals": count_characters(text, r"\p{Lu}"),
         "n_non_letters": count_characters(text, r"[^\p{L}\s\p{M}]"),
@@ -42,4 +44,5 @@ def text_ratios() -> dict[str, Column]:
         "non_letter_share": F.try_divide("n_non_letters", "word_chars"),
         "duplicate_line_share": F.try_divide("n_dup_lines", "n_lines"),
         "repeated_word_share": F.try_divide("n_repeat_words", "n_words"),
+        "stutter_share": F.try_divide("n_stutters", "n_words"),
     }

@@ -50,6 +50,7 @@ def test_the_same_text_is_normal_in_one_group_and_rejected_in_another(spark):
         (compounds(0), "en", "web"): ["word_length"],
         (prose(0, 100), "de", None): ["word_length"],
         (prose(0, 100).upper(), "en", "web"): ["capital_share"],
+        (" ".join(sorted(split(prose(0, 25)) * 4)), "en", "web"): ["stutter_share"],
         (compounds(0), "de", "rare source"): [],
         (prose(0, 100), "rare language", "web"): [],
         (compounds(0), "rare language", "web"): ["word_length"],
