@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,10 +57,13 @@ def _with_host_and_path(rows: DataFrame) -> DataFrame:
 
 
 def url_features(urls: pa.RecordBatch | pa.Table) -> HashedFeatures:
-    """The character n-grams of `host` and of `path`, each with marks for its two ends and with hashes of its own."""
+    """The character n-grams of `host` and of `path`, each with marks for its two ends and with hashes of its own.
+
+    All digits are alike, or the model would learn the page numbers of its labelled URLs by heart.
+    """
     rows, hashes = [], []
     for seed, column in enumerate(("host", "path")):
-        marked = [f"^{text}$" for text in urls[column].to_pylist()]
+        marked = [f"^{text}$" for text in pc.replace_substring_regex(urls[column], "[1-9]", "0").to_pylist()]
         characters = np.frombuffer("".join(marked).encode("utf-32-le"), "<u4").astype(np.uint64)
         row = owners(np.array(list(map(len, marked))))
         grams = mix(characters, seed)
