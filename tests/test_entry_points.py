@@ -113,6 +113,11 @@ def test_baselines_read_and_shuffle_the_readings_once(spark, awkward_dir, capsys
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
 
 
+def test_interval_methods_share_one_split_of_their_input(spark, awkward_dir):
+    methods = all_jobs()["interval_method_comparison"].__wrapped__(spark, awkward_dir)
+    assert not any("model_inputs" in path for path in methods.inputFiles())
+
+
 def test_documents_are_parsed_before_any_shuffle(spark, sample_dir, capsys):
     assert "Exchange" not in plan_of(parse_market_documents(read_table(spark, sample_dir, "market_documents")), capsys)
 
