@@ -22,7 +22,8 @@ from panelcast.sources.workspace import broadcast_if_small, stage
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 QUARTILES = (0.25, 0.5, 0.75)
-SKETCH_ACCURACY = 10_000
+# A quartile is off by at most one part in so many of its group. The size of a sketch grows with this.
+SKETCH_ACCURACY = 200
 BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
