@@ -36,17 +36,16 @@ def map_partitions(
     return rows.mapInArrow(run, spark_schema)
 
 
-def map_texts(
-    rows: DataFrame, kernel: Callable[[pa.RecordBatch], Columns], schema: str, column: str = "text"
-) -> DataFrame:
+def map_texts(rows: DataFrame, kernel: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
     """Run `kernel` on batches of whole rows that hold a bounded amount of text, or else a single long text."""
-    return map_partitions(rows, lambda batches: map(kernel, text_batches(batches, column)), schema)
+    return map_partitions(rows, lambda batches: map(kernel, text_batches(batches)), schema)
 
 
-def text_batches(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into pieces of about `TEXT_BYTES_PER_BATCH`."""
+def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows into pieces whose string columns hold about `TEXT_BYTES_PER_BATCH` together."""
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
+        texts = (column for column in batch.columns if column.type in (pa.string(), pa.large_string()))
+        sizes = sum(pc.binary_length(column).fill_null(0).to_numpy() for column in texts)
         for start, end in pairwise(run_bounds(bounds_of(sizes)[:-1] // TEXT_BYTES_PER_BATCH)):
             yield batch.slice(start, end - start)
 

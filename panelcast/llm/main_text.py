@@ -87,7 +87,7 @@ def fit_token_weights(labelled: DataFrame) -> TokenWeights:
         return {"context": list(seen), "seen": list(seen.values()), "content": [content[key] for key in seen]}
 
     pages = pick(labelled, "html", "text").dropna()
-    tallies = map_texts(pages, tally, "context array<string>, seen bigint, content bigint", column="html")
+    tallies = map_texts(pages, tally, "context array<string>, seen bigint, content bigint")
     totals = tallies.groupBy("context").agg(F.sum("seen"), F.sum("content")).collect()
     if not totals:
         raise ValueError("There are no labelled pages to learn from.")
@@ -110,4 +110,4 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
         return {"page_id": batch["page_id"], "url": batch["url"], "text": texts, "n_chars": list(map(len, texts))}
 
     pages = widen(pick(pages, "page_id", "url", "html"), "page_id")
-    return map_texts(pages, extract, "page_id bigint, url string, text string, n_chars bigint", column="html")
+    return map_texts(pages, extract, "page_id bigint, url string, text string, n_chars bigint")

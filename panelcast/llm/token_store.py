@@ -222,4 +222,4 @@ def _write_index(locations: DataFrame, store: TokenStore) -> None:
     # A row of nulls for every part makes sure that those without documents are written too.
     parts = locations.sparkSession.range(store.layout.index_parts).select(F.col("id").cast("int").alias("part"))
     rows = locations.withColumn("part", store.index_part()).unionByName(parts, allowMissingColumns=True)
-    map_partitions(rows.repartitionById(store.layout.index_parts, "part"), write, "part int").collect()
+    map_partitions(rows.repartitionById(store.layout.index_parts, "part"), write, "part int").count()

@@ -102,7 +102,7 @@ def filter_urls(
         return columns | {"block_score": model.scores(url_features(batch))}
 
     schema = "page_id bigint, host string, path string, block_score double"
-    scored = map_texts(_with_host_and_path(pick(pages, "page_id", "url")), score, schema, column="url")
+    scored = map_texts(_with_host_and_path(pick(pages, "page_id", "url")), score, schema)
     ordered = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK))
     learned = F.when(F.col("block_score") > threshold, BLOCK).otherwise(ALLOW)
     return scored.select(
