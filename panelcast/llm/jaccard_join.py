@@ -34,6 +34,7 @@ from panelcast.llm.batches import (
     map_texts,
     owners,
     run_bounds,
+    small_transfers,
     sorted_groups,
     text_batches,
 )
@@ -86,13 +87,13 @@ def near_copy_groups(docs: DataFrame, similarity: Similarity = Similarity(), blo
     share one, that with the greatest text counts. A task holds two blocks of about `block_size` documents at most.
     """
     docs = one_per_key(pick(docs, "doc_id", "text"), "doc_id")
-    profiles = _profiles(docs, similarity)
-    members = _neighbourhoods(docs, profiles, similarity, block_size)
-
-    groups = connected_components(_links(docs, _tiles_within_blocks(members), similarity))
-    if not (large := members.where("blocks > 1")).isEmpty():
-        further = _links(docs, _tiles_across_blocks(large, groups, block_size), similarity)
-        groups = connected_components(groups.union(further))
+    with small_transfers(docs.sparkSession):
+        profiles = _profiles(docs, similarity)
+        members = _neighbourhoods(docs, profiles, similarity, block_size)
+        groups = connected_components(_links(docs, _tiles_within_blocks(members), similarity))
+        if not (large := members.where("blocks > 1")).isEmpty():
+            further = _links(docs, _tiles_across_blocks(large, groups, block_size), similarity)
+            groups = connected_components(groups.union(further))
 
     placed = profiles.join(groups.withColumnRenamed("doc_id", "representative"), "representative", "left")
     return placed.select("doc_id", "n_shingles", F.coalesce("component_id", "representative").alias("component_id"))
