@@ -117,7 +117,11 @@ def stored_bytes(staged: DataFrame) -> int:
     return sum(file_system.getContentSummary(path).getLength() for file_system, path in located)
 
 
+def is_small(staged: DataFrame) -> bool:
+    """Whether the files of a staged table are within the limit for a broadcast."""
+    return stored_bytes(staged) <= int(staged.sparkSession.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
+
+
 def broadcast_if_small(staged: DataFrame) -> DataFrame:
-    """Mark a staged table for broadcast if its files are within the limit. A larger one is left to a shuffle join."""
-    limit = int(staged.sparkSession.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
-    return staged.hint("broadcast") if stored_bytes(staged) <= limit else staged
+    """Mark a staged table for broadcast if it `is_small`. A larger one is left to a shuffle join."""
+    return staged.hint("broadcast") if is_small(staged) else staged
