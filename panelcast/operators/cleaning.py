@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.clock import epoch_hour, from_epoch_hour, on_the_hour
 from panelcast.functions.numeric import flag
 from panelcast.operators.fills import fill, with_fills
-from panelcast.operators.long_series import LENGTH, POSITION
+from panelcast.operators.long_series import LENGTH, POSITION, Running
 from panelcast.operators.panel import Panel
 from panelcast.operators.quantiles import QUARTILES, aggregate_with_quantiles
 from panelcast.operators.readings import HIGHEST_PRICE, LOWEST_PRICE
@@ -33,7 +33,11 @@ HOURS_PER_EXPANSION = 10_000
 
 @dataclass(frozen=True)
 class CleaningRules:
-    """What counts as a bad price, how missing ones are filled, and whether the grid includes its last hour."""
+    """What counts as a bad price, how missing ones are filled, and whether the grid includes its last hour.
+
+    With `judge_by_past`, a price is held against those up to it instead of the whole series, so no later price decides
+    whether it is an outlier.
+    """
 
     outlier_deviations: float = 3.0
     short_series_deviations: float = 5.0
@@ -43,6 +47,24 @@ class CleaningRules:
     fill_method: str = "linear"
     missing_threshold: float = MISSING_THRESHOLD
     keep_last_hour: bool = False
+    judge_by_past: bool = False
+
+
+def _with_statistics_so_far(prices: Panel, rules: CleaningRules) -> Panel:
+    """The statistics of `flag_prices` up to each row. Prices out of range would swamp the sums and do not count."""
+    price = F.when(F.col("price").between(rules.lowest_price, rules.highest_price), F.col("price"))
+    running = {
+        "_rows": Running("sum", price.isNotNull().cast("bigint")),
+        "_sum": Running("sum", price),
+        "_squares": Running("sum", price * price),
+        "_negated_low": Running("max", -price),
+        "_high": Running("max", price),
+    }
+    mean = F.try_divide("_sum", "_rows")
+    scatter = F.greatest(F.col("_squares") - F.col("_sum") * mean, F.lit(0.0))
+    deviation = F.sqrt(F.try_divide(scatter, F.col("_rows") - 1))
+    derived = {"_mean": mean, "_deviation": deviation, "_low": -F.col("_negated_low")}
+    return prices.with_running(running).with_columns(derived).drop("_sum", "_squares", "_negated_low")
 
 
 def flag_prices(prices: Panel, rules: CleaningRules = CleaningRules()) -> Panel:
@@ -63,7 +85,8 @@ def flag_prices(prices: Panel, rules: CleaningRules = CleaningRules()) -> Panel:
         "is_outlier": F.coalesce(z_score > allowed, F.lit(False)),
         "out_of_range": F.coalesce(~price.between(rules.lowest_price, rules.highest_price), F.lit(False)),
     }
-    return prices.with_totals(totals).with_columns(flags).drop(*totals)
+    described = _with_statistics_so_far(prices, rules) if rules.judge_by_past else prices.with_totals(totals)
+    return described.with_columns(flags).drop(*totals)
 
 
 def screen_prices(prices: Panel, rules: CleaningRules = CleaningRules()) -> Panel:

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from panelcast.catalog import sql_statement
+from panelcast.operators.cleaning import CleaningRules, flag_prices
 from panelcast.operators.features import PRICE_FEATURES, engineer_features
 from panelcast.operators.panel import Panel
 from panelcast.operators.selection import apply_selection, priority_of
@@ -15,7 +16,7 @@ from panelcast.plans.features import prices
 from panelcast.plans.features.preparation import sequence_windows
 from panelcast.plans.selection.features import correlation_feature_selection, priority_feature_selection
 from tests import awkward
-from tests.helpers import assert_same_rows, run_sql, to_pandas
+from tests.helpers import assert_same_rows, row_limit, run_sql, to_pandas
 
 FAMILIES = (
     prices.calendar_fourier_features,
@@ -71,6 +72,28 @@ def test_the_delayed_table_does_not_leak_through_a_filled_price_and_keeps_its_la
     assert tables[0].price_hour_interaction_lag_24.equals(tables[0].price.shift(24) * tables[0].hour)
 
 
+def test_later_prices_do_not_decide_which_earlier_ones_the_delayed_table_keeps(spark, tmp_path):
+    calm = np.where(np.arange(300) == 150, 80, 50 + np.sin(np.arange(300)))
+    wild = np.append(calm[:200], calm[200:] + 100)
+    rows = {"series_id": np.repeat([1, 2], 300), "ts": list(awkward.hours(300)) * 2, "price": np.append(calm, wild)}
+    awkward.write_table(tmp_path, "price_readings", rows | {"reading_id": range(600)})
+    table = to_pandas(prices.processed_feature_table(spark, tmp_path, weather=False, delay=1))
+    tables = [series.sort_values("ts", ignore_index=True) for _, series in table.groupby("series_id")]
+    assert all(np.isnan(series.price[150]) for series in tables)
+    assert_same_rows(*(series[["ts", *PRICE_FEATURES]][:201] for series in tables), ["ts"])
+
+
+def test_z_scores_by_the_past_are_those_of_an_expanding_window_whole_and_in_chunks(spark):
+    price = np.append([7.0, 7.0, 7.0, 1e200], awkward.daily_prices(296, np.random.default_rng(0)))
+    series = pd.DataFrame({"ts": awkward.hours(300), "price": price})
+    past = series.price.where(series.price < 1e200).expanding()
+    expected = ((series.price - past.mean()).abs() / past.std()).where(past.min() < past.max())
+    rows = spark.createDataFrame(pd.concat([series[:80].assign(series_id=1), series.assign(series_id=2)]))
+    with row_limit(spark, 100):
+        found = to_pandas(flag_prices(Panel.of(rows), CleaningRules(judge_by_past=True)).rows)
+    assert np.allclose(found.sort_values(["series_id", "ts"]).z_score, [*expected[:80], *expected], equal_nan=True)
+
+
 def surviving_features(rows):
     x = rows[list(PRICE_FEATURES)].astype(float)
     x = x.fillna(x.dropna(axis=1, how="all").median()).fillna(0)
