@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.sources.workspace import broadcast_if_small, stage
+from panelcast.sources.workspace import broadcast_if_small, is_small, stage
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -43,11 +43,19 @@ def pick(rows: DataFrame, *names: str) -> DataFrame:
 def one_per_key(rows: DataFrame, key: str) -> DataFrame:
     """Leave out rows with a null key. Of rows that share a key, keep the greatest by the other columns in order.
 
-    Only the keys are shuffled, unless one of them does repeat.
+    Only the keys and the rows that share one are shuffled, as long as the list of the shared keys is small.
     """
     rows = rows.where(F.col(key).isNotNull())
-    if rows.groupBy(key).count().where("count > 1").count() == 0:
+    repeated = rows.groupBy(key).count().where("count > 1").select(key)
+    if repeated.count() == 0:
         return rows
+    if not is_small(repeated := stage(repeated)):
+        return _greatest_per_key(rows, key)
+    single, shared = (rows.join(F.broadcast(repeated), key, how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(_greatest_per_key(shared, key))
+
+
+def _greatest_per_key(rows: DataFrame, key: str) -> DataFrame:
     others = F.struct(*(name for name in rows.columns if name != key))
     return stage(rows.groupBy(key).agg(F.max(others).alias("row")).select(key, "row.*"))
 

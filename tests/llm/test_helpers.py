@@ -1,9 +1,10 @@
-"""Word hashing, shared keys and connected components agree with plain Python."""
+"""Word hashing, repeated ids, shared keys and connected components agree with plain Python."""
 
 from __future__ import annotations
 
 import random
 from collections import Counter
+from contextlib import nullcontext
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +14,9 @@ from hypothesis import strategies as st
 from panelcast.llm.batches import TEXT_BYTES_PER_BATCH, sorted_groups, text_batches
 from panelcast.llm.components import connected_components
 from panelcast.llm.shared_keys import shared_keys
+from panelcast.llm.tables import one_per_key
 from panelcast.llm.words import Words, mix
-from tests.llm.corpus import ASCII_LOWER, split, table
+from tests.llm.corpus import ASCII_LOWER, split, table, without_broadcasts
 
 
 @settings(deadline=None)
@@ -56,3 +58,14 @@ def test_long_paths_and_stars_are_labelled_by_their_smallest_node(spark):
     links = [*zip(path, path[1:]), *((500, leaf) for leaf in range(100, 200)), (700, 700), (500, 100)]
     found = dict(connected_components(table(spark, links, "one bigint, other bigint")).collect())
     assert found == dict.fromkeys(range(1, 40), 0) | dict.fromkeys([*range(101, 200), 500], 100)
+
+
+def test_a_few_repeated_ids_do_not_make_all_rows_move(spark):
+    single = [(doc_id, "single") for doc_id in range(2, 50)]
+    repeats = [(0, "a"), (0, "b"), (0, None), (1, None), (1, None), (None, "no id")]
+    rows = table(spark, repeats + single, "doc_id bigint, text string")
+    for setting, n_rewritten in ((nullcontext(), 2), (without_broadcasts(spark), 50)):
+        with setting:
+            found = one_per_key(rows, "doc_id")
+            assert found.orderBy("doc_id").collect() == [(0, "b"), (1, None), *single]
+            assert spark.read.parquet(*found.inputFiles()).select("doc_id").distinct().count() == n_rewritten
