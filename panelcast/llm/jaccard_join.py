@@ -11,12 +11,13 @@ Hamming distance of two sketches never exceeds the size of the sets' symmetric d
 4. Candidates are gathered around the first holder of the cell, and cut into tiles of bounded size. In a tile, a
    wider sketch with a bit per cell rules out most pairs, and the others are verified on their sets.
 
-No link is lost, but none is tested between documents that are already known to be connected.
+No link is lost, but none is tested between documents that are already known to be connected. For the links
+themselves, see `jaccard_links`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -88,8 +89,8 @@ def near_copy_groups(docs: DataFrame, similarity: Similarity = Similarity(), blo
     """
     docs = one_per_key(pick(docs, "doc_id", "text"), "doc_id")
     with small_transfers(docs.sparkSession):
-        profiles = _profiles(docs, similarity)
-        members = _neighbourhoods(docs, profiles, similarity, block_size)
+        profiles = set_profiles(docs, similarity)
+        members = neighbourhoods(docs, profiles, similarity, block_size)
         groups = connected_components(_links(docs, _tiles_within_blocks(members), similarity))
         if not (large := members.where("blocks > 1")).isEmpty():
             further = _links(docs, _tiles_across_blocks(large, groups, block_size), similarity)
@@ -100,7 +101,7 @@ def near_copy_groups(docs: DataFrame, similarity: Similarity = Similarity(), blo
 
 
 @staged_result
-def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def set_profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """doc_id, n_shingles and the representative: the first document with the same set, unless that is empty."""
 
     def describe(batch: pa.RecordBatch) -> Columns:
@@ -150,7 +151,7 @@ def sketch_cells(batch: pa.RecordBatch, similarity: Similarity) -> Columns:
 
 
 @staged_result
-def _neighbourhoods(docs: DataFrame, profiles: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
+def neighbourhoods(docs: DataFrame, profiles: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
     """Sets of representatives, named by a leader, such that both ends of every link lie in one of them.
 
     Each member has its `places`, and its neighbourhood's number of `blocks` and `pivot` (the first member).
@@ -210,25 +211,39 @@ def _tiles_across_blocks(members: DataFrame, groups: DataFrame, block_size: int)
     )
 
 
-def _links(docs: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs of labels that verified links within a tile connect."""
+def map_tiles(
+    docs: DataFrame,
+    tiles: DataFrame,
+    columns: Sequence[str],
+    similarity: Similarity,
+    kernel: Callable[[Iterator[pa.Table]], Iterator[Columns]],
+    schema: str,
+) -> DataFrame:
+    """Run `kernel` on each task's tiles, which are tables of their members' `columns` and sets of `shingles`."""
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
             shingles, sizes = similarity.sets(batch["text"])
             yield batch.drop_columns("text").append_column("shingles", list_array(bounds_of(sizes), shingles))
 
-    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    tiles = stage(tiles)
+    filled = tiles.join(among(docs, tiles), "doc_id").select(*TILE, *columns, "text")
+    gathered = filled.repartition(*TILE).sortWithinPartitions(*TILE)
+    return map_partitions(gathered, lambda batches: kernel(sorted_groups(with_sets(batches), TILE)), schema)
+
+
+def _links(docs: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pairs of labels that verified links within a tile connect."""
+
+    def connect(filled: Iterator[pa.Table]) -> Iterator[Columns]:
         links = set()
-        for tile in sorted_groups(with_sets(batches), TILE):
+        for tile in filled:
             sets, labels = tile["shingles"].combine_chunks(), tile["label"].to_numpy()
             merged = merge_linked(sets.flatten().to_numpy(), list_bounds(sets), labels, similarity)
             links.update(zip(labels[merged != labels].tolist(), merged[merged != labels].tolist()))
         yield {"label": [link[0] for link in links], "merged": [link[1] for link in links]}
 
-    tiles = stage(tiles)
-    filled = tiles.join(among(docs, tiles), "doc_id").select(*TILE, "label", "text")
-    return map_partitions(filled.repartition(*TILE).sortWithinPartitions(*TILE), connect, "label bigint, merged bigint")
+    return map_tiles(docs, tiles, ["label"], similarity, connect, "label bigint, merged bigint")
 
 
 def parity_bits(shingles: np.ndarray, sizes: np.ndarray, n_words: int) -> np.ndarray:
@@ -239,10 +254,15 @@ def parity_bits(shingles: np.ndarray, sizes: np.ndarray, n_words: int) -> np.nda
     return sketches.reshape(len(sizes), n_words)
 
 
+def filter_sketches(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """`parity_bits` that are wide enough to tell the sets of a tile apart."""
+    return parity_bits(shingles, sizes, int(sizes.mean()) * FILTER_BITS_PER_SHINGLE // 64 + 1)
+
+
 def merge_linked(shingles: np.ndarray, bounds: np.ndarray, labels: np.ndarray, similarity: Similarity) -> np.ndarray:
     """For each set of a tile, the smallest label that links and equal labels reach."""
     sizes, sets, labels = np.diff(bounds), np.split(shingles, bounds[1:-1]), labels.copy()
-    sketches = parity_bits(shingles, sizes, int(sizes.mean()) * FILTER_BITS_PER_SHINGLE // 64 + 1)
+    sketches = filter_sketches(shingles, sizes)
     for this in range(len(sizes) - 1):
         others = this + np.flatnonzero(labels[this:] != labels[this])
         allowed = similarity.max_difference(sizes[this] + sizes[others])
