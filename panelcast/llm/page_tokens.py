@@ -10,6 +10,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from itertools import pairwise
 from operator import attrgetter
 
 # Elements whose content is not text of the page.
@@ -44,7 +45,11 @@ CLUTTER_HINTS = frozenset(
     "menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply responses search "
     "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
-CONTENT_HINTS = frozenset("article content entry main post story".split())
+ARTICLE_HINTS = frozenset("article entry post story".split())
+CONTENT_HINTS = ARTICLE_HINTS | {"content", "main"}
+# Words that are written in one with a hint, as in "siteFooter" and "commentlist".
+HINT_PREFIXES = "bottom left main page reader right site sub top user"
+HINT_SUFFIXES = "area bar block body box container form item links list section slot text unit wrap wrapper"
 # What text counts for when the core of a page is sought. Shorter blocks may stand between headline and text.
 ZONE_FACTORS = {"plain": 1, "content": 3, "article": 6}
 HEADLINE_FACTOR = 6
@@ -57,8 +62,12 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S+))?""")
-# A class such as "has-sidebar" describes a neighbour, not the element itself.
-_HINT = re.compile(r"\b(?:has|no|with|without)[-_]\S+|[a-z]+")
+# Classes such as "has-sidebar" and "tag-social" describe a neighbour or a topic, not the element itself.
+_HINT = re.compile(
+    r"\b(?:category|has|no|tag|with|without)[-_]\S+"
+    rf"|(?<![a-z0-9])(?:{HINT_PREFIXES.replace(' ', '|')})?({'|'.join(sorted(CLUTTER_HINTS | CONTENT_HINTS))})"
+    rf"(?:{HINT_SUFFIXES.replace(' ', '|')})?(?:\d+(?:x\d+)?)?(?![a-z0-9])"
+)
 # Python refuses to read very long numbers, and eight digits are already beyond every character.
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none")
@@ -76,11 +85,20 @@ class Element:
     style_class: str = ""
     in_link: bool = False
     in_core: bool = False
+    has_end_tag: bool = False
     # The nearest element, this one included, that begins a line, and the nearest that lays out the page.
     line: Element | None = None
     box: Element | None = None
-    # The element with which the clutter around this one begins.
-    clutter_root: Element | None = None
+
+    @property
+    def is_whole_page(self) -> bool:
+        """Whether this is the body, or what stands for it."""
+        return self.name in ("", "html", "body")
+
+    @property
+    def may_wrap_page(self) -> bool:
+        """Whether this is clutter by weak evidence only: as a form, by its class, or for want of an end tag."""
+        return self.zone == "clutter" and not (self.has_end_tag and self.name in CLUTTER_TAGS - {"form"})
 
 
 @dataclass(slots=True)
@@ -102,8 +120,14 @@ class Token:
     size: int = 1
 
 
-def _zone(parent_zone: str, name: str, values: dict[str, str], is_wrapper: bool) -> str:
-    hints = frozenset(_HINT.findall(" ".join(values[key] for key in ("class", "id", "role") if key in values)))
+def _holds_article(element: Element) -> bool:
+    named_so = not ARTICLE_HINTS.isdisjoint(_HINT.findall(element.style_class))
+    return element.zone == "article" or element.name == "main" or named_so
+
+
+def _zone(parent: Element, name: str, values: dict[str, str], is_wrapper: bool) -> str:
+    names = " ".join(values[key] for key in ("class", "id", "role") if key in values)
+    hints = {*_HINT.findall(names), values.get("aria-label", "").strip("'\"")}
     signs = set() if is_wrapper else hints & CLUTTER_HINTS | CLUTTER_TAGS & {name}
     if name in ("html", "body"):
         return "plain"
@@ -111,35 +135,33 @@ def _zone(parent_zone: str, name: str, values: dict[str, str], is_wrapper: bool)
         return "clutter"
     if name == "main":
         return "content"
-    if signs == {"header"} and (parent_zone == "article" or hints & CONTENT_HINTS - {"main"}):
-        return parent_zone
-    if signs or parent_zone == "clutter":
+    if signs == {"header"} and (_holds_article(parent) or hints & CONTENT_HINTS - {"main"}):
+        return parent.zone
+    if signs or parent.zone == "clutter":
         return "clutter"
-    if "article" in (name, parent_zone):
+    if "article" in (name, parent.zone):
         return "article"
-    return "content" if hints & CONTENT_HINTS else parent_zone
+    return "content" if hints & CONTENT_HINTS else parent.zone
 
 
 def _child(parent: Element, name: str, attributes: str, is_wrapper: bool) -> Element:
     values = dict(_ATTRIBUTE.findall(attributes.lower())) if attributes else {}
     in_link = "href" in values or parent.in_link and name in INLINE
-    element = Element(name, _zone(parent.zone, name, values, is_wrapper), parent, values.get("class", ""), in_link)
+    element = Element(name, _zone(parent, name, values, is_wrapper), parent, values.get("class", ""), in_link)
     element.line = parent.line if name in INLINE else element
     within_text = name in INLINE or name in KINDS or parent.zone == "article"
     element.box = parent.box if within_text else element
-    if element.zone == "clutter":
-        element.clutter_root = parent.clutter_root or element
     return element
 
 
 class _Page:
     """The elements of a page, and its `sequence` of blocks and of the elements whose tags break the line.
 
-    `wrapper` is the place of an element that does not count as clutter, whatever it announces.
+    `wrappers` are the places of elements that do not count as clutter, whatever they announce.
     """
 
-    def __init__(self, markup: str, wrapper: int | None = None):
-        self.wrapper = wrapper
+    def __init__(self, markup: str, wrappers: frozenset[int] = frozenset()):
+        self.wrappers = wrappers
         root = Element("")
         root.line = root.box = root
         self.elements, self.open, self.open_names = [root], [root], Counter()
@@ -158,16 +180,26 @@ class _Page:
         for block in self.blocks:
             block.text = " ".join("".join(block.parts).split())
 
-    def mistaken_wrapper(self) -> int | None:
-        """The place of a form, or a box with a class like "sidebar-left", that holds the headline and most text."""
+    def mistaken_wrappers(self) -> frozenset[int]:
+        """The places of forms, and of boxes with a class like "sidebar-left", that hold the headline and most text.
+
+        On a page with no headline and nothing but clutter, a single article stands in for the headline.
+        """
+        anchors = {block.element for block in self.blocks if block.element.name == "h1"}
+        if not anchors and not any(map(_is_running, self.blocks)):
+            articles = {element for element in self.elements if element.name == "article"}
+            anchors = articles if len(articles) == 1 else set()
+        if {anchor.zone for anchor in anchors} != {"clutter"}:
+            return frozenset()
         masses = Counter()
         for block in self.blocks:
-            masses[block.element.clutter_root] += len(block.text)
-        roots = [block.element.clutter_root for block in self.blocks if block.element.name == "h1"]
-        for root in roots if all(roots) else ():
-            if root.name not in CLUTTER_TAGS - {"form"} and 2 * masses[root] > masses.total():
-                return self.elements.index(root)
-        return None
+            masses[block.element] += len(block.text)
+        for element in reversed(self.elements[1:]):
+            masses[element.parent] += masses[element]
+            if element in anchors:
+                anchors.add(element.parent)
+        wrappers = {held for held in anchors if held.may_wrap_page and 2 * masses[held] > masses[self.elements[0]]}
+        return frozenset(place for place, element in enumerate(self.elements) if element in wrappers)
 
     def _add_text(self, text: str) -> None:
         element = self.open[-1]
@@ -182,7 +214,7 @@ class _Page:
         ended = () if name in INLINE or name == "br" else ("p", *IMPLIED_ENDS.get(name, ()))
         while (line := self.open[-1].line.name) in ended:
             self._close(line)
-        element = _child(self.open[-1], name, attributes, is_wrapper=len(self.elements) == self.wrapper)
+        element = _child(self.open[-1], name, attributes, is_wrapper=len(self.elements) in self.wrappers)
         self.elements.append(element)
         if name not in INLINE:
             self.sequence.append(element)
@@ -197,6 +229,7 @@ class _Page:
             element = self.open.pop()
             self.open_names[element.name] -= 1
             if element.name == name:
+                element.has_end_tag = True
                 break
         if name not in INLINE:
             self.sequence.append(element)
@@ -206,12 +239,26 @@ def _is_links(block: Block) -> bool:
     return 2 * block.link_chars > len(block.text)
 
 
+def _is_running(block: Block) -> bool:
+    return bool(block.text) and block.element.zone != "clutter" and not _is_links(block)
+
+
+def _heading_before(core: Element, running: list[Block]) -> Element | None:
+    """A lesser heading that stands just before the core, in the box around it."""
+    for before, block in pairwise(running):
+        if block.element.box is core:
+            is_beside = before.element.box is core.parent and not core.parent.is_whole_page
+            return before.element if is_beside and KINDS.get(before.element.name) == "heading" else None
+    return None
+
+
 def _mark_core(elements: list[Element], blocks: list[Block]) -> None:
     """Mark what lies in the box with the most running text, in its like siblings, and in the headline before it.
 
-    Text counts for more where the markup announces an article, and in the box in which it follows a headline.
+    Text counts for more where the markup announces an article, and in the box in which it follows a headline. A box
+    with both the headline and several paragraphs counts for more again, so that long comments do not outweigh it.
     """
-    running = [block for block in blocks if block.text and block.element.zone != "clutter" and not _is_links(block)]
+    running = list(filter(_is_running, blocks))
     masses, headlines, headline = Counter(), {}, None
     for block in running:
         masses[block.element.box] += len(block.text) * ZONE_FACTORS[block.element.zone]
@@ -222,10 +269,14 @@ def _mark_core(elements: list[Element], blocks: list[Block]) -> None:
             headline = headline if len(block.text) < BYLINE_CHARS else None
     if not masses:
         return
-    core = max(masses, key=lambda box: masses[box] * (HEADLINE_FACTOR if box in headlines else 1))
-    headline = headlines.get(core)
+    paragraphs = Counter(block.element.box for block in running if len(block.text) >= BYLINE_CHARS)
+    for box, headline in headlines.items():
+        is_complete = headline.box is box and paragraphs[box] > 1 and not box.is_whole_page
+        masses[box] *= HEADLINE_FACTOR ** (1 + is_complete)
+    core = max(masses, key=masses.get)
+    headline = headlines.get(core) or _heading_before(core, running)
     # Boxes without a class are alike only by sharing a headline; otherwise all parts of a page would be.
-    shares_headline = headline and headline.box is core.parent and core.parent.name not in ("", "body")
+    shares_headline = headline and headline.box is core.parent and not core.parent.is_whole_page
     repeatable = core.style_class or core.name == "section" or shares_headline
     likeness = attrgetter("parent", "name", "style_class")
     for element in elements:
@@ -236,18 +287,20 @@ def _mark_core(elements: list[Element], blocks: list[Block]) -> None:
 def page_tokens(markup: str) -> list[Token]:
     """The line-breaking tags and the blocks of a page in order. Blocks have references decoded and single spaces."""
     page = _Page(markup)
-    if (wrapper := page.mistaken_wrapper()) is not None:
-        page = _Page(markup, wrapper)
+    if wrappers := page.mistaken_wrappers():
+        page = _Page(markup, wrappers)
     _mark_core(page.elements, page.blocks)
 
     tokens = []
     for item in page.sequence:
         element = item.element if isinstance(item, Block) else item
         place, kind = "core" if element.in_core else "outside", KINDS.get(element.name, "box")
+        # The more telling part comes first, since a context that was never seen falls back on its beginning.
+        setting = (element.zone, place) if element.zone == "clutter" else (place, element.zone)
         if item is element:
-            tokens.append(Token(("tag", element.zone, place, kind)))
+            tokens.append(Token(("tag", *setting, kind)))
         elif item.text:
             size = item.text.count(" ") + 1
             style, length = "links" if _is_links(item) else "text", "short" if size < 10 else "long"
-            tokens.append(Token(("word", element.zone, place, style, kind, length), item.text, size))
+            tokens.append(Token(("word", *setting, style, kind, length), item.text, size))
     return tokens

@@ -32,6 +32,15 @@ UNSEEN_LAYOUTS = (
     "<DIV ID='Nav'>{links}</DIV></span></div><DIV CLASS='story-content'>{article}",
     "<form id=page><div class=menu>{links}</div><div>{article}</div><div class=footer>{noise}</div></form>",
 )
+MISLEADING_LAYOUTS = (
+    "<div class=postBody>{article}<div class=adSlot>{noise}</div><ol id=commentlist><li>{noise}</ol></div>",
+    "<h1 class=masthead>Site</h1><div class=css-1ad3f>{article}<div aria-label='Advertisement'>{noise}</div></div>",
+    "<form><div class=content-sidebar-wrap><div>{article}</div><div class=sidebar>{noise}</div></div></form>",
+    "<header><h1>Site</h1></header><article class='post tag-social'>{article}</article><p id=comments>{noise}</p>",
+    "<nav>{links}<article>{article}</article><footer>{noise}</footer>",
+    "<div>{article}</div><div>" + "<p>{noise}</p>" * 40 + "</div>",
+    "<div>{article}</div><section>" + ("<article>" + "<p>{noise}</p>" * 6 + "</article>") * 3 + "</section>",
+)
 
 
 def page(layout, seed):
@@ -53,13 +62,26 @@ def test_the_scan_finds_the_highest_sum_of_all_regions(scores):
     assert sum(scores[best_region(scores)]) == max(sums)
 
 
-@pytest.mark.parametrize("layout", UNSEEN_LAYOUTS)
+@pytest.mark.parametrize("layout", UNSEEN_LAYOUTS + MISLEADING_LAYOUTS)
 def test_the_article_is_found_in_an_unseen_layout(weights, layout):
     markup, article = page(layout, 100)
     assert main_text_of(markup, weights) == article
     assert all((weights.score(token) > 0) == bool(token.text) for token in page_tokens(markup))
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<header>Site</header><main><header><h1>{}</h1></header><p>{}</p></main>",
+        "<div class=post><h2>{}</h2><div class=entry><p>{}</p></div></div><div>All rights reserved</div>",
+        "<div class='layout sidebar-right'><article><h2>{}</h2><p>{}</p></article><aside>More</aside></div>",
+    ],
+)
+def test_the_title_is_kept_wherever_the_layout_puts_it(weights, layout):
+    lines = prose(1, 6), prose(2, 60)
+    assert main_text_of(layout.format(*lines), weights) == "\n".join(lines)
+
+
 def test_references_white_space_and_clutter_within_the_article(weights):
     markup = """<title>No</title><script>write("<p>no</p>")</script><article><header><h1>A &amp; B</h1></header>
         <p title="a > b">un<i>broken</i>  &lt;p&gt;\n 1 < 2 &#233;&#x1F642; <a href=/x>link</a><!-- <p>no --></p>
