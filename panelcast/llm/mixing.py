@@ -6,6 +6,7 @@
    by falling quotient. Consecutive seats make a shard, so each shard has an integer quota of each source, and a
    training run that stops after any shard has seen the right mix.
 4. A seeded draw decides which blocks fill a source's seats. An epoch is used up before the next begins.
+5. Unless the size of blocks is given, each source ends with one short block that holds the rest of its target.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from panelcast.llm.tables import one_per_key, pick
 from panelcast.sources.workspace import broadcast_if_small, stage
 
 MAX_BLOCK_WORDS = 1024
-# Blocks shrink until the smallest target has this many, which rounding then misses by about 1% at most ...
+# Blocks shrink until the smallest target has this many, which spreads it over the shards ...
 BLOCKS_PER_TARGET = 50
 # ... but not so far that there are more than this many in all, besides this many for each document.
 BASE_BLOCKS, BLOCKS_PER_DOCUMENT = 1_000_000, 4
@@ -64,6 +65,7 @@ def mix_sources(
     A null source is a source, one without a positive weight gets nothing, and null or wordless texts have size 0.
     Equal quotients go to the source that is first by code point. Rows without doc_id are left out, and of rows that
     share one, that with the greatest text counts. The mix depends on the seed, but not on how rows are partitioned.
+    Targets are met to the word. With `block_words`, blocks are not cut short and targets are rounded to whole ones.
     """
     docs = one_per_key(pick(docs, "doc_id", "text", "source"), "doc_id")
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("bigint")
@@ -73,14 +75,22 @@ def mix_sources(
 
     wanted = sources.where("target > 0")
     total, smallest, n_documents = wanted.agg(F.sum("target"), F.min("target"), F.sum("n_documents")).fillna(0).first()
+    whole_blocks = bool(block_words)
     block_words = block_words or _block_words(total, smallest, n_documents)
     n_seats = round(total / block_words)
 
     blocks = stage(_numbered(wanted, F.ceil(F.col("source_size") * max_epochs / block_words)))
-    seats = stage(_apportion(blocks, total, n_seats).withColumn("shard", F.expr(f"seat div {blocks_per_shard}")))
+    seats = _apportion(blocks, total, n_seats)
+    if whole_blocks:
+        room = F.when(F.col("seat") < n_seats, block_words)
+    else:
+        room = F.least(F.round("target").cast("bigint") - F.col("turn") * block_words, F.lit(block_words))
+    seats = seats.withColumn("room", room).where("room > 0").drop("target")
+    seats = stage(seats.withColumn("shard", F.expr(f"seat div {blocks_per_shard}")))
     drawn = _draw(blocks, block_words, n_seats, seed).join(seats, ["source_number", "turn"])
     pieces = _pieces(sized.where("size > 0 and target > 0"), block_words, max_epochs, n_documents, seed)
-    pieces = pieces.join(drawn, ["source_number", "block"])
+    pieces = pieces.join(drawn, ["source_number", "block"]).where("words_before < room")
+    pieces = pieces.withColumn("n_words", F.least("n_words", F.col("room") - F.col("words_before")).cast("int"))
     pieces = stage(pieces.select("seat", "shard", "doc_id", "epoch", "first_word", "n_words"))
 
     taken = pieces.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
@@ -160,15 +170,14 @@ def _sum_before(
 
 
 def _apportion(turns: DataFrame, total: float, n_seats: int) -> DataFrame:
-    """source_number, turn and seat of the `n_seats` highest quotients."""
+    """source_number, target, turn and seat by falling quotient, for more turns than `n_seats` can give a source."""
     divisor = 2 * F.col("number") + 1
     # This falls as the quotient rises and is close to the seat itself, so it cuts the order into even buckets.
     due = divisor / F.col("target") * (total / 2)
     bucket = F.floor(F.least(due, F.lit(2.0 * n_seats)) / (math.isqrt(n_seats) + 1))
     within_reach = turns.where(F.col("number") <= 2 * F.col("target") / (total or 1) * n_seats + 1)
     ranked = _sum_before(within_reach, [], bucket, [divisor / F.col("target"), "source_number"], F.lit(1))
-    seats = ranked.select("source_number", F.col("number").alias("turn"), F.col("before").alias("seat"))
-    return seats.where(F.col("seat") < n_seats)
+    return ranked.select("source_number", "target", F.col("number").alias("turn"), F.col("before").alias("seat"))
 
 
 def _draw(blocks: DataFrame, block_words: int, n_seats: int, seed: int) -> DataFrame:
@@ -183,7 +192,7 @@ def _draw(blocks: DataFrame, block_words: int, n_seats: int, seed: int) -> DataF
 
 
 def _pieces(sized: DataFrame, block_words: int, max_epochs: int, n_documents: int, seed: int) -> DataFrame:
-    """The words of each document that fall into each block of its source."""
+    """The words of each document that fall into each block of its source, and the block's `words_before` them."""
     lot = F.xxhash64(F.lit(seed), "doc_id")
     narrow = sized.select("source_number", "source_size", "doc_id", "size")
     bucket = F.pmod(lot, math.isqrt(n_documents) + 1)
@@ -194,4 +203,6 @@ def _pieces(sized: DataFrame, block_words: int, max_epochs: int, n_documents: in
     block_start = F.col("block") * block_words - F.col("start")
     first_word, end_word = F.greatest(block_start, F.lit(0)), F.least(block_start + block_words, "size")
     extent = first_word.cast("int").alias("first_word"), (end_word - first_word).cast("int").alias("n_words")
-    return placed.withColumn("block", F.explode(blocks)).select("source_number", "block", "doc_id", "epoch", *extent)
+    words_before = (first_word - block_start).alias("words_before")
+    pieces = placed.withColumn("block", F.explode(blocks))
+    return pieces.select("source_number", "block", "doc_id", "epoch", *extent, words_before)

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from panelcast.llm import mixing
 from panelcast.llm.jobs import source_mix, standard_mix
 from panelcast.llm.mixing import mix_sources, mixed_texts
 from tests.llm import corpus
@@ -56,6 +57,16 @@ def test_odd_rows_are_mixed_alike_however_they_are_partitioned(spark):
         assert sorted(standard_mix(corpus.with_clashing_columns(again)).documents.collect()) == sorted(found)
 
 
+def test_small_sources_meet_their_targets_when_blocks_cannot_shrink(spark, monkeypatch):
+    # On a large table, the number of documents alone bounds that of blocks.
+    monkeypatch.setattr(mixing, "BASE_BLOCKS", 0)
+    rows = [(doc_id, prose(doc_id, 400), "en", "abc"[doc_id % 3]) for doc_id in range(60)]
+    rows += [(60, prose(60, 20), "en", "tiny"), (61, prose(61, 100), "en", "small"), (62, prose(62, 330), "en", "z")]
+    mix = standard_mix(documents(spark, rows))
+    assert mix.block_words > 100
+    assert_meets_its_targets(mix.documents.collect(), rows)
+
+
 def test_shards_get_their_seats_by_highest_quotient_and_fill_them_with_whole_blocks(spark):
     weights, block_words, blocks_per_shard = {"a": 6.0, "b": 3.0, "c": 3.0, "d": 1.0}, 16, 7
     rows = [(doc_id, prose(doc_id, 40), "en", "abcde"[doc_id % 5]) for doc_id in range(50)]
