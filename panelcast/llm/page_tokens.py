@@ -85,6 +85,8 @@ class Element:
     style_class: str = ""
     in_link: bool = False
     in_core: bool = False
+    # Before, between or after the parts of the core, for the rest of the box that frames the article.
+    side: str = ""
     has_end_tag: bool = False
     # The nearest element, this one included, that begins a line, and the nearest that lays out the page.
     line: Element | None = None
@@ -120,9 +122,13 @@ class Token:
     size: int = 1
 
 
+def _is_named_article(element: Element) -> bool:
+    is_article = element.name == "article" and element.zone == "article"
+    return is_article or not ARTICLE_HINTS.isdisjoint(_HINT.findall(element.style_class))
+
+
 def _holds_article(element: Element) -> bool:
-    named_so = not ARTICLE_HINTS.isdisjoint(_HINT.findall(element.style_class))
-    return element.zone == "article" or element.name == "main" or named_so
+    return element.zone == "article" or element.name == "main" or _is_named_article(element)
 
 
 def _zone(parent: Element, name: str, values: dict[str, str], is_wrapper: bool) -> str:
@@ -284,12 +290,41 @@ def _mark_core(elements: list[Element], blocks: list[Block]) -> None:
         element.in_core = bool(is_root or element.parent and element.parent.in_core)
 
 
+def _mark_sides(elements: list[Element], blocks: list[Block]) -> None:
+    """Mark what lies beside the core, from the headline on, in the nearest box that has it or is named an article."""
+    core = [element for element in elements if element.in_core]
+    if not core:
+        return
+    headlines = {}
+    for block in filter(_is_running, blocks):
+        if block.element.name == "h1":
+            headlines.setdefault(block.element.box, block.element)
+    frame = core[-1]
+    while frame and (frame.in_core or frame not in headlines) and not _is_named_article(frame):
+        frame = frame.parent
+    if not frame or frame.in_core or frame.is_whole_page:
+        return
+    headline = headlines.get(frame)
+    if headline and not headline.in_core and any(other.in_core for other in headlines.values()):
+        return
+    framed, side = {frame}, "" if headline else "before"
+    for element in elements:
+        if element.parent in framed:
+            framed.add(element)
+            if element.in_core and element.line.name != "h1":
+                side = "after" if element is core[-1] else "between"
+            elif element is headline:
+                side = side or "before"
+            element.side = "" if element.in_core else side
+
+
 def page_tokens(markup: str) -> list[Token]:
     """The line-breaking tags and the blocks of a page in order. Blocks have references decoded and single spaces."""
     page = _Page(markup)
     if wrappers := page.mistaken_wrappers():
         page = _Page(markup, wrappers)
     _mark_core(page.elements, page.blocks)
+    _mark_sides(page.elements, page.blocks)
 
     tokens = []
     for item in page.sequence:
@@ -297,6 +332,8 @@ def page_tokens(markup: str) -> list[Token]:
         place, kind = "core" if element.in_core else "outside", KINDS.get(element.name, "box")
         # The more telling part comes first, since a context that was never seen falls back on its beginning.
         setting = (element.zone, place) if element.zone == "clutter" else (place, element.zone)
+        if element.side and element.zone != "clutter":
+            setting = (*setting, element.side)
         if item is element:
             tokens.append(Token(("tag", *setting, kind)))
         elif item.text:

@@ -82,6 +82,24 @@ def test_the_title_is_kept_wherever_the_layout_puts_it(weights, layout):
     assert main_text_of(layout.format(*lines), weights) == "\n".join(lines)
 
 
+def test_an_article_is_found_whole_across_unlike_boxes(spark):
+    def spread(layout, sizes, seed):
+        lines = [prose(seed + place, size) for place, size in enumerate(sizes)]
+        noise = f"<div><p>{prose(seed + 9, 30)}</p></div><div>{prose(seed + 8, 30)}</div>" * 2
+        return f"<main>{layout.format(*lines)}{noise}</main>", "\n".join(lines)
+
+    bare = "<div class=post><h1>{}</h1><div class=lead>{}</div><div class=text>{}</div></div>"
+    parts = "<div class=story><h1>{}</h1><div class=one><p>{}</p></div><div class=two><p>{}</p></div></div>"
+    cases = (bare, (6, 18, 330)), (parts, (6, 90, 70))
+    rows = [page(layout, seed) for layout in TRAINING_LAYOUTS for seed in range(0, 50, 10)]
+    rows += [spread(*case, seed) for case in cases for seed in range(0, 50, 10)]
+    weights = fit_token_weights(corpus.table(spark, rows, "html string, text string"))
+
+    others = [page(layout, 100) for layout in UNSEEN_LAYOUTS + MISLEADING_LAYOUTS]
+    for markup, article in [spread(*case, 100) for case in cases] + others:
+        assert main_text_of(markup, weights) == article
+
+
 def test_references_white_space_and_clutter_within_the_article(weights):
     markup = """<title>No</title><script>write("<p>no</p>")</script><article><header><h1>A &amp; B</h1></header>
         <p title="a > b">un<i>broken</i>  &lt;p&gt;\n 1 < 2 &#233;&#x1F642; <a href=/x>link</a><!-- <p>no --></p>
