@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import gc
+import tracemalloc
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -78,3 +81,19 @@ def test_chunks_agree_on_a_full_size_resample():
     assert (counts.sum(axis=0) == 1030).all()
     assert counts.mean(axis=1) == pytest.approx([100] * 10 + [30], abs=1.5)
     assert counts[0].var() == pytest.approx(100 * (1 - 100 / 1030), rel=0.2)
+
+
+@pytest.mark.parametrize(
+    "statistic", [lambda x: trailing.moments(x, [168]), lambda x: trailing.correlation(x, -x, 168)]
+)
+def test_trailing_statistics_free_their_arrays_without_a_garbage_collection(statistic):
+    values = np.arange(20_000.0)
+    gc.disable()
+    tracemalloc.start()
+    try:
+        statistic(values)
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+        gc.enable()
+    assert held < values.nbytes
