@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.operators import chunks, long_series, panel
+from panelcast.operators import chunks, long_series, panel, readings
 from panelcast.operators.long_series import Running
 from panelcast.operators.panel import Panel
 from panelcast.operators.quantiles import quantiles
@@ -115,3 +115,16 @@ def test_states_are_merged_in_order_and_a_few_at_a_time(hot_panel, monkeypatch):
 def test_a_panel_needs_its_time_column(spark, rows):
     with pytest.raises(ValueError, match="missing: ts"):
         Panel.of(spark.createDataFrame(rows.drop(columns="ts")))
+
+
+def most_rows_in_a_task(spark, monkeypatch, first_prices):
+    monkeypatch.setattr(panel, "ROWS_PER_TASK", 200)
+    arrivals = spark.range(600 * spark.sparkContext.defaultParallelism)
+    kept = first_prices(arrivals.selectExpr("id AS reading_id", "id div 5 AS series_id", "id % 4 AS ts", "1D AS price"))
+    sizes = to_pandas(kept.withColumn("task", F.spark_partition_id())).task.value_counts()
+    assert sizes.sum() == arrivals.count() * 4 // 5
+    return sizes.max()
+
+
+def test_the_tasks_of_short_series_do_not_grow_with_the_table(spark, monkeypatch):
+    assert most_rows_in_a_task(spark, monkeypatch, lambda rows: readings.price_panel(rows).rows) < 300
