@@ -128,3 +128,7 @@ def most_rows_in_a_task(spark, monkeypatch, first_prices):
 
 def test_the_tasks_of_short_series_do_not_grow_with_the_table(spark, monkeypatch):
     assert most_rows_in_a_task(spark, monkeypatch, lambda rows: readings.price_panel(rows).rows) < 300
+
+
+def test_the_tasks_that_drop_repeats_do_not_grow_with_the_table(spark, monkeypatch):
+    assert most_rows_in_a_task(spark, monkeypatch, readings.first_prices) < 300
