@@ -11,7 +11,7 @@ from panelcast.operators import chunks, long_series, panel, readings
 from panelcast.operators.long_series import Running
 from panelcast.operators.panel import Panel
 from panelcast.operators.quantiles import quantiles
-from tests.helpers import assert_same_rows, row_limit, to_pandas
+from tests.helpers import assert_same_rows, row_limit, setting, to_pandas
 
 LIMIT = 200
 CHUNK_ROWS = LIMIT // panel.CHUNKS_PER_LIMIT
@@ -132,3 +132,15 @@ def test_the_tasks_of_short_series_do_not_grow_with_the_table(spark, monkeypatch
 
 def test_the_tasks_that_drop_repeats_do_not_grow_with_the_table(spark, monkeypatch):
     assert most_rows_in_a_task(spark, monkeypatch, readings.first_prices) < 300
+
+
+def test_columns_that_a_kernel_added_reach_the_next_one_without_a_shuffle(spark, rows, capsys):
+    narrow = Panel.of(spark.createDataFrame(rows))
+    wide = chunks.with_arrays(narrow, lambda chunk: {"twice": 2 * chunk["value"]}, ["twice"], before=0)
+    later = wide.section(F.col("position") > 0)
+    totals = chunks.map_chunks(later, ["twice"], lambda chunk: {"total": chunk["twice"].sum()}, "total double")
+    totals.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    expected = rows.groupby("series_id").value.agg(total=lambda values: 2 * values.iloc[1:].sum()).reset_index()
+    with setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", 1000):
+        assert_same_rows(totals, expected)
