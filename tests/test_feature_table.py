@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from panelcast.catalog import sql_statement
@@ -160,3 +161,10 @@ def test_windows_can_have_several_inputs_and_targets(spark, tmp_path):
         ([(10, 0), (11, 1)], [12, 13, 14], "train"),
         ([(11, 1), (12, 2)], [13, 14, 15], "validation"),
     ]
+
+
+def test_the_stored_feature_table_packs_its_repeating_columns(spark, awkward_dir, tmp_path):
+    prices.processed_feature_table(spark, awkward_dir, tmp_path)
+    stored = pq.read_metadata(max((tmp_path / "features").glob("*.parquet"), key=lambda path: path.stat().st_size))
+    column = stored.row_group(0).column(stored.schema.names.index("hour_sin"))
+    assert column.has_dictionary_page and column.compression == "ZSTD"
