@@ -43,7 +43,7 @@ from panelcast.llm.components import connected_components
 from panelcast.llm.shared_keys import shared_keys
 from panelcast.llm.tables import among, one_per_key, pick
 from panelcast.llm.words import Words, mix
-from panelcast.sources.workspace import stage, staged_result
+from panelcast.sources.workspace import stage, staged_result, temporary_shuffles
 
 # Sets of up to 2**5 shingles share a band, in which nearly every shingle has a cell to itself.
 LOWEST_BAND = 5
@@ -88,7 +88,7 @@ def near_copy_groups(docs: DataFrame, similarity: Similarity = Similarity(), blo
     share one, that with the greatest text counts. A task holds two blocks of about `block_size` documents at most.
     """
     docs = one_per_key(pick(docs, "doc_id", "text"), "doc_id")
-    with small_transfers(docs.sparkSession):
+    with small_transfers(docs.sparkSession), temporary_shuffles(docs.sparkSession):
         profiles = set_profiles(docs, similarity)
         members = neighbourhoods(docs, profiles, similarity, block_size)
         groups = connected_components(_links(docs, _tiles_within_blocks(members), similarity))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
+from panelcast.llm import jaccard_join
 from panelcast.llm.tables import among
 from panelcast.sources.workspace import stage
 from tests.llm import corpus
@@ -26,3 +27,17 @@ def test_a_list_too_large_to_broadcast_does_not_shuffle_the_other_texts(spark):
         chosen = among(docs, stage(spark.range(0, 20_000, 100)), "id")
         assert bytes_left_by(spark, chosen.collect) < 20_000 * 128 / 10
         assert sorted(row.doc_id for row in chosen.collect()) == list(range(0, 20_000, 100))
+
+
+def test_the_jaccard_join_frees_the_shuffled_sketches_before_its_next_step(spark, monkeypatch):
+    shared_keys, left = jaccard_join.shared_keys, []
+
+    def recording(*arguments):
+        cells = []
+        left.append(bytes_left_by(spark, lambda: cells.append(shared_keys(*arguments))))
+        return cells[0]
+
+    monkeypatch.setattr(jaccard_join, "shared_keys", recording)
+    texts = [corpus.prose(seed, 2000) for seed in range(40)]
+    jaccard_join.near_copy_groups(corpus.documents(spark, enumerate(texts)))
+    assert left == [0]
