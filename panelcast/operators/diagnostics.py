@@ -14,7 +14,7 @@ from panelcast.functions.arrow import Result
 from panelcast.functions.clock import HOURS_PER_DAY
 from panelcast.functions.options import check_choices
 from panelcast.functions.scatter import RANK_CUTOFF, Scatter
-from panelcast.operators.chunks import Chunk, fold_chunks
+from panelcast.operators.chunks import Chunk, fold_chunks, map_chunks
 from panelcast.operators.lags import PERFECT_FIT, LagSummary, differenced, fold_lags, lag_rows
 from panelcast.operators.long_series import LENGTH, POSITION, Running
 from panelcast.operators.panel import Panel
@@ -106,15 +106,18 @@ def _centred(panel: Panel, column: str, min_rows: int, min_span: float) -> Panel
     return varied.select((F.col(column) - F.col("_mean")).alias("_centred"))
 
 
+def _lagged_products(values: np.ndarray, own: slice, max_lag: int) -> np.ndarray:
+    """The summed products of the `own` values with those 0 to `max_lag` rows earlier."""
+    return np.array([values[own] @ trailing.shifted(values, lag, fill=0.0)[own] for lag in range(max_lag + 1)])
+
+
 def _fold_autocovariances(
     centred: Panel, max_lag: Callable[[int], int], finish: Callable[[int, np.ndarray], Result], schema: str
 ) -> DataFrame:
     """Hand `finish` each series' length and its summed products of values 0 to `max_lag(length)` rows apart."""
 
     def summarise(chunk: Chunk) -> tuple[int, np.ndarray]:
-        values = chunk["_centred"]
-        earlier = (trailing.shifted(values, lag, fill=0.0)[chunk.own] for lag in range(max_lag(chunk.length) + 1))
-        return chunk.length, np.array([values[chunk.own] @ other for other in earlier])
+        return chunk.length, _lagged_products(chunk["_centred"], chunk.own, max_lag(chunk.length))
 
     def merge(states: list) -> tuple[int, np.ndarray]:
         lengths, products = zip(*states)
@@ -124,23 +127,45 @@ def _fold_autocovariances(
     return fold_chunks(centred, ["_centred"], summarise, merge, lambda state: finish(*state), schema, before)
 
 
+def _kpss_pilot_lags(length: int) -> int:
+    """The number of autocovariances from which the bandwidth is chosen."""
+    return int(length ** (2 / 9))
+
+
+def _kpss_bandwidth(length: int, products: np.ndarray) -> int:
+    level = 2 * products.sum() - products[0]
+    slope = 2 * np.arange(len(products)) @ products
+    wanted = BARTLETT_CONSTANT * (length * (slope / level) ** 2) ** (1 / 3) if level else length
+    return int(min(wanted, length - 1))
+
+
 def _kpss_bandwidths(centred: Panel) -> DataFrame:
     def finish(length: int, products: np.ndarray) -> Result:
-        level = 2 * products.sum() - products[0]
-        slope = 2 * np.arange(len(products)) @ products
-        wanted = BARTLETT_CONSTANT * (length * (slope / level) ** 2) ** (1 / 3) if level else length
-        return [{"used_lags": int(min(wanted, length - 1))}]
+        return [{"used_lags": _kpss_bandwidth(length, products)}]
 
-    return _fold_autocovariances(centred, lambda length: int(length ** (2 / 9)), finish, "used_lags bigint")
+    return _fold_autocovariances(centred, _kpss_pilot_lags, finish, "used_lags bigint")
 
 
-def kpss(prices: Panel) -> DataFrame:
-    """The KPSS test for level stationarity, with an automatic bandwidth.
+def _kpss_of_short(prices: Panel) -> DataFrame:
+    """A series that a task sees whole takes one pass, and its runs never become rows."""
 
-    The bandwidth L can be as long as the series. Its Bartlett-weighted autocovariances are therefore not
-    summed lag by lag: their sum equals that of the squared totals of all runs of L + 1 rows, and each
-    such total is the difference of two running totals.
-    """
+    def test(series: Chunk) -> Result:
+        price, length = series["price"], series.length
+        if length < MIN_TEST_ROWS or not np.ptp(price):
+            return []
+        centred = price - price.mean()
+        lags = _kpss_bandwidth(length, _lagged_products(centred, series.own, _kpss_pilot_lags(length)))
+        totals = np.append(centred.cumsum(), np.zeros(lags + 1))
+        runs = totals - trailing.shifted(totals, lags + 1, fill=0.0)
+        scale = (runs @ runs) * length
+        statistic = (totals @ totals) * (lags + 1) / scale if scale else None
+        return [{"n_rows": length, "used_lags": lags, "statistic": statistic}]
+
+    return map_chunks(prices, ["price"], test, "n_rows bigint, used_lags bigint, statistic double")
+
+
+def _kpss_of_long(prices: Panel) -> DataFrame:
+    """A run can span any number of chunks, so the running totals at its two ends meet in a shuffle."""
     centred = _centred(prices, "price", MIN_TEST_ROWS, min_span=0)
     totalled = centred.with_running({"_total": Running("sum", F.col("_centred"))}).join(_kpss_bandwidths(centred))
     run_length = F.col("used_lags") + 1
@@ -153,12 +178,19 @@ def kpss(prices: Panel) -> DataFrame:
         {"_run": F.sum("_term"), "_squares": F.sum(F.col("_term") ** 2) / 2}, by=[LENGTH, "used_lags", "_end"]
     )
     statistic = F.try_divide(F.sum("_squares") * run_length, F.sum(F.col("_run") ** 2) * F.col("n_rows"))
-    return (
-        runs.withColumnRenamed(LENGTH, "n_rows")
-        .groupBy(*prices.keys, "n_rows", "used_lags")
-        .agg(statistic.alias("statistic"))
-        .withColumn("is_stationary", F.col("statistic") < KPSS_CRITICAL)
-    )
+    each_series = runs.withColumnRenamed(LENGTH, "n_rows").groupBy(*prices.keys, "n_rows", "used_lags")
+    return each_series.agg(statistic.alias("statistic"))
+
+
+def kpss(prices: Panel) -> DataFrame:
+    """The KPSS test for level stationarity, with an automatic bandwidth.
+
+    The bandwidth L can be as long as the series. Its Bartlett-weighted autocovariances are therefore not
+    summed lag by lag: their sum equals that of the squared totals of all runs of L + 1 rows, and each
+    such total is the difference of two running totals.
+    """
+    tests = prices.gather_apart(_kpss_of_short, _kpss_of_long)
+    return tests.withColumn("is_stationary", F.col("statistic") < KPSS_CRITICAL)
 
 
 def compare_transforms(prices: Panel, methods: Sequence[str] = ("level", *DIFFERENCES)) -> DataFrame:

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.operators import features, panel, selection
+from panelcast.operators import diagnostics, features, panel, selection
 from panelcast.operators.panel import Panel
 from tests.helpers import assert_same_rows, row_limit, to_pandas
 
@@ -58,3 +58,8 @@ def test_the_quick_selection_makes_no_row_per_feature_value(spark, prices, capsy
     assert_same_rows(whole, pd.DataFrame(expected, columns=whole.columns))
     with row_limit(spark, 200):
         assert_same_rows(selection.select_by_correlation(Panel.of(spark.createDataFrame(rows)), names), whole)
+
+
+def test_each_stationarity_test_goes_over_the_transformed_rows_once(spark, prices, capsys):
+    plan = plan_of(diagnostics.compare_transforms(Panel.of(spark.createDataFrame(prices))), capsys)
+    assert plan.count("Generate") == 2 and "HashAggregate" not in plan
