@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.operators import diagnostics, features, panel, selection
+from panelcast.operators import chunks, diagnostics, features, panel, selection
 from panelcast.operators.panel import Panel
 from tests.helpers import assert_same_rows, row_limit, to_pandas
 
@@ -63,3 +63,17 @@ def test_the_quick_selection_makes_no_row_per_feature_value(spark, prices, capsy
 def test_each_stationarity_test_goes_over_the_transformed_rows_once(spark, prices, capsys):
     plan = plan_of(diagnostics.compare_transforms(Panel.of(spark.createDataFrame(prices))), capsys)
     assert plan.count("Generate") == 2 and "HashAggregate" not in plan
+
+
+def test_rolling_features_are_computed_in_blocks_and_stay_the_same(spark, prices):
+    length = 2 * chunks.BLOCK_ROWS + 100
+    times = pd.to_datetime(np.arange(length), unit="h", utc=True)
+    price = np.resize(prices.price.where(prices.index % 50 > 0), length)
+    rows = pd.DataFrame({"series_id": 0, "ts": times, "price": price})
+    seen = features.RollingFeatures(("rows_seen",), lambda chunk: {"rows_seen": np.full(len(chunk), len(chunk))})
+    rolled = features.with_rolling_features(Panel.of(spark.createDataFrame(rows)), features.CORRELATIONS, seen)
+    result = to_pandas(rolled.rows).sort_values("ts")
+    assert result.rows_seen.max() < chunks.BLOCK_ROWS + max(features.WINDOWS)
+    whole = {"price": price, "_hour": times.hour.to_numpy(), "_weekday": times.dayofweek.to_numpy()}
+    for name, values in features.CORRELATIONS.kernel(whole).items():
+        np.testing.assert_array_equal(result[name], values)
