@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast.functions import polynomials
+from panelcast.functions.scatter import Scatter
+from panelcast.models.arima import estimation, fitting
+from panelcast.models.arima.orders import LARGEST_SEASONAL_ORDER, OrderSearch
 from panelcast.operators import chunks, diagnostics, features, panel, selection
+from panelcast.operators.lags import lag_rows
 from panelcast.operators.panel import Panel
 from tests.helpers import assert_same_rows, row_limit, to_pandas
 
@@ -77,3 +84,29 @@ def test_rolling_features_are_computed_in_blocks_and_stay_the_same(spark, prices
     whole = {"price": price, "_hour": times.hour.to_numpy(), "_weekday": times.dayofweek.to_numpy()}
     for name, values in features.CORRELATIONS.kernel(whole).items():
         np.testing.assert_array_equal(result[name], values)
+
+
+@pytest.mark.parametrize("noise", [0, 1e-7, 1])
+def test_the_quick_summary_of_lags_keeps_the_smallest_differences(noise):
+    price = np.arange(500) % 24 + noise * np.random.default_rng(0).normal(size=500)
+    lags, seasonal_change = lag_rows(price, 25), np.eye(25)[:, :1] - np.eye(25)[:, 24:]
+    summary = Scatter.of_noisy(lags)
+    assert summary.count == len(lags) and summary.mean == pytest.approx(lags.mean(axis=0))
+    assert summary.covariance == pytest.approx(np.cov(lags.T, ddof=0))
+    assert summary.combine(seasonal_change).variance() == pytest.approx((lags @ seasonal_change).var(), 1e-5, 1e-24)
+
+
+def test_the_shocks_of_all_orders_solve_their_equations_and_are_never_copied(prices):
+    price, search = prices.price.to_numpy(), OrderSearch.up_to(LARGEST_SEASONAL_ORDER)
+    models = estimation.estimate(Scatter.of(lag_rows(price, search.width)), search)
+    tracemalloc.start()
+    try:
+        shocks = fitting._shocks(price, 0, models, search)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * shocks.nbytes
+    surprises = lag_rows(price, models.price_filter.shape[1]) @ models.price_filter.T - models.intercept
+    both_ma = polynomials.multiply(models.ma, models.seasonal_ma, search.period)
+    mixed = np.column_stack([np.convolve(own, ma)[: len(price)] for own, ma in zip(shocks.T, both_ma)])
+    np.testing.assert_allclose(mixed[-len(surprises) :], surprises, atol=1e-8)
