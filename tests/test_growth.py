@@ -16,7 +16,7 @@ from panelcast.models.arima.orders import LARGEST_SEASONAL_ORDER, OrderSearch
 from panelcast.operators import chunks, diagnostics, features, panel, selection
 from panelcast.operators.lags import lag_rows
 from panelcast.operators.panel import Panel
-from tests.helpers import assert_same_rows, row_limit, to_pandas
+from tests.helpers import assert_same_rows, row_limit, setting, to_pandas
 
 ROWS_PER_TASK = 200
 
@@ -110,3 +110,10 @@ def test_the_shocks_of_all_orders_solve_their_equations_and_are_never_copied(pri
     both_ma = polynomials.multiply(models.ma, models.seasonal_ma, search.period)
     mixed = np.column_stack([np.convolve(own, ma)[: len(price)] for own, ma in zip(shocks.T, both_ma)])
     np.testing.assert_allclose(mixed[-len(surprises) :], surprises, atol=1e-8)
+
+
+def test_the_peaks_of_a_hot_series_are_found_in_bounded_tasks(spark, crowd):
+    with setting(spark, panel.ROW_LIMIT_SETTING, 40):
+        hot = Panel.of(crowd("id div 100"))
+    assert_bounded_tasks(hot.with_windows(lambda window: {"previous": F.lag("price").over(window)}, before=1).rows)
+    assert_bounded_tasks(features.with_peak_features(hot).rows)
