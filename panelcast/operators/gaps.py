@@ -31,7 +31,8 @@ def with_missing_hours(split: Panel) -> Panel:
         .withColumns({"ts": plus_hours("ts", -hours_early), "price": F.when(hours_early == 0, F.col("price"))})
         .drop(POSITION, LENGTH, N_TRAIN, N_TEST, "_missing", "_early")
     )
-    return Panel.of(stage(padded), split.keys).numbered().with_totals({N_TRAIN: F.count_if("_trains")}).drop("_trains")
+    numbered = Panel.of(stage(padded), split.keys).dealt().numbered()
+    return numbered.with_totals({N_TRAIN: F.count_if("_trains")}).drop("_trains")
 
 
 def fill_by_daily_profile(prices: Panel) -> Panel:

@@ -14,8 +14,10 @@ from panelcast.functions.scatter import Scatter
 from panelcast.models.arima import estimation, fitting
 from panelcast.models.arima.orders import LARGEST_SEASONAL_ORDER, OrderSearch
 from panelcast.operators import chunks, diagnostics, features, panel, selection
+from panelcast.operators.gaps import with_missing_hours
 from panelcast.operators.lags import lag_rows
 from panelcast.operators.panel import Panel
+from panelcast.operators.splits import split_in_time
 from tests.helpers import assert_same_rows, row_limit, setting, to_pandas
 
 ROWS_PER_TASK = 200
@@ -117,3 +119,7 @@ def test_the_peaks_of_a_hot_series_are_found_in_bounded_tasks(spark, crowd):
         hot = Panel.of(crowd("id div 100"))
     assert_bounded_tasks(hot.with_windows(lambda window: {"previous": F.lag("price").over(window)}, before=1).rows)
     assert_bounded_tasks(features.with_peak_features(hot).rows)
+
+
+def test_seasonal_models_get_their_hours_in_bounded_tasks(crowd):
+    assert_bounded_tasks(with_missing_hours(split_in_time(Panel.of(crowd("id div 10")))).rows)
