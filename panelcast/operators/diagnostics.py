@@ -174,9 +174,9 @@ def _kpss_of_long(prices: Panel) -> DataFrame:
         F.struct(F.col(POSITION).alias("_end"), F.col("_total").alias("_term")),
         F.struct((F.col(POSITION) + run_length).alias("_end"), (-F.col("_total")).alias("_term")),
     )
-    runs = totalled.select("used_lags", F.inline(terms)).aggregate(
-        {"_run": F.sum("_term"), "_squares": F.sum(F.col("_term") ** 2) / 2}, by=[LENGTH, "used_lags", "_end"]
-    )
+    ends = totalled.select("used_lags", F.inline(terms)).long
+    each_run = ends.dealt(ends.rows, "_end").groupBy(*prices.keys, LENGTH, "used_lags", "_end")
+    runs = each_run.agg(F.sum("_term").alias("_run"), (F.sum(F.col("_term") ** 2) / 2).alias("_squares"))
     statistic = F.try_divide(F.sum("_squares") * run_length, F.sum(F.col("_run") ** 2) * F.col("n_rows"))
     each_series = runs.withColumnRenamed(LENGTH, "n_rows").groupBy(*prices.keys, "n_rows", "used_lags")
     return each_series.agg(statistic.alias("statistic"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tracemalloc
 
 import numpy as np
@@ -123,3 +124,11 @@ def test_the_peaks_of_a_hot_series_are_found_in_bounded_tasks(spark, crowd):
 
 def test_seasonal_models_get_their_hours_in_bounded_tasks(crowd):
     assert_bounded_tasks(with_missing_hours(split_in_time(Panel.of(crowd("id div 10")))).rows)
+
+
+def test_the_runs_of_a_hot_series_are_totalled_in_bounded_tasks(spark, crowd, capsys):
+    rows = crowd("0L")
+    with setting(spark, panel.ROW_LIMIT_SETTING, ROWS_PER_TASK):
+        in_chunks = diagnostics.kpss(Panel.of(rows))
+    assert re.findall(r"_end#\d+L, (\d+)\)", plan_of(in_chunks, capsys)) == [str(rows.count() // ROWS_PER_TASK)]
+    assert_same_rows(in_chunks, diagnostics.kpss(Panel.of(rows)))
