@@ -132,3 +132,10 @@ def test_the_runs_of_a_hot_series_are_totalled_in_bounded_tasks(spark, crowd, ca
         in_chunks = diagnostics.kpss(Panel.of(rows))
     assert re.findall(r"_end#\d+L, (\d+)\)", plan_of(in_chunks, capsys)) == [str(rows.count() // ROWS_PER_TASK)]
     assert_same_rows(in_chunks, diagnostics.kpss(Panel.of(rows)))
+
+
+def test_a_hot_series_is_sorted_and_handed_to_kernels_in_bounded_tasks(spark, crowd):
+    with setting(spark, panel.ROW_LIMIT_SETTING, 40):
+        hot = Panel.of(crowd("0L")).numbered()
+    assert max(len(pd.read_parquet(file)) for file in hot.long.rows.inputFiles()) < 2.5 * ROWS_PER_TASK
+    assert_bounded_tasks(chunks.map_chunks(hot, ["price"], lambda chunk: chunk.passed_on("price"), "price double"))
