@@ -14,7 +14,7 @@ from panelcast.functions import polynomials
 from panelcast.functions.scatter import Scatter
 from panelcast.models.arima import estimation, fitting
 from panelcast.models.arima.orders import LARGEST_SEASONAL_ORDER, OrderSearch
-from panelcast.operators import chunks, diagnostics, features, panel, selection
+from panelcast.operators import chunks, diagnostics, features, panel, readings, selection
 from panelcast.operators.gaps import with_missing_hours
 from panelcast.operators.lags import lag_rows
 from panelcast.operators.panel import Panel
@@ -139,3 +139,12 @@ def test_a_hot_series_is_sorted_and_handed_to_kernels_in_bounded_tasks(spark, cr
         hot = Panel.of(crowd("0L")).numbered()
     assert max(len(pd.read_parquet(file)) for file in hot.long.rows.inputFiles()) < 2.5 * ROWS_PER_TASK
     assert_bounded_tasks(chunks.map_chunks(hot, ["price"], lambda chunk: chunk.passed_on("price"), "price double"))
+
+
+def test_a_hot_series_loses_its_repeats_in_bounded_tasks(spark, crowd):
+    first = crowd("0L")
+    repeats = first.where("price = 0").withColumns({"reading_id": F.col("reading_id") + 10**9, "price": F.lit(-1.0)})
+    with setting(spark, panel.ROW_LIMIT_SETTING, ROWS_PER_TASK):
+        kept = readings.price_panel(repeats.unionByName(first)).rows
+    assert_bounded_tasks(kept)
+    assert_same_rows(kept, first.drop("reading_id"))
